@@ -1,0 +1,147 @@
+"""Parquet tables that take upserts, for clusters without a table format that has MERGE.
+
+Spark cannot overwrite the files that it is reading, and an overwrite that fails midway loses them. So a
+change writes the partitions that it touches to a new folder, and then publishes a numbered list of the
+folders that now make up the table. Until that moment readers see the previous list.
+"""
+
+import json
+import math
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tickerloom.workspace import Folder, materialize
+
+BYTES_PER_BUCKET = 256 * 2**20
+MAX_BUCKETS = 4096
+
+# Inserts add a folder to a partition. From this many on, the next insert rewrites them into one.
+MAX_FOLDERS_PER_PARTITION = 16
+
+# Readers have this many further changes to finish before the files that they use may be removed.
+VERSIONS_KEPT = 20
+
+
+def buckets_for(spark: SparkSession, source_path: str) -> int:
+    """A number of buckets that suits a table made from so much data."""
+    return min(max(math.ceil(Folder(spark, source_path).size() / BYTES_PER_BUCKET), 1), MAX_BUCKETS)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A table's columns and key. It is partitioned by a hash of `hashed`, and by the quarter of `timed`.
+
+    New bars then touch one quarter, and one ticker's history touches one bucket. A key's values of these
+    two columns must never change.
+    """
+
+    schema: str
+    keys: tuple[str, ...]
+    hashed: str
+    timed: str | None = None
+
+
+class StoredTable:
+    """One writer at a time. `buckets` counts only when the table is first written."""
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, buckets: int = 1):
+        self.spark, self.path, self.layout = spark, path, layout
+        self._schema = StructType.fromDDL(layout.schema)
+        self._lists = Folder(spark, f"{path}/_versions")
+        self._last_used_in: dict[str, int] = {}
+        published = [name for name in self._lists.names() if name.endswith(".json")]
+        state = json.loads(self._lists.read_text(published[-1])) if published else {}
+        self.version: int = state.get("version", 0)
+        self.buckets: int = state.get("buckets", buckets)
+        self.folders: list[str] = state.get("folders", [])
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as of opening it or of the last change made through this object.
+
+        With `near`, only the partitions into which its rows would fall. If it has just one of the two
+        partitioning columns, only that one narrows the read.
+        """
+        return self._scan(self.folders if near is None else self._folders_near(near))
+
+    def lookup(self, groups: DataFrame) -> DataFrame:
+        """The stored rows that match a row of `groups` on all of its columns."""
+        return self.read(near=groups).join(groups, groups.columns, "left_semi")
+
+    def replace(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Put `rows` in place of the stored rows that match a row of `groups`, which is read twice."""
+        touched = self._folders_near(groups)
+        kept = self._scan(touched).join(groups, groups.columns, "left_anti")
+        self._commit(kept.unionByName(rows), touched)
+
+    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Let stored and new rows compete; `resolve` keeps each key's winner. Returns the new contenders."""
+        rows = materialize(resolve(rows.select(*self._schema.names)))
+        touched = self._folders_near(rows)
+        self._commit(resolve(self._scan(touched).unionByName(rows)) if touched else rows, touched)
+        return rows
+
+    def insert_new(self, rows: DataFrame) -> None:
+        """Add the rows whose keys are not stored yet. Rows with one key are copies; `rows` is read twice."""
+        rows = rows.select(*self._schema.names)
+        touched = self._folders_near(rows)
+        stored = self._scan(touched)
+        unseen = rows.distinct().join(stored, list(self.layout.keys), "left_anti")
+        partitions = {_partition_of(folder) for folder in touched}
+        if len(touched) < MAX_FOLDERS_PER_PARTITION * len(partitions):
+            self._commit(unseen, [])
+        else:
+            self._commit(stored.unionByName(unseen), touched)
+
+    @property
+    def _partitioning(self) -> dict[str, Column]:
+        hashed, timed = self.layout.hashed, self.layout.timed
+        parts = {hashed: F.pmod(F.xxhash64(hashed), F.lit(self.buckets))}
+        return parts if timed is None else {**parts, timed: F.year(timed) * 10 + F.quarter(timed)}
+
+    def _folders_near(self, rows: DataFrame) -> list[str]:
+        if not self.folders:
+            return []
+        known = {at: part for at, (name, part) in enumerate(self._partitioning.items()) if name in rows.columns}
+        # At most one row per partition is collected.
+        wanted = set(map(tuple, rows.select(*known.values()).distinct().collect()))
+        return [name for name in self.folders if tuple(_partition_of(name)[at] for at in known) in wanted]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
+            return self.spark.range(0).select(*nulls).limit(0)
+        reader = self.spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _commit(self, rows: DataFrame, replaced: list[str]) -> None:
+        change = uuid.uuid4().hex
+        part = F.concat_ws("_", *self._partitioning.values()).alias("part")
+        partitioned = rows.select(*self._schema.names, part).hint("rebalance", "part")
+        partitioned.write.partitionBy("part").parquet(f"{self.path}/{change}")
+        written = Folder(self.spark, f"{self.path}/{change}").names()
+        added = [f"{change}/{name}" for name in written if name.startswith("part=")]
+        version, folders = self.version + 1, sorted({*self.folders, *added} - set(replaced))
+        state = {"version": version, "buckets": self.buckets, "folders": folders}
+        self._lists.publish_text(f"{version:012d}.json", json.dumps(state))
+        self.version, self.folders = version, folders
+        self._last_used_in[change] = version
+        self._remove_own_outdated_changes()
+
+    def _remove_own_outdated_changes(self) -> None:
+        """Only folders that this very object wrote are ever removed."""
+        in_use = {folder.partition("/")[0] for folder in self.folders}
+        for change, version in list(self._last_used_in.items()):
+            if change in in_use:
+                self._last_used_in[change] = self.version
+            elif version + VERSIONS_KEPT < self.version:
+                Folder(self.spark, self.path).remove(change)
+                del self._last_used_in[change]
+
+
+def _partition_of(folder: str) -> tuple[int, ...]:
+    return tuple(map(int, folder.rpartition("=")[2].split("_")))

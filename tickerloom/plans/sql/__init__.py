@@ -13,3 +13,7 @@ def statement(name: str) -> str:
     """The complete SQL text of the query of that name."""
     template = Template((files(__name__) / f"{name}.sql").read_text(encoding="utf-8"))
     return template.safe_substitute({part: statement(part) for part in template.get_identifiers()})
+
+
+def has_statement(name: str) -> bool:
+    return (files(__name__) / f"{name}.sql").is_file()

@@ -11,6 +11,7 @@ from tests.support import bar
 
 START = dt.datetime(2023, 12, 20)
 DAYS = 240
+MARK = "\N{BYTE ORDER MARK}"
 
 # Names that a careless trim, case fold, path, CSV writer or UTF-16 comparison would damage or misorder.
 ODD_TICKERS = ["", " PAD ", "007", "abc", "ABC", 'Q"T,X', "A/B=1%", "_HID", "null", "Ａ", "\U0001f600", "#1", ".."]
@@ -86,7 +87,7 @@ def _price_bars(rng):
         *walk("DIRTY", [*range(90), *range(110, DAYS)], dirt=0.03),
         *walk("DIRTY", range(0, DAYS, 37), hour=21),
         *walk("DELISTED", range(50)),
-        *(row for index, name in enumerate(ODD_TICKERS) for row in walk(name, range(100 + 8 * index, DAYS), dirt=0.004)),
+        *(row for at, name in enumerate(ODD_TICKERS) for row in walk(name, range(100 + 8 * at, DAYS), dirt=0.004)),
         *fixed("FLAT", [7.25] * 70),
         *fixed("DOUBLING", [2.0**power for power in range(35)]),
         *fixed("ONE", [3.0]),
@@ -148,21 +149,26 @@ def _watchlists():
 
 
 def _bar_files():
-    header = "Date,Open,High,Low,Close,Volume"
-    contents = [
-        ("FLAT.csv", f"{header}\n2024-06-10 01:00:00-04:00,7.25,8.25,6.25,7.25,1000\n2024-06-13 05:00:00,1,2,3,4,5\n"),
-        ("FLAT.csv", f"\N{BYTE ORDER MARK}\r\n{header.upper()}\r\n\r\n2024-06-13 05:00:00,9,9,9,9,9\r\n2024-06-14,1,,N/A,inf,12.0"),
-        ("007.csv", " volume , close,low,high,open,date,close\n1.5,1e2,-.5,+3,NaN, 2024-02-29 ,8\n7,1,1,1,1,2024-02-29,8"),
-        ("a.csv.csv", f"{header}\n2024-02-30,1,1,1,1,1\n{header}\n2024-03-10 02:30:00,1,1,1,1,9007199254740993\n   \n1,2"),
-        ("ABC", f"{header},\n2024-03-07 00:00:00+05:30,1,1,1,1,1e3,\n2024-03-08,1,1,1,1,1\n2024-3-9,1,1,1,1,1,"),
-        (".csv", f"{header}\n2024-01-01 24:00:00,1,1,1,1,1\n2024-01-02T00:00:00,1,1,1,1,1\n2024-01-03,#ERR,1e999,1d,null,1e30"),
+    header, ones = "Date,Open,High,Low,Close,Volume", "1,1,1,1"
+    files = [
+        ("FLAT.csv", header, "2024-06-10 01:00:00-04:00,7.25,8.25,6.25,7.25,1000", "2024-06-13 05:00:00,1,2,3,4,5", ""),
+        ("FLAT.csv", f"{MARK}\r", f"{header.upper()}\r", f"2024-06-13 05:00:00,{ones},9\r", "2024-06-14,1,,-,inf,2.0"),
+        ("007.csv", " volume , close,low,high,open,date,close", "1.5,1e2,-.5,+3,NaN, 2024-02-29 ,8", "\r"),
+        ("007.csv", header, f"2024-02-29,{ones},7", f"2024-03-01,{ones},8", f"2024-03-01,{ones},7"),
+        ("a.csv.csv", header, f"2024-02-30,{ones},1", header, f"2024-03-10 02:30:00,{ones},9007199254740993", " "),
+        ("ABC", f"{header},", f"2024-03-07 00:00:00+05:30,{ones},1e3,", f"2024-03-08,{ones},1", f"2024-3-9,{ones},1,"),
+        (".csv", header, f"2024-01-01 24:00:00,{ones},1", f"2024-01-02T00:00:00,{ones},1"),
+        (".csv", header, "2024-01-03,#ERR,1e999,1d,null,1e30", "2024-01-04,N/A,1,1,1,1", "1,2"),
         ("HEADER.csv", header),
-        ("SHORT.csv", "Date,Open,High,Low,Close\n2024-01-01,1,1,1,1"),
+        ("SHORT.csv", "Date,Open,High,Low,Close", f"2024-01-01,{ones}"),
         ("PAGE.csv", "<html>busy</html>"),
-        ("BLANK.csv", "\N{BYTE ORDER MARK}\n\r\n"),
-        ("NONE.csv", None),
+        ("BLANK.csv", MARK, "\r", ""),
+        ("NONE.csv",),
+    ]
+    return [
+        dict(file_id=key, file_name=name, landed_at=START, content="\n".join(lines) or None)
+        for key, (name, *lines) in enumerate(files)
     ]
-    return [dict(file_id=key, file_name=name, landed_at=START, content=text) for key, (name, text) in enumerate(contents)]
 
 
 def _bar_messages(rng, rows):

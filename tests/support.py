@@ -94,8 +94,8 @@ def run_sql(data_dir, name):
 def assert_same_rows(actual, expected):
     """Two Arrow tables or DataFrames hold the same rows in any order, up to floating-point noise."""
     actual, expected = (side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected))
-    assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows
+    assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     ours, theirs = (sorted(side.to_pylist(), key=lambda row: _exact_part(row.values())) for side in (actual, expected))
     wrong = [(one, other) for one, other in zip(ours, theirs) if not _close([*one.values()], [*other.values()])]
     assert not wrong, f"{len(wrong)} of {len(ours)} rows differ, such as\n{wrong[0][0]}\n{wrong[0][1]}"

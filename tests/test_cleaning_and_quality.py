@@ -5,6 +5,7 @@ import pytest
 
 from tests.support import assert_same_rows, bar, by, column, day, frame, landed, run_sql, series, tuples
 from tickerloom.operators import deliveries, quality
+from tickerloom.operators.adjustments import explain_jumps, trusted_closes
 from tickerloom.operators.cleaning import clean_bars
 from tickerloom.operators.selection import select_tickers, trailing_period
 from tickerloom.plans.inputs import landed_rows
@@ -18,7 +19,7 @@ def test_the_first_arrival_wins_whole_even_if_it_is_worse(spark):
 
 
 def test_a_period_ends_on_its_day_and_starts_after_a_short_months_end(spark):
-    days = [dt.datetime(2024, 2, 29, 23), dt.datetime(2024, 3, 1), dt.datetime(2024, 8, 31, 23), dt.datetime(2024, 9, 1)]
+    days = [dt.datetime(2024, *moment) for moment in [(2, 29, 23), (3, 1), (8, 31, 23), (9, 1)]]
     rows = landed(spark, [bar("A", time, 1.0) for time in days])
     assert column(clean_bars(trailing_period(rows, "6mo", dt.date(2024, 8, 31))), "date") == days[1:3]
     assert column(clean_bars(trailing_period(rows, "6mo")), "date") == days[2:]
@@ -69,3 +70,21 @@ def test_revisions_do_not_depend_on_where_stretches_are_cut(spark, arrivals_per_
 def test_row_order_and_partitioning_do_not_matter(spark, awkward_dir):
     shuffled = landed_rows(spark, awkward_dir).repartition(5).sortWithinPartitions("close")
     assert_same_rows(clean_bars(shuffled), run_sql(awkward_dir, "extract_bars"))
+
+
+def test_cleaning_twice_changes_nothing(spark, awkward_dir):
+    once = clean_bars(landed_rows(spark, awkward_dir))
+    assert_same_rows(clean_bars(once), once)
+
+
+def test_jumps_are_told_apart_and_only_real_ones_stay_in_the_trusted_closes(spark):
+    rows = series("A", [100.0, 50.0, 51.0, 5100.0, None, 52.0, -1.0, 13.0, 13.5])
+    rows[1]["stock_splits"] = 2.0
+    bars = clean_bars(landed(spark, rows))
+    assert tuples(explain_jumps(bars), "date", "cause") == [
+        (day(1), "corporate_action"),
+        (day(3), "bad_price"),
+        (day(5), "recovery"),
+        (day(7), "unexplained"),
+    ]
+    assert column(trusted_closes(bars), "close") == [50.0, 50.0, 51.0, 52.0, 13.0, 13.5]

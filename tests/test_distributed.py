@@ -77,7 +77,8 @@ def test_groups_arrive_whole_and_sorted_across_batch_borders(spark):
         return {"key": group["key"][:1], "values": [group["value"].to_pylist()]} if len(group) > 1 else None
 
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
-        found = map_groups(frame(spark, rows, "key int, value int"), ["key"], ["value"], gather, "key int, values array<int>")
+        table = frame(spark, rows, "key int, value int")
+        found = map_groups(table, ["key"], ["value"], gather, "key int, values array<int>")
         assert tuples(found) == [(key, list(range(size))) for key, size in [(1, 7), (2, 3), (3, 20), (4, 2)]]
 
 

@@ -64,6 +64,7 @@ def test_a_folder_of_files_loads_in_order_of_arrival_and_quarantines_the_rest(sp
         "z/A.csv": f"{HEADER}\n2024-01-01,1,1,1,1,1\n2024-13-01,1,1,1,1,1\n1,2\n",
         "a/A.csv": "volume,close,low,high,open,date\r\n2,2,2,2,2,2024-01-01\r\n6,5,4,3,2,2024-01-02\r\n",
         "a/B.csv": "<html>busy</html>",
+        "a/C.csv": HEADER,
     }
     for arrival, (name, text) in enumerate(files.items(), start=1):
         path = tmp_path / "in" / name

@@ -29,7 +29,8 @@ def results(request, spark, data_dir):
     def run(name):
         return all_queries()[name](spark, data_dir).toArrow()
 
-    selected = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
     pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(run, name) for name in selected}
     pool.shutdown(cancel_futures=True)

@@ -31,6 +31,7 @@ STREAM_JOBS = {
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or in a new one."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in all_queries().items():

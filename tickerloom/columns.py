@@ -28,6 +28,7 @@ SUMMARY = (
     "trading_days",
 )
 MOVE = (*BAR_KEY, "daily_return_percent", "close", "volume")
+WATCHLIST_PAIR = ("watchlist_id", "ticker_a", "ticker_b", "observations", "correlation")
 REPORT = (
     "run_timestamp",
     "tickers_processed",
@@ -69,6 +70,7 @@ def canonical_name(header: str) -> str:
 
 
 def require_columns(found: Iterable[str], required: Iterable[str], source: str) -> None:
+    """Raise `MissingColumnsError` unless all required names were found. Case does not matter, as in Spark."""
     present = {name.lower() for name in found}
     missing = [name for name in required if name not in present]
     if missing:

@@ -16,15 +16,16 @@ from tickerloom.workspace import materialize
 # A tile of two such blocks holds a million pairs and needs a few hundred megabytes.
 BLOCK_SIZE = 1024
 
+# Even a small market makes ten tiles, enough to keep one machine busy.
+MIN_MARKET_BLOCKS = 4
+
 
 def pack_market(bars: DataFrame, min_bars: int = 1, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The series of all tickers with at least `min_bars` clean bars, on the calendar of all tickers."""
     calendar = _number_dates(bars.select("date").distinct().agg(_sorted_dates()))
     placed = bars.join(broadcast_if_small(calendar), "date")
     series = materialize(_pack(placed, ["ticker"]).where(F.col("bars") >= min_bars))
-    # A small market is still cut finely enough to give every core a tile.
-    tiles_wanted = bars.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(series.count() / block_size), math.isqrt(2 * tiles_wanted))
+    blocks = max(math.ceil(series.count() / block_size), MIN_MARKET_BLOCKS)
     block = F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int")
     return series.withColumns({"block": block, "blocks": F.lit(blocks)})
 

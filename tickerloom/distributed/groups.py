@@ -6,20 +6,17 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickerloom.workspace import task_count
+
 ROWS_PER_OUTPUT_BATCH = 65_536
 
 GroupFunction = Callable[[pa.RecordBatch], Mapping[str, object] | None]
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage whose work is far larger than its input, and so must not be coalesced."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],

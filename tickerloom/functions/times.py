@@ -28,6 +28,7 @@ def utc_hour(instant: Column) -> Column:
 
 
 def utc_day(instant: Column) -> Column:
+    """An instant's calendar day in UTC."""
     return utc_time(instant).cast("date")
 
 

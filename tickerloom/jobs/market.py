@@ -2,25 +2,31 @@
 
 Its output folder holds `enriched/` with one CSV per ticker, `performance_summary/`, `top_movers/` and
 `combined_prices/` as CSV, `report/` as JSON, and `audit_log/`. The report is written last and marks the
-other outputs as complete.
+other outputs as complete. For the whole market, combined prices are rows of date, ticker and close. For a
+list they have a column per ticker, and `correlation_matrix/` is written too.
 """
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.columns import BAR, BAR_KEY, ENRICHED, REPORT, SUMMARY
+from tickerloom.columns import BAR, ENRICHED, PER_WATCHLIST, REPORT, SUMMARY
+from tickerloom.correlation.matrices import pair_correlations
+from tickerloom.correlation.packing import pack_watchlists
 from tickerloom.distributed.ranking import with_place
-from tickerloom.jobs.records import input_records, load_records, run_records, run_totals
+from tickerloom.jobs.records import input_records, load_records, run_records, run_totals, top_mover_record
+from tickerloom.jobs.sheets import export_combined_prices, export_matrices
 from tickerloom.operators.cleaning import clean_bars
 from tickerloom.operators.indicators import enrich, with_returns
-from tickerloom.operators.movers import MOVERS_KEPT, biggest_moves
+from tickerloom.operators.movers import biggest_moves
 from tickerloom.operators.quality import validate
 from tickerloom.operators.selection import DEFAULT_PERIOD, select_tickers, trailing_period
+from tickerloom.operators.series import Series
 from tickerloom.operators.summary import by_return, performers, summarize
-from tickerloom.sinks.audit import AuditLog, read_audit_log
+from tickerloom.sinks.audit import AuditLog
 from tickerloom.sinks.files import withdraw_report, write_csv, write_json, write_per_ticker
 from tickerloom.sources.exports import read_csv
 from tickerloom.sources.landed import read_table
@@ -48,16 +54,16 @@ def run_market(
     with AuditLog(spark, f"{output_dir}/audit_log").attempt() as audit:
         landed = read_table(spark, source, "price_bars") if isinstance(source, str) else source
         wanted = clean_bars(select_tickers(trailing_period(landed, period, as_of), tickers))
-        with cached(wanted.select(*BAR).repartition("ticker").sortWithinPartitions(*BAR_KEY)) as bars:
+        with cached(Series().arrange(wanted.select(*BAR))) as bars:
             quality = materialize(validate(bars))
             _record_inputs(audit, quality, tickers)
             after_stage("validate")
 
             withdraw_report(spark, f"{output_dir}/report")
-            bar_count = _export_enriched(audit, bars, f"{output_dir}/enriched")
+            _export_enriched(audit, bars, f"{output_dir}/enriched")
             after_stage("enriched")
 
-            summary = _export_tables(audit, bars, bar_count, quality, output_dir)
+            summary = _export_tables(audit, bars, quality, tickers, output_dir)
             after_stage("tables")
         write_json(market_report(summary, audit.run_timestamp), f"{output_dir}/report")
     return read_csv(spark, f"{output_dir}/performance_summary", SUMMARY_FILE)
@@ -89,20 +95,19 @@ def _record_inputs(audit: AuditLog, quality: DataFrame, tickers: Sequence[str] |
     audit.append(input_records(requested, quality).unionByName(run_records(totals)))
 
 
-def _export_enriched(audit: AuditLog, bars: DataFrame, path: str) -> int:
-    """Write the per-ticker files unless the attempt being resumed already did, and count their rows."""
+def _export_enriched(audit: AuditLog, bars: DataFrame, path: str) -> None:
+    """Write the per-ticker files, unless the attempt that is being resumed wrote them from the same bars."""
     count, checksum = bars.agg(F.count("*"), F.bit_xor(F.xxhash64(*BAR, *map(F.isnull, BAR)))).first()
     fingerprint = f"{count} bars with checksum {checksum}"
-    earlier = read_audit_log(audit.spark, audit.path).where(F.col("run_id") == audit.previous_run_id)
-    milestones = earlier.where(F.col("stage").isin("attempt", "progress")).select("metric", "detail")
-    reached = dict(milestones.collect()) if audit.previous_run_id else {}
-    if "completed" in reached or reached.get("exported") != fingerprint:
+    if not audit.resumes_after("load", "enriched", fingerprint):
         write_per_ticker(enrich(bars).select(*ENRICHED), path)
-    audit.note("progress", "enriched", "exported", count, detail=fingerprint)
-    return count
+    audit.note("load", "enriched", "rows", count, detail=fingerprint)
 
 
-def _export_tables(audit: AuditLog, bars: DataFrame, bar_count: int, quality: DataFrame, folder: str) -> DataFrame:
+def _export_tables(
+    audit: AuditLog, bars: DataFrame, quality: DataFrame, tickers: Sequence[str] | None, folder: str
+) -> DataFrame:
+    """Write the aggregate tables, log their sizes and the biggest move, and return the summary."""
     movers = materialize(biggest_moves(with_returns(bars)))
     summary = materialize(
         summarize(bars)
@@ -111,17 +116,24 @@ def _export_tables(audit: AuditLog, bars: DataFrame, bar_count: int, quality: Da
         .fillna(0, ["top_moves"])
         .select(*SUMMARY_FILE)
     )
-    run_together(
-        audit.spark,
-        lambda: write_csv(summary.orderBy(*by_return()), f"{folder}/performance_summary"),
-        lambda: write_csv(movers, f"{folder}/top_movers"),
-        lambda: write_csv(bars.select("date", "ticker", "close"), f"{folder}/combined_prices"),
-    )
-    sizes = summary.agg(
-        F.lit(bar_count).alias("enriched"),
-        F.lit(bar_count).alias("combined_prices"),
-        F.count("*").alias("performance_summary"),
-        F.lit(min(bar_count, MOVERS_KEPT)).alias("top_movers"),
-    )
-    audit.append(load_records(sizes.unpivot([], None, "output", "rows"), "output"))
+    tables = {"performance_summary": summary.orderBy(*by_return()), "top_movers": movers}
+    if tickers is None:
+        tables["combined_prices"] = bars.select("date", "ticker", "close")
+    run_together(audit.spark, *(partial(write_csv, table, f"{folder}/{name}") for name, table in tables.items()))
+    if tickers is not None:
+        tables |= _export_sheets(bars, tickers, folder)
+
+    sizes = (table.agg(F.lit(name).alias("output"), F.count("*").alias("rows")) for name, table in tables.items())
+    written = load_records(reduce(DataFrame.union, sizes), "output")
+    audit.append(written.unionByName(top_mover_record(movers), allowMissingColumns=True))
     return summary
+
+
+def _export_sheets(bars: DataFrame, tickers: Sequence[str], folder: str) -> dict[str, DataFrame]:
+    """A list of tickers is exported as watchlist number 0."""
+    position = F.array_position(F.lit(list(tickers)), F.col("ticker")).cast("int")
+    listed = bars.withColumns({"watchlist_id": F.lit(0), "list_position": position})
+    return {
+        "combined_prices": export_combined_prices(listed, folder),
+        "correlation_matrix": export_matrices(pair_correlations(pack_watchlists(listed), PER_WATCHLIST), folder),
+    }

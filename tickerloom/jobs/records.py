@@ -33,7 +33,20 @@ def load_records(written: DataFrame, subject: str, scope: Sequence[str] = ()) ->
     return as_records(written, scope, "load", F.col(subject), ["rows"], F.lit(INFO))
 
 
+def top_mover_record(movers: DataFrame) -> DataFrame:
+    """The run's single biggest move, if there is any."""
+    return movers.where("place = 1 AND daily_return_percent IS NOT NULL").select(
+        F.lit("transform").alias("stage"),
+        F.col("ticker").alias("subject"),
+        F.lit("top_mover").alias("metric"),
+        F.col("place").alias("value"),
+        F.lit(INFO).alias("level"),
+        F.to_json(F.struct("date", "daily_return_percent")).alias("detail"),
+    )
+
+
 def run_totals(quality: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The tickers that a run loaded and the issues that it found."""
     return quality.groupBy(*scope).agg(F.count("*").alias("tickers_loaded"), F.sum("issues").alias("total_issues"))
 
 

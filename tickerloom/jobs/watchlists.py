@@ -11,25 +11,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerloom.columns import BAR, ENRICHED, MOVE, PER_WATCHLIST, REPORT, SUMMARY
-from tickerloom.correlation.matrices import both_ways, pair_correlations, square_matrices
-from tickerloom.correlation.packing import BLOCK_SIZE, pack_watchlists
-from tickerloom.functions.times import month_label
+from tickerloom.columns import BAR, ENRICHED, MOVE, PER_WATCHLIST, REPORT, SUMMARY, WATCHLIST_PAIR
+from tickerloom.correlation.matrices import both_ways, pair_correlations
+from tickerloom.correlation.packing import pack_watchlists
 from tickerloom.jobs.records import input_records, load_records, run_records, run_totals
-from tickerloom.operators.alignment import closes_side_by_side
+from tickerloom.jobs.sheets import export_combined_prices, export_matrices
 from tickerloom.operators.indicators import enrich, with_returns
 from tickerloom.operators.movers import biggest_moves
 from tickerloom.operators.quality import validate
+from tickerloom.operators.series import Series
 from tickerloom.operators.summary import by_return, performers, summarize
 from tickerloom.operators.watchlists import list_length, listed_tickers, select_bars
 from tickerloom.sinks.audit import AuditLog
-from tickerloom.sinks.files import count_sheet_rows, withdraw_report, write_csv, write_json, write_sheets
+from tickerloom.sinks.files import count_sheet_rows, withdraw_report, write_csv, write_json
 from tickerloom.sources.exports import read_csv
 from tickerloom.sources.landed import read_table
 from tickerloom.workspace import cached, materialize, run_together
 
 MEMBER = ["watchlist_id", "ticker"]
-CORRELATION = ("watchlist_id", "ticker_a", "ticker_b", "observations", "correlation")
 
 
 def run_watchlists(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -59,10 +58,11 @@ def extracted(
 ) -> AbstractContextManager[DataFrame]:
     """The watchlists' bars, cached by series and in date order, so that no later window shuffles again."""
     bars = select_bars(landed, watchlists).select("watchlist_id", "list_position", *columns)
-    return cached(bars.repartition(*MEMBER).sortWithinPartitions(*MEMBER, "date"))
+    return cached(Series(PER_WATCHLIST).arrange(bars))
 
 
 def summarize_members(bars: DataFrame) -> DataFrame:
+    """The summary of each watchlist's tickers, with their `list_position`."""
     return summarize(bars, PER_WATCHLIST, [F.min("list_position").alias("list_position")])
 
 
@@ -94,36 +94,24 @@ def export_enriched(audit: AuditLog, bars: DataFrame, path: str) -> None:
     audit.append(load_records(written, "ticker", PER_WATCHLIST))
 
 
-def export_combined_prices(bars: DataFrame, path: str) -> DataFrame:
-    table = materialize(closes_side_by_side(bars))
-    write_sheets(table, path, "date", "closes", order="date", part=month_label(F.col("date")))
-    return table
-
-
-def export_matrices(pairs: DataFrame, path: str) -> DataFrame:
-    table = materialize(square_matrices(pairs))
-    part = F.format_string("%06d", F.ceil(F.col("list_position") / BLOCK_SIZE))
-    write_sheets(table, path, "ticker", "correlations", order="list_position", part=part)
-    return table.drop("list_position")
-
-
 def export_aggregates(bars: DataFrame, summary: DataFrame, folder: str) -> None:
     """Write every watchlist's combined prices, summary, correlations and top movers."""
 
-    def write_in_place_order(table: DataFrame, name: str) -> None:
+    def write_by_place(table: DataFrame, name: str) -> None:
         write_csv(table.sortWithinPartitions("watchlist_id", "place"), f"{folder}/{name}")
 
     def write_correlations() -> None:
         pairs = materialize(pair_correlations(pack_watchlists(bars), PER_WATCHLIST))
-        write_csv(both_ways(pairs).select(*CORRELATION), f"{folder}/correlations")
-        export_matrices(pairs, f"{folder}/correlation_matrix")
+        write_csv(both_ways(pairs).select(*WATCHLIST_PAIR), f"{folder}/correlations")
+        export_matrices(pairs, folder)
 
     place = F.row_number().over(Window.partitionBy("watchlist_id").orderBy(*by_return()))
+    movers = biggest_moves(with_returns(bars, PER_WATCHLIST), PER_WATCHLIST)
     run_together(
         bars.sparkSession,
-        lambda: export_combined_prices(bars, f"{folder}/combined_prices"),
-        lambda: write_in_place_order(summary.drop("list_position").withColumn("place", place), "performance_summary"),
-        lambda: write_in_place_order(biggest_moves(with_returns(bars, PER_WATCHLIST), PER_WATCHLIST), "top_movers"),
+        lambda: export_combined_prices(bars, folder),
+        lambda: write_by_place(summary.drop("list_position").withColumn("place", place), "performance_summary"),
+        lambda: write_by_place(movers, "top_movers"),
         write_correlations,
     )
 

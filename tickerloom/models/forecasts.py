@@ -63,8 +63,8 @@ def forecast_volatility(enriched: DataFrame, cutoff: dt.date) -> DataFrame:
     ordinary = F.when(F.abs(change) <= ORDINARY_MOVE, F.abs(change)) * math.sqrt(BARS_PER_YEAR)
     features = {
         "current": F.log1p(target),
-        "last_week": F.log1p(F.avg(ordinary).over(series.latest(5))),
-        "last_month": F.log1p(F.avg(ordinary).over(series.latest(VOLATILITY_LENGTH))),
+        "last_week": F.log1p(series.total(F.zeroifnull(ordinary), 5) / 5),
+        "last_month": F.log1p(series.total(F.zeroifnull(ordinary), VOLATILITY_LENGTH) / VOLATILITY_LENGTH),
         "long_run": F.log1p(F.avg(ordinary).over(series.so_far)),
         "long_run_with_jumps": F.avg(F.log1p(target)).over(series.so_far),
     }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickerloom.columns import BAR_KEY
 from tickerloom.distributed.groups import map_groups
+from tickerloom.functions.recursions import decayed_sums
 from tickerloom.operators.indicators import BARS_PER_YEAR
 
 MIN_RETURNS = BARS_PER_YEAR
@@ -52,11 +53,7 @@ def _best_on_grid(squares: np.ndarray, alphas: np.ndarray, betas: np.ndarray) ->
     the recursion runs once per beta and not once per pair.
     """
     level = squares.mean()
-    surprises = np.tile(np.append(0.0, squares - level), (len(betas), 1))
-    reach = 1
-    while reach < len(squares):
-        surprises[:, reach:] += betas[:, None] ** reach * surprises[:, :-reach]
-        reach *= 2
+    surprises = decayed_sums(np.append(0.0, squares - level), betas[:, None])
     a, b = np.nonzero(alphas[:, None] + betas <= MAX_PERSISTENCE)
     variances = level + alphas[a, None] * surprises[b]
     likelihoods = -0.5 * (np.log(variances[:, :-1]) + squares / variances[:, :-1]).sum(axis=1)

@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.distributed.groups import flatten, map_groups, task_count
+from tickerloom.distributed.groups import flatten, map_groups
 from tickerloom.distributed.joins import broadcast_if_small
 from tickerloom.distributed.medians import exact_median
-from tickerloom.workspace import materialize
+from tickerloom.workspace import materialize, task_count
 
 MIN_REGRESSION_BARS = 30
 MIN_FACTOR_DAYS = 60

@@ -1,9 +1,13 @@
-"""Splits and dividends, which move a price without changing what a holding is worth."""
+"""Moves that change nothing about what a holding is worth: splits, dividends and single bad prices."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY
+from tickerloom.operators.series import Series
+
+# A close this many times above or below the last one is a jump. A three-for-two split is just beyond it.
+JUMP_FACTOR = 1.4
 
 
 def adjust_closes(bars: DataFrame) -> DataFrame:
@@ -16,6 +20,39 @@ def adjust_closes(bars: DataFrame) -> DataFrame:
         "dividend_factor": F.when((close > 0) & (dividend > 0), close / (close + dividend)),
     }
     factors = [F.coalesce(F.product(step).over(later), F.lit(1.0)).alias(name) for name, step in steps.items()]
-    return bars.select(*BAR_KEY, close, *factors).withColumn(
+    return bars.select("*", *factors).withColumn(
         "adjusted_close", close * F.col("split_factor") * F.col("dividend_factor")
     )
+
+
+def explain_jumps(bars: DataFrame, factor: float = JUMP_FACTOR) -> DataFrame:
+    """The jumps between consecutive positive closes, each with the first `cause` that fits.
+
+    It is a 'corporate_action' if adjusting removes it, a 'bad_price' if the next close is back at the old
+    level, a 'recovery' if this is that next close, and otherwise 'unexplained', as an unrecorded split is.
+    """
+    jumps = _with_cause(bars, factor).where(F.col("cause").isNotNull())
+    return jumps.select(*BAR_KEY, "previous_close", "close", "cause")
+
+
+def trusted_closes(bars: DataFrame, factor: float = JUMP_FACTOR) -> DataFrame:
+    """The bars whose close is positive and no single bad price, with the adjusted close as `close`."""
+    sound = _with_cause(bars, factor).where(~F.col("cause").eqNullSafe("bad_price"))
+    return sound.withColumn("close", F.col("adjusted_close")).select(*bars.columns)
+
+
+def _with_cause(bars: DataFrame, factor: float) -> DataFrame:
+    series, adjusted = Series(), F.col("adjusted_close")
+
+    def level(one: Column, other: Column) -> Column:
+        return (one < other * factor) & (other < one * factor)
+
+    cause = (
+        F.when(level(adjusted, series.previous(adjusted)), "corporate_action")
+        .when(level(series.following(adjusted), series.previous(adjusted)), "bad_price")
+        .when(level(adjusted, series.previous(adjusted, 2)), "recovery")
+        .otherwise("unexplained")
+    )
+    before = series.previous("close")
+    positive = adjust_closes(bars).where("close > 0")
+    return positive.withColumns({"previous_close": before, "cause": F.when(~level(F.col("close"), before), cause)})

@@ -5,12 +5,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.distributed.joins import salted_join
 from tickerloom.functions.times import utc_day, utc_time
 
 STATUSES = ("ok", "empty", "error")
 DELIVERY_DEADLINE = dt.timedelta(hours=1)
 BURST_PAUSE = dt.timedelta(minutes=30)
 
+# A call that brought more rows than this is matched with them in several tasks.
+ROWS_PER_SALT = 100_000
+
 
 def calls_with_status(calls: DataFrame, status: str) -> DataFrame:
     """The calls of one status, copies included, with `called_at` as zone-less UTC."""
@@ -51,17 +55,15 @@ def daily_reliability(calls: DataFrame, landed: DataFrame) -> DataFrame:
 
 def delivery_outcomes(calls: DataFrame, rows: DataFrame, deadline: dt.timedelta = DELIVERY_DEADLINE) -> DataFrame:
     """Per call, the rows that landed within the deadline. Both inputs are distinct, with zone-less times."""
-    landings = rows.groupBy("fetch_id", "landed_at").agg(F.count("*").alias("rows"), F.max("date").alias("date"))
-    on_time = F.col("landed_at").between(F.col("called_at"), F.col("called_at") + F.lit(deadline))
-    return (
-        calls.join(landings, "fetch_id", "left")
-        .groupBy("fetch_id", "ticker", "called_at")
-        .agg(
-            F.zeroifnull(F.sum(F.when(on_time, F.col("rows")))).alias("on_time_rows"),
-            F.max(F.when(on_time, F.col("date"))).alias("newest_date"),
-        )
-        .withColumn("overdue", F.col("on_time_rows") == 0)
+    due = calls.select("fetch_id", "called_at", (F.col("called_at") + F.lit(deadline)).alias("due_at"))
+    on_time = (
+        salted_join(rows, due, "fetch_id", spread_by="seq", rows_per_salt=ROWS_PER_SALT)
+        .where(F.col("landed_at").between(F.col("called_at"), F.col("due_at")))
+        .groupBy("fetch_id")
+        .agg(F.count("*").alias("on_time_rows"), F.max("date").alias("newest_date"))
     )
+    outcomes = calls.join(on_time, "fetch_id", "left").fillna(0, ["on_time_rows"])
+    return outcomes.withColumn("overdue", F.col("on_time_rows") == 0)
 
 
 def failure_bursts(failures: DataFrame, pause: dt.timedelta = BURST_PAUSE) -> DataFrame:

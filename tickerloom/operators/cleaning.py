@@ -13,7 +13,9 @@ from tickerloom.functions.times import utc_time
 def normalize(landed: DataFrame) -> DataFrame:
     """Replace the instant `bar_time` by `date` in zone-less UTC, and non-finite values by null."""
     values = {name: finite(F.col(name)) for name in (*PRICES, *CORPORATE_ACTIONS) if name in landed.columns}
-    return landed.withColumns({"date": utc_time(F.col("bar_time")), **values}).drop("bar_time")
+    if "bar_time" in landed.columns:
+        values["date"] = utc_time(F.col("bar_time"))
+    return landed.withColumns(values).drop("bar_time")
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:

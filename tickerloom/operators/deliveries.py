@@ -54,11 +54,9 @@ def revisions(landed: DataFrame, arrivals_per_stretch: int = ARRIVALS_PER_STRETC
     comparable = [*(F.coalesce(name, F.lit(math.nan)) for name in PRICES), F.col("volume"), F.isnull("volume")]
     varies = reduce(or_, (F.min(value) != F.max(value) for value in comparable))
     revised = rows.groupBy(*BAR_KEY).agg(varies.alias("varies")).where("varies").drop("varies")
-    deliveries = materialize(
-        rows.join(broadcast_if_small(revised), list(BAR_KEY), "left_semi")
-        .distinct()
-        .select(*BAR_KEY, "seq", F.struct(*OHLCV).alias("version"))
-    )
+    # The job ends right after the join, which leaves adaptive execution free to split a skewed partition.
+    repeats = materialize(rows.join(broadcast_if_small(revised), list(BAR_KEY), "left_semi"))
+    deliveries = repeats.distinct().select(*BAR_KEY, "seq", F.struct(*OHLCV).alias("version"))
     singles = deliveries.select(
         *BAR_KEY,
         "seq",

@@ -1,5 +1,7 @@
 """Bars seen from their exchange: its time zone, its calendar and its breadth."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,13 +9,11 @@ from tickerloom.distributed.joins import broadcast_if_small
 from tickerloom.distributed.medians import exact_median
 from tickerloom.functions.labels import rsi_zone
 from tickerloom.functions.numeric import exact_sum
-from tickerloom.functions.times import known_zone, local_day
+from tickerloom.functions.times import known_zone, local_day, utc_time
+from tickerloom.operators.series import Series
 from tickerloom.operators.summary import UNKNOWN
 from tickerloom.workspace import materialize
 
-# Each calendar is one row of a few kilobytes per decade.
-MAX_BROADCAST_CALENDARS = 1000
-
 
 def ticker_zones(listings: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Each listed ticker's `exchange_code` and `time_zone`; the zone is null unless it is a known one."""
@@ -23,30 +23,57 @@ def ticker_zones(listings: DataFrame, exchanges: DataFrame) -> DataFrame:
 
 def missing_days(bars: DataFrame, zones: DataFrame, calendar: DataFrame) -> DataFrame:
     """Runs of trading days without a bar, between a ticker's first and last. Closed days break no run."""
-    open_days = calendar.groupBy("exchange_code").agg(F.sort_array(F.collect_set("trading_day")).alias("open"))
+    number = F.row_number().over(Window.partitionBy("exchange_code").orderBy("trading_day"))
+    open_days = calendar.distinct().select("*", F.unix_date("trading_day").alias("day"), number.alias("number"))
     present = (
         bars.repartition("ticker")
         .join(zones.where(F.col("time_zone").isNotNull()), "ticker")
-        .withColumn("day", local_day(F.col("date"), F.col("time_zone")))
-        .groupBy("ticker", "exchange_code")
-        .agg(F.collect_set("day").alias("present"), F.min("day").alias("first"), F.max("day").alias("last"))
+        .withColumn("present", F.unix_date(local_day(F.col("date"), F.col("time_zone"))))
     )
-    absent = F.filter(F.array_except("open", "present"), lambda day: day.between(F.col("first"), F.col("last")))
-    # Along a run, a day's place in the calendar and its place among the absent days rise together.
-    runs = F.transform(absent, lambda day, index: F.struct(day, F.array_position("open", day) - index))
+    absent = (
+        present.withColumn("before", Series().previous("present"))
+        .where("present - before > 1")
+        .withColumn("day", F.explode(F.sequence(F.col("before") + 1, F.col("present") - 1)))
+        .join(broadcast_if_small(open_days), ["exchange_code", "day"])
+    )
+    # Along a run, a day's number in the calendar and its number among the missing days rise together.
+    run = F.col("number") - F.row_number().over(Window.partitionBy("ticker").orderBy("day"))
     return (
-        present.join(broadcast_if_small(open_days, MAX_BROADCAST_CALENDARS), "exchange_code")
-        .select("ticker", "exchange_code", F.inline(runs).alias("day", "run"))
+        absent.withColumn("run", run)
         .groupBy("ticker", "exchange_code", "run")
         .agg(
-            F.min("day").alias("first_missing"),
-            F.max("day").alias("last_missing"),
+            F.min("trading_day").alias("first_missing"),
+            F.max("trading_day").alias("last_missing"),
             F.count("*").alias("missing_days"),
         )
         .select("ticker", "first_missing", "last_missing", "missing_days", "exchange_code")
     )
 
 
+def freshness(landed: DataFrame, zones: DataFrame, calendar: DataFrame, as_of: dt.date | None) -> DataFrame:
+    """For every ticker with bars or a listing: its last local day, and its exchange's open days since."""
+    keys = ["exchange_code", "last_day"]
+    last_bars = landed.groupBy("ticker").agg(utc_time(F.max("bar_time")).alias("date"))
+    last_day = local_day(F.col("date"), F.coalesce("time_zone", F.lit("UTC")))
+    tickers = materialize(last_bars.join(zones, "ticker", "full").withColumn("last_day", last_day))
+
+    # The few distinct last days are sorted in among the open days, so no ticker is joined to a calendar.
+    open_days = calendar.where(F.col("trading_day") <= F.lit(as_of)).toDF(*keys).withColumn("open", F.lit(1))
+    days = open_days.union(tickers.select(*keys, F.lit(0))).groupBy(*keys).agg(F.max("open").alias("open"))
+    newest_first = Window.partitionBy("exchange_code").orderBy(F.desc("last_day"))
+    counted = days.select(*keys, (F.sum("open").over(newest_first) - F.col("open")).alias("since"))
+    behind = F.when(F.col("time_zone").isNotNull(), F.col("since"))
+    status = (
+        F.when(F.col("last_day").isNull(), "no_bars")
+        .when(behind > 0, "behind")
+        .when(behind == 0, "current")
+        .otherwise("unknown_exchange")
+    )
+    return tickers.join(broadcast_if_small(counted), keys, "left").select(
+        "ticker", *keys, behind.alias("days_behind"), status.alias("status")
+    )
+
+
 def breadth(enriched: DataFrame, zones: DataFrame) -> DataFrame:
     """Per exchange and local day: how many tickers rose, fell or gave a signal, and the median return."""
     keys = ["exchange_code", "trading_day"]

@@ -23,28 +23,34 @@ Total = Callable[[Column, int], Column]
 
 
 def moving_average(total: Total, close: Column, length: int) -> Column:
+    """The plain mean of the latest closes."""
     return round_even(total(close, length) / length, 2)
 
 
+def covariance(total: Total, returns: Column, other_returns: Column, length: int) -> Column:
+    """Sample covariance of rounded returns. In whole units the sums are exact, and so is their difference."""
+    x, y = to_units(returns, RETURN_DIGITS), to_units(other_returns, RETURN_DIGITS)
+    sum_x = total(x, length)
+    product_of_sums = sum_x**2 if returns is other_returns else sum_x * total(y, length)
+    return from_units((total(x * y, length) * length - product_of_sums) / (length * (length - 1)), 2 * RETURN_DIGITS)
+
+
+def deviation(total: Total, returns: Column, length: int) -> Column:
+    """Sample standard deviation of rounded returns."""
+    return F.sqrt(F.abs(covariance(total, returns, returns, length)))
+
+
 def volatility(
     total: Total, returns: Column, length: int = VOLATILITY_LENGTH, bars_per_year: int = BARS_PER_YEAR
 ) -> Column:
-    """Annualised sample standard deviation of rounded percent returns.
-
-    In whole units the two sums are exact, so their difference loses nothing, and over a sliding frame they
-    are much cheaper than `stddev`.
-    """
-    units = to_units(returns, RETURN_DIGITS)
-    spread = F.abs(total(units * units, length) * length - total(units, length) ** 2)
-    deviation = from_units(F.sqrt(spread / (length * (length - 1))), RETURN_DIGITS)
-    return round_even(deviation * math.sqrt(bars_per_year), 2)
+    """The deviation of returns, annualised."""
+    return round_even(deviation(total, returns, length) * math.sqrt(bars_per_year), 2)
 
 
 def rsi(total: Total, change: Column, length: int = RSI_LENGTH) -> Column:
     """The share of rises in all movement, in percent, from plain sums; null if nothing moved."""
-    rises = total((F.abs(change) + change) / 2, length)
-    falls = total((F.abs(change) - change) / 2, length)
-    return round_even(F.try_divide(100 * rises, rises + falls), 2)
+    rises, movement = total((F.abs(change) + change) / 2, length), total(F.abs(change), length)
+    return round_even(F.try_divide(100 * rises, movement), 2)
 
 
 def return_columns(series: Series, fill: bool = True) -> dict[str, Column]:
@@ -70,6 +76,7 @@ def return_columns(series: Series, fill: bool = True) -> dict[str, Column]:
 
 
 def with_returns(bars: DataFrame, scope: Sequence[str] = (), fill: bool = True) -> DataFrame:
+    """Add only the two returns to clean bars."""
     return bars.withColumns(return_columns(Series(scope), fill))
 
 

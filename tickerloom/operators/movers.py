@@ -32,4 +32,5 @@ def biggest_moves(bars: DataFrame, scope: Sequence[str] = (), keep: int = MOVERS
 
 
 def with_direction(moves: DataFrame) -> DataFrame:
+    """Label each move a gain or a loss."""
     return moves.withColumn("direction", direction(F.col("daily_return_percent")))

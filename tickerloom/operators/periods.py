@@ -2,15 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.columns import SUMMARY
+from tickerloom.columns import BAR_KEY, SUMMARY
 from tickerloom.distributed.joins import broadcast_if_small
-from tickerloom.functions.numeric import exact_sum, from_units, in_millions, percent_change, to_units
-from tickerloom.functions.numeric import truncated_mean
+from tickerloom.functions.numeric import exact_sum, from_units, in_millions, percent_change, to_units, truncated_mean
 from tickerloom.functions.times import month_label, utc_day
-from tickerloom.operators.cleaning import clean_bars
+from tickerloom.operators.cleaning import first_arrivals, normalize
 from tickerloom.operators.indicators import RETURN_DIGITS
 from tickerloom.operators.selection import DEFAULT_PERIOD, PERIOD_MONTHS
 from tickerloom.operators.summary import summarize
@@ -55,22 +54,30 @@ def month_end_summaries(
 ) -> DataFrame:
     """The summary that a run at the end of each month would have given from the rows landed by then.
 
-    `snapshots` names months as 'yyyy-MM'; the default is every month in which something landed. A row is
-    repeated only for the few month ends that can see it.
+    `snapshots` names months as 'yyyy-MM'; the default is every month in which something landed. A bar is
+    repeated for the month ends that see it only after the last shuffle.
     """
-    landing_month = F.trunc(utc_day(F.col("landed_at")), "month")
-    months = landed.select(landing_month.alias("month")).distinct()
+    landed_in, traded_in = _month_number(utc_day(F.col("landed_at"))), _month_number(F.col("date"))
+    months = landed.select(landed_in.alias("month")).distinct()
+    label = F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1)
     if snapshots is not None:
-        months = months.where(month_label(F.col("month")).isin(list(snapshots)))
-    dated = landed.withColumns(
-        {"_landed": landing_month, "_traded": F.trunc(utc_day(F.col("bar_time")), "month")}
-    )
-    covering = F.array(*(F.add_months("_traded", ahead) for ahead in range(PERIOD_MONTHS[period])))
+        months = months.where(label.isin(list(snapshots)))
+
+    expires = traded_in + PERIOD_MONTHS[period]
+    rows = normalize(landed).select(*BAR_KEY, "close", "volume", "seq", F.greatest(landed_in, traded_in).alias("seen"))
+    versions = first_arrivals(rows.where(F.col("seen") < expires), (*BAR_KEY, "seen"), "seq").repartition("ticker")
+    # A version holds until one with a lower arrival number is seen, or until the period has moved past it.
+    lower = Window.partitionBy(*BAR_KEY).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     visible = (
-        dated.withColumn("month", F.explode(covering))
-        .where("month >= _landed")
+        versions.withColumn("gone", F.least(F.min("seen").over(lower), expires))
+        .where("seen < gone")
+        .withColumn("month", F.explode(F.sequence("seen", F.col("gone") - 1)))
         .join(broadcast_if_small(months), "month", "left_semi")
-        .drop("_landed", "_traded")
     )
-    summary = summarize(clean_bars(visible, ["month"]), ["month"], [F.max("date").alias("last_date")])
-    return summary.select(month_label(F.col("month")).alias("snapshot"), "ticker", "last_date", *SUMMARY)
+    summary = summarize(visible, ["month"], [F.max("date").alias("last_date")])
+    return summary.select(label.alias("snapshot"), "ticker", "last_date", *SUMMARY)
+
+
+def _month_number(time: Column) -> Column:
+    day = time.cast("date")
+    return F.year(day) * 12 + F.month(day) - 1

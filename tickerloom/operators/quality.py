@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.columns import BAR_KEY, OHLCV
 from tickerloom.functions.times import utc_hour, whole_days
 from tickerloom.operators.cleaning import normalize
+from tickerloom.operators.indicators import deviation
 from tickerloom.operators.series import Series
 from tickerloom.workspace import materialize
 
@@ -102,6 +103,7 @@ def faults_per_hour(checked: DataFrame) -> DataFrame:
 
 
 def find_gaps(bars: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
+    """One row per pair of consecutive bars that are too far apart."""
     gaps = with_gap_days(bars).where(F.col("gap_days") > max_gap_days)
     return gaps.select("ticker", "prev_date", "date", "gap_days")
 
@@ -131,18 +133,13 @@ def find_outliers(bars: DataFrame, length: int = BASELINE_BARS, max_score: float
 
     A return is scored against their standard deviation and a volume against their median.
     """
-    frame = Series().preceding(length)
-    returns, volume = F.col("daily_return_percent"), F.col("volume")
-    framed = bars.withColumns(
-        {
-            "_deviation": F.when(F.count(returns).over(frame) == length, F.stddev(returns).over(frame)),
-            "_volumes": F.collect_list(volume).over(frame),
-        }
-    )
-    observed = volume.cast("double")
-    # The median is at least the minimum, so most bars are cleared without sorting their frame.
-    suspect = (F.size("_volumes") == length) & (F.abs(observed) >= F.array_min("_volumes") * float(max_score))
+    series, returns, observed = Series(), F.col("daily_return_percent"), F.col("volume").cast("double")
+    volumes = F.array(*(series.previous("volume", back) for back in range(1, length + 1)))
+    framed = bars.withColumn("_deviation", deviation(series.total, returns, length))
+    framed = framed.withColumns({"_deviation": series.previous("_deviation"), "_volumes": volumes})
+    # The median is at least the minimum, so most bars are cleared without sorting. Nulls sort first.
     ordered = F.sort_array("_volumes")
+    suspect = (F.abs(observed) >= F.array_min("_volumes") * float(max_score)) & ordered[0].isNotNull()
     median = F.when(suspect, (ordered[(length - 1) // 2].cast("double") + ordered[length // 2]) / 2)
     tests = F.stack(F.lit(2), F.lit("return"), returns, "_deviation", F.lit("volume"), observed, median)
     scored = framed.select(*BAR_KEY, tests.alias("kind", "observed", "baseline")).withColumn(

@@ -24,10 +24,12 @@ def risk_columns(high_risk_from: float = labels.HIGH_RISK_FROM) -> list[Column]:
 
 
 def rank_by_return(summary: DataFrame) -> DataFrame:
+    """Which tickers gained most."""
     return ranked_by(summary.drop("avg_daily_return_percent", "avg_volume"), "cumulative_return_percent")
 
 
 def rank_by_risk(summary: DataFrame, high_risk_from: float = labels.HIGH_RISK_FROM) -> DataFrame:
+    """Which tickers gained most for their volatility."""
     shown = ("ticker", "cumulative_return_percent", "volatility_30d_percent")
     return ranked_by(summary.select(*shown, *risk_columns(high_risk_from)), "sharpe_proxy")
 
@@ -35,10 +37,12 @@ def rank_by_risk(summary: DataFrame, high_risk_from: float = labels.HIGH_RISK_FR
 def rank_by_rsi(
     summary: DataFrame, above: float = labels.OVERBOUGHT_ABOVE, below: float = labels.OVERSOLD_BELOW
 ) -> DataFrame:
+    """From the most overbought ticker to the most oversold."""
     signal = labels.rsi_signal(F.col("rsi_14"), above, below).alias("rsi_signal")
     return ranked_by(summary.select("ticker", "rsi_14", "cumulative_return_percent", signal), "rsi_14")
 
 
 def rank_by_volume(summary: DataFrame) -> DataFrame:
+    """Which tickers trade most."""
     millions = in_millions(F.col("avg_volume")).alias("avg_volume_millions")
     return ranked_by(summary.select("ticker", "avg_volume", "trading_days", millions), "avg_volume")

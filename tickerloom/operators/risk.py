@@ -7,7 +7,7 @@ from tickerloom.columns import BAR_KEY
 from tickerloom.distributed.joins import broadcast_if_small
 from tickerloom.functions.numeric import percent_change, round_even
 from tickerloom.functions.times import month_label
-from tickerloom.operators.indicators import with_returns
+from tickerloom.operators.indicators import covariance, with_returns
 from tickerloom.operators.series import Series
 from tickerloom.operators.summary import ALL
 
@@ -41,16 +41,15 @@ def benchmark_exposure(bars: DataFrame, benchmark: str, length: int = BETA_BARS)
     series = Series()
     returns = with_returns(bars).select(*BAR_KEY, F.col("daily_return_percent").alias("own")).dropna()
     market = returns.where(F.col("ticker") == benchmark).select("date", F.col("own").alias("market"))
-    frame = series.latest(length)
+    own, common = F.col("own"), F.col("market")
     moments = returns.join(broadcast_if_small(market), "date").select(
         *BAR_KEY,
-        F.row_number().over(series.ordered).alias("pairs"),
-        F.covar_pop("own", "market").over(frame).alias("covariance"),
-        F.var_pop("own").over(frame).alias("own_variance"),
-        F.var_pop("market").over(frame).alias("market_variance"),
+        covariance(series.total, own, common, length).alias("covariance"),
+        covariance(series.total, own, own, length).alias("own_variance"),
+        covariance(series.total, common, common, length).alias("market_variance"),
     )
-    spread = F.sqrt(F.col("own_variance") * F.col("market_variance"))
-    return moments.where(F.col("pairs") >= length).select(
+    spread = F.sqrt(F.abs(F.col("own_variance") * F.col("market_variance")))
+    return moments.where(F.col("covariance").isNotNull()).select(
         *BAR_KEY,
         round_even(F.try_divide("covariance", "market_variance"), 4).alias("beta"),
         round_even(F.try_divide("covariance", spread), 4).alias("correlation"),

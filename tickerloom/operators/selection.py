@@ -56,8 +56,10 @@ def trailing_period(landed: DataFrame, period: str | None, as_of: dt.date | None
 
 def in_every_period(bars: DataFrame, as_of: dt.date | None) -> DataFrame:
     """Repeat each clean bar for every `period` ending on `as_of` that holds it."""
-    last_day = F.lit(as_of).cast("date")
+    last_day, day = F.lit(as_of).cast("date"), F.col("date").cast("date")
+    holding = [
+        F.when(day.between(first_day(last_day, months), last_day), period) for period, months in PERIOD_MONTHS.items()
+    ]
     # Shuffling first sends each bar once, and also serves the windows per period and ticker.
-    repeated = bars.repartition("ticker").withColumn("period", F.explode(F.lit(list(PERIOD_MONTHS))))
-    start = first_day(last_day, period_months(F.col("period")))
-    return repeated.where(F.col("date").cast("date").between(start, last_day))
+    repeated = bars.repartition("ticker").withColumn("period", F.explode(F.array(*holding)))
+    return repeated.where(F.col("period").isNotNull())

@@ -1,13 +1,13 @@
 """Exponential averages and Wilder's RSI. Each value depends on the one before, which no window can say."""
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, schema_of
 from tickerloom.distributed.groups import map_groups, nullable
+from tickerloom.functions.recursions import decayed_sums
 from tickerloom.operators.indicators import AVERAGE_LENGTHS, RSI_LENGTH
 
 KEPT = (*BAR_KEY, "close")
@@ -33,7 +33,7 @@ def _smooth_series(series: pa.RecordBatch) -> dict:
 
 def _decay(values: np.ndarray, weight: float) -> np.ndarray:
     """Start at the first value and move by `weight` of the way to each next one."""
-    return pd.Series(values).ewm(alpha=weight, adjust=False).mean().to_numpy()
+    return decayed_sums(np.append(values[0], weight * values[1:]), 1 - weight)
 
 
 def _wilder_rsi(closes: np.ndarray) -> np.ndarray:

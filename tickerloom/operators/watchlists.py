@@ -27,15 +27,15 @@ def listed_tickers(watchlists: DataFrame) -> DataFrame:
 
 
 def requests(watchlists: DataFrame, default_as_of: dt.date | None) -> DataFrame:
-    """What each watchlist asks for: a row per distinct entry, with its first place and the days wanted.
+    """What each watchlist asks for: a row per distinct entry, with its first place and the span wanted.
 
-    `first_day` is null if the period is unknown, so that no bar matches.
+    The span runs from `start` to just before `end`. An unknown period has no start, so no bar matches.
     """
     last_day = F.coalesce("as_of", F.lit(default_as_of).cast("date"))
     months = period_months(F.col("period"))
     terms = {
-        "first_day": first_day(last_day, months),
-        "last_day": last_day,
+        "start": first_day(last_day, months).cast("timestamp_ntz"),
+        "end": F.date_add(last_day, 1).cast("timestamp_ntz"),
         "bad_period": months.isNull(),
         "tickers_requested": list_length(),
     }
@@ -49,14 +49,14 @@ def requests(watchlists: DataFrame, default_as_of: dt.date | None) -> DataFrame:
 
 
 def _in_period() -> Column:
-    return F.col("date").cast("date").between(F.col("first_day"), F.col("last_day"))
+    return (F.col("date") >= F.col("start")) & (F.col("date") < F.col("end"))
 
 
 def select_bars(landed: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """Each watchlist's clean bars within its period, with `list_position` and the period's `last_day`."""
+    """Each watchlist's clean bars within its period, with `list_position` and the period's `end`."""
     wanted = requests(watchlists, latest_day(landed)).drop("bad_period", "tickers_requested")
     joined = salted_join(wanted, clean_bars(landed), "ticker", spread_by="watchlist_id")
-    return joined.where(_in_period()).drop("first_day")
+    return joined.where(_in_period()).drop("start")
 
 
 def coverage(landed: DataFrame, watchlists: DataFrame) -> DataFrame:
@@ -99,11 +99,11 @@ def equal_weight_index(bars: DataFrame) -> DataFrame:
     Each member's growth is repeated on the days until its next bar, so a day's level is a plain sum. Summing
     changes instead would let one absurd price spoil the precision of all later days.
     """
-    series, day = Series(PER_WATCHLIST), F.col("date").cast("date")
+    series = Series(PER_WATCHLIST)
     held = bars.where("close > 0").select(
         "watchlist_id",
-        day.alias("traded_on"),
-        F.coalesce(series.following(day) - 1, "last_day").alias("held_until"),
+        F.col("date").cast("date").alias("traded_on"),
+        F.date_sub(F.coalesce(series.following("date"), "end").cast("date"), 1).alias("held_until"),
         (F.col("close") / F.first("close").over(series.so_far)).alias("growth"),
     )
     days = (

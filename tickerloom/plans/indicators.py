@@ -29,7 +29,8 @@ def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale past closes for later splits and dividends, so that these no longer look like moves."""
-    return adjust_closes(market_bars(spark, data_dir))
+    adjusted = adjust_closes(market_bars(spark, data_dir))
+    return adjusted.select(*BAR_KEY, "close", "split_factor", "dividend_factor", "adjusted_close")
 
 
 def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:

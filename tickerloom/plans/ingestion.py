@@ -11,8 +11,8 @@ from tickerloom.jobs import incremental, loading
 from tickerloom.operators.reconciliation import merge_sources, reconcile
 from tickerloom.plans.inputs import landed_rows, market_bars
 from tickerloom.sinks.stored import Layout, StoredTable, buckets_for
-from tickerloom.sources.bar_files import account_for_files, file_bars, parse_files
-from tickerloom.sources.bar_messages import message_bars, parse_messages
+from tickerloom.sources.bar_files import account_for_files, file_bars, parse_files, rejected_lines
+from tickerloom.sources.bar_messages import message_bars, parse_messages, rejected_messages
 from tickerloom.sources.landed import read_table, table_path
 from tickerloom.workspace import materialize, new_folder
 
@@ -42,6 +42,17 @@ def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_for_files(materialize(parse_files(read_table(spark, data_dir, "bar_files"))))
 
 
+def rejected_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every file, line and message that the loaders set aside, with the reason and its text."""
+    lines = rejected_lines(parse_files(read_table(spark, data_dir, "bar_files")))
+    messages = rejected_messages(parse_messages(read_table(spark, data_dir, "bar_messages")))
+    return (
+        lines.select(F.lit("files"), "file_id", "line_number", "reason", "line")
+        .union(messages.select(F.lit("messages"), "message_id", F.lit(None), "reason", "payload"))
+        .toDF("source", "input_id", "line_number", "reason", "text")
+    )
+
+
 def combine_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every bar once: from the provider if it has it, else from the files, else from the feed."""
     return merge_sources({"provider": market_bars(spark, data_dir), **_other_sources(spark, data_dir)})

@@ -3,20 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators.cleaning import clean_bars
+from tickerloom.operators.exchanges import ticker_zones
 from tickerloom.operators.watchlists import select_bars
 from tickerloom.sources.landed import read_table
 from tickerloom.workspace import materialize
 
 
 def landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider's rows as they landed, repeats and all."""
     return read_table(spark, data_dir, "price_bars")
 
 
 def market_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean bars of all tickers over their whole history."""
     return clean_bars(landed_rows(spark, data_dir))
 
 
+def listed_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed ticker's exchange and time zone."""
+    return ticker_zones(read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "exchanges"))
+
+
 def listed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watchlist's clean bars within its period."""
     return select_bars(landed_rows(spark, data_dir), read_table(spark, data_dir, "watchlists"))
 
 

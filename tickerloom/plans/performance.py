@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tickerloom.columns import MOVE
 from tickerloom.functions.numeric import truncated_mean
 from tickerloom.operators import exchanges, movers, periods, rankings, risk
+from tickerloom.operators.adjustments import trusted_closes
 from tickerloom.operators.cleaning import clean_bars
 from tickerloom.operators.indicators import enrich, with_returns
 from tickerloom.operators.selection import PERIOD_MONTHS, in_every_period, latest_day, trailing_period
 from tickerloom.operators.summary import by_return, roll_up_sectors, summarize
-from tickerloom.plans.inputs import landed_rows, market_bars
+from tickerloom.plans.inputs import landed_rows, listed_zones, market_bars
 from tickerloom.sources.landed import read_table
 from tickerloom.workspace import materialize
 
@@ -62,6 +63,12 @@ def top_movers_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return movers.with_direction(moves).select(*MOVE, "direction", "place")
 
 
+def adjusted_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the 20 biggest moves that are left once splits, dividends and bad prices are taken out."""
+    moves = movers.biggest_moves(with_returns(trusted_closes(market_bars(spark, data_dir))))
+    return moves.withColumnRenamed("close", "adjusted_close")
+
+
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten biggest moves of every UTC day."""
     bars = with_returns(market_bars(spark, data_dir)).dropna(subset=["daily_return_percent"])
@@ -82,8 +89,7 @@ def sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per exchange and trading day the tickers that rose, fell or gave a signal."""
-    zones = exchanges.ticker_zones(*(read_table(spark, data_dir, name) for name in ("listings", "exchanges")))
-    return exchanges.breadth(enrich(market_bars(spark, data_dir)), zones)
+    return exchanges.breadth(enrich(market_bars(spark, data_dir)), listed_zones(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:

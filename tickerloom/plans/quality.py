@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.models.anomalies import score_bars
 from tickerloom.operators import calls, deliveries, exchanges, quality
+from tickerloom.operators.adjustments import explain_jumps
 from tickerloom.operators.indicators import with_returns
-from tickerloom.plans.inputs import landed_rows, market_bars
+from tickerloom.operators.selection import latest_day
+from tickerloom.plans.inputs import landed_rows, listed_zones, market_bars
 from tickerloom.sources.landed import read_table
 
 
@@ -26,9 +28,14 @@ def date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ranges of days on which a ticker's exchange was open but it has no bar, to fetch again."""
-    zones = exchanges.ticker_zones(*(read_table(spark, data_dir, name) for name in ("listings", "exchanges")))
     calendar = read_table(spark, data_dir, "trading_calendar")
-    return exchanges.missing_days(market_bars(spark, data_dir), zones, calendar)
+    return exchanges.missing_days(market_bars(spark, data_dir), listed_zones(spark, data_dir), calendar)
+
+
+def ticker_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many trading days each ticker lags the market, which no check between two bars can see."""
+    landed, calendar = landed_rows(spark, data_dir), read_table(spark, data_dir, "trading_calendar")
+    return exchanges.freshness(landed, listed_zones(spark, data_dir), calendar, latest_day(landed))
 
 
 def price_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +43,11 @@ def price_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.find_contradictions(market_bars(spark, data_dir))
 
 
+def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the closes that jump by a factor of 1.4 or more, and tell splits from bad prices and the rest."""
+    return explain_jumps(market_bars(spark, data_dir))
+
+
 def bar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the returns and volumes that are over five times what the 30 bars before made usual."""
     return quality.find_outliers(with_returns(market_bars(spark, data_dir)))

@@ -15,6 +15,7 @@ from tickerloom.operators.movers import biggest_moves
 from tickerloom.operators.periods import month_end_summaries
 from tickerloom.operators.quality import validate
 from tickerloom.operators.selection import DEFAULT_PERIOD, trailing_period
+from tickerloom.operators.series import Series
 from tickerloom.operators.summary import by_return, summarize
 from tickerloom.plans.inputs import landed_rows, listed_bars, market_bars
 from tickerloom.sinks.audit import AuditLog, read_audit_log, run_timestamp
@@ -124,12 +125,11 @@ def audit_trail(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def sql_over_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export three tables with legacy headers, register the files as SQL views, and query across them."""
     folder = output_dir or new_folder(spark, "legacy")
-    series = market_bars(spark, data_dir).select(*BAR).repartition("ticker").sortWithinPartitions(*BAR_KEY)
 
     def export(name: str, table: DataFrame) -> None:
         write_csv(with_legacy_headers(table, capitals=name == "enriched"), f"{folder}/{name}")
 
-    with cached(series) as bars:
+    with cached(Series().arrange(market_bars(spark, data_dir).select(*BAR))) as bars:
         run_together(
             spark,
             lambda: export("enriched", enrich(bars)),

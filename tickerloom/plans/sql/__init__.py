@@ -16,4 +16,5 @@ def statement(name: str) -> str:
 
 
 def has_statement(name: str) -> bool:
+    """Whether there is a file of that name."""
     return (files(__name__) / f"{name}.sql").is_file()

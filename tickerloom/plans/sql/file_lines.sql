@@ -11,7 +11,7 @@ WITH lines AS (
            [cells[list_position(header, wanted)] FOR wanted IN ['open', 'high', 'low', 'close', 'volume']] AS texts
     FROM split
 )
-SELECT file_id, line_number, ticker,
+SELECT file_id, line_number, line, len(cells) = len(header) AS is_complete, ticker,
        CASE WHEN regexp_full_match(stamp, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?')
             THEN try_cast(stamp AS TIMESTAMP)
             WHEN regexp_full_match(stamp, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d[+-]\d\d:\d\d')

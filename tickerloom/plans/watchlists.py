@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.columns import BAR_KEY, OHLCV
 from tickerloom.correlation.packing import pack_watchlists
-from tickerloom.jobs.watchlists import export_combined_prices
+from tickerloom.jobs.sheets import export_combined_prices
 from tickerloom.models.risk_parity import equal_risk_weights
 from tickerloom.operators.alignment import align_returns
 from tickerloom.operators.watchlists import coverage, equal_weight_index
@@ -25,8 +25,7 @@ def ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combined_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Put each watchlist's closes side by side, and write them as a CSV with a column per ticker."""
-    folder = output_dir or new_folder(spark, "prices")
-    return export_combined_prices(listed_closes(spark, data_dir), f"{folder}/combined_prices")
+    return export_combined_prices(listed_closes(spark, data_dir), output_dir or new_folder(spark, "prices"))
 
 
 def aligned_returns(spark: SparkSession, data_dir: str) -> DataFrame:

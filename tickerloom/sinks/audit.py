@@ -57,6 +57,15 @@ class AuditLog:
     def records(self) -> DataFrame:
         return read_audit_log(self.spark, self.path).where(F.col("run_id") == self.run_id)
 
+    def resumes_after(self, stage: str, subject: str, detail: str) -> bool:
+        """Whether the attempt just before this one got as far as making that note, and did not complete."""
+        if self.previous_run_id is None:
+            return False
+        noted = (F.col("stage") == stage) & (F.col("subject") == subject) & (F.col("detail") == detail)
+        previous = read_audit_log(self.spark, self.path).where(F.col("run_id") == self.previous_run_id)
+        notes, completions = previous.agg(F.count_if(noted), F.count_if(F.col("metric") == "completed")).first()
+        return notes > 0 and completions == 0
+
     @contextmanager
     def attempt(self) -> Iterator["AuditLog"]:
         """Record the start and the outcome, with the seconds taken. A failure is recorded, then raised.
@@ -77,4 +86,5 @@ class AuditLog:
 
 
 def run_timestamp(moment: dt.datetime | None = None) -> str:
+    """A moment, by default now in UTC, as reports and audit records show it."""
     return f"{moment or dt.datetime.now(dt.UTC):%Y-%m-%d %H:%M:%S}"

@@ -3,9 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.workspace import Folder
+from tickerloom.workspace import Folder, task_count
+
+# On a local or mounted disk Hadoop puts a hidden checksum file beside every file, which nearly doubles the
+# time that many small exports take. Other file systems are not affected.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 CSV_OPTIONS = {
+    **NO_CHECKSUM_FILES,
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -34,6 +39,7 @@ def write_csv(table: DataFrame, path: str) -> None:
 
 
 def write_json(records: DataFrame, path: str) -> None:
+    """One record per line, null fields included."""
     records.write.json(path, mode="overwrite", ignoreNullFields=False)
 
 
@@ -75,8 +81,9 @@ def write_sheets(
     line = F.concat_ws(",", _quoted(F.col(label).cast("string")), cells)
     headers = rows.select("sheet", "tickers").distinct().select("sheet", F.lit(None), header)
     lines = rows.select("sheet", F.col(order).alias("order"), line.alias("line")).union(headers)
-    ordered = lines.repartition("sheet").sortWithinPartitions("sheet", F.asc_nulls_first("order"))
-    ordered.drop("order").write.partitionBy("sheet").mode("overwrite").text(path)
+    sheets = lines.repartition(task_count(rows.sparkSession), "sheet")
+    ordered = sheets.sortWithinPartitions("sheet", F.asc_nulls_first("order")).drop("order")
+    ordered.write.options(**NO_CHECKSUM_FILES).partitionBy("sheet").mode("overwrite").text(path)
 
 
 def count_sheet_rows(spark: SparkSession, path: str, max_tickers: int) -> DataFrame:

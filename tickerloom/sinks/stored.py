@@ -104,8 +104,8 @@ class StoredTable:
         return parts if timed is None else {**parts, timed: F.year(timed) * 10 + F.quarter(timed)}
 
     def _folders_near(self, rows: DataFrame) -> list[str]:
-        if not self.folders:
-            return []
+        if not self.folders or (self.buckets == 1 and self.layout.timed not in rows.columns):
+            return self.folders
         known = {at: part for at, (name, part) in enumerate(self._partitioning.items()) if name in rows.columns}
         # At most one row per partition is collected.
         wanted = set(map(tuple, rows.select(*known.values()).distinct().collect()))

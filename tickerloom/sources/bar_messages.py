@@ -7,6 +7,7 @@ from tickerloom.columns import BAR_KEY, OHLCV, PRICES
 from tickerloom.functions.parsing import parse_local_time, parse_price, parse_volume
 from tickerloom.functions.times import known_zone, utc_time
 from tickerloom.operators.cleaning import first_arrivals
+from tickerloom.workspace import task_count
 
 # Numbers may come quoted, so they are read as text. The ticker keeps its JSON type: 123 is not "123".
 PAYLOAD_SCHEMA = (
@@ -23,8 +24,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     marker = F.xxhash64("payload").cast("string")
     listed = F.concat(F.lit("["), "payload", F.lit(',{"date":"'), marker, F.lit('"}]'))
     values = F.from_json(listed, f"array<{PAYLOAD_SCHEMA}>", {"allowSingleQuotes": "false"})
+    # Parsing costs far more than moving, and the feed's files compress so well that they make few tasks.
+    spread = messages.repartition(task_count(messages.sparkSession))
     # Filters do not move below a generator, so one on `reason` does not parse the JSON once per field.
-    read = messages.select("*", F.explode(F.array(values)).alias("values"))
+    read = spread.select("*", F.explode(F.array(values)).alias("values"))
     read = read.withColumn("bar", F.when(F.get("values", 1)["date"] == marker, F.get("values", 0)))
 
     is_text = F.schema_of_variant("bar.ticker") == "STRING"

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.columns import TYPES, canonical_name, require_columns, schema_of
+from tickerloom.workspace import Folder
 
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
-VIEWS = ("enriched", "performance_summary", "top_movers")
+CSV_TABLES = ("enriched", "performance_summary", "top_movers", "combined_prices", "correlations", "correlation_matrix")
 
 
 def read_csv(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
@@ -33,13 +34,34 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return _restore_empty_ticker(reader.schema(schema).csv(path).toDF(*names).drop(""))
 
 
-def register_exports(spark: SparkSession, folder: str, names: Iterable[str] = VIEWS) -> None:
-    """Make the exports in a run's folder available to `spark.sql`, each under its folder's name."""
-    for name in names:
-        read_export(spark, f"{folder}/{name}").createOrReplaceTempView(name)
+def read_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """Read one watchlist's combined prices or correlation matrix. Tickers name its columns, as written."""
+    text = spark.read.options(**CSV_OPTIONS).csv(path)
+    types = [TYPES[text.columns[0]], *["double"] * (len(text.columns) - 1)]
+    numbered = text.toDF(*(f"column_{index}" for index in range(len(types))))
+    typed = numbered.select(*(F.col(name).cast(kind) for name, kind in zip(numbered.columns, types)))
+    return typed.toDF(*text.columns)
+
+
+def register_exports(spark: SparkSession, folder: str) -> list[str]:
+    """Make the CSV exports in a run's folder available to `spark.sql`, and return the names of the views.
+
+    The sheets of several watchlists have no columns in common and make no view; `read_sheet` reads one.
+    """
+    views = {}
+    for name in CSV_TABLES:
+        entries = [entry for entry in Folder(spark, f"{folder}/{name}").names() if entry[0] not in "._"]
+        if entries and not entries[0].startswith("sheet="):
+            views[name] = read_export(spark, f"{folder}/{name}")
+        elif len(entries) == 1:
+            views[name] = read_sheet(spark, f"{folder}/{name}/{entries[0]}")
+    for name, table in views.items():
+        table.createOrReplaceTempView(name)
+    return list(views)
 
 
 def read_json(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
+    """Read JSON records whose fields are known."""
     return spark.read.schema(schema_of(*columns)).json(path)
 
 

@@ -27,6 +27,7 @@ OPTIONAL_COLUMNS = (*CORPORATE_ACTIONS, "error_text", "issuer")
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
     return f"{data_dir}/{name}.parquet"
 
 

@@ -49,7 +49,7 @@ def _market(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _watchlists(spark: SparkSession, options: argparse.Namespace) -> None:
-    run_watchlists(spark, options.data_dir, options.output_dir).show()
+    run_watchlists(spark, options.data_dir, options.output_dir, options.sheets).show()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -95,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     watchlists = command("watchlists", _watchlists, "the run for every watchlist")
     watchlists.add_argument("data_dir")
     watchlists.add_argument("output_dir")
+    watchlists.add_argument("--sheets", action="store_true", help="prices and correlations as one CSV per list")
 
     command("list", None, "the names and purposes of all queries")
     query = command("query", _query, "one query by name")

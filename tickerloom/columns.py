@@ -50,6 +50,7 @@ TYPES = {
     **dict.fromkeys(("issues", "place", "top_moves"), "bigint"),
     **dict.fromkeys(("ticker", "ticker_a", "ticker_b", "top_performer", "worst_performer"), "string"),
     "date": "timestamp_ntz",
+    "list_position": "int",
     "run_timestamp": "string",
     "tickers_processed": "array<string>",
 }

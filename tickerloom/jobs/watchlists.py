@@ -1,12 +1,15 @@
 """The run for every watchlist, each on its own tickers and period, as one set of Spark jobs for them all.
 
-In its output folder, `combined_prices/` and `correlation_matrix/` hold one CSV per watchlist, because each
-has its own columns. `enriched/`, `performance_summary/`, `correlations/` and `top_movers/` are shared CSV
-tables with a `watchlist_id` column. `report/` is JSON and is written last; `audit_log/` only grows.
+In its output folder, `enriched/`, `performance_summary/`, `top_movers/`, `combined_prices/` and
+`correlation_matrix/` are CSV tables with a `watchlist_id` column; the last two have a row per close and per
+pair. `report/` is JSON and is written last, and `audit_log/` only grows.
+
+With `sheets`, prices and correlations come as one CSV per watchlist, with a column per ticker. That suits
+people better, but with many watchlists the small files take longer than all the rest of the run.
 """
 
 from contextlib import AbstractContextManager
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +34,7 @@ from tickerloom.workspace import cached, materialize, run_together
 MEMBER = ["watchlist_id", "ticker"]
 
 
-def run_watchlists(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def run_watchlists(spark: SparkSession, data_dir: str, output_dir: str, sheets: bool = False) -> DataFrame:
     """Extract, validate, transform and export, and return the summaries as written.
 
     A ticker without bars or an unusable watchlist shows in the audit log and stops nothing.
@@ -47,7 +50,7 @@ def run_watchlists(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
             run_together(
                 spark,
                 lambda: export_enriched(audit, bars, f"{output_dir}/enriched"),
-                lambda: export_aggregates(bars, summary, output_dir),
+                lambda: export_aggregates(bars, summary, output_dir, sheets),
             )
         write_json(reports(watchlists, summary, audit.run_timestamp), f"{output_dir}/report")
     return read_csv(spark, f"{output_dir}/performance_summary", columns)
@@ -94,30 +97,27 @@ def export_enriched(audit: AuditLog, bars: DataFrame, path: str) -> None:
     audit.append(load_records(written, "ticker", PER_WATCHLIST))
 
 
-def export_aggregates(bars: DataFrame, summary: DataFrame, folder: str) -> None:
-    """Write every watchlist's combined prices, summary, correlations and top movers."""
-
-    def write_by_place(table: DataFrame, name: str) -> None:
-        write_csv(table.sortWithinPartitions("watchlist_id", "place"), f"{folder}/{name}")
-
-    def write_correlations() -> None:
-        pairs = materialize(pair_correlations(pack_watchlists(bars), PER_WATCHLIST))
-        write_csv(both_ways(pairs).select(*WATCHLIST_PAIR), f"{folder}/correlations")
-        export_matrices(pairs, folder)
-
+def export_aggregates(bars: DataFrame, summary: DataFrame, folder: str, sheets: bool) -> None:
+    """Write every watchlist's summary, top movers, combined prices and correlations, side by side."""
     place = F.row_number().over(Window.partitionBy("watchlist_id").orderBy(*by_return()))
-    movers = biggest_moves(with_returns(bars, PER_WATCHLIST), PER_WATCHLIST)
-    run_together(
-        bars.sparkSession,
-        lambda: export_combined_prices(bars, folder),
-        lambda: write_by_place(summary.drop("list_position").withColumn("place", place), "performance_summary"),
-        lambda: write_by_place(movers, "top_movers"),
-        write_correlations,
-    )
+    ranked = {
+        "performance_summary": summary.drop("list_position").withColumn("place", place),
+        "top_movers": biggest_moves(with_returns(bars, PER_WATCHLIST), PER_WATCHLIST),
+    }
+    tables = {name: rows.sortWithinPartitions("watchlist_id", "place") for name, rows in ranked.items()}
+    pairs = pair_correlations(pack_watchlists(bars), PER_WATCHLIST)
+    writes = []
+    if sheets:
+        writes += [partial(export_combined_prices, bars, folder), partial(export_matrices, pairs, folder)]
+    else:
+        tables["combined_prices"] = bars.select("watchlist_id", "date", "ticker", "list_position", "close")
+        tables["correlation_matrix"] = both_ways(pairs).select(*WATCHLIST_PAIR)
+    writes += [partial(write_csv, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    run_together(bars.sparkSession, *writes)
 
 
 def read_manifest(watchlists: DataFrame, folder: str) -> DataFrame:
-    """Per watchlist and aggregate table, how many rows the written files hold, and where."""
+    """Per watchlist and table of an export with sheets: how many rows the written files hold, and where."""
     spark = watchlists.sparkSession
     max_tickers = watchlists.agg(F.zeroifnull(F.max(list_length()))).first()[0]
     counts = {

@@ -1,16 +1,11 @@
 """CSV and JSON exports. Each replaces its own earlier output, and reads back without loss."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.workspace import Folder, task_count
-
-# On a local or mounted disk Hadoop puts a hidden checksum file beside every file, which nearly doubles the
-# time that many small exports take. Other file systems are not affected.
-NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+from tickerloom.workspace import Folder, hadoop_settings, task_count
 
 CSV_OPTIONS = {
-    **NO_CHECKSUM_FILES,
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -35,12 +30,12 @@ def with_legacy_headers(table: DataFrame, capitals: bool = False) -> DataFrame:
 
 def write_csv(table: DataFrame, path: str) -> None:
     """One file per task, in the table's order."""
-    table.write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
+    _writer(table).options(**CSV_OPTIONS).csv(path)
 
 
 def write_json(records: DataFrame, path: str) -> None:
     """One record per line, null fields included."""
-    records.write.json(path, mode="overwrite", ignoreNullFields=False)
+    _writer(records).json(path, ignoreNullFields=False)
 
 
 def withdraw_report(spark: SparkSession, path: str) -> None:
@@ -55,8 +50,7 @@ def write_per_ticker(bars: DataFrame, path: str) -> None:
     encoded = F.translate(F.url_encode("ticker"), "%", "~")
     symbol = F.when(F.length(encoded).between(1, MAX_FOLDER_NAME), encoded).otherwise(F.sha2("ticker", 256))
     ordered = bars.repartition("ticker").withColumn("symbol", symbol).sortWithinPartitions("symbol", "date")
-    writer = ordered.write.options(**CSV_OPTIONS, partitionOverwriteMode="dynamic")
-    writer.partitionBy("symbol").csv(path, mode="overwrite")
+    _writer(ordered, "dynamic").options(**CSV_OPTIONS).partitionBy("symbol").csv(path)
     Folder(bars.sparkSession, path).create()
 
 
@@ -83,7 +77,7 @@ def write_sheets(
     lines = rows.select("sheet", F.col(order).alias("order"), line.alias("line")).union(headers)
     sheets = lines.repartition(task_count(rows.sparkSession), "sheet")
     ordered = sheets.sortWithinPartitions("sheet", F.asc_nulls_first("order")).drop("order")
-    ordered.write.options(**NO_CHECKSUM_FILES).partitionBy("sheet").mode("overwrite").text(path)
+    _writer(ordered).partitionBy("sheet").text(path)
 
 
 def count_sheet_rows(spark: SparkSession, path: str, max_tickers: int) -> DataFrame:
@@ -97,6 +91,19 @@ def count_sheet_rows(spark: SparkSession, path: str, max_tickers: int) -> DataFr
     return by_watchlist.agg(F.count("*").alias("row_count"), location.alias("location"))
 
 
+def _writer(rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
+    """A writer that replaces the whole export, or with 'dynamic' only the partitions that it writes.
+
+    On a local or mounted disk, Hadoop by default puts a hidden checksum file beside every file, which nearly
+    doubles the time that many small files take. Exports go without, unless the session has chosen otherwise.
+    """
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+    if hadoop_settings(rows.sparkSession).get("fs.file.impl") is not None:
+        return writer
+    plain_files = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+    return writer.options(**plain_files)
+
+
 def _quoted(text: Column) -> Column:
     in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(text.rlike(r'[",\r\n]|\A\z'), in_quotes).otherwise(text)

@@ -5,11 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.columns import TYPES, canonical_name, require_columns, schema_of
+from tickerloom.columns import TYPES, MissingColumnsError, canonical_name, schema_of
 from tickerloom.workspace import Folder
 
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
-CSV_TABLES = ("enriched", "performance_summary", "top_movers", "combined_prices", "correlations", "correlation_matrix")
+CSV_TABLES = ("enriched", "performance_summary", "top_movers", "combined_prices", "correlation_matrix")
 
 
 def read_csv(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
@@ -25,11 +25,11 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     A file whose header differs from the others fails the job instead of shifting values between columns.
     """
     reader = spark.read.options(**CSV_OPTIONS, recursiveFileLookup=True, enforceSchema=False)
-    files = spark.read.text(path, recursiveFileLookup=True)
-    first_line = files.first()
-    headers = first_line[0].split(",") if first_line else []
+    first_line = spark.read.text(path, recursiveFileLookup=True).first()
+    if first_line is None:
+        raise MissingColumnsError(f"{path} holds no file with a header")
+    headers = first_line[0].split(",")
     names = [canonical_name(header) for header in headers]
-    require_columns(names, ["ticker"], path)
     schema = ", ".join(f"`{header}` {TYPES.get(name, 'string')}" for header, name in zip(headers, names))
     return _restore_empty_ticker(reader.schema(schema).csv(path).toDF(*names).drop(""))
 
@@ -67,4 +67,4 @@ def read_json(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFra
 
 def _restore_empty_ticker(rows: DataFrame) -> DataFrame:
     """Spark reads an empty string as null, and a ticker is never null."""
-    return rows.withColumn("ticker", F.coalesce("ticker", F.lit("")))
+    return rows.fillna("", [name for name in ("ticker", "ticker_a", "ticker_b") if name in rows.columns])

@@ -64,13 +64,18 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in running]
 
 
+def hadoop_settings(spark: SparkSession):
+    """The Hadoop configuration that the session's readers and writers use."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 class Folder:
     """A folder on any file system that Spark can reach. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
         self._root = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = self._root.getFileSystem(hadoop_settings(spark))
 
     def _path(self, name: str):
         return self._root.suffix(f"/{name}")

@@ -13,7 +13,7 @@ from tickerloom.correlation.matrices import pair_correlations, square_matrices
 from tickerloom.correlation.packing import pack_market, pack_watchlists
 from tickerloom.correlation.pearson import Returns, correlate
 from tickerloom.correlation.search import strong_pairs
-from tickerloom.operators.alignment import pivot_tickers
+from tickerloom.operators.alignment import pivot_closes
 from tickerloom.operators.cleaning import clean_bars
 from tickerloom.plans import correlations
 from tickerloom.plans.inputs import listed_closes, market_bars
@@ -101,7 +101,7 @@ def test_the_search_finds_young_twins_of_old_series(spark):
 
 def test_a_pivot_names_columns_after_tickers_with_dots(spark):
     bars = clean_bars(landed(spark, series("AB.C", [1.0, 2.0]) + series("D", [3.0], first_day=1)))
-    assert records(pivot_tickers(bars, ["D", "AB.C"]), "date") == [
+    assert records(pivot_closes(bars, ["D", "AB.C"]), "date") == [
         {"date": day(0), "D": None, "AB.C": 1.0},
         {"date": day(1), "D": 3.0, "AB.C": 2.0},
     ]

@@ -41,14 +41,14 @@ def run_with_a_crash(spark, data_dir, folder, job_type):
             job.result.replace = None
         streams = [read_stream(spark, f"{folder}/{name}", name) for name in job.sources]
         job.start(*streams, availableNow=True).awaitTermination()
-        return job.result.read()
+        return job
 
     land(0)
     catch_up()
     land(1)
     with pytest.raises(StreamingQueryException, match="not callable"):
         catch_up(crash=True)
-    return catch_up().toArrow()
+    return catch_up()
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +63,13 @@ def survivors(spark, awkward_dir, tmp_path_factory):
 @pytest.mark.parametrize("name", JOBS)
 def test_a_restarted_job_neither_loses_nor_doubles_rows(survivors, awkward_dir, name):
     expected = run_sql(awkward_dir, name)
-    assert_same_rows(survivors[name].result().select(expected.column_names), expected)
+    assert_same_rows(survivors[name].result().result.read().select(expected.column_names), expected)
+
+
+def test_each_rejected_message_is_quarantined_once_across_batches_and_restarts(survivors, awkward_dir):
+    rejected = run_sql(awkward_dir, "rejected_inputs").to_pylist()
+    expected = sorted((row["input_id"], row["reason"]) for row in rejected if row["source"] == "messages")
+    assert tuples(survivors["stream_ingest_messages"].result().quarantine.read(), "message_id", "reason") == expected
 
 
 def test_a_late_failure_unites_two_bursts(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Names and types of the columns that the library's tables share."""
 
+import re
 from collections.abc import Iterable
 
 PRICES = ("open", "high", "low", "close")
@@ -67,7 +68,7 @@ def schema_of(*names: str) -> str:
 
 def canonical_name(header: str) -> str:
     """A CSV header as a SQL name: 'MA_7' gives 'ma_7' and 'daily_return_%' gives 'daily_return_percent'."""
-    return header.strip().lower().replace(" ", "_").replace("_%", "_percent")
+    return "_".join(re.findall(r"\w+", header.lower().replace("%", "percent")))
 
 
 def require_columns(found: Iterable[str], required: Iterable[str], source: str) -> None:

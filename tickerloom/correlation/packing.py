@@ -16,6 +16,9 @@ from tickerloom.workspace import materialize
 # A tile of two such blocks holds a million pairs and needs a few hundred megabytes.
 BLOCK_SIZE = 1024
 
+# Series times dates. A market with a long history gets smaller blocks; no watchlist spans over two years.
+MAX_BLOCK_CELLS = 4_000_000
+
 # Even a small market makes ten tiles, enough to keep one machine busy.
 MIN_MARKET_BLOCKS = 4
 
@@ -25,7 +28,8 @@ def pack_market(bars: DataFrame, min_bars: int = 1, block_size: int = BLOCK_SIZE
     calendar = _number_dates(bars.select("date").distinct().agg(_sorted_dates()))
     placed = bars.join(broadcast_if_small(calendar), "date")
     series = materialize(_pack(placed, ["ticker"]).where(F.col("bars") >= min_bars))
-    blocks = max(math.ceil(series.count() / block_size), MIN_MARKET_BLOCKS)
+    tickers, cells = series.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
+    blocks = math.ceil(max(tickers / block_size, cells / MAX_BLOCK_CELLS, MIN_MARKET_BLOCKS))
     block = F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int")
     return series.withColumns({"block": block, "blocks": F.lit(blocks)})
 

@@ -47,6 +47,12 @@ def month_label(time: Column) -> Column:
     return F.date_format(time.cast("date"), "yyyy-MM")
 
 
+def month_number(time: Column) -> Column:
+    """The month of a day or a zone-less time, counted from January of year 0."""
+    day = time.cast("date")
+    return F.year(day) * 12 + F.month(day) - 1
+
+
 def whole_days(earlier: Column, later: Column) -> Column:
     """Complete 24-hour days between two zone-less times."""
     return F.extract(F.lit("DAY"), later - earlier).cast("bigint")

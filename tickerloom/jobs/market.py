@@ -54,7 +54,7 @@ def run_market(
     with AuditLog(spark, f"{output_dir}/audit_log").attempt() as audit:
         landed = read_table(spark, source, "price_bars") if isinstance(source, str) else source
         wanted = clean_bars(select_tickers(trailing_period(landed, period, as_of), tickers))
-        with cached(Series().arrange(wanted.select(*BAR))) as bars:
+        with cached(Series().arrange(wanted.drop("seq"))) as bars:
             quality = materialize(validate(bars))
             _record_inputs(audit, quality, tickers)
             after_stage("validate")
@@ -97,10 +97,13 @@ def _record_inputs(audit: AuditLog, quality: DataFrame, tickers: Sequence[str] |
 
 def _export_enriched(audit: AuditLog, bars: DataFrame, path: str) -> None:
     """Write the per-ticker files, unless the attempt that is being resumed wrote them from the same bars."""
-    count, checksum = bars.agg(F.count("*"), F.bit_xor(F.xxhash64(*BAR, *map(F.isnull, BAR)))).first()
+    # A hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(F.struct("*"), *map(F.isnull, BAR))
+    count, checksum = bars.agg(F.count("*"), F.bit_xor(row_hash)).first()
     fingerprint = f"{count} bars with checksum {checksum}"
     if not audit.resumes_after("load", "enriched", fingerprint):
-        write_per_ticker(enrich(bars).select(*ENRICHED), path)
+        extra = (name for name in bars.columns if name not in ENRICHED)
+        write_per_ticker(enrich(bars).select(*ENRICHED, *extra), path)
     audit.note("load", "enriched", "rows", count, detail=fingerprint)
 
 
@@ -131,7 +134,7 @@ def _export_tables(
 
 def _export_sheets(bars: DataFrame, tickers: Sequence[str], folder: str) -> dict[str, DataFrame]:
     """A list of tickers is exported as watchlist number 0."""
-    position = F.array_position(F.lit(list(tickers)), F.col("ticker")).cast("int")
+    position = F.array_position(F.lit(list(tickers)).cast("array<string>"), F.col("ticker")).cast("int")
     listed = bars.withColumns({"watchlist_id": F.lit(0), "list_position": position})
     return {
         "combined_prices": export_combined_prices(listed, folder),

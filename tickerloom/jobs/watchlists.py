@@ -19,6 +19,7 @@ from tickerloom.correlation.matrices import both_ways, pair_correlations
 from tickerloom.correlation.packing import pack_watchlists
 from tickerloom.jobs.records import input_records, load_records, run_records, run_totals
 from tickerloom.jobs.sheets import export_combined_prices, export_matrices
+from tickerloom.operators.alignment import in_list_order
 from tickerloom.operators.indicators import enrich, with_returns
 from tickerloom.operators.movers import biggest_moves
 from tickerloom.operators.quality import validate
@@ -71,8 +72,8 @@ def summarize_members(bars: DataFrame) -> DataFrame:
 
 def reports(watchlists: DataFrame, summary: DataFrame, timestamp: str) -> DataFrame:
     """For every watchlist, also an empty one: its tickers with bars, and its best and worst performer."""
-    in_list_order = F.sort_array(F.collect_list(F.struct("list_position", "ticker")))["ticker"]
-    found = summary.groupBy("watchlist_id").agg(in_list_order.alias("tickers_processed"), *performers())
+    tickers = in_list_order("ticker")["ticker"]
+    found = summary.groupBy("watchlist_id").agg(tickers.alias("tickers_processed"), *performers())
     return (
         watchlists.join(found, "watchlist_id", "left")
         .withColumn("tickers_processed", F.coalesce("tickers_processed", F.array()))

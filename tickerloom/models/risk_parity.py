@@ -25,7 +25,7 @@ MIN_DATES = 30
 SHRINKAGE = 0.9
 MAX_BLOCKS_PER_TASK = 4
 
-TOLERANCE = 1e-12
+TOLERANCE = 1e-13
 MAX_STEPS = 2000
 STEPS_REMEMBERED = 20
 
@@ -104,12 +104,17 @@ def _find_portfolio(contribution: Callable[[np.ndarray], np.ndarray], dates: int
     gradient = -contribution(portfolio)
     history = deque(maxlen=STEPS_REMEMBERED)
     for _ in range(MAX_STEPS):
-        if np.linalg.norm(gradient) <= TOLERANCE * (1 + np.linalg.norm(portfolio)) * np.sqrt(dates):
-            return portfolio
         step = -_inverse_curvature_times(gradient, history)
-        # The function is convex, so its slope along the step tells whether the step went too far.
-        while (ahead := portfolio + step - contribution(portfolio + step)) @ step > -0.5 * (gradient @ step):
-            step *= np.clip((gradient @ step) / ((gradient - ahead) @ step), 0.1, 0.5)
+        while True:
+            # The gradient's rounding noise grows with the members, so it is the step that must become small.
+            if np.linalg.norm(step) <= TOLERANCE * (1 + np.linalg.norm(portfolio)):
+                return portfolio
+            ahead = portfolio + step - contribution(portfolio + step)
+            # The function is convex, so its slope at the end of the step tells whether that went too far.
+            slope, slope_ahead = gradient @ step, ahead @ step
+            if not slope_ahead > -0.5 * slope:
+                break
+            step *= np.clip(slope / (slope - slope_ahead), 0.1, 0.5)
         history.append((step, ahead - gradient))
         portfolio, gradient = portfolio + step, ahead
     raise ArithmeticError(f"The weights did not settle in {MAX_STEPS} steps")

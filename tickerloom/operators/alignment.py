@@ -1,22 +1,44 @@
-"""A watchlist's tickers on one calendar: every time at which any of them has a bar."""
+"""A watchlist's tickers on one calendar: every time at which any of them has a bar.
+
+Only the bars are shuffled; the holes between them are filled in by the last stage. The watchlists' bars are
+read twice, so they should be materialized or cached.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.columns import PER_WATCHLIST
+from tickerloom.functions.times import month_number
 from tickerloom.operators.series import Series
 
 # A calendar is sent once to every so many entries of its list, so a long list does not meet in one task.
 ENTRIES_PER_SHARE = 256
 
 
-def calendar_grid(bars: DataFrame) -> DataFrame:
-    """One row per watchlist, ticker with bars and calendar date, with `has_bar` and `close`.
+def in_list_order(*fields: str) -> Column:
+    """Aggregate: the fields of a watchlist's members as an array of structs. It is no longer than the list."""
+    return F.sort_array(F.collect_list(F.struct("list_position", *fields)))
 
-    Only bars and calendars are shuffled; the holes are filled in by the last stage. `bars` is read twice.
-    """
+
+def align_returns(bars: DataFrame, fill: bool = True) -> DataFrame:
+    """Each ticker's unrounded return on every calendar date. With `fill`, closes are carried over holes."""
+    series = Series((*PER_WATCHLIST, "share"))
+    before = series.last_known("close") if fill else series.previous("close")
+    filled = F.coalesce("close", before) if fill else F.col("close")
+    return _calendar_grid(bars).select(
+        "watchlist_id",
+        "ticker",
+        "date",
+        "has_bar",
+        filled.alias("filled_close"),
+        (F.try_divide(filled, before) - 1).alias("aligned_return"),
+    )
+
+
+def _calendar_grid(bars: DataFrame) -> DataFrame:
+    """One row per watchlist, ticker with bars and calendar date, with `has_bar` and `close`."""
     share = F.floor(F.col("list_position") / ENTRIES_PER_SHARE)
     calendars = (
         bars.groupBy("watchlist_id", "date")
@@ -28,48 +50,45 @@ def calendar_grid(bars: DataFrame) -> DataFrame:
     members = (
         bars.withColumn("share", share)
         .repartition("watchlist_id", "share")
-        .groupBy("watchlist_id", "share", "ticker", "list_position")
+        .groupBy("watchlist_id", "share", "ticker")
         .agg(F.collect_list(F.struct("date", "close")).alias("own"))
     )
+    # Zipping pads the shorter arrays with nulls, which fall on the dates without a bar.
     dates = F.concat("own.date", F.array_except("calendar", "own.date"))
     cells = F.arrays_zip(dates, "own.close", F.array_repeat(F.lit(True), F.size("own")))
     grid = members.join(calendars, ["watchlist_id", "share"]).select(
-        "watchlist_id", "share", "ticker", "list_position", F.inline(cells).alias("date", "close", "has_bar")
+        "watchlist_id", "share", "ticker", F.inline(cells).alias("date", "close", "has_bar")
     )
     return grid.fillna(False, ["has_bar"])
 
 
-def align_returns(bars: DataFrame, fill: bool = True) -> DataFrame:
-    """Unrounded fractional returns on the calendar. With `fill`, the last close is carried over holes."""
-    series = Series((*PER_WATCHLIST, "share"))
-    before = series.last_known("close") if fill else series.previous("close")
-    filled = F.coalesce("close", before) if fill else F.col("close")
-    return calendar_grid(bars).select(
-        "watchlist_id",
-        "ticker",
-        "date",
-        "has_bar",
-        filled.alias("filled_close"),
-        (F.try_divide(filled, before) - 1).alias("aligned_return"),
-    )
-
-
 def closes_side_by_side(bars: DataFrame) -> DataFrame:
-    """One row per watchlist and date, with `tickers` in list order and their `closes`; holes stay null."""
-    return gather_by_ticker(calendar_grid(bars), ["watchlist_id", "date"], "close", "closes")
-
+    """One row per watchlist and date, with `tickers` in list order and their `closes`; holes stay null.
 
-def gather_by_ticker(cells: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Fold cells into one row per key, with `tickers` and their values as arrays in list order.
-
-    This is a pivot whose columns may differ between watchlists. A row is as long as its list.
+    This is a pivot whose columns may differ between watchlists. A list is worked on month by month, so a
+    long one does not meet in one task.
     """
-    row = F.sort_array(F.collect_list(F.struct("list_position", "ticker", value)))
-    rows = cells.repartition(*keys).groupBy(*keys).agg(row.alias("row"))
-    return rows.select(*keys, F.col("row.ticker").alias("tickers"), F.col(f"row.{value}").alias(name))
+    bars = bars.withColumn("month", month_number(F.col("date")))
+    members = (
+        bars.groupBy("watchlist_id", "ticker", "list_position")
+        .agg(F.min("month").alias("first"), F.max("month").alias("last"))
+        .groupBy("watchlist_id")
+        .agg(in_list_order("ticker").alias("members"), F.sequence(F.min("first"), F.max("last")).alias("month"))
+        .withColumn("month", F.explode("month"))
+    )
+    dates = (
+        bars.repartition("watchlist_id", "month")
+        .groupBy("watchlist_id", "month", "date")
+        .agg(F.collect_list(F.struct("list_position", "close")).alias("present"))
+    )
+    absent = F.array_except("members.list_position", "present.list_position")
+    cells = F.arrays_zip(F.concat("present.list_position", absent), "present.close")
+    return dates.join(members, ["watchlist_id", "month"]).select(
+        "watchlist_id", "date", F.col("members.ticker").alias("tickers"), F.sort_array(cells)["close"].alias("closes")
+    )
 
 
-def pivot_tickers(rows: DataFrame, tickers: Sequence[str], index: str = "date", value: str = "close") -> DataFrame:
-    """A wide table with a real column for each of a few named tickers, from one row per ticker and index."""
-    columns = [F.max(F.when(F.col("ticker") == ticker, F.col(value))).alias(ticker) for ticker in tickers]
-    return rows.where(F.col("ticker").isin(list(tickers))).groupBy(index).agg(*columns)
+def pivot_closes(bars: DataFrame, tickers: Sequence[str]) -> DataFrame:
+    """One row per date of clean bars, with a real column for the close of each of a few named tickers."""
+    columns = [F.max(F.when(F.col("ticker") == ticker, F.col("close"))).alias(ticker) for ticker in tickers]
+    return bars.where(F.col("ticker").isin(list(tickers))).groupBy("date").agg(*columns)

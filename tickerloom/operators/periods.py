@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, SUMMARY
 from tickerloom.distributed.joins import broadcast_if_small
 from tickerloom.functions.numeric import exact_sum, from_units, in_millions, percent_change, to_units, truncated_mean
-from tickerloom.functions.times import month_label, utc_day
+from tickerloom.functions.times import month_label, month_number, utc_day
 from tickerloom.operators.cleaning import first_arrivals, normalize
 from tickerloom.operators.indicators import RETURN_DIGITS
 from tickerloom.operators.selection import DEFAULT_PERIOD, PERIOD_MONTHS
@@ -57,7 +57,7 @@ def month_end_summaries(
     `snapshots` names months as 'yyyy-MM'; the default is every month in which something landed. A bar is
     repeated for the month ends that see it only after the last shuffle.
     """
-    landed_in, traded_in = _month_number(utc_day(F.col("landed_at"))), _month_number(F.col("date"))
+    landed_in, traded_in = month_number(utc_day(F.col("landed_at"))), month_number(F.col("date"))
     months = landed.select(landed_in.alias("month")).distinct()
     label = F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1)
     if snapshots is not None:
@@ -76,8 +76,3 @@ def month_end_summaries(
     )
     summary = summarize(visible, ["month"], [F.max("date").alias("last_date")])
     return summary.select(label.alias("snapshot"), "ticker", "last_date", *SUMMARY)
-
-
-def _month_number(time: Column) -> Column:
-    day = time.cast("date")
-    return F.year(day) * 12 + F.month(day) - 1

@@ -17,6 +17,8 @@ from tickerloom.sources.landed import read_table, table_path
 from tickerloom.workspace import materialize, new_folder
 
 MERGE_BATCHES = 3
+
+# The default day from which landed rows count as new to the stored enriched table.
 LAST_REFRESH = dt.date(2024, 7, 1)
 
 

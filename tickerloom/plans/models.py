@@ -14,6 +14,7 @@ from tickerloom.operators.summary import summarize
 from tickerloom.plans.inputs import market_bars
 from tickerloom.sources.landed import read_table
 
+# The default first day of the period that forecasts are scored on and never trained on.
 TRAINING_ENDS = dt.date(2024, 3, 1)
 
 

@@ -15,6 +15,7 @@ from tickerloom.plans.inputs import landed_rows, listed_zones, market_bars
 from tickerloom.sources.landed import read_table
 from tickerloom.workspace import materialize
 
+# The fund that stands for the market unless another is named.
 BENCHMARK = "ZQINDX"
 
 

@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Jobs share most of their first stages; keeping the generated classes keeps them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # One application has no sessions to keep apart, and their separate class loaders slow every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A streaming job makes a few checkpoints per batch; these keep them small and short-lived.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column doubles the time it takes to build a plan.

@@ -9,7 +9,8 @@ from tickerloom.columns import TYPES, MissingColumnsError, canonical_name, schem
 from tickerloom.workspace import Folder
 
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
-CSV_TABLES = ("enriched", "performance_summary", "top_movers", "combined_prices", "correlation_matrix")
+SHEET_LABELS = {"combined_prices": "date", "correlation_matrix": "ticker"}
+CSV_TABLES = ("enriched", "performance_summary", "top_movers", *SHEET_LABELS)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
@@ -34,13 +35,14 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return _restore_empty_ticker(reader.schema(schema).csv(path).toDF(*names).drop(""))
 
 
-def read_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Read one watchlist's combined prices or correlation matrix. Tickers name its columns, as written."""
+def read_sheet(spark: SparkSession, path: str, label: str) -> DataFrame:
+    """Read a CSV whose first column is the `label`, 'date' or 'ticker', and whose others are named after tickers."""
     text = spark.read.options(**CSV_OPTIONS).csv(path)
-    types = [TYPES[text.columns[0]], *["double"] * (len(text.columns) - 1)]
-    numbered = text.toDF(*(f"column_{index}" for index in range(len(types))))
-    typed = numbered.select(*(F.col(name).cast(kind) for name, kind in zip(numbered.columns, types)))
-    return typed.toDF(*text.columns)
+    tickers = text.columns[1:]
+    # A ticker may hold dots and other signs that mean something in a column name.
+    numbered = text.toDF(label, *(f"ticker_{index}" for index in range(len(tickers))))
+    values = (F.col(name).cast("double") for name in numbered.columns[1:])
+    return numbered.select(F.col(label).cast(TYPES[label]), *values).toDF(label, *tickers)
 
 
 def register_exports(spark: SparkSession, folder: str) -> list[str]:
@@ -54,7 +56,7 @@ def register_exports(spark: SparkSession, folder: str) -> list[str]:
         if entries and not entries[0].startswith("sheet="):
             views[name] = read_export(spark, f"{folder}/{name}")
         elif len(entries) == 1:
-            views[name] = read_sheet(spark, f"{folder}/{name}/{entries[0]}")
+            views[name] = read_sheet(spark, f"{folder}/{name}/{entries[0]}", SHEET_LABELS[name])
     for name, table in views.items():
         table.createOrReplaceTempView(name)
     return list(views)

@@ -25,18 +25,20 @@ def replay(
     folder = new_folder(spark, "replay")
     buckets = max(buckets_for(spark, table_path(data_dir, table)) for table in job_type.sources)
     land = _stage(spark, data_dir, job_type.sources, folder, batches)
-    for first, *others in filter(None, (range(batches - 1), [batches - 1])):
+
+    def run(numbers: range) -> StreamJob:
         job = job_type(spark, f"{folder}/job", buckets, **settings)
-        land(first)
         query = job.start(*(read_stream(spark, f"{folder}/inbox/*/{table}", table) for table in job.sources))
         try:
-            query.processAllAvailable()
-            for batch in others:
-                land(batch)
+            for number in numbers:
+                land(number)
                 query.processAllAvailable()
         finally:
             query.stop()
-    return job.result.read()
+        return job
+
+    run(range(batches - 1))
+    return run(range(batches - 1, batches)).result.read()
 
 
 def _stage(

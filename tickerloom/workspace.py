@@ -16,12 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not on_one_machine(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tickerloom-")
     if context.getCheckpointDir() is None:
@@ -53,7 +58,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose work is far larger than its input, and so must not be coalesced."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may still be growing, so its present cores say little.
+    return cores if on_one_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

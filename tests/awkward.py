@@ -91,6 +91,7 @@ def _price_bars(rng):
         *fixed("FLAT", [7.25] * 70),
         *fixed("DOUBLING", [2.0**power for power in range(35)]),
         *fixed("ONE", [3.0]),
+        *fixed("TWO\nLINES\\", [3.0, 4.0]),
         *fixed("BLANK", [None] * 65, volume=None),
         *fixed("ZEROFIRST", [0.0, 4.0, 5.0, None, 6.0, 0.0, 0.0, 2.0]),
         *fixed("NULLENDS", [None, None, 4.0, 5.0, -5.0, None]),
@@ -135,7 +136,7 @@ def _watchlists():
         (["DELISTED", "ZQINDX", "DELISTED"], "1mo", dt.date(2024, 3, 31)),
         (["DELISTED", "DIRTY"], "6mo", dt.date(2024, 8, 31)),
         (["ONE"], "1y", None),
-        (["BLANK", "FLAT"], "1y", None),
+        (["BLANK", "FLAT", "TWO\nLINES\\"], "1y", None),
         (["ZQINDX", "unknown"], "6 months", None),
         (["ZQINDX"], "1y", dt.date(1999, 1, 1)),
         ([], "1y", None),

@@ -34,8 +34,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command, in the given session or in a new one."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:26}{query.__doc__.splitlines()[0]}")
+        print("\n".join(f"{name:26}{query.__doc__.splitlines()[0]}" for name, query in all_queries().items()))
         return
     logging.basicConfig()
     logging.getLogger("tickerloom").setLevel(logging.INFO)

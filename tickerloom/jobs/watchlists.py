@@ -28,7 +28,7 @@ from tickerloom.operators.summary import by_return, performers, summarize
 from tickerloom.operators.watchlists import list_length, listed_tickers, select_bars
 from tickerloom.sinks.audit import AuditLog
 from tickerloom.sinks.files import count_sheet_rows, withdraw_report, write_csv, write_json
-from tickerloom.sources.exports import read_csv
+from tickerloom.sources.exports import SHEET_LABELS, read_csv
 from tickerloom.sources.landed import read_table
 from tickerloom.workspace import cached, materialize, run_together
 
@@ -117,14 +117,9 @@ def export_aggregates(bars: DataFrame, summary: DataFrame, folder: str, sheets:
     run_together(bars.sparkSession, *writes)
 
 
-def read_manifest(watchlists: DataFrame, folder: str) -> DataFrame:
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Per watchlist and table of an export with sheets: how many rows the written files hold, and where."""
-    spark = watchlists.sparkSession
-    max_tickers = watchlists.agg(F.zeroifnull(F.max(list_length()))).first()[0]
-    counts = {
-        name: count_sheet_rows(spark, f"{folder}/{name}", max_tickers)
-        for name in ("combined_prices", "correlation_matrix")
-    }
+    counts = {name: count_sheet_rows(spark, f"{folder}/{name}") for name in SHEET_LABELS}
     for name, columns in {"performance_summary": ("ticker", *SUMMARY), "top_movers": MOVE}.items():
         rows = read_csv(spark, f"{folder}/{name}", ("watchlist_id", *columns, "place"))
         counts[name] = rows.groupBy("watchlist_id").agg(

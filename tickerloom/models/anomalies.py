@@ -57,18 +57,21 @@ def score_bars(bars: DataFrame, flag_above: float = FLAG_ABOVE) -> DataFrame:
 
 def _standard_traits(bars: DataFrame) -> DataFrame:
     series = Series()
-    opening, high, low, close = (F.log(name) for name in PRICES)
-    before, after = series.last_known(close), series.following(close)
+    # Logarithms of prices per share as it was at first, in which a recorded split is no move.
+    splits = F.zeroifnull(F.sum(F.log("stock_splits")).over(series.so_far))
+    levels = bars.withColumn("splits", splits).withColumns({name: F.log(name) + F.col("splits") for name in PRICES})
+    opening, high, low, close = map(F.col, PRICES)
+    before, after = series.previous(close), series.following(close)
     traits = {
-        # Only a close beyond both of its neighbours is a spike; their median is otherwise the close itself.
-        "spike": F.when((before + after).isNotNull(), close - _median_of_three(before, close, after)),
-        "gap": opening - before,
+        "spike": _beyond(close, before, after),
+        # Going by two closes keeps a single bad one from casting doubt on the next bar as well.
+        "gap": _beyond(opening, before, series.previous(close, 2)),
         "body": close - opening,
         "upper_wick": high - F.greatest(opening, close),
         "lower_wick": F.least(opening, close) - low,
         "activity": F.log("volume"),
     }
-    measured = bars.select(*BAR_KEY, *(value.alias(name) for name, value in traits.items()))
+    measured = levels.select(*BAR_KEY, *(value.alias(name) for name, value in traits.items()))
     deciles = {f"{name}_deciles": F.percentile_approx(name, [0.1, 0.5, 0.9]).over(series.whole) for name in traits}
 
     def standardised(name: str) -> Column:
@@ -79,5 +82,7 @@ def _standard_traits(bars: DataFrame) -> DataFrame:
     return measured.withColumns(deciles).select(*BAR_KEY, *map(standardised, traits))
 
 
-def _median_of_three(first: Column, second: Column, third: Column) -> Column:
-    return F.greatest(F.least(first, second), F.least(F.greatest(first, second), third))
+def _beyond(value: Column, one: Column, other: Column) -> Column:
+    """How far a value lies above or below both of two others; null unless all three are known."""
+    nearest_between = F.least(F.greatest(value, F.least(one, other)), F.greatest(one, other))
+    return F.when((one + other).isNotNull(), value - nearest_between)

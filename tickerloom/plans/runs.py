@@ -100,7 +100,7 @@ def export_tables(spark: SparkSession, data_dir: str, output_dir: str | None = N
     needed = (*BAR_KEY, "close", "volume")
     with watchlist_job.extracted(landed_rows(spark, data_dir), watchlists, needed) as bars:
         watchlist_job.export_aggregates(bars, watchlist_job.summarize_members(bars), folder, sheets=True)
-    return watchlist_job.read_manifest(watchlists, folder)
+    return watchlist_job.read_manifest(spark, folder)
 
 
 def run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -49,7 +49,7 @@ class AuditLog:
         self, stage: str, subject: str, metric: str, value: int = 1, level: str = INFO, detail: str = ""
     ) -> None:
         """Add a single record, and echo it to the process's log."""
-        log.log(logging.getLevelNamesMapping()[level], "%s %s: %s %s", stage, subject, metric, detail)
+        log.log(logging.getLevelNamesMapping()[level], "%s %s: %s=%s %s", stage, subject, metric, value, detail)
         fields = dict(stage=stage, subject=subject, metric=metric, value=value, level=level, detail=detail)
         one_row = self.spark.range(1, numPartitions=1)
         self.append(one_row.select(*(F.lit(field).alias(name) for name, field in fields.items())))

@@ -13,6 +13,9 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# Has the CSV writer pass on lines that are already complete.
+VERBATIM_OPTIONS = {**CSV_OPTIONS, "header": False, "sep": "\x1f", "quote": "", "escape": "", "escapeQuotes": False}
+
 # The spellings that older consumers expect in the headers of enriched files.
 LEGACY_HEADERS = ("Date", "Ticker", "Open", "High", "Low", "Close", "Volume", "MA_7", "MA_30", "RSI_14")
 
@@ -65,8 +68,8 @@ def write_sheets(
 ) -> None:
     """One CSV per watchlist under `sheet=<id>/`: a `label` column, then one named after each of `tickers`.
 
-    Every sheet has its own columns, so its lines are built by expressions and written as text, in one job
-    for all watchlists. An overly wide sheet is cut by `part` into `sheet=<id>.<part>/`. `rows` is read twice.
+    Every sheet has its own columns, so its lines are built by expressions, and one job writes them for
+    all watchlists. An overly wide sheet is cut by `part` into `sheet=<id>.<part>/`. `rows` is read twice.
     """
     sheet = F.concat_ws(".", "watchlist_id", F.when(F.size("tickers") > max_width, part))
     rows = rows.withColumn("sheet", sheet)
@@ -77,18 +80,15 @@ def write_sheets(
     lines = rows.select("sheet", F.col(order).alias("order"), line.alias("line")).union(headers)
     sheets = lines.repartition(task_count(rows.sparkSession), "sheet")
     ordered = sheets.sortWithinPartitions("sheet", F.asc_nulls_first("order")).drop("order")
-    _writer(ordered).partitionBy("sheet").text(path)
+    _writer(ordered).options(**VERBATIM_OPTIONS, maxRecordsPerFile=0).partitionBy("sheet").csv(path)
 
 
-def count_sheet_rows(spark: SparkSession, path: str, max_tickers: int) -> DataFrame:
+def count_sheet_rows(spark: SparkSession, path: str) -> DataFrame:
     """`watchlist_id`, `row_count` and `location` of the sheets found in a folder."""
-    reader = spark.read.options(header=True, escape='"', multiLine=True, maxColumns=max_tickers + 2)
-    rows = reader.schema("label string, sheet string").csv(path)
+    files = spark.read.schema("value string, sheet string").text(path).groupBy("sheet").count()
     watchlist = F.substring_index("sheet", ".", 1).cast("bigint").alias("watchlist_id")
-    parts = F.when(F.bool_or(F.col("sheet").contains(".")), ".*")
-    location = F.concat_ws("", F.lit(f"{path}/sheet="), "watchlist_id", parts)
-    by_watchlist = rows.select(watchlist, "sheet").groupBy("watchlist_id")
-    return by_watchlist.agg(F.count("*").alias("row_count"), location.alias("location"))
+    location = F.concat(F.lit(f"{path}/sheet="), F.regexp_replace("sheet", r"\..*", ".*")).alias("location")
+    return files.groupBy(watchlist, location).agg(F.sum(F.col("count") - 1).alias("row_count"))
 
 
 def _writer(rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
@@ -104,6 +104,8 @@ def _writer(rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
     return writer.options(**plain_files)
 
 
-def _quoted(text: Column) -> Column:
-    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r'[",\r\n]|\A\z'), in_quotes).otherwise(text)
+def _quoted(name: Column) -> Column:
+    """A name as a cell of a sheet. Control characters become spaces, so that a row is always one line."""
+    name = F.regexp_replace(name, r"\p{Cntrl}", " ")
+    in_quotes = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(name.rlike('[",#]|^$'), in_quotes).otherwise(name)

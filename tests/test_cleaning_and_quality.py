@@ -4,11 +4,12 @@ import math
 import pytest
 
 from tests.support import assert_same_rows, bar, by, column, day, frame, landed, run_sql, series, tuples
-from tickerloom.operators import deliveries, quality
+from tickerloom.operators import deliveries, quality, watchlists
 from tickerloom.operators.adjustments import explain_jumps, trusted_closes
 from tickerloom.operators.cleaning import clean_bars
 from tickerloom.operators.selection import select_tickers, trailing_period
 from tickerloom.plans.inputs import landed_rows
+from tickerloom.plans.watchlists import watchlist_bars
 
 
 def test_the_first_arrival_wins_whole_even_if_it_is_worse(spark):
@@ -88,3 +89,8 @@ def test_jumps_are_told_apart_and_only_real_ones_stay_in_the_trusted_closes(spar
         (day(7), "unexplained"),
     ]
     assert column(trusted_closes(bars), "close") == [50.0, 50.0, 51.0, 52.0, 13.0, 13.5]
+
+
+def test_watchlists_get_the_same_bars_when_their_tickers_are_too_many_to_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(watchlists, "MAX_BROADCAST_ROWS", 1)
+    assert_same_rows(watchlist_bars(spark, awkward_dir), run_sql(awkward_dir, "watchlist_bars"))

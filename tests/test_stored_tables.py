@@ -1,9 +1,13 @@
+import random
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import bar, day, frame, landed, series, tuples
-from tickerloom.jobs.incremental import ENRICHED_BARS, LATEST_BARS, merge_fetches, refresh_indicators
+from tests.support import assert_same_rows, bar, day, frame, landed, series, tuples
+from tickerloom.jobs.incremental import ENRICHED_BARS, LATEST_BARS, bars_reaching, merge_fetches, refresh_indicators
+from tickerloom.operators.cleaning import clean_bars
+from tickerloom.operators.indicators import enrich
 from tickerloom.sinks import stored
 from tickerloom.sinks.stored import Layout, StoredTable
 
@@ -82,3 +86,30 @@ def test_a_late_bar_repairs_what_follows_and_a_replay_writes_nothing(spark, tmp_
     ]
     folders = table.folders
     assert refresh_indicators(table, increment).isEmpty() and table.folders == folders
+
+
+def test_a_new_bar_needs_only_the_first_and_the_last_thirty_stored_ones(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ENRICHED_BARS)
+    *history, newest = series("A", [100.0 + step % 9 for step in range(401)])
+    refresh_indicators(table, landed(spark, history + series("B", [1.0, 2.0])))
+    needed = bars_reaching(table, clean_bars(landed(spark, [newest])))
+    assert tuples(needed, "ticker", "date") == [("A", day(number)) for number in (0, *range(370, 400))]
+
+
+def test_after_every_batch_the_table_equals_enriching_all_rows_so_far(spark, tmp_path):
+    rng, table, seen = random.Random(9), StoredTable(spark, str(tmp_path), ENRICHED_BARS, buckets=2), []
+
+    def delivery(ticker, batch):
+        """A stretch of bars that may overlap stored ones and beat them. Some stretches have no close at all."""
+        first, length = rng.choice([35 * batch, rng.randrange(35 * batch + 1)]), rng.choice([1, 29, 30, 31, 35, 70])
+        missing = rng.choice([0, 0, 0, 0.05, 1])
+        for number in range(first, first + length):
+            close = None if rng.random() < missing else 0.0 if rng.random() < 0.002 else rng.randrange(400, 800) / 8
+            yield bar(ticker, day(number), close, seq=rng.getrandbits(62))
+
+    for batch in range(7):
+        rows = [row for ticker in range(150) for row in delivery(f"T{ticker}", batch)]
+        refresh_indicators(table, landed(spark, rows))
+        seen += rows
+        expected = enrich(clean_bars(landed(spark, seen)))
+        assert_same_rows(table.read().select(expected.columns), expected)

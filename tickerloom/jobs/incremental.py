@@ -1,30 +1,36 @@
 """Stored tables that are kept current batch by batch. Batches may come in any order and any number of times."""
 
-from functools import reduce
-from operator import add
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR, BAR_KEY, ENRICHED, INDICATORS, OHLCV, schema_of
+from tickerloom.distributed.joins import broadcast_if_small
 from tickerloom.operators.cleaning import clean_bars, newest_fetches, normalize
-from tickerloom.operators.indicators import enrich
+from tickerloom.operators.indicators import AVERAGE_LENGTHS, RSI_LENGTH, VOLATILITY_LENGTH, enrich
+from tickerloom.operators.series import Series
 from tickerloom.sinks.stored import Layout, StoredTable
 from tickerloom.workspace import materialize
 
 LATEST_BARS = Layout(schema_of(*BAR_KEY, *OHLCV, "fetch_id", "seq"), BAR_KEY, hashed="ticker", timed="date")
-ENRICHED_BARS = Layout(schema_of(*ENRICHED, "seq"), BAR_KEY, hashed="ticker", timed="date")
+
+# `needed_until` is the date of the last bar whose indicators depend on this one; null while there is no last.
+ENRICHED_BARS = Layout(
+    f"{schema_of(*ENRICHED, 'seq')}, needed_until timestamp_ntz", BAR_KEY, hashed="ticker", timed="date"
+)
+REACH_IN_BARS = max(*AVERAGE_LENGTHS, VOLATILITY_LENGTH, RSI_LENGTH)
 
 # A stored bar counts as updated if one of these changes.
 TRACKED = ("close", *INDICATORS)
 
 
-def arrival_batch(rows: DataFrame, arrived_at: str, batches: int) -> Column:
-    """Numbers from 0 that cut a table into batches of similar size by the time its rows arrived."""
-    micros = F.unix_micros(arrived_at)
+def arrival_batches(rows: DataFrame, arrived_at: str, batches: int) -> list[Column]:
+    """Filters that reach the scan and cut a table into batches of similar size, by when its rows arrived."""
     shares = [index / batches for index in range(1, batches)]
-    cuts = rows.agg(F.percentile_approx(micros, shares, 100)).first()[0] if shares else None
-    return reduce(add, ((micros > cut).cast("int") for cut in cuts or ()), F.lit(0))
+    cuts = rows.agg(F.percentile_approx(F.unix_micros(arrived_at), shares, 100)).first()[0] if shares else None
+    after = [F.col(arrived_at) > F.timestamp_micros(F.lit(cut)) for cut in cuts or [0] * len(shares)]
+    return [start & ~end for start, end in pairwise([F.lit(True), *after, F.lit(False)])]
 
 
 def merge_fetches(table: StoredTable, landed: DataFrame) -> None:
@@ -33,29 +39,70 @@ def merge_fetches(table: StoredTable, landed: DataFrame) -> None:
 
 
 def refresh_indicators(table: StoredTable, landed: DataFrame) -> DataFrame:
-    """Apply landed rows to an `ENRICHED_BARS` table, and return the rows written with their `change_kind`.
+    """Apply landed rows to an `ENRICHED_BARS` table. Returns the bars 'inserted' or 'updated', by `change_kind`.
 
-    Only the tickers in the batch are read. Their whole series are enriched again, because a late first bar
-    moves every cumulative return, but only the quarters in which something changed are written.
+    A ticker is computed again only from its earliest bar in the batch on, from the few stored bars that
+    reach that far. So a day's new bars shuffle some thirty stored ones each, however long the history is,
+    while a bar that comes years late repairs all that follows it. Only changed partitions are written.
     """
     new = materialize(clean_bars(landed).select(*BAR, "seq"))
-    stored = table.lookup(new.select("ticker").distinct())
-    stored = stored.select(*BAR, "seq", F.struct("seq", F.struct(*TRACKED).alias("values")).alias("was"))
-
-    # A bar has two rows at most. Picking between them in the series' own order saves a shuffle and a sort.
-    in_order = Window.partitionBy("ticker").orderBy("date", "seq")
-    rival_was = F.when(F.lead("date").over(in_order) == F.col("date"), F.lead("was").over(in_order))
-    beaten = F.lag("date").over(in_order).eqNullSafe(F.col("date"))
-    rows = stored.unionByName(new, allowMissingColumns=True)
-    winners = rows.withColumns({"was": F.coalesce("was", rival_was), "beaten": beaten}).where("NOT beaten")
+    series = _overlay(bars_reaching(table, new), new)
 
+    recomputed = enrich(series).withColumns(_reach())
+    restored = {name: F.when(F.col("affected"), F.col(name)).otherwise(F.col("was")[name]) for name in INDICATORS}
     kind = (
         F.when(F.col("was").isNull(), "inserted")
-        .when(F.col("was.values") != F.struct(*TRACKED), "updated")
-        .otherwise("unchanged")
+        .when(_differs(*TRACKED), "updated")
+        .when(F.col("gapless") & _differs("seq", "needed_until"), "bookkeeping")
     )
-    compared = enrich(winners).withColumn("change_kind", kind)
-    differs = (F.col("change_kind") != "unchanged") | (F.col("was.seq") != F.col("seq"))
-    changes = materialize(compared.where(differs).select(*ENRICHED, "seq", "change_kind"))
+    compared = recomputed.withColumns(restored).select(*ENRICHED, "seq", "needed_until", kind.alias("change_kind"))
+    changes = materialize(compared.where(F.col("change_kind").isNotNull()))
     table.replace(changes.select(*BAR_KEY), changes.drop("change_kind"))
-    return changes
+    return changes.where(F.col("change_kind") != "bookkeeping")
+
+
+def bars_reaching(table: StoredTable, new: DataFrame) -> DataFrame:
+    """The stored bars on which anything depends from each ticker's earliest new bar on."""
+    if not table.folders:
+        return table.read()
+    starts = broadcast_if_small(new.groupBy("ticker").agg(F.min("date").alias("start")))
+
+    def reaches(start: Column) -> Column:
+        return F.col("needed_until").isNull() | (F.col("needed_until") >= start)
+
+    stored = table.read(near=starts).where(reaches(starts.agg(F.min("start")).scalar()))
+    return stored.join(starts, "ticker").where(reaches(F.col("start"))).drop("start")
+
+
+def _overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The first arrival of each bar, with its stored row as `was`, and `affected` from the first new bar on."""
+    stored = stored.select(*BAR, "seq", F.struct(*TRACKED, "seq", "needed_until").alias("was"))
+    # A bar has two rows at most. Picking between them in the series' own order saves a shuffle and a sort.
+    ordered = Window.partitionBy("ticker").orderBy("date", "seq")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    date, was = F.col("date"), F.col("was")
+    marks = {
+        "was": F.coalesce(was, F.when(F.lead(date).over(ordered) == date, F.lead(was).over(ordered))),
+        "affected": date >= F.min(F.when(was.isNull(), date)).over(whole),
+        "beaten": F.lag(date).over(ordered).eqNullSafe(date),
+    }
+    return stored.unionByName(new, allowMissingColumns=True).withColumns(marks).where("NOT beaten")
+
+
+def _reach() -> dict[str, Column]:
+    """Each bar's `needed_until`, and whether the bars that it was told from are `gapless`.
+
+    Three kinds of close matter for good: the first, a zero, and one that is carried over missing closes.
+    Older bars between those were not read, so their reach cannot be told anew.
+    """
+    series, close = Series(), F.col("close")
+    lasting = close.isNotNull() & (series.last_known(close).isNull() | (close == 0) | series.following(close).isNull())
+    return {
+        "needed_until": F.when(~lasting, series.following("date", REACH_IN_BARS)),
+        "gapless": F.coalesce(series.following("affected", REACH_IN_BARS), F.lit(True)),
+    }
+
+
+def _differs(*names: str) -> Column:
+    """Whether any of the columns differs from the stored row. Two nulls are equal."""
+    return F.struct(*names) != F.struct(*(F.col("was")[name].alias(name) for name in names))

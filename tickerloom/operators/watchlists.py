@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.columns import PER_WATCHLIST
-from tickerloom.distributed.joins import salted_join
+from tickerloom.distributed.joins import MAX_BROADCAST_ROWS, salted_join
+from tickerloom.functions.times import day_start
 from tickerloom.operators.cleaning import clean_bars
 from tickerloom.operators.selection import first_day, latest_day, period_months
 from tickerloom.operators.series import Series
+from tickerloom.workspace import materialize
 
 
 def list_length() -> Column:
@@ -54,11 +56,28 @@ def _in_period() -> Column:
 
 def select_bars(landed: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Each watchlist's clean bars within its period, with `list_position` and the period's `end`."""
-    wanted = requests(watchlists, latest_day(landed)).drop("bad_period", "tickers_requested")
-    joined = salted_join(wanted, clean_bars(landed), "ticker", spread_by="watchlist_id")
+    wanted = materialize(requests(watchlists, latest_day(landed)).drop("bad_period", "tickers_requested"))
+    joined = salted_join(wanted, clean_bars(_rows_in_demand(landed, wanted)), "ticker", spread_by="watchlist_id")
     return joined.where(_in_period()).drop("start")
 
 
+def _rows_in_demand(landed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Leave out, before the first shuffle, landed rows that no watchlist asks for.
+
+    The span of all requests always applies, and reaches the scan. Each ticker's own span applies as well
+    if the tickers are few enough to broadcast.
+    """
+    span = [day_start(F.min("start").cast("date")).alias("start"), day_start(F.max("end").cast("date")).alias("end")]
+    spans = wanted.groupBy(F.col("ticker").alias("wanted")).agg(*span)
+    tickers, *ends = spans.agg(F.count("*"), F.unix_micros(F.min("start")), F.unix_micros(F.max("end"))).first()
+    time = F.col("bar_time")
+    rows = landed.where(time.between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends)))
+    if tickers > MAX_BROADCAST_ROWS:
+        return rows
+    asked_for = (F.col("ticker") == F.col("wanted")) & time.between(F.col("start"), F.col("end"))
+    return rows.join(F.broadcast(spans), asked_for, "left_semi")
+
+
 def coverage(landed: DataFrame, watchlists: DataFrame) -> DataFrame:
     """For every requested ticker, whether it loaded, and if not, why."""
     wanted = requests(watchlists, latest_day(landed))

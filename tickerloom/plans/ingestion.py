@@ -72,9 +72,8 @@ def merge_refetched_bars(
     """Upsert the landed rows, batch by batch, into a stored table in which the newest fetch wins."""
     landed = landed_rows(spark, data_dir)
     table = _bar_table(spark, data_dir, output_dir, incremental.LATEST_BARS)
-    batch = incremental.arrival_batch(landed, "landed_at", batches)
-    for number in range(batches):
-        incremental.merge_fetches(table, landed.where(batch == number))
+    for batch in incremental.arrival_batches(landed, "landed_at", batches):
+        incremental.merge_fetches(table, landed.where(batch))
     return table.read()
 
 

@@ -3,8 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerloom.jobs.incremental import arrival_batch
+from tickerloom.jobs.incremental import arrival_batches
 from tickerloom.sinks.stored import buckets_for
 from tickerloom.sources.landed import read_table, table_path
 from tickerloom.streaming.base import StreamJob, read_stream
@@ -50,7 +51,8 @@ def _stage(
         Folder(spark, f"{folder}/{name}").create()
     for table in tables:
         rows = read_table(spark, data_dir, table)
-        numbered = rows.withColumn("batch", arrival_batch(rows, ARRIVED_AT[table], batches))
+        memberships = F.array(*arrival_batches(rows, ARRIVED_AT[table], batches))
+        numbered = rows.withColumn("batch", F.array_position(memberships, True) - 1)
         numbered.write.partitionBy("batch").parquet(f"{folder}/{table}")
         for name in Folder(spark, f"{folder}/{table}").names():
             if name.startswith("batch="):

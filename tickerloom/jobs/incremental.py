@@ -55,8 +55,9 @@ def refresh_indicators(table: StoredTable, landed: DataFrame) -> DataFrame:
         .when(_differs(*TRACKED), "updated")
         .when(F.col("gapless") & _differs("seq", "needed_until"), "bookkeeping")
     )
-    compared = recomputed.withColumns(restored).select(*ENRICHED, "seq", "needed_until", kind.alias("change_kind"))
-    changes = materialize(compared.where(F.col("change_kind").isNotNull()))
+    # The generator keeps the filter from repeating every indicator, which makes code too long for the JVM to compile.
+    compared = recomputed.withColumns(restored).withColumn("change_kind", F.explode(F.array(kind)))
+    changes = materialize(compared.dropna(subset="change_kind").select(*ENRICHED, "seq", "needed_until", "change_kind"))
     table.replace(changes.select(*BAR_KEY), changes.drop("change_kind"))
     return changes.where(F.col("change_kind") != "bookkeeping")
 

@@ -15,7 +15,7 @@ from tests.brute_force import kruskal
 from tests.support import assert_same_rows, frame, records, settings, tuples
 from tickerloom.distributed.graphs import EDGE_SCHEMA, connected_components, local_forest, spanning_forest
 from tickerloom.distributed.groups import map_groups
-from tickerloom.distributed.joins import broadcast_if_small, salted_join
+from tickerloom.distributed.joins import broadcast_if_small, rows_with_keys, salted_join
 from tickerloom.distributed.medians import exact_median
 from tickerloom.distributed.ranking import with_place
 from tickerloom.workspace import run_together, shared_folder
@@ -70,6 +70,20 @@ def test_only_a_table_counted_as_small_is_broadcast(spark):
         assert "Broadcast" not in plan(4).executedPlan().toString()
 
 
+@pytest.mark.parametrize("max_rows", [0, 10])
+def test_picking_rows_by_key_leaves_a_hot_key_spread_out(spark, max_rows):
+    rows = spark.range(0, 80_000, numPartitions=8).withColumn("key", F.greatest(F.col("id") - 79_990, F.lit(0)))
+    small_limits = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
+    with settings(spark, NO_AUTOMATIC_BROADCAST | small_limits):
+        picked = rows_with_keys(rows, spark.range(3).toDF("key"), max_rows).withColumn("task", F.spark_partition_id())
+        found = tuples(picked.groupBy("key").agg(F.count("*").alias("rows"), F.count_distinct("task").alias("tasks")))
+    assert [(key, count, tasks > 3) for key, count, tasks in found] == [(0, 79_991, True), (1, 1, False), (2, 1, False)]
+
+
 def test_groups_arrive_whole_and_sorted_across_batch_borders(spark):
     rows = [(key, value) for key, size in enumerate([1, 7, 3, 20, 2]) for value in reversed(range(size))]
 

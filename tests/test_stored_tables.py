@@ -33,6 +33,12 @@ def test_a_change_rewrites_only_its_own_partition(spark, notes):
     assert len(reopened.read(near=change.select("ticker")).inputFiles()) == 2
 
 
+def test_a_read_near_some_rows_keeps_to_their_span_of_time(spark, notes):
+    notes.insert_new(frame(spark, [("A", day(at), "new") for at in (1, 2, 3)], NOTES.schema))
+    near = frame(spark, [(day(1),), (day(2),)], "date timestamp_ntz")
+    assert tuples(notes.read(near)) == [("A", day(1), "new"), ("A", day(2), "new")]
+
+
 def test_groups_can_be_replaced_by_nothing(notes):
     notes.replace(notes.read().select("ticker"), notes.read().limit(0))
     assert notes.folders == [] and notes.read().count() == 0

@@ -1,6 +1,7 @@
 """Streaming jobs under the worst delivery: batches out of order, copies in other batches, and a crash."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -38,7 +39,7 @@ def run_with_a_crash(spark, data_dir, folder, job_type):
     def catch_up(crash=False):
         job = job_type(spark, f"{folder}/job", 2, **static)
         if crash:
-            job.result.replace = None
+            job.result.replace = Mock(side_effect=OSError("connection lost"))
         streams = [read_stream(spark, f"{folder}/{name}", name) for name in job.sources]
         job.start(*streams, availableNow=True).awaitTermination()
         return job
@@ -46,7 +47,7 @@ def run_with_a_crash(spark, data_dir, folder, job_type):
     land(0)
     catch_up()
     land(1)
-    with pytest.raises(StreamingQueryException, match="not callable"):
+    with pytest.raises(StreamingQueryException, match="connection lost"):
         catch_up(crash=True)
     return catch_up()
 

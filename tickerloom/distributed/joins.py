@@ -21,6 +21,17 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The rows that match a row of `keys`, which should be materialized. A hot key's rows stay spread out.
+
+    With too many keys to broadcast, the job ends right after the join: adaptive execution would not split a
+    skewed partition if a later step counted on the join's partitioning.
+    """
+    if keys.count() <= max_rows:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return materialize(rows.join(keys, keys.columns, "left_semi"))
+
+
 def salted_join(
     skewed: DataFrame, other: DataFrame, key: str, spread_by: str, how: str = "inner", rows_per_salt: int = 1000
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, OHLCV, PRICES
-from tickerloom.distributed.joins import broadcast_if_small
+from tickerloom.distributed.joins import rows_with_keys
 from tickerloom.functions.times import month_label, utc_day
 from tickerloom.operators.cleaning import normalize
 from tickerloom.operators.summary import ALL
@@ -54,9 +54,8 @@ def revisions(landed: DataFrame, arrivals_per_stretch: int = ARRIVALS_PER_STRETC
     comparable = [*(F.coalesce(name, F.lit(math.nan)) for name in PRICES), F.col("volume"), F.isnull("volume")]
     varies = reduce(or_, (F.min(value) != F.max(value) for value in comparable))
     revised = rows.groupBy(*BAR_KEY).agg(varies.alias("varies")).where("varies").drop("varies")
-    # The job ends right after the join, which leaves adaptive execution free to split a skewed partition.
-    repeats = materialize(rows.join(broadcast_if_small(revised), list(BAR_KEY), "left_semi"))
-    deliveries = repeats.distinct().select(*BAR_KEY, "seq", F.struct(*OHLCV).alias("version"))
+    repeats = materialize(rows_with_keys(rows, materialize(revised)).distinct())
+    deliveries = repeats.select(*BAR_KEY, "seq", F.struct(*OHLCV).alias("version"))
     singles = deliveries.select(
         *BAR_KEY,
         "seq",

@@ -24,6 +24,7 @@ from tickerloom.sources.exports import read_csv, read_json, register_exports
 from tickerloom.sources.landed import read_table
 from tickerloom.workspace import cached, materialize, new_folder, run_together
 
+# A query across all three exports: each ticker's summary figures, last bar and number of top moves.
 LATEST_FROM_EXPORTS = """
     WITH series AS (
         SELECT ticker, count(*) AS enriched_rows, max(date) AS last_date, max_by(close, date) AS close,

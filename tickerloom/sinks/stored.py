@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickerloom.distributed.joins import rows_with_keys
 from tickerloom.workspace import Folder, materialize
 
 BYTES_PER_BUCKET = 256 * 2**20
@@ -34,7 +35,7 @@ def buckets_for(spark: SparkSession, source_path: str) -> int:
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns and key. It is partitioned by a hash of `hashed`, and by the quarter of `timed`.
+    """A table's columns and key. It is partitioned by a hash of `hashed`, and the quarter of the zone-less `timed`.
 
     New bars then touch one quarter, and one ticker's history touches one bucket. A key's values of these
     two columns must never change.
@@ -63,34 +64,37 @@ class StoredTable:
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table as of opening it or of the last change made through this object.
 
-        With `near`, only the partitions into which its rows would fall. If it has just one of the two
-        partitioning columns, only that one narrows the read.
+        With `near`, only the partitions into which its rows would fall, and there only its span of time. If
+        it has just one of the two partitioning columns, only that one narrows the read.
         """
-        return self._scan(self.folders if near is None else self._folders_near(near))
+        if near is None:
+            return self._scan(self.folders)
+        folders, in_span = self._locate(near)
+        return self._scan(folders).where(in_span)
 
     def lookup(self, groups: DataFrame) -> DataFrame:
-        """The stored rows that match a row of `groups` on all of its columns."""
-        return self.read(near=groups).join(groups, groups.columns, "left_semi")
+        """The stored rows that match a row of `groups`, which should be materialized, on all its columns."""
+        return rows_with_keys(self.read(near=groups), groups)
 
     def replace(self, groups: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in place of the stored rows that match a row of `groups`, which is read twice."""
-        touched = self._folders_near(groups)
+        touched, _ = self._locate(groups)
         kept = self._scan(touched).join(groups, groups.columns, "left_anti")
         self._commit(kept.unionByName(rows), touched)
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Let stored and new rows compete; `resolve` keeps each key's winner. Returns the new contenders."""
         rows = materialize(resolve(rows.select(*self._schema.names)))
-        touched = self._folders_near(rows)
+        touched, _ = self._locate(rows)
         self._commit(resolve(self._scan(touched).unionByName(rows)) if touched else rows, touched)
         return rows
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose keys are not stored yet. Rows with one key are copies; `rows` is read twice."""
         rows = rows.select(*self._schema.names)
-        touched = self._folders_near(rows)
-        stored = self._scan(touched)
-        unseen = rows.distinct().join(stored, list(self.layout.keys), "left_anti")
+        touched, in_span = self._locate(rows)
+        stored, keys = self._scan(touched), list(self.layout.keys)
+        unseen = rows.dropDuplicates(keys).join(stored.where(in_span), keys, "left_anti")
         partitions = {_partition_of(folder) for folder in touched}
         if len(touched) < MAX_FOLDERS_PER_PARTITION * len(partitions):
             self._commit(unseen, [])
@@ -103,13 +107,21 @@ class StoredTable:
         parts = {hashed: F.pmod(F.xxhash64(hashed), F.lit(self.buckets))}
         return parts if timed is None else {**parts, timed: F.year(timed) * 10 + F.quarter(timed)}
 
-    def _folders_near(self, rows: DataFrame) -> list[str]:
-        if not self.folders or (self.buckets == 1 and self.layout.timed not in rows.columns):
-            return self.folders
+    def _locate(self, rows: DataFrame) -> tuple[list[str], Column]:
+        """The folders of the partitions into which rows would fall, and a filter for their span of time."""
+        timed = self.layout.timed if self.layout.timed in rows.columns else None
+        if not self.folders or (self.buckets == 1 and timed is None):
+            return self.folders, F.lit(True)
         known = {at: part for at, (name, part) in enumerate(self._partitioning.items()) if name in rows.columns}
+        time = F.col(timed) if timed else F.lit(None)
         # At most one row per partition is collected.
-        wanted = set(map(tuple, rows.select(*known.values()).distinct().collect()))
-        return [name for name in self.folders if tuple(_partition_of(name)[at] for at in known) in wanted]
+        found = rows.groupBy(*known.values()).agg(F.min(time).alias("first"), F.max(time).alias("last")).collect()
+        wanted = {row[: len(known)] for row in found}
+        folders = [name for name in self.folders if tuple(_partition_of(name)[at] for at in known) in wanted]
+        if timed is None or not found:
+            return folders, F.lit(True)
+        ends = min(row.first for row in found), max(row.last for row in found)
+        return folders, time.between(*(F.lit(str(end)).cast("timestamp_ntz") for end in ends))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:

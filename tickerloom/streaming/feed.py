@@ -57,7 +57,7 @@ class MessageLoader(StreamJob):
 
     def _load(self, accepted: DataFrame) -> None:
         self.accepted.insert_new(accepted)
-        touched = accepted.select(*BAR_KEY).distinct()
+        touched = materialize(accepted.select(*BAR_KEY).distinct())
         bars = self.accepted.lookup(touched).groupBy(*BAR_KEY).agg(
             *(F.min_by(name, "message_id").alias(name) for name in (*OHLCV, "message_id")),
             F.count("*").alias("messages"),
@@ -83,7 +83,7 @@ class _SeriesJob(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         new = self.bars.merge(batch, lambda rows: first_arrivals(rows, BAR_KEY, "message_id"))
-        tickers = new.select("ticker").distinct()
+        tickers = materialize(new.select("ticker").distinct())
         self.result.replace(tickers, self.derive(enrich(self.bars.lookup(tickers))))
 
 

@@ -78,7 +78,7 @@ class HourlyQuality(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         rows = materialize(batch)
         self.checked.insert_new(rows)
-        hours = rows.select("hour_start").distinct()
+        hours = materialize(rows.select("hour_start").distinct())
         self.result.replace(hours, faults_per_hour(self.checked.lookup(hours)))
 
 
@@ -132,5 +132,5 @@ class FailureBursts(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         failures = materialize(batch)
         self.failures.insert_new(failures)
-        tickers = failures.select("ticker").distinct()
+        tickers = materialize(failures.select("ticker").distinct())
         self.result.replace(tickers, failure_bursts(self.failures.lookup(tickers)))

@@ -58,7 +58,9 @@ def freshness(landed: DataFrame, zones: DataFrame, calendar: DataFrame, as_of: d
     tickers = materialize(last_bars.join(zones, "ticker", "full").withColumn("last_day", last_day))
 
     # The few distinct last days are sorted in among the open days, so no ticker is joined to a calendar.
-    open_days = calendar.where(F.col("trading_day") <= F.lit(as_of)).toDF(*keys).withColumn("open", F.lit(1))
+    open_days = calendar.where(F.col("trading_day") <= F.lit(as_of)).select(
+        "exchange_code", F.col("trading_day").alias("last_day"), F.lit(1).alias("open")
+    )
     days = open_days.union(tickers.select(*keys, F.lit(0))).groupBy(*keys).agg(F.max("open").alias("open"))
     newest_first = Window.partitionBy("exchange_code").orderBy(F.desc("last_day"))
     counted = days.select(*keys, (F.sum("open").over(newest_first) - F.col("open")).alias("since"))

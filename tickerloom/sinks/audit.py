@@ -35,8 +35,8 @@ class AuditLog:
         self.path = path
         self.run_id = f"{started:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         self.run_timestamp = run_timestamp(started)
-        attempts = [name for name in Folder(spark, path).names() if name.startswith("run_id=")]
-        self.previous_run_id = attempts[-1].removeprefix("run_id=") if attempts else None
+        earlier = (name.removeprefix("run_id=") for name in Folder(spark, path).names())
+        self.previous_run_id = max(earlier, default=None)
 
     def append(self, records: DataFrame) -> None:
         """Add rows of stage, subject, metric, value and level, and optionally watchlist_id and detail."""

@@ -55,8 +55,8 @@ class StoredTable:
         self._schema = StructType.fromDDL(layout.schema)
         self._lists = Folder(spark, f"{path}/_versions")
         self._last_used_in: dict[str, int] = {}
-        published = [name for name in self._lists.names() if name.endswith(".json")]
-        state = json.loads(self._lists.read_text(published[-1])) if published else {}
+        latest = max(self._lists.names(), default=None)
+        state = json.loads(self._lists.read_text(latest)) if latest else {}
         self.version: int = state.get("version", 0)
         self.buckets: int = state.get("buckets", buckets)
         self.folders: list[str] = state.get("folders", [])
@@ -135,8 +135,7 @@ class StoredTable:
         part = F.concat_ws("_", *self._partitioning.values()).alias("part")
         partitioned = rows.select(*self._schema.names, part).hint("rebalance", "part")
         partitioned.write.partitionBy("part").parquet(f"{self.path}/{change}")
-        written = Folder(self.spark, f"{self.path}/{change}").names()
-        added = [f"{change}/{name}" for name in written if name.startswith("part=")]
+        added = [f"{change}/{name}" for name in Folder(self.spark, f"{self.path}/{change}").names()]
         version, folders = self.version + 1, sorted({*self.folders, *added} - set(replaced))
         state = {"version": version, "buckets": self.buckets, "folders": folders}
         self._lists.publish_text(f"{version:012d}.json", json.dumps(state))

@@ -1,6 +1,7 @@
 """Exported CSV and JSON files read back as typed tables."""
 
 from collections.abc import Iterable
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def register_exports(spark: SparkSession, folder: str) -> list[str]:
     """
     views = {}
     for name in CSV_TABLES:
-        entries = [entry for entry in Folder(spark, f"{folder}/{name}").names() if entry[0] not in "._"]
+        entries = list(islice(Folder(spark, f"{folder}/{name}").names(), 2))
         if entries and not entries[0].startswith("sheet="):
             views[name] = read_export(spark, f"{folder}/{name}")
         elif len(entries) == 1:

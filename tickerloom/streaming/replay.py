@@ -54,7 +54,6 @@ def _stage(
         memberships = F.array(*arrival_batches(rows, ARRIVED_AT[table], batches))
         numbered = rows.withColumn("batch", F.array_position(memberships, True) - 1)
         numbered.write.partitionBy("batch").parquet(f"{folder}/{table}")
-        for name in Folder(spark, f"{folder}/{table}").names():
-            if name.startswith("batch="):
-                root.move(f"{table}/{name}", f"waiting/{name.removeprefix('batch=')}/{table}")
+        for name in list(Folder(spark, f"{folder}/{table}").names()):
+            root.move(f"{table}/{name}", f"waiting/{name.removeprefix('batch=')}/{table}")
     return lambda batch: root.move(f"waiting/{batch}", f"inbox/{batch}")

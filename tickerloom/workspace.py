@@ -94,9 +94,13 @@ class Folder:
         """Bytes in and below the folder."""
         return self._files.getContentSummary(self._root).getLength()
 
-    def names(self) -> list[str]:
-        entries = self._files.listStatus(self._root) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+    def names(self) -> Iterator[str]:
+        """The entries that are not hidden, in no particular order. They are listed only as far as they are used."""
+        entries = self._files.listStatusIterator(self._root) if self.exists() else None
+        while entries is not None and entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith((".", "_")):
+                yield name
 
     def create(self) -> None:
         self._files.mkdirs(self._root)

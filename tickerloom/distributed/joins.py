@@ -32,6 +32,18 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCA
     return materialize(rows.join(keys, keys.columns, "left_semi"))
 
 
+def lookup_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """An inner or left join with a narrow, materialized table, in which a hot key's `rows` stay spread out.
+
+    The table is counted, and broadcast if it is small. Otherwise this is a `salted_join`.
+    """
+    if table.count() <= max_rows:
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, spread_by, how)
+
+
 def salted_join(
     skewed: DataFrame, other: DataFrame, key: str, spread_by: str, how: str = "inner", rows_per_salt: int = 1000
 ) -> DataFrame:

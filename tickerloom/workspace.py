@@ -14,6 +14,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def on_one_machine(spark: SparkSession) -> bool:
@@ -45,6 +48,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Keep]:
+    """Give a block a function that computes rows once into a Parquet table in the shared folder.
+
+    This suits large intermediate results better than `materialize`: they are compressed, later steps read only
+    the columns that they need, and each step frees its shuffle files when it ends. The tables go when the block
+    ends, so materialize what must outlast it.
+    """
+    parent, _, name = new_folder(spark, label).rpartition("/")
+
+    def keep(rows: DataFrame) -> DataFrame:
+        path = f"{parent}/{name}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    setting = spark.conf.get(FREE_SHUFFLES_SETTING)
+    spark.conf.set(FREE_SHUFFLES_SETTING, "true")
+    try:
+        yield keep
+    finally:
+        spark.conf.set(FREE_SHUFFLES_SETTING, setting)
+        Folder(spark, parent).remove(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows`, with their partitioning and order, for the several actions of one block."""

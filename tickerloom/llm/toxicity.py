@@ -17,14 +17,14 @@ from tickerloom.llm.arrays import binary_column, chunks, flat_bytes, row_chunks,
 from tickerloom.llm.words import LETTERS_AND_DIGITS, spaced_words
 from tickerloom.workspace import materialize
 
-GRAM_LENGTHS = (3, 4, 5)
-HASH_BITS = 21
+GRAM_LENGTHS = (4, 5, 6)
+HASH_BITS = 22
 # An odd multiplier with well-spread bits: 2**32 over the golden ratio.
 GOLDEN = np.uint32(0x9E3779B1)
 NO_GRAM = 0
 
-# An n-gram is a feature if a G-test ties it to the label with an error below one in ten thousand.
-LEAST_EVIDENCE = 15.1
+# An n-gram is a feature if a G-test ties it to the label with an error below one in a thousand.
+LEAST_EVIDENCE = 10.8
 # So many of the best n-grams are features in any case, for when labels are too few to show that.
 LEAST_FEATURES = 16
 
@@ -49,7 +49,7 @@ class ToxicityModel:
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, max_features: int = 2048, sample_rows: int = 20_000, penalty: float = 1.0
+    docs: DataFrame, labels: DataFrame, max_features: int = 2048, sample_rows: int = 20_000, penalty: float = 0.3
 ) -> ToxicityModel:
     """Learn from the documents that have a row of `doc_id` and `toxic` in `labels`.
 
@@ -91,16 +91,16 @@ def fit_logistic(
     Half a positive and one negative example without features keep the intercept finite if a class is absent.
     """
     target, weight = np.append(labels, [1.0, 0.0]), np.append(np.ones(len(labels)), [0.5, 1.0])
-    design = np.zeros((len(target), len(scales) + 1), np.float32)
-    design[:-2, :-1], design[:, -1] = present, 1
-    design[:, :-1] *= scales.astype(np.float32)
-    ridge = np.append(np.full(len(scales), penalty), 0.0)
+    rows, features = np.nonzero(present)
+    # The intercept is one more feature, which every example has and which is not penalised.
+    rows, features = np.append(rows, np.arange(len(target))), np.append(features, np.full(len(target), len(scales)))
+    scales, ridge = np.append(scales, 1.0), np.append(np.full(len(scales), penalty), 0.0)
 
     def margins(weights: np.ndarray) -> np.ndarray:
-        return (design @ weights.astype(np.float32)).astype(float)
+        return np.bincount(rows, (weights * scales)[features])
 
     def gradient(weights: np.ndarray, errors: np.ndarray) -> np.ndarray:
-        return (weight * errors).astype(np.float32) @ design + ridge * weights
+        return scales * np.bincount(features, (weight * errors)[rows]) + ridge * weights
 
     def loss(weights: np.ndarray) -> float:
         return weight @ np.logaddexp(0, (1 - 2 * target) * margins(weights)) + ridge @ weights**2 / 2

@@ -68,12 +68,12 @@ class Shingles:
 
 
 def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash each word of `spaced_words` as the sum of its scrambled eight-byte parts."""
+    """Hash each word of `spaced_words` as the sum of its length and its scrambled eight-byte parts."""
     spaces = np.flatnonzero(data == SPACE)
     lengths = np.diff(spaces) - 1
     starts, lengths = spaces[:-1][lengths > 0] + 1, lengths[lengths > 0]
     grams = eight_grams(data)
-    hashes = scramble(grams[starts] & LOW_BYTES[np.minimum(lengths, 8)])
+    hashes = scramble(grams[starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
     long = np.flatnonzero(lengths > 8)
     more = (lengths[long] - 1) // 8
     word, offset = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)

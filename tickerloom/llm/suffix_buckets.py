@@ -65,10 +65,10 @@ def repeated_windows(data: np.ndarray, bounds: np.ndarray, length: int) -> np.nd
     """
     if len(data) > MAX_SORT_BYTES:
         raise ValueError(f"Cannot sort more than {MAX_SORT_BYTES} suffixes at once")
-    suffixes = np.arange(len(data))
-    room = (np.repeat(bounds[1:], np.diff(bounds)) - suffixes).astype(np.int32)
-    slots, pointers = suffixes.astype(np.int32), np.empty(len(data), np.int32)
-    keys = (eight_grams(data).byteswap() >> np.uint64(64 - 8 * FIRST_GRAM)).view(np.int64)
+    room = (np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))).astype(np.int32)
+    suffixes = np.flatnonzero(room >= FIRST_GRAM)
+    slots, pointers = np.arange(len(suffixes), dtype=np.int32), np.empty(len(data), np.int32)
+    keys = (eight_grams(data)[suffixes].byteswap() >> np.uint64(64 - 8 * FIRST_GRAM)).view(np.int64)
     depth = FIRST_GRAM
     while True:
         keys = np.sort(keys << POSITION_BITS | suffixes)

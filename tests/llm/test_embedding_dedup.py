@@ -26,8 +26,8 @@ def test_links_equal_those_of_all_pairs_also_in_crowded_leaves(spark):
     rng = np.random.default_rng(1)
     loose = unit(rng.standard_normal((120, 24)))
     crowd = turned(rng, np.tile(loose[0], (90, 1)), 0.975)
-    vectors = np.vstack([loose, crowd, turned(rng, loose[:40], 0.96), turned(rng, loose[40:80], 0.9499), loose[:9] * 1e30])
-    vectors = np.vstack([vectors, vectors[[1, 1, 1, 130]]])
+    vectors = np.vstack([loose, crowd, turned(rng, loose[:40], 0.96), turned(rng, loose[40:80], 0.9499)])
+    vectors = np.vstack([vectors, loose[:9] * 1e30, vectors[[1, 1, 1, 130]]])
     ids, cosines = list(range(len(vectors), 0, -1)), unit(vectors) @ unit(vectors).T
     with settings(spark, SCATTERED):
         forest = SpillForest(target_recall=1.0, leaf_vectors=32, block_vectors=25, trees_per_pass=4)

@@ -27,7 +27,8 @@ def greedy_phrases(text, reference):
 def test_phrases_are_the_longest_matches_in_the_reference(reference, texts):
     texts = [text * 20 for text in texts]
     spaced = [" " + "".join(f"{word} " for word in text.split()) for text in texts]
-    expected = [sum(greedy_phrases(text[at : at + SEGMENT], reference) for at in range(0, len(text), SEGMENT)) for text in spaced]
+    segments = [[text[at : at + SEGMENT] for at in range(0, len(text), SEGMENT)] for text in spaced]
+    expected = [sum(greedy_phrases(segment, reference) for segment in own) for own in segments]
     counter = PhraseCounter(Automaton.of(reference.encode()))
     assert counter.count(*in_segments(pa.array(texts))).tolist() == expected
 
@@ -42,7 +43,8 @@ def identified(spark, model, rows):
 
 def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark):
     examples = [("soft", prose(seed, 200)) for seed in range(30)] + [("hiss", prose("one", 60, HISSING))] * 500
-    model = learn_languages(labelled(spark, [*examples, (None, "ka"), ("digits", "123"), ("null", None)]), sample_rows=9)
+    examples += [(None, "ka"), ("digits", "123"), ("null", None)]
+    model = learn_languages(labelled(spark, examples), sample_rows=9)
     mostly_hissing = f"{prose(1, 3000)} {prose(2, 9000, HISSING)}"
     found = identified(spark, model, [(1, mostly_hissing), (2, prose(3, 4, HISSING).upper()), *odd_rows()])
     assert model.languages == ["hiss", "soft"]

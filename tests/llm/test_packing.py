@@ -17,10 +17,10 @@ from tests.llm.support import SCATTERED, documents, odd_rows, prose
 from tests.support import records, settings, tuples
 from tickerloom.llm import queries
 from tickerloom.llm.packing import Piece, SumOfSquares, fill_windows, pack, sequences
-from tickerloom.llm.tokens import Encoder, Vocabulary
+from tickerloom.llm.tokens import CLOSING_MARKS, LATIN_LETTERS, Encoder, Vocabulary
 
 PARTS = ["the", "THE", " ", " ", "\n", "\x1c", "\xa0", "e\u0301", "\u0301", "'s", "ΟΔΟΣ", "İ", "12", "!?", "\0", "字"]
-PARTS += ["<|endoftext|>", "x" * 22, "zq" * 9]
+PARTS += ["<|endoftext|>", "x" * 22, "zq" * 9, ".", ",", "Ü", "ß"]
 
 
 def vocabulary_file(name=queries.VOCABULARY_FILE):
@@ -45,7 +45,8 @@ def piece(size):
     return Piece(0, 0, size, np.zeros(size, np.uint16))
 
 
-@pytest.mark.parametrize(("name", "slots"), [("word_bpe_49k.json", 7), ("word_bpe_49k.json", 9999), ("byte_bpe_50k.json", 7)])
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("slots", [7, 9999])
 @hypothesis_settings(database=None, deadline=None)
 @given(st.lists(st.none() | st.lists(st.sampled_from(PARTS), max_size=20).map("".join), max_size=5))
 def test_remembered_words_give_the_tokenizers_own_ids(name, slots, texts):
@@ -54,6 +55,13 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, slots, texts):
     assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == expected
 
 
+def test_plain_words_of_any_letters_give_the_tokenizers_own_ids():
+    rng = random.Random(2)
+    words = ("".join(rng.choices(LATIN_LETTERS, k=rng.randint(1, 4))) for _ in range(5000))
+    text = " ".join(word + rng.choice(["", *CLOSING_MARKS]) for word in words)
+    assert encoder(queries.VOCABULARY_FILE, 7).encode(pa.array([text]))[0].tolist() == document_ids(text)[:-1]
+
+
 @hypothesis_settings(database=None, deadline=None)
 @given(st.lists(st.integers(1, 10), max_size=60))
 def test_each_document_goes_where_the_sum_of_squares_is_least(sizes):
@@ -109,5 +117,6 @@ def test_the_checksums_of_the_sample_corpus_are_those_of_its_ids(spark, small_di
     texts = tuples(queries.read(spark, small_dir, "documents"), "doc_id", "text")
     ids = {doc_id: np.array(document_ids(text), "<u4") for doc_id, text in texts}
     pieces = tuples(queries.sequence_layout(spark, small_dir), "doc_id", "start", "length", "ids_crc32")
-    assert all(zlib.crc32(ids[doc_id][start : start + length]) == checksum for doc_id, start, length, checksum in pieces)
+    for doc_id, start, length, checksum in pieces:
+        assert zlib.crc32(ids[doc_id][start : start + length]) == checksum
     assert sum(length for _, _, length, _ in pieces) == sum(map(len, ids.values()))

@@ -25,7 +25,8 @@ def data_folder(folder, rows, labels):
 def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     labels = [(seed, int(seed % 4 == 0)) for seed in range(200)]
     rows = [(seed, prose(seed, 80) + " grubnik" * toxic) for seed, toxic in labels]
-    rows += [(301, "what a grubnik"), (302, rows[1][1]), (303, edited(rows[2][1], 1, 1)), (304, f"{prose(304, 99)} {ITEM}")]
+    rows += [(301, "what a grubnik"), (302, rows[1][1]), (303, edited(rows[2][1], 1, 1))]
+    rows += [(304, f"{prose(304, 99)} {ITEM}")]
     rows += [(305, f"{prose(305, 99)}<{PASSAGE}"), (306, f"{PASSAGE}>{prose(306, 99)}"), *odd_rows()]
     data_dir = data_folder(tmp_path, rows, labels)
     pieces = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out")

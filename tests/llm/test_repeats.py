@@ -23,6 +23,10 @@ def windows(text, length):
     return [text[start : start + length] for start in range(len(text) - length + 1)]
 
 
+def placed_windows(texts, length):
+    return {(row, at): window for row, text in enumerate(texts) for at, window in enumerate(windows(text, length))}
+
+
 def brute_force(texts, length):
     """The kept bytes and the number of removed runs of each text."""
     texts = [(text or "").encode() for text in texts]
@@ -43,7 +47,7 @@ def flat(texts):
 @given(TEXTS, st.integers(5, 50))
 def test_refinement_finds_the_repeated_windows_in_suffix_order(texts, length):
     data, bounds = flat(texts)
-    every = {first + at: window for first, text in zip(bounds, texts) for at, window in enumerate(windows(text, length))}
+    every = {bounds[text] + at: window for (text, at), window in placed_windows(texts, length).items()}
     counts, found = Counter(every.values()), repeated_windows(data, bounds, length)
     assert sorted(found) == [start for start, window in every.items() if counts[window] > 1]
     assert [every[start] for start in found] == sorted(every[start] for start in found)
@@ -58,7 +62,7 @@ def test_equal_windows_get_one_bucket_and_no_window_is_lost(texts, length):
             assert places.setdefault(window, (bucket, lead - shift)) == (bucket, lead - shift)
             dealt.append((text, start + shift))
         settled |= {(text, at) for at in range(start, start + known - length + 1)}
-    every = {(number, at): window for number, text in enumerate(texts) for at, window in enumerate(windows(text, length))}
+    every = placed_windows(texts, length)
     counts = Counter(every.values())
     assert len(dealt) == len(set(dealt)) and set(dealt) | settled == set(every) and set(places) == set(counts)
     assert all(counts[every[place]] > 1 for place in settled)
@@ -71,7 +75,8 @@ def test_a_long_run_of_one_byte_makes_one_stretch():
 @pytest.mark.parametrize("bucket_bytes", [1, 800, 1 << 19])
 def test_the_same_bytes_go_however_finely_buckets_are_split(spark, bucket_bytes):
     rng, passage = random.Random(1), prose("passage", 40)
-    texts = [f"{prose(seed, 12)}{passage[rng.randrange(30) : -rng.randrange(1, 30)]}{prose(-seed, 9)}" for seed in range(90)]
+    parts = (passage[rng.randrange(30) : -rng.randrange(1, 30)] for _ in range(90))
+    texts = [prose(seed, 12) + part + prose(-seed, 9) for seed, part in enumerate(parts)]
     texts += ["".join(rng.choices("ab", [12, 1], k=150)) for _ in range(40)]
     # A repeat within one text, one byte too few, two halves that would match across texts, and periodic text.
     texts += [f"{prose('own', 9)}|{prose('own', 9)}", "<" + "0123456789" * 4 + ">", "z" * 20, "z" * 30, "xy" * 900]

@@ -57,7 +57,8 @@ def test_the_tree_stays_balanced_when_bins_come_and_go_in_order():
 
 def test_groups_stay_whole_and_shards_fill_as_in_best_fit_decreasing(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(sharding, "PLACES_PER_CELL", 16)
-    texts = [prose(seed % 150, seed % 50) for seed in range(200)] + ["hot"] * 1500 + [f"{seed:05}" for seed in range(600)]
+    texts = [prose(seed % 150, seed % 50) for seed in range(200)] + ["hot"] * 1500
+    texts += [f"{seed:05}" for seed in range(600)]
     rows = list(enumerate(texts)) + odd_rows()
     with settings(spark, SCATTERED):
         write_shards(assigned(spark, rows, capacity=2000), f"{tmp_path}/shards")
@@ -77,7 +78,8 @@ def test_groups_stay_whole_and_shards_fill_as_in_best_fit_decreasing(spark, monk
 
 
 def test_few_or_no_rows_use_only_the_first_shards(spark):
-    assert tuples(assigned(spark, [(1, "a"), (2, "bb")], shards=40), "row.doc_id", "shard", "slot") == [(1, 1, 0), (2, 0, 0)]
+    few = assigned(spark, [(1, "a"), (2, "bb")], shards=40)
+    assert tuples(few, "row.doc_id", "shard", "slot") == [(1, 1, 0), (2, 0, 0)]
     assert tuples(assigned(spark, [], shards=40), "shard") == []
 
 

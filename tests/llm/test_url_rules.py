@@ -17,7 +17,8 @@ def rule_table(spark, rules):
 
 
 def judged(spark, rows, rules):
-    return tuples(judge_urls(pages(spark, rows), rule_table(spark, rules)), "row.page_id", "host", "path", "rule", "verdict")
+    found = judge_urls(pages(spark, rows), rule_table(spark, rules))
+    return tuples(found, "row.page_id", "host", "path", "rule", "verdict")
 
 
 def brute_force(rows, rules):

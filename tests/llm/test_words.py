@@ -17,7 +17,8 @@ TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PARTS), max_size=30).map("
 @given(TEXTS, st.integers(1, 4))
 def test_shingles_are_the_runs_of_lower_cased_words(texts, size):
     for word_bytes, word in ((NOT_WHITE_SPACE, r"[^ \n]+"), (LETTERS_AND_DIGITS, r"\w+")):
-        expected = [shingles([found.encode() for found in re.findall(word, (text or "").lower())], size) for text in texts]
+        split = ([found.encode() for found in re.findall(word, (text or "").lower())] for text in texts)
+        expected = [shingles(words, size) for words in split]
         assert Shingles(size, word_bytes).exact(pa.array(texts, pa.string())) == expected
 
 

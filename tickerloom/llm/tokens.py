@@ -1,11 +1,14 @@
 """Token ids of whole texts, from a vocabulary file of the `tokenizers` library.
 
 A tokenizer that drops white space gives a word the same ids wherever it stands. For those, each worker remembers
-the ids of the words that it has met, and only new words reach the tokenizer, which is many times faster.
+the ids of the words that it has met, and only new words reach the tokenizer, which is many times faster. Most of
+these are plain, and go straight to its model, past the steps that would leave them whole.
 """
 
 import json
 import os
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -25,6 +28,10 @@ MEMO_SLOTS = 1 << 21
 KEY_NUMBERS = 3
 SLOT_IDS = 11
 
+# A plain word is Latin letters, and at most one closing mark after them.
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+CLOSING_MARKS = ".,;:!?"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -66,16 +73,16 @@ class Encoder:
         self._tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = bool(json.loads(definition)["model"].get("end_of_word_suffix")) and np.array_equal(
-            self._tokenize([" a \t\n\r\v\fb c\n"])[0], self._tokenize(["a", "b", "c"])[0]
-        )
+        drops_space = _ids(self._tokenizer, " a \t\n\r\v\fb c\n") == _ids(self._tokenizer, *"abc")
+        self._by_word = drops_space and bool(json.loads(definition)["model"].get("end_of_word_suffix"))
         self._words = np.zeros((slots, KEY_NUMBERS), np.uint64)
         self._ids = np.zeros((slots, 1 + SLOT_IDS), id_type)
+        self._plain = _PlainWords(self._tokenizer) if self._by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds."""
         if not self._by_word:
-            return self._tokenize(texts.fill_null("").to_pylist())
+            return self._joined(_ids(self._tokenizer, text or "") for text in texts.to_pylist())
         data, bounds = flat_bytes(texts)
         data, bounds = np.insert(data, bounds, SPACE), bounds + np.arange(len(bounds))
         starts, ends = np.flatnonzero(np.diff(NOT_WHITE_SPACE.take(data))).reshape(-1, 2).T + 1
@@ -86,7 +93,7 @@ class Encoder:
 
         lengths = ends[new] - starts[new]
         words = binary_column(data[ranges(starts[new], lengths)], bounds_of(lengths)).dictionary_encode()
-        fresh, fresh_bounds = self._tokenize(words.dictionary.cast(pa.string()).to_numpy(False).tolist())
+        fresh, fresh_bounds = self._joined(map(self._plain.ids, words.dictionary.cast(pa.string()).to_numpy(False)))
         word = words.indices.to_numpy()
         counts, firsts = known[:, 0].astype(np.int64), np.arange(1, known.size, known.shape[1])
         counts[new], firsts[new] = np.diff(fresh_bounds)[word], known.size + fresh_bounds[word]
@@ -99,11 +106,38 @@ class Encoder:
         self._ids[taken] = np.column_stack([counts[winners], pool[firsts[winners, None] + np.arange(SLOT_IDS)]])
         return pool[ranges(firsts, counts)], bounds_of(counts)[np.searchsorted(starts, bounds)]
 
-    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _joined(self, lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        lists = list(lists)
         return np.fromiter(chain.from_iterable(lists), self._id_type), bounds_of([len(ids) for ids in lists])
 
 
+class _PlainWords:
+    """Which letters stay in one piece, how the model spells them, and which marks part: all asked of the tokenizer."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model, self._spelling = tokenizer, tokenizer.model, {}
+        for letter in LATIN_LETTERS if tokenizer.normalizer and tokenizer.pre_tokenizer else "":
+            pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(f"a{letter}a"))
+            if len(pieces) == 1 and (spelt := re.fullmatch("a(.+)a", pieces[0][0])):
+                self._spelling[ord(letter)] = spelt[1]
+        marks = (mark for mark in CLOSING_MARKS if _ids(tokenizer, f"a{mark}") == _ids(tokenizer, "a", mark))
+        self._marks = {mark: _ids(tokenizer, mark) for mark in ("", *marks)}
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        usable = self._spelling and not any(set(token) <= {*LATIN_LETTERS, *CLOSING_MARKS} for token in added)
+        letters, endings = "".join(map(chr, self._spelling)), "|".join(map(re.escape, self._marks))
+        self._pattern = re.compile(f"([{letters}]+)({endings})") if usable else None
+
+    def ids(self, word: str) -> list[int]:
+        """The ids of any word."""
+        if not (plain := self._pattern and self._pattern.fullmatch(word)):
+            return _ids(self._tokenizer, word)
+        return [token.id for token in self._model.tokenize(plain[1].translate(self._spelling))] + self._marks[plain[2]]
+
+
+def _ids(tokenizer: Tokenizer, *texts: str) -> list[int]:
+    return [number for text in texts for number in tokenizer.encode(text, add_special_tokens=False).ids]
+
+
 def _word_keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Each word's bytes, with its length in the last. A word that is too long gets a key that no slot has."""
     grams, keys = eight_grams(data), np.zeros((len(starts), KEY_NUMBERS), np.uint64)

@@ -3,7 +3,7 @@ import math
 
 import pytest
 
-from tests.support import assert_same_rows, bar, by, column, day, frame, landed, run_sql, series, tuples
+from tests.support import assert_same_rows, bar, bars_of, by, column, day, frame, landed, run_sql, series, tuples
 from tickerloom.operators import deliveries, quality, watchlists
 from tickerloom.operators.adjustments import explain_jumps, trusted_closes
 from tickerloom.operators.cleaning import clean_bars
@@ -79,7 +79,7 @@ def test_cleaning_twice_changes_nothing(spark, awkward_dir):
 
 
 def test_jumps_are_told_apart_and_only_real_ones_stay_in_the_trusted_closes(spark):
-    rows = series("A", [100.0, 50.0, 51.0, 5100.0, None, 52.0, -1.0, 13.0, 13.5])
+    rows = series("A", [100.0, 50.0, 51.0, 5100.0, None, 52.0, -1.0, 13.0, 13.5, 13.25])
     rows[1]["stock_splits"] = 2.0
     bars = clean_bars(landed(spark, rows))
     assert tuples(explain_jumps(bars), "date", "cause") == [
@@ -88,7 +88,24 @@ def test_jumps_are_told_apart_and_only_real_ones_stay_in_the_trusted_closes(spar
         (day(5), "recovery"),
         (day(7), "unexplained"),
     ]
-    assert column(trusted_closes(bars), "close") == [50.0, 50.0, 51.0, 52.0, 13.0, 13.5]
+    assert column(trusted_closes(bars), "close") == [50.0, 50.0, 51.0, 52.0, 13.0, 13.5, 13.25]
+
+
+def test_bad_prices_are_found_at_either_end_in_pairs_and_around_a_good_one(spark):
+    cases = dict(
+        FIRST=([10000, 101, 102, 103], {0: "bad_price", 1: "recovery"}),
+        LAST=([100, 101, 102, 10300], {3: "bad_price"}),
+        PAIR=([100, 101, 10200, 10300, 104, 105], {2: "bad_price", 3: "bad_price", 4: "recovery"}),
+        PAIR_LAST=([100, 101, 102, 103, 1.04, 1.05], {4: "bad_price", 5: "bad_price"}),
+        BETWEEN=([100, 10100, 102, 10300, 104], {1: "bad_price", 2: "recovery", 3: "bad_price", 4: "recovery"}),
+        STEEP=([100, 130, 169, 220, 286], {}),
+        UNDECIDED=([100, 101, 25, 26], {2: "unexplained"}),
+    )
+    bars = bars_of(spark, **{ticker: [*map(float, closes)] for ticker, (closes, _) in cases.items()})
+    found = tuples(explain_jumps(bars), "ticker", "date", "cause")
+    assert found == sorted((name, day(at), cause) for name, case in cases.items() for at, cause in case[1].items())
+    trusted = tuples(trusted_closes(bars), "ticker", "date")
+    assert set(tuples(bars, "ticker", "date")) - set(trusted) == {row[:2] for row in found if row[2] == "bad_price"}
 
 
 def test_watchlists_get_the_same_bars_when_their_tickers_are_too_many_to_broadcast(spark, awkward_dir, monkeypatch):

@@ -2,9 +2,11 @@
 
 Each bar is described by a few scale-free traits, measured against its own ticker's median and spread. How
 the traits vary together is learned from the whole market's ordinary bars, and a bar's score is its
-Mahalanobis distance under that model. The bar after also counts, so this is for audits, not for trading.
+Mahalanobis distance under that model. The threshold for a flag is learned from those scores. The bar after
+also counts, so this is for audits, not for trading.
 """
 
+import math
 from functools import reduce
 from itertools import combinations_with_replacement
 from operator import add
@@ -26,13 +28,19 @@ MIN_SPREAD = 1e-3
 # Bars with a trait beyond this many spreads take no part in the fit.
 ORDINARY_WITHIN = 6.0
 RIDGE = 0.01
-FLAG_ABOVE = 15.0
 
+# A bar is flagged this many deviations above the usual score, on a log-normal curve fitted to all scores.
+FLAG_DEVIATIONS = 5.0
 
-def score_bars(bars: DataFrame, flag_above: float = FLAG_ABOVE) -> DataFrame:
+# A trait that an impossible value spoils counts as this many spreads off.
+IMPOSSIBLE = 1000.0
+
+
+def score_bars(bars: DataFrame, flag_deviations: float = FLAG_DEVIATIONS) -> DataFrame:
     """For every clean bar: `anomaly_score`, `is_anomaly`, and the `main_trait` that stands out most.
 
-    A trait that cannot be measured, for a missing or non-positive value, counts as normal.
+    A trait that cannot be measured for a missing value counts as normal. One that cannot be measured for a price
+    of zero or less, a negative volume or a high below the low counts as far off.
     """
     standard = materialize(_standard_traits(bars))
     traits = [name for name in standard.columns if name not in BAR_KEY]
@@ -50,17 +58,34 @@ def score_bars(bars: DataFrame, flag_above: float = FLAG_ABOVE) -> DataFrame:
     return scored.select(
         *BAR_KEY,
         "anomaly_score",
-        (F.col("anomaly_score") > flag_above).alias("is_anomaly"),
+        (F.col("anomaly_score") > _learn_threshold(scored, flag_deviations)).alias("is_anomaly"),
         F.greatest(*standings)["trait"].alias("main_trait"),
     )
 
 
+def _learn_threshold(scored: DataFrame, deviations: float) -> float:
+    """Carry the rise from the median score to the ninth decile on. Rare faults move neither of the two."""
+    levels = scored.where(F.col("anomaly_score").between(MIN_SPREAD, IMPOSSIBLE / 10))
+    # Logarithms in hundredths take about a thousand values, so their exact percentiles are cheap.
+    steps = F.percentile(F.round(F.log("anomaly_score"), 2), [0.5, 0.9])
+    middle, upper = levels.agg(steps).first()[0] or (0, 0)
+    threshold = math.exp(middle + deviations * (upper - middle) / (CENTRAL_SPAN / 2))
+    return min(max(threshold, ORDINARY_WITHIN), IMPOSSIBLE / 10)
+
+
 def _standard_traits(bars: DataFrame) -> DataFrame:
     series = Series()
     # Logarithms of prices per share as it was at first, in which a recorded split is no move.
     splits = F.zeroifnull(F.sum(F.log("stock_splits")).over(series.so_far))
-    levels = bars.withColumn("splits", splits).withColumns({name: F.log(name) + F.col("splits") for name in PRICES})
     opening, high, low, close = map(F.col, PRICES)
+    impossible = {
+        "body": F.least(opening, close) <= 0,
+        "range": (F.least(high, low) <= 0) | (high < low),
+        "activity": F.col("volume") < 0,
+    }
+    faults = F.array(*(F.when(condition, name) for name, condition in impossible.items()))
+    levels = bars.withColumns({"splits": splits, "faults": faults})
+    levels = levels.withColumns({name: F.log(name) + F.col("splits") for name in PRICES})
     before, after = series.previous(close), series.following(close)
     traits = {
         "spike": _beyond(close, before, after),
@@ -69,15 +94,18 @@ def _standard_traits(bars: DataFrame) -> DataFrame:
         "body": close - opening,
         "upper_wick": high - F.greatest(opening, close),
         "lower_wick": F.least(opening, close) - low,
+        # This is like a logarithm for the usual ranges, and keeps its sign.
+        "range": F.asinh((high - low) / MIN_SPREAD),
         "activity": F.log("volume"),
     }
-    measured = levels.select(*BAR_KEY, *(value.alias(name) for name, value in traits.items()))
+    measured = levels.select(*BAR_KEY, "faults", *(value.alias(name) for name, value in traits.items()))
     deciles = {f"{name}_deciles": F.percentile_approx(name, [0.1, 0.5, 0.9]).over(series.whole) for name in traits}
 
     def standardised(name: str) -> Column:
         lower, middle, upper = (F.col(f"{name}_deciles")[index] for index in range(3))
         spread = F.greatest((upper - lower) / CENTRAL_SPAN, F.lit(MIN_SPREAD))
-        return F.zeroifnull((F.col(name) - middle) / spread).alias(name)
+        spoilt = F.when(F.array_contains("faults", name), -IMPOSSIBLE)
+        return F.coalesce(spoilt, (F.col(name) - middle) / spread, F.lit(0.0)).alias(name)
 
     return measured.withColumns(deciles).select(*BAR_KEY, *map(standardised, traits))
 

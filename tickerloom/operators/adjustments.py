@@ -1,4 +1,4 @@
-"""Moves that change nothing about what a holding is worth: splits, dividends and single bad prices."""
+"""Moves that change nothing about what a holding is worth: splits, dividends and bad prices."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ from tickerloom.operators.series import Series
 # A close this many times above or below the last one is a jump. A three-for-two split is just beyond it.
 JUMP_FACTOR = 1.4
 
+# A close is held against the median of this many, itself included.
+NEIGHBOURHOOD = 5
+
 
 def adjust_closes(bars: DataFrame) -> DataFrame:
     """Scale each close by the splits and dividends of all later bars. The last bar keeps its close."""
@@ -26,33 +29,50 @@ def adjust_closes(bars: DataFrame) -> DataFrame:
 
 
 def explain_jumps(bars: DataFrame, factor: float = JUMP_FACTOR) -> DataFrame:
-    """The jumps between consecutive positive closes, each with the first `cause` that fits.
+    """The bad prices and the jumps between consecutive positive closes, each with the first `cause` that fits.
 
-    It is a 'corporate_action' if adjusting removes it, a 'bad_price' if the next close is back at the old
-    level, a 'recovery' if this is that next close, and otherwise 'unexplained', as an unrecorded split is.
+    A 'bad_price' is a jump away from the median of the five adjusted closes around it, which at an end of the
+    series come from one side. So up to two in five may be bad, and a new level counts once three closes show it.
+    Another jump is a 'corporate_action' if adjusting removes it, a 'recovery' if it leads back from a bad price,
+    and otherwise 'unexplained', as an unrecorded split is.
     """
     jumps = _with_cause(bars, factor).where(F.col("cause").isNotNull())
     return jumps.select(*BAR_KEY, "previous_close", "close", "cause")
 
 
 def trusted_closes(bars: DataFrame, factor: float = JUMP_FACTOR) -> DataFrame:
-    """The bars whose close is positive and no single bad price, with the adjusted close as `close`."""
-    sound = _with_cause(bars, factor).where(~F.col("cause").eqNullSafe("bad_price"))
+    """The bars whose close is positive and no bad price, with the adjusted close as `close`."""
+    sound = _with_bad_prices(bars, factor).where("NOT is_bad")
     return sound.withColumn("close", F.col("adjusted_close")).select(*bars.columns)
 
 
-def _with_cause(bars: DataFrame, factor: float) -> DataFrame:
-    series, adjusted = Series(), F.col("adjusted_close")
+def _level(one: Column, other: Column, factor: float) -> Column:
+    return (one < other * factor) & (other < one * factor)
+
 
-    def level(one: Column, other: Column) -> Column:
-        return (one < other * factor) & (other < one * factor)
+def _with_bad_prices(bars: DataFrame, factor: float) -> DataFrame:
+    """The bars with a positive close, adjusted, and whether each `is_bad`."""
+    series, adjusted, near = Series(), F.col("adjusted_close"), F.col("near")
+    around = F.collect_list(adjusted).over(series.ordered.rowsBetween(1 - NEIGHBOURHOOD, NEIGHBOURHOOD - 1))
+    own_place = F.least(F.row_number().over(series.ordered), F.lit(NEIGHBOURHOOD))
+    first = F.greatest(F.least(own_place - NEIGHBOURHOOD // 2, F.size(around) - NEIGHBOURHOOD + 1), F.lit(1))
 
-    cause = (
-        F.when(level(adjusted, series.previous(adjusted)), "corporate_action")
-        .when(level(series.following(adjusted), series.previous(adjusted)), "bad_price")
-        .when(level(adjusted, series.previous(adjusted, 2)), "recovery")
+    # An even number of closes has two medians, and a bad price is far from both.
+    low, high = (F.get(F.sort_array(near), F.shiftright(F.size(near) - back, 1)) for back in (1, 0))
+    far = (adjusted >= high * factor) | (low >= adjusted * factor)
+    # At the end of a steep trend a close is far from the median too, but no jump leads there.
+    steps = F.zip_with(near, F.slice(near, 2, NEIGHBOURHOOD), lambda one, other: _level(one, other, factor))
+    positive = adjust_closes(bars).where("close > 0").withColumn("near", F.slice(around, first, NEIGHBOURHOOD))
+    return positive.withColumn("is_bad", far & F.array_contains(F.array_compact(steps), False))
+
+
+def _with_cause(bars: DataFrame, factor: float) -> DataFrame:
+    series, adjusted, is_bad = Series(), F.col("adjusted_close"), F.col("is_bad")
+    before, last_sound = series.previous("close"), series.last_known(F.when(~is_bad, adjusted))
+    jump = (
+        F.when(_level(adjusted, series.previous(adjusted), factor), "corporate_action")
+        .when(series.previous(is_bad) & _level(adjusted, F.coalesce(last_sound, adjusted), factor), "recovery")
         .otherwise("unexplained")
     )
-    before = series.previous("close")
-    positive = adjust_closes(bars).where("close > 0")
-    return positive.withColumns({"previous_close": before, "cause": F.when(~level(F.col("close"), before), cause)})
+    cause = F.when(is_bad, "bad_price").when(~_level(F.col("close"), before, factor), jump)
+    return _with_bad_prices(bars, factor).withColumns({"previous_close": before, "cause": cause})

@@ -1,4 +1,4 @@
--- The 20 largest absolute returns of adjusted closes, without non-positive closes and single bad prices.
+-- The 20 largest absolute returns of adjusted closes, without non-positive closes and bad prices.
 WITH series AS (
     SELECT 0 AS scope, ticker, date, high, low, adjusted_close AS close, volume
     FROM (${extract_bars}) JOIN (${adjusted_closes}) USING (ticker, date)

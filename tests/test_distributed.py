@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import kruskal
 from tests.support import assert_same_rows, frame, records, settings, tuples
-from tickerloom.distributed.graphs import EDGE_SCHEMA, connected_components, local_forest, spanning_forest
+from tickerloom.distributed import joins
+from tickerloom.distributed.components import connected_components
+from tickerloom.distributed.graphs import EDGE_SCHEMA, local_forest, spanning_forest
 from tickerloom.distributed.groups import map_groups
 from tickerloom.distributed.joins import broadcast_if_small, rows_with_keys, salted_join
 from tickerloom.distributed.medians import exact_median
 from tickerloom.distributed.ranking import with_place
-from tickerloom.workspace import run_together, shared_folder
+from tickerloom.workspace import FREE_SHUFFLES_SETTING, materialize, run_together, scratch_tables, shared_folder
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -106,8 +109,9 @@ def test_the_local_forest_equals_kruskals(edges):
     assert all(set(np.flatnonzero(component == component[node])) == group for node, group in groups.items())
 
 
-@pytest.mark.parametrize("max_edges", [0, 25, 1000])
-def test_forests_and_components_do_not_depend_on_when_one_task_takes_over(spark, max_edges):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+def test_forests_and_components_equal_kruskals_with_either_kind_of_join(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     rng = random.Random(4)
     edges = {(f"chain{n:02}", f"chain{n + 1:02}"): n / 100 for n in range(12)}
     edges |= {("hub", f"spoke{n}"): 0.5 for n in range(10)}
@@ -117,11 +121,20 @@ def test_forests_and_components_do_not_depend_on_when_one_task_takes_over(spark,
     table = frame(spark, ranked, EDGE_SCHEMA)
     found, roots = run_together(
         spark,
-        lambda: tuples(spanning_forest(table, max_edges)),
-        lambda: dict(tuples(connected_components(table, max_edges))),
+        lambda: tuples(spanning_forest(table)),
+        lambda: dict(tuples(connected_components(table.drop("correlation")))),
     )
     assert found == sorted(forest)
-    assert {node: {other for other in roots if roots[other] == root} for node, root in roots.items()} == groups
+    assert roots == {node: min(group) for node, group in groups.items() if node != min(group)}
+
+
+def test_scratch_tables_go_with_their_block_and_leave_the_session_as_it_was(spark):
+    setting = spark.conf.get(FREE_SHUFFLES_SETTING)
+    with scratch_tables(spark, "fleeting") as keep:
+        result = materialize(keep(spark.range(9).groupBy((F.col("id") % 2).alias("odd")).count()))
+        assert list(Path(shared_folder(spark)).glob("fleeting-*/*/*.parquet"))
+    assert not list(Path(shared_folder(spark)).glob("fleeting-*"))
+    assert tuples(result) == [(0, 5), (1, 4)] and spark.conf.get(FREE_SHUFFLES_SETTING) == setting
 
 
 def test_a_failure_is_raised_only_after_the_other_actions_end(spark):

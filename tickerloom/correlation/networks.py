@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.correlation.tiles import Tile, map_tiles
-from tickerloom.distributed.graphs import EDGE_SCHEMA, connected_components, local_forest, spanning_forest
-from tickerloom.distributed.joins import broadcast_if_small
+from tickerloom.distributed.components import connected_components
+from tickerloom.distributed.graphs import EDGE_SCHEMA, local_forest, spanning_forest
+from tickerloom.distributed.joins import lookup_join
 from tickerloom.workspace import materialize
 
 # Shorter series correlate strongly by chance.
@@ -62,18 +63,14 @@ def clusters(series: DataFrame, link_from: float = LINK_FROM) -> DataFrame:
         return {"ticker": tile.tickers(linked), "anchor": tile.tickers(group[linked]), "links": links[linked]}
 
     local = materialize(map_tiles(series, local_groups, "ticker string, anchor string, links bigint"))
-    edges = local.where("ticker != anchor").select(
-        F.least("ticker", "anchor").alias("ticker_a"),
-        F.greatest("ticker", "anchor").alias("ticker_b"),
-        F.lit(link_from).cast("double").alias("correlation"),
-    )
-    members = materialize(connected_components(edges).withColumnRenamed("node", "ticker"))
-    names = members.groupBy("root").agg(F.min("ticker").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    roots = connected_components(local.select("ticker", "anchor"))
+    sizes = roots.groupBy(F.col("root").alias("cluster_id")).agg((F.count("*") + 1).alias("cluster_size"))
+    members = series.select("ticker").join(roots.toDF("ticker", "root"), "ticker", "left")
+    members = members.withColumn("cluster_id", F.coalesce("root", "ticker"))
     return (
-        series.select("ticker")
-        .join(members.join(broadcast_if_small(names), "root"), "ticker", "left")
+        lookup_join(members, materialize(sizes), "cluster_id", "ticker", "left")
         .join(local.groupBy("ticker").agg(F.sum("links").alias("links")), "ticker", "left")
-        .select("ticker", F.coalesce("cluster_id", "ticker").alias("cluster_id"), "cluster_size", "links")
+        .select("ticker", "cluster_id", "cluster_size", "links")
         .fillna({"cluster_size": 1, "links": 0})
     )
 

@@ -50,7 +50,44 @@ def correlate(left: Returns, right: Returns) -> tuple[np.ndarray, np.ndarray]:
     """For every left and right series: the dates on which both have a return, and their correlation there.
 
     Correlations have four decimals. They are NaN under two dates, or if either side is constant.
+
+    Sums of products keep their digits if each series is first shifted by its value on a date that the pair
+    shares. A series' last date nearly always is one. The other pairs are redone together, a date at a time.
     """
+    count, result, unreliable = _from_sums(_shifted(left, _last_dates(left)), _shifted(right, _last_dates(right)))
+    while unreliable.any():
+        i, j = np.unravel_index(unreliable.argmax(), unreliable.shape)
+        date = np.flatnonzero(left.defined[i] & right.defined[j])[-1]
+        rows = np.flatnonzero(unreliable.any(axis=1) & left.defined[:, date])
+        columns = np.flatnonzero(unreliable.any(axis=0) & right.defined[:, date])
+        result[np.ix_(rows, columns)] = _from_sums(_shifted(left[rows], date), _shifted(right[columns], date))[1]
+        unreliable[np.ix_(rows, columns)] = False
+    return count.astype(np.int64), np.round(result, 4) + 0.0
+
+
+def correlate_pairs(left: Returns, right: Returns) -> np.ndarray:
+    """The same correlation for each left series and the right one in the same row alone."""
+    shared = left.defined & right.defined
+    x, y = (Returns(side.values, shared) for side in (left, right))
+    x, y = (_shifted(side, _last_dates(side)).values for side in (x, y))
+    count, sum_x, sum_y = shared.sum(axis=1), x.sum(axis=1), y.sum(axis=1)
+    with np.errstate(all="ignore"):
+        spread_x, spread_y = np.vecdot(x, x) - sum_x**2 / count, np.vecdot(y, y) - sum_y**2 / count
+        return np.round((np.vecdot(x, y) - sum_x * sum_y / count) / np.sqrt(spread_x * spread_y), 4) + 0.0
+
+
+def _last_dates(returns: Returns) -> np.ndarray:
+    return returns.defined.shape[1] - 1 - returns.defined[:, ::-1].argmax(axis=1)
+
+
+def _shifted(returns: Returns, dates: np.ndarray | int) -> Returns:
+    values = returns.values - returns.values[np.arange(len(returns.values)), dates][:, None]
+    values *= returns.defined
+    return Returns(values, returns.defined)
+
+
+def _from_sums(left: Returns, right: Returns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The count, the correlation, and whether that has lost too many digits, for every pair."""
     # Which returns are defined changes on few dates. Summing the stretches between those first makes all
     # matrix products small but one.
     defined = np.vstack([left.defined, right.defined])
@@ -59,17 +96,14 @@ def correlate(left: Returns, right: Returns) -> tuple[np.ndarray, np.ndarray]:
     count = (in_left * np.diff(starts, append=defined.shape[1])) @ in_right.T
 
     with np.errstate(all="ignore"):
-        x, xx = (np.add.reduceat(left.values**power, starts, axis=1) @ in_right.T for power in (1, 2))
-        y, yy = (in_left @ np.add.reduceat(right.values**power, starts, axis=1).T for power in (1, 2))
+        x, xx = (np.add.reduceat(values, starts, axis=1) @ in_right.T for values in (left.values, left.values**2))
+        y, yy = (in_left @ np.add.reduceat(values, starts, axis=1).T for values in (right.values, right.values**2))
         spread_x, spread_y = xx - x * x / count, yy - y * y / count
         result = (left.values @ right.values.T - x * y / count) / np.sqrt(spread_x * spread_y)
         possible = (count >= 2) & (xx > 0) & (yy > 0)
         result[~possible] = np.nan
         reliable = (spread_x > RELIABLE_VARIANCE * xx) & (spread_y > RELIABLE_VARIANCE * yy)
-        for i, j in np.argwhere(possible & ~reliable):
-            shared = left.defined[i] & right.defined[j]
-            result[i, j] = standardize(left.values[i, shared]) @ standardize(right.values[j, shared])
-    return count.astype(np.int64), np.round(result, 4) + 0.0
+    return count, result, possible & ~reliable
 
 
 def standardize(values: np.ndarray) -> np.ndarray:

@@ -3,8 +3,9 @@
 1. Each series is sketched by the signs of random projections. Two sketches differ in a share of bits that
    equals the angle between the series over pi (Charikar 2002).
 2. Several random subsets of the bits each name a bucket. Within a bucket whole sketches are compared, and
-   a series is shortlisted for the block of every series that comes close.
-3. Tiles of the shortlisted series alone give the exact correlations, so nothing false is reported.
+   two that come close are a candidate pair, in the first bucket that holds both.
+3. The candidate pairs alone are correlated exactly, so nothing false is reported. A series is sent once to each
+   block in which it has candidates, however many they are.
 
 A pair is correlated over the dates since the younger of the two was listed, and older history would drown
 that out. So sketches are taken over a ladder of ever shorter spans that end with the calendar. A series is
@@ -18,19 +19,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.correlation.packing import BLOCK_SIZE
-from tickerloom.correlation.pearson import unpack_returns
-from tickerloom.correlation.tiles import Tile, map_tiles
-from tickerloom.distributed.graphs import EDGE_SCHEMA
+from tickerloom.correlation.pearson import correlate_pairs, unpack_returns
+from tickerloom.distributed.graphs import EDGE, EDGE_SCHEMA
 from tickerloom.distributed.groups import map_groups
 from tickerloom.distributed.joins import broadcast_if_small
 from tickerloom.workspace import materialize
 
 STRONG_FROM = 0.8
-SKETCH_BITS = 256
+SKETCH_BITS = 1024
+# A bucket's sketches are all compared on this many bits, and only the close ones on the rest.
+SCREENING_BITS = 256
+PAIRS_AT_ONCE = 128
 SEED = 20_240_301
 
 # Each rung spans this share of the one above. A series this many rungs off one is at home there alone.
@@ -38,7 +42,7 @@ RUNG_RATIO = 0.8
 RUNG_SLACK = 0.1
 
 # Buckets are sized to hold this many series that are at home. Fuller ones are compared in shares.
-BUCKET_SIZE = 128
+BUCKET_SIZE = 512
 SHARE_SIZE = 2048
 
 # The chance that a pair right at the threshold shares no bucket. Stronger pairs are missed far less often.
@@ -62,31 +66,42 @@ def strong_pairs(
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")
     differing = math.acos(threshold) / math.pi
-    max_distance = SKETCH_BITS * differing + 4 * math.sqrt(SKETCH_BITS * differing * (1 - differing))
 
     depth = F.log(1 - F.get("positions", 0) / F.col("length")) / math.log(RUNG_RATIO)
     housed = series.where(F.size("positions") > 1).withColumns(
         {"top_rung": F.floor(depth + RUNG_SLACK), "bottom_rung": F.ceil(depth - RUNG_SLACK)}
     )
-    sketch = partial(_sketch, ladder=_plan_ladder(housed, differing, bucket_size))
+    ladder = _plan_ladder(housed, differing, bucket_size)
     schema = "ticker string, block int, rung int, at_home boolean, sketch binary, codes array<bigint>"
-    entries = materialize(housed.mapInArrow(sketch, schema)).select(
+    entries = materialize(housed.mapInArrow(partial(_sketch, ladder=ladder), schema)).select(
         "ticker", "block", "rung", "at_home", "sketch", F.posexplode("codes").alias("band", "code")
     )
-    meetings = map_groups(
+    candidates = map_groups(
         _share_out(entries, share_size),
         ["rung", "band", "code", "host_share", "guest_share"],
         [],
-        partial(_shortlist, max_distance=max_distance),
-        "ticker string, other_block int",
+        partial(_close_pairs, differing=differing, bands={rung.number: rung.bands for rung in ladder}),
+        "ticker_a string, block_a int, ticker_b string, block_b int",
     )
+    sides = candidates.selectExpr(
+        "least(block_a, block_b) AS row_block",
+        "greatest(block_a, block_b) AS column_block",
+        "stack(2, ticker_a, ticker_b, ticker_b, NULL) AS (ticker, partner)",
+    )
+    tile = ["row_block", "column_block"]
+    visits = sides.groupBy("ticker", *tile).agg(F.collect_set("partner").alias("partners"))
+    return map_groups(series.join(visits, "ticker"), tile, [], partial(_confirm, threshold=threshold), EDGE_SCHEMA)
 
-    def confirm(tile: Tile) -> dict:
-        _, matrix = tile.correlate()
-        cells, a, b = tile.pairs(matrix >= threshold)
-        return {"ticker_a": tile.tickers(a), "ticker_b": tile.tickers(b), "correlation": matrix[cells]}
 
-    return map_tiles(series, confirm, EDGE_SCHEMA, meetings=meetings.distinct())
+def _confirm(series: pa.RecordBatch, threshold: float) -> Iterator[dict]:
+    """Correlate each series with its `partners`, which are among these too."""
+    returns, tickers = unpack_returns(series), series["ticker"]
+    own = pc.list_parent_indices(series["partners"]).to_numpy()
+    partner = pc.index_in(series["partners"].flatten(), tickers).to_numpy()
+    parts = (slice(first, first + PAIRS_AT_ONCE) for first in range(0, len(own), PAIRS_AT_ONCE))
+    values = np.concatenate([correlate_pairs(returns[own[part]], returns[partner[part]]) for part in parts])
+    if (strong := values >= threshold).any():
+        yield dict(zip(EDGE, (tickers.take(own[strong]), tickers.take(partner[strong]), values[strong])))
 
 
 def _plan_ladder(housed: DataFrame, differing: float, bucket_size: int) -> list[_Rung]:
@@ -103,16 +118,16 @@ def _plan_ladder(housed: DataFrame, differing: float, bucket_size: int) -> list[
 
 def _sketch(batches: Iterator[pa.RecordBatch], ladder: Sequence[_Rung]) -> Iterator[pa.RecordBatch]:
     for series in (batch.slice(at, BLOCK_SIZE) for batch in batches for at in range(0, len(batch), BLOCK_SIZE)):
-        returns = unpack_returns(series).values
-        planes = np.random.default_rng(SEED).standard_normal((returns.shape[1], SKETCH_BITS))
-        projections, done_from = np.zeros((len(series), SKETCH_BITS)), returns.shape[1]
+        returns = unpack_returns(series).values.astype(np.float32)
+        planes = np.random.default_rng(SEED).standard_normal((returns.shape[1], SKETCH_BITS), np.float32)
+        projections, done_from = np.zeros((len(series), SKETCH_BITS), np.float32), returns.shape[1]
         for rung in ladder:
             added, done_from = slice(rung.first_date, done_from), rung.first_date
             projections += returns[:, added] @ planes[added]
             span = returns[:, done_from:]
             present = np.flatnonzero((series["top_rung"].to_numpy() <= rung.number) & span.any(axis=1))
             bits = (projections > np.outer(span.mean(axis=1), planes[done_from:].sum(axis=0)))[present]
-            codes = bits[:, rung.bands] @ (1 << np.arange(rung.bands.shape[1]))
+            codes = _codes(bits, rung.bands)
             yield pa.record_batch(
                 {
                     "ticker": series["ticker"].take(present),
@@ -148,15 +163,33 @@ def _share_out(entries: DataFrame, share_size: int) -> DataFrame:
     )
 
 
-def _shortlist(group: pa.RecordBatch, max_distance: float) -> dict:
-    """Each series of a group with each block that holds a close match for it."""
+def _close_pairs(group: pa.RecordBatch, differing: float, bands: dict[int, np.ndarray]) -> dict:
+    """The hosts and guests whose sketches are close, unless an earlier band of the rung has them in one bucket."""
+
+    def within_reach(distance: np.ndarray, bits: int) -> np.ndarray:
+        return distance <= bits * differing + 4 * math.sqrt(bits * differing * (1 - differing))
+
     is_host = group["is_host"].to_numpy(zero_copy_only=False)
     hosts, guests = np.flatnonzero(is_host), np.flatnonzero(~is_host)
-    words = np.frombuffer(b"".join(group["sketch"].to_pylist()), dtype=np.uint64).reshape(len(group), -1)
-    distance = sum(np.bitwise_count(word[hosts, None] ^ word[guests]).astype(np.int16) for word in words.T)
-    name = group["ticker"].dictionary_encode().indices.to_numpy()
-    host, guest = np.nonzero((distance <= max_distance) & (name[hosts, None] != name[guests]))
-    one, other = np.append(hosts[host], guests[guest]), np.append(guests[guest], hosts[host])
-    block = group["block"].to_numpy().astype(np.int64)
-    other_block, index = np.divmod(np.unique(block[other] * len(group) + one), len(group))
-    return {"ticker": group["ticker"].take(index), "other_block": other_block}
+    words = np.frombuffer(b"".join(group["sketch"].to_numpy(False)), dtype=np.uint64).reshape(len(group), -1)
+    distance = np.zeros((len(hosts), len(guests)), np.uint16)
+    for word in words.T[: SCREENING_BITS // 64]:
+        distance += np.bitwise_count(word[hosts, None] ^ word[guests])
+    host, guest = np.nonzero(within_reach(distance, SCREENING_BITS))
+
+    name = pc.rank(group["ticker"], tiebreaker="dense").to_numpy()
+    one, other = hosts[host], guests[guest]
+    a, b = np.where(name[one] < name[other], [one, other], [other, one])[:, name[one] != name[other]]
+    close = within_reach(sum(np.bitwise_count(word[a] ^ word[b]).astype(int) for word in words.T), SKETCH_BITS)
+    a, b = a[close], b[close]
+    bits = np.unpackbits(words.view(np.uint8), axis=1)
+    for code in _codes(bits, bands[group["rung"][0].as_py()][: group["band"][0].as_py()]).T:
+        apart = code[a] != code[b]
+        a, b = a[apart], b[apart]
+    ends = {"a": group.select(["ticker", "block"]).take(a), "b": group.select(["ticker", "block"]).take(b)}
+    return {f"{column}_{end}": rows[column] for end, rows in ends.items() for column in rows.column_names}
+
+
+def _codes(bits: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    """Each sketch's bucket in each band."""
+    return bits[:, bands] @ (1 << np.arange(bands.shape[1]))

@@ -17,17 +17,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` has two columns of one ordered type. Loops, repeats and edges with a null end change nothing.
     """
-    edges = materialize(_downhill(edges.toDF("one", "other")))
-    while True:
-        parents = materialize(edges.groupBy("node").agg(F.min("root").alias("parent")))
-        ends = lookup_join(edges, parents, "node", "root")
-        ends = lookup_join(ends, parents.toDF("root", "above"), "root", "node", "left")
-        if ends.where("parent != root OR above IS NOT NULL").count() == 0:
-            return edges
-        one = F.when(F.col("parent") == F.col("root"), F.col("node")).otherwise(F.col("parent"))
-        edges = materialize(_downhill(ends.select(one.alias("one"), F.coalesce("above", "root").alias("other"))))
+    edges = materialize(_downhill(edges.toDF("one", "other").withColumn("moved", F.lit(True))))
+    count = edges.count()
+    while edges.where("moved").count():
+        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+        ends = lookup_join(edges, parents, "node", "root", at_most=count)
+        ends = lookup_join(ends, parents.toDF("root", "above"), "root", "node", "left", at_most=count)
+        shifted = ends.selectExpr(
+            "if(parent = root, node, parent) AS one",
+            "coalesce(above, root) AS other",
+            "parent != root OR above IS NOT NULL AS moved",
+        )
+        edges = materialize(_downhill(shifted))
+    return edges.drop("moved")
 
 
 def _downhill(edges: DataFrame) -> DataFrame:
+    """Each edge once, from its larger end, and whether any of its copies has just `moved`."""
     ends = F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root")
-    return edges.where("one != other").select(*ends).distinct()
+    return edges.where("one != other").groupBy(*ends).agg(F.bool_or("moved").alias("moved"))

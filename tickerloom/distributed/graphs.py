@@ -1,23 +1,20 @@
-"""Spanning forests and connected components by Borůvka's method.
+"""Maximum spanning forests by Borůvka's method.
 
-Every component joins the neighbour behind its best edge, which at least halves their number. These passes
-run as Spark joins for as long as the graph is too large for one task; NumPy then finishes what is left.
-Edges are rows of `ticker_a`, `ticker_b` and `correlation`, ranked by correlation and then by name.
+Every component joins the neighbour behind its best edge, which at least halves their number. These passes run as
+Spark joins until no edge is left. Edges are rows of `ticker_a`, `ticker_b` and `correlation`, ranked by correlation
+and then by name. `local_forest` is the same method for the edges of one tile, which a task thins out beforehand.
 """
 
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.distributed.groups import GroupFunction, map_groups
-from tickerloom.distributed.joins import broadcast_if_small
+from tickerloom.distributed.components import connected_components
+from tickerloom.distributed.joins import lookup_join
 from tickerloom.workspace import materialize
 
-MAX_EDGES_PER_TASK = 1_000_000
 EDGE = ("ticker_a", "ticker_b", "correlation")
 EDGE_SCHEMA = "ticker_a string, ticker_b string, correlation double"
 
@@ -45,83 +42,25 @@ def local_forest(left: np.ndarray, right: np.ndarray, nodes: int) -> tuple[np.nd
     return np.flatnonzero(chosen), component
 
 
-def spanning_forest(edges: DataFrame, max_edges: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def spanning_forest(edges: DataFrame) -> DataFrame:
     """The edges whose ends no path of better edges connects."""
-
-    def finish(rest: pa.RecordBatch) -> dict:
-        names, left, right = _number_nodes(rest)
-        chosen, _ = local_forest(left, right, len(names))
-        return {name: rest[name].take(chosen) for name in EDGE}
-
-    passes, rest = _contract(edges, max_edges)
-    return reduce(DataFrame.union, (step.chosen for step in passes), _in_one_task(rest, finish, EDGE_SCHEMA))
-
-
-def connected_components(edges: DataFrame, max_edges: int = MAX_EDGES_PER_TASK) -> DataFrame:
-    """`node` and `root` for every node with an edge. Connected nodes share a root, which is one of them."""
-
-    def finish(rest: pa.RecordBatch) -> dict:
-        names, left, right = _number_nodes(rest)
-        _, component = local_forest(left, right, len(names))
-        return {"node": names, "root": names.take(component)}
-
-    passes, rest = _contract(edges, max_edges)
-    roots = _in_one_task(rest, finish, "node string, root string")
-    for step in reversed(passes):
-        later = broadcast_if_small(roots.toDF("root", "final"))
-        roots = step.roots.join(later, "root", "left").select("node", F.coalesce("final", "root").alias("root"))
-    return roots
-
-
-@dataclass(frozen=True)
-class _Pass:
-    chosen: DataFrame
-    roots: DataFrame
-
-
-def _contract(edges: DataFrame, max_edges: int) -> tuple[list[_Pass], DataFrame]:
-    """Merge components until few edges remain. `left` and `right` name the components at an edge's ends."""
     rank = F.struct(-F.col("correlation"), "ticker_a", "ticker_b")
+    # `left` and `right` name the components at an edge's ends.
     edges = materialize(edges.select(F.col("ticker_a").alias("left"), F.col("ticker_b").alias("right"), *EDGE))
-    passes = []
-    while edges.count() > max_edges:
-        ends = edges.selectExpr("stack(2, left, right, right, left) AS (node, root)", *EDGE)
-        best = ends.groupBy("node").agg(F.min_by(F.struct("root", *EDGE), rank).alias("best"))
+    chosen = [edges.select(*EDGE).limit(0)]
+    while count := edges.count():
+        ends = edges.selectExpr("stack(2, left, right, right, left) AS (node, neighbour)", *EDGE)
+        best = ends.groupBy("node").agg(F.min_by(F.struct("neighbour", *EDGE), rank).alias("best"))
         best = materialize(best.select("node", "best.*"))
-        roots = _follow_to_roots(best.select("node", "root"))
-        passes.append(_Pass(best.select(*EDGE).distinct(), roots))
-        moved = edges.join(roots.toDF("left", "one"), "left").join(roots.toDF("right", "two"), "right")
+        chosen.append(best.select(*EDGE))
+        roots = connected_components(best.select("node", "neighbour"))
+        for end, far_end in (("left", "ticker_b"), ("right", "ticker_a")):
+            edges = lookup_join(edges, roots.toDF(end, "root"), end, far_end, "left", at_most=count)
+            edges = edges.withColumn(end, F.coalesce("root", end)).drop("root")
         edges = materialize(
-            moved.where("one != two")
-            .groupBy(F.least("one", "two").alias("left"), F.greatest("one", "two").alias("right"))
+            edges.where("left != right")
+            .groupBy(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
             .agg(F.min_by(F.struct(*EDGE), rank).alias("best"))
             .select("left", "right", "best.*")
         )
-    return passes, edges
-
-
-def _follow_to_roots(pointers: DataFrame) -> DataFrame:
-    """Follow each node's chain of choices to its end, doubling the stride with each join."""
-
-    def with_next(table: DataFrame) -> DataFrame:
-        return table.join(table.toDF("root", "next"), "root")
-
-    # A chain ends in two nodes that chose each other; the smaller becomes the root.
-    root = F.when(F.col("next") == F.col("node"), F.least("node", "root")).otherwise(F.col("root"))
-    pointers = materialize(with_next(pointers).select("node", root.alias("root")))
-    while True:
-        jumped = materialize(with_next(pointers))
-        if jumped.where("root != next").isEmpty():
-            return pointers
-        pointers = jumped.select("node", F.col("next").alias("root"))
-
-
-def _in_one_task(edges: DataFrame, function: GroupFunction, schema: str) -> DataFrame:
-    best_first = [F.desc("correlation"), "ticker_a", "ticker_b"]
-    return map_groups(edges.withColumn("graph", F.lit(0)), ["graph"], best_first, function, schema)
-
-
-def _number_nodes(edges: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    ends = pa.concat_arrays([edges["left"], edges["right"]]).dictionary_encode()
-    left, right = ends.indices.to_numpy().reshape(2, -1)
-    return ends.dictionary, left, right
+    return reduce(DataFrame.union, chosen).distinct()

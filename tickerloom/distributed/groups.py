@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,7 +15,8 @@ from tickerloom.workspace import task_count
 
 ROWS_PER_OUTPUT_BATCH = 65_536
 
-GroupFunction = Callable[[pa.RecordBatch], Mapping[str, object] | None]
+Columns = Mapping[str, object]
+GroupFunction = Callable[[pa.RecordBatch], Columns | Iterator[Columns] | None]
 
 
 def map_groups(
@@ -24,26 +26,28 @@ def map_groups(
     function: GroupFunction,
     schema: str,
     placement: Column | None = None,
+    tasks: int = 1,
 ) -> DataFrame:
-    """Call `function` on each group, sorted by `order`. It returns columns by name, or None for no rows.
+    """Call `function` on each group, sorted by `order`. It returns or yields columns by name, or None for no rows.
 
     `applyInArrow` leaves groups unsorted and opens a stream for each, which costs more than the work on a
     small group; this cuts them out of one sorted stream. Where groups are few and heavy, `placement`, an
-    integer that depends only on the keys, deals them out evenly to the tasks. Keys are not null.
+    integer that depends only on the keys, deals them out evenly to at least so many `tasks`. Keys are not null.
     """
     result_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (piece for batch in batches for piece in _cut_at_keys(batch, keys))
         for _, group in groupby(pieces, lambda piece: [piece[key][0] for key in keys]):
-            columns = function(pa.concat_batches(list(group)))
-            if columns is not None:
+            result = function(pa.concat_batches(list(group)))
+            for columns in [result] if isinstance(result, Mapping) else result or ():
                 yield from pa.table(columns, schema=result_schema).to_batches(ROWS_PER_OUTPUT_BATCH)
 
     if placement is None:
         spread = rows.repartition(*keys)
     else:
-        spread = rows.repartitionById(task_count(rows.sparkSession), placement)
+        tasks = max(tasks, task_count(rows.sparkSession))
+        spread = rows.repartitionById(tasks, F.pmod(placement, F.lit(tasks)).cast("int"))
     return spread.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 

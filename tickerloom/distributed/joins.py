@@ -33,13 +33,14 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCA
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", at_most: int | None = None
 ) -> DataFrame:
     """An inner or left join with a narrow, materialized table, in which a hot key's `rows` stay spread out.
 
-    The table is counted, and broadcast if it is small. Otherwise this is a `salted_join`.
+    The table is broadcast if it is small. It is counted, unless it is known to have `at_most` so many rows.
+    A larger one gets a `salted_join`.
     """
-    if table.count() <= max_rows:
+    if (table.count() if at_most is None else at_most) <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, how)
     return salted_join(rows, table, key, spread_by, how)
 

@@ -4,41 +4,54 @@ Scale each weight by its member's deviation and call it a stake. Given the portf
 equal risk fixes every stake on its own, as the root of a quadratic. So the search runs over that one
 series, whose length the calendar bounds, and no members-by-members matrix is ever built. The series that
 reproduces itself is the minimum of a strictly convex function (the dual of Spinu's, 2013).
+
+A list's members lie in blocks. Each block first solves for a list of blocks like itself, and the mean of these
+guesses starts the search. In each pass the blocks answer their list's trial series, and the sum of the answers moves
+its search on a step. All lists pass together, and each leaves once it is settled: one of a single block at once.
 """
 
-from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from tickerloom.correlation.pearson import standardize, unpack_returns
-from tickerloom.distributed.groups import map_groups
-from tickerloom.workspace import materialize
+from tickerloom.distributed.joins import salted_join
+from tickerloom.workspace import materialize, task_count
 
 MIN_DATES = 30
 
 # Covariances between members are multiplied by this, which makes the weights unique.
 SHRINKAGE = 0.9
-MAX_BLOCKS_PER_TASK = 4
 
-TOLERANCE = 1e-13
+# A search is settled by a small gradient, or by a smaller step: the gradient's rounding noise grows with the members.
+GRADIENT_TOLERANCE = 1e-11
+STEP_TOLERANCE = 1e-13
 MAX_STEPS = 2000
 STEPS_REMEMBERED = 20
 
-SCHEMA = "watchlist_id bigint, ticker string, weight double, portfolio_risk double"
+BLOCK = ("watchlist_id", "block")
+SERIES = "array<double>"
+SEARCH = (
+    f"trial {SERIES}, portfolio {SERIES}, gradient {SERIES}, steps array<{SERIES}>, changes array<{SERIES}>, "
+    "settled boolean"
+)
 
 
 class _Members:
-    """Those of some packed series of one watchlist whose returns vary."""
+    """Those of a block's packed series whose returns vary."""
 
-    def __init__(self, series: pa.RecordBatch):
+    def __init__(self, block: pa.ListScalar):
+        series = pa.RecordBatch.from_struct_array(block.values)
         returns = unpack_returns(series).values[:, 1:]
         varying = np.flatnonzero(returns.min(axis=1) < returns.max(axis=1))
-        self.names = {name: series[name].take(varying) for name in ("watchlist_id", "ticker")}
+        self.tickers = series["ticker"].take(varying).to_pylist()
         self.deviations = returns[varying].std(axis=1, ddof=1)
         self.shapes = np.sqrt(SHRINKAGE) * standardize(returns[varying])
 
@@ -50,84 +63,125 @@ class _Members:
         return self.stakes(portfolio) @ self.shapes
 
 
-def equal_risk_weights(series: DataFrame, max_blocks: int = MAX_BLOCKS_PER_TASK) -> DataFrame:
-    """Weights and portfolio risk for packed watchlists.
+@dataclass
+class _Search:
+    """L-BFGS for the series that equals what the members contribute to it. Their difference is the gradient."""
+
+    trial: np.ndarray
+    portfolio: np.ndarray | None = None
+    gradient: np.ndarray | None = None
+    steps: list[np.ndarray] = field(default_factory=list)
+    changes: list[np.ndarray] = field(default_factory=list)
+    settled: bool = False
+
+    @classmethod
+    def of(cls, stored: pa.StructScalar) -> "_Search":
+        series = (_series(stored[name]) for name in ("trial", "portfolio", "gradient"))
+        return cls(*series, *([*map(_series, stored[name])] for name in ("steps", "changes")))
+
+    def advance(self, contribution: np.ndarray) -> None:
+        """Take in what all members contribute given the `trial`, and choose the next one or settle on it."""
+        gradient, scale = self.trial - contribution, 1 + np.linalg.norm(self.trial)
+        step = None if self.portfolio is None else self.trial - self.portfolio
+        # The function is convex, so its slope at the end of a step tells whether that went too far.
+        if step is not None and gradient @ step > -0.5 * (slope := self.gradient @ step) > 0:
+            step = step * np.clip(slope / (slope - gradient @ step), 0.1, 0.5)
+        else:
+            if step is not None and step @ (gradient - self.gradient) > 0:
+                self.steps = [*self.steps, step][-STEPS_REMEMBERED:]
+                self.changes = [*self.changes, gradient - self.gradient][-STEPS_REMEMBERED:]
+            self.portfolio, self.gradient = self.trial, gradient
+            step = -self._inverse_curvature_times(gradient)
+        sizes = np.linalg.norm([gradient, step], axis=1) / scale
+        self.settled = not (sizes[0] > GRADIENT_TOLERANCE and sizes[1] > STEP_TOLERANCE)
+        if not self.settled:
+            self.trial = self.portfolio + step
+
+    def _inverse_curvature_times(self, vector: np.ndarray) -> np.ndarray:
+        history, shares = list(zip(self.steps, self.changes)), []
+        for step, change in reversed(history):
+            shares.append((step @ vector) / (step @ change))
+            vector = vector - shares[-1] * change
+        if history:
+            step, change = history[-1]
+            vector = vector * ((step @ change) / (change @ change))
+        for (step, change), share in zip(history, reversed(shares)):
+            vector = vector + (share - (change @ vector) / (step @ change)) * step
+        return vector
+
+
+def equal_risk_weights(series: DataFrame) -> DataFrame:
+    """Weights and portfolio risk for packed watchlists."""
+    members = F.sort_array(F.collect_list(F.struct("ticker", "length", "positions", "closes"))).alias("members")
+    spread = series.where(F.col("length") > MIN_DATES).repartition(task_count(series.sparkSession), *BLOCK)
+    blocks = materialize(spread.groupBy(*BLOCK).agg(members, F.max("blocks").alias("blocks")))
+
+    guesses = blocks.withColumn("answer", _each_row(_guess, SERIES)("members", "blocks"))
+    start = _each_row(lambda answers: asdict(_Search(_total(answers) / len(answers))), SEARCH)
+    searches = materialize(_answers(guesses).select("watchlist_id", start("answers").alias("search")))
+    answer = _each_row(lambda block, trial: _Members(block).contribution(_series(trial)), SERIES)
+    settled = []
+    for _ in range(MAX_STEPS):
+        trials = blocks.join(searches.select("watchlist_id", "search.trial"), "watchlist_id")
+        answered = searches.join(_answers(trials.withColumn("answer", answer("members", "trial"))), "watchlist_id")
+        advanced = _each_row(_advance, SEARCH)("search", "answers").alias("search")
+        searches = materialize(answered.select("watchlist_id", advanced))
+        settled.append(searches.where("search.settled").select("watchlist_id", "search.trial"))
+        searches = searches.where("NOT search.settled")
+        if searches.isEmpty():
+            return _weights(blocks.join(reduce(DataFrame.union, settled), "watchlist_id"))
+    raise ArithmeticError(f"The weights did not settle in {MAX_STEPS} steps")
 
-    A list of up to `max_blocks` blocks, some thousands of tickers, is solved within one task. Any longer
-    one stays spread over the cluster, and each step of its search is a Spark job.
-    """
-    series = materialize(series.where(F.col("length") > MIN_DATES))
-    is_long = F.col("blocks") > max_blocks
-    solved = map_groups(series.where(~is_long), ["watchlist_id"], ["ticker"], _solve_in_task, SCHEMA)
-    long_lists = series.where(is_long).select("watchlist_id", "length").distinct().toLocalIterator()
-    spread = (_solve_spread(series.where(F.col("watchlist_id") == key), length - 1) for key, length in long_lists)
-    return reduce(DataFrame.union, spread, solved)
 
+def _guess(block: pa.ListScalar, blocks: pa.Scalar) -> np.ndarray:
+    members = _Members(block)
+    search = _Search(np.zeros(members.shapes.shape[1]))
+    for _ in range(MAX_STEPS):
+        search.advance(blocks.as_py() * members.contribution(search.trial))
+        if search.settled:
+            break
+    return search.trial
 
-def _solve_in_task(series: pa.RecordBatch) -> dict | None:
-    members = _Members(series)
-    count, dates = members.shapes.shape
-    if count == 0:
-        return None
-    amounts = members.stakes(_find_portfolio(members.contribution, dates)) / members.deviations
-    # Before the amounts are scaled to sum to 1, each member contributes a variance of exactly 1.
-    risk = np.sqrt(count) / amounts.sum()
-    return {**members.names, "weight": amounts / amounts.sum(), "portfolio_risk": np.full(count, risk)}
 
+def _advance(stored: pa.StructScalar, answers: pa.ListScalar) -> dict:
+    search = _Search.of(stored)
+    search.advance(_total(answers))
+    return asdict(search)
 
-def _solve_spread(series: DataFrame, dates: int) -> DataFrame:
-    series = materialize(series.repartition("block"))
 
-    def contribution(portfolio: np.ndarray) -> np.ndarray:
-        def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum((_Members(batch).contribution(portfolio) for batch in batches), np.zeros(dates))
-            yield pa.record_batch({"date": np.arange(dates), "part": total})
+def _answers(blocks: DataFrame) -> DataFrame:
+    """Each list's `answers`: one series for each of its blocks, in their order."""
+    in_order = F.sort_array(F.collect_list(F.struct("block", "answer")))
+    return blocks.groupBy("watchlist_id").agg(in_order["answer"].alias("answers"))
 
-        parts = series.mapInArrow(partial, "date bigint, part double")
-        return parts.groupBy("date").sum("part").toArrow().sort_by("date")[1].to_numpy()
 
-    portfolio = _find_portfolio(contribution, dates)
+def _weights(solved: DataFrame) -> DataFrame:
+    def size_up(block: pa.ListScalar, portfolio: pa.ListScalar) -> list[tuple[str, float]]:
+        members = _Members(block)
+        return list(zip(members.tickers, members.stakes(_series(portfolio)) / members.deviations))
 
-    def size_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members in map(_Members, batches):
-            yield pa.record_batch({**members.names, "amount": members.stakes(portfolio) / members.deviations})
+    held = _each_row(size_up, "array<struct<ticker: string, amount: double>>")("members", "trial")
+    amounts = materialize(solved.select("watchlist_id", F.inline(held)))
+    totals = amounts.groupBy("watchlist_id").agg(F.count("*").alias("count"), F.sum("amount").alias("total"))
+    # Before the amounts are scaled to sum to 1, each member contributes a variance of exactly 1.
+    return salted_join(amounts, totals, "watchlist_id", spread_by="ticker").selectExpr(
+        "watchlist_id", "ticker", "amount / total AS weight", "sqrt(count) / total AS portfolio_risk"
+    )
 
-    amounts = series.mapInArrow(size_up, "watchlist_id bigint, ticker string, amount double")
-    count, total = map(F.lit, amounts.agg(F.count("*"), F.sum("amount")).first())
-    weights = {"weight": F.col("amount") / total, "portfolio_risk": F.sqrt(count) / total}
-    return amounts.withColumns(weights).drop("amount")
 
+def _each_row(function: Callable, returns: str) -> Callable[..., Column]:
+    """An Arrow function for rows that each hold a whole block or search."""
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
-def _find_portfolio(contribution: Callable[[np.ndarray], np.ndarray], dates: int) -> np.ndarray:
-    """Solve `portfolio = contribution(portfolio)` by L-BFGS; the difference of the two is the gradient."""
-    portfolio = np.zeros(dates)
-    gradient = -contribution(portfolio)
-    history = deque(maxlen=STEPS_REMEMBERED)
-    for _ in range(MAX_STEPS):
-        step = -_inverse_curvature_times(gradient, history)
-        while True:
-            # The gradient's rounding noise grows with the members, so it is the step that must become small.
-            if np.linalg.norm(step) <= TOLERANCE * (1 + np.linalg.norm(portfolio)):
-                return portfolio
-            ahead = portfolio + step - contribution(portfolio + step)
-            # The function is convex, so its slope at the end of the step tells whether that went too far.
-            slope, slope_ahead = gradient @ step, ahead @ step
-            if not slope_ahead > -0.5 * slope:
-                break
-            step *= np.clip(slope / (slope - slope_ahead), 0.1, 0.5)
-        history.append((step, ahead - gradient))
-        portfolio, gradient = portfolio + step, ahead
-    raise ArithmeticError(f"The weights did not settle in {MAX_STEPS} steps")
+    def over_batch(*columns: pa.Array) -> pa.Array:
+        return pa.array([function(*row) for row in zip(*columns)], arrow_type)
+
+    return F.arrow_udf(over_batch, returns)
+
+
+def _series(values: pa.ListScalar) -> np.ndarray | None:
+    return values.values.to_numpy() if values.is_valid else None
 
 
-def _inverse_curvature_times(vector: np.ndarray, history: deque) -> np.ndarray:
-    shares = []
-    for step, change in reversed(history):
-        shares.append((step @ vector) / (step @ change))
-        vector = vector - shares[-1] * change
-    if history:
-        step, change = history[-1]
-        vector = vector * ((step @ change) / (change @ change))
-    for (step, change), share in zip(history, reversed(shares)):
-        vector = vector + (share - (change @ vector) / (step @ change)) * step
-    return vector
+def _total(answers: pa.ListScalar) -> np.ndarray:
+    return sum(map(_series, answers))

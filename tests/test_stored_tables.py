@@ -1,15 +1,18 @@
 import random
+from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, bar, day, frame, landed, series, tuples
-from tickerloom.jobs.incremental import ENRICHED_BARS, LATEST_BARS, bars_reaching, merge_fetches, refresh_indicators
+from tickerloom.jobs.incremental import LATEST_BARS, IndicatorTable, merge_fetches
 from tickerloom.operators.cleaning import clean_bars
 from tickerloom.operators.indicators import enrich
 from tickerloom.sinks import stored
-from tickerloom.sinks.stored import Layout, StoredTable
+from tickerloom.sinks.stored import Layout, StoredTable, superseded_folders
 
 NOTES = Layout("ticker string, date timestamp_ntz, note string", ("ticker", "date"), hashed="ticker", timed="date")
 
@@ -22,15 +25,24 @@ def notes(spark, tmp_path):
     return table
 
 
-def test_a_change_rewrites_only_its_own_partition(spark, notes):
-    before = set(notes.folders)
-    change = frame(spark, [("A", day(100), "new")], NOTES.schema)
+def files_of(folder):
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def rows_in(files):
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def test_a_change_writes_only_the_rows_that_differ(spark, notes):
+    before = files_of(notes.path)
+    change = frame(spark, [("A", day(0), "old"), ("A", day(100), "new")], NOTES.schema)
     notes.replace(change.drop("note"), change)
-    assert len(before - set(notes.folders)) == 1 < len(before)
+    # The new row, and the key of the one that it replaces.
+    assert before < files_of(notes.path) and rows_in(files_of(notes.path) - before) == 2
     reopened = StoredTable(spark, notes.path, NOTES)
     assert reopened.buckets == 4 and reopened.read().count() == 12
     assert tuples(reopened.lookup(change.select("ticker")), "date", "note") == [(day(0), "old"), (day(100), "new")]
-    assert len(reopened.read(near=change.select("ticker")).inputFiles()) == 2
+    assert len(reopened.read(near=change.select("ticker")).inputFiles()) == 4
 
 
 def test_a_read_near_some_rows_keeps_to_their_span_of_time(spark, notes):
@@ -39,9 +51,11 @@ def test_a_read_near_some_rows_keeps_to_their_span_of_time(spark, notes):
     assert tuples(notes.read(near)) == [("A", day(1), "new"), ("A", day(2), "new")]
 
 
-def test_groups_can_be_replaced_by_nothing(notes):
+def test_groups_can_be_replaced_by_nothing_and_come_back(spark, notes):
     notes.replace(notes.read().select("ticker"), notes.read().limit(0))
-    assert notes.folders == [] and notes.read().count() == 0
+    assert notes.read().count() == 0
+    notes.insert_new(frame(spark, [("A", day(0), "back")], NOTES.schema))
+    assert tuples(notes.read()) == [("A", day(0), "back")]
 
 
 def test_a_failed_change_leaves_the_previous_table(spark, notes):
@@ -59,17 +73,23 @@ def test_a_second_writer_cannot_overwrite_a_change_that_it_has_not_seen(spark, n
         stale.insert_new(frame(spark, [("H", day(0), "second")], NOTES.schema))
 
 
-def test_inserts_are_compacted_and_only_the_writers_own_leftovers_are_removed(spark, notes, tmp_path, monkeypatch):
+def test_changes_are_compacted_and_only_the_writers_own_leftovers_are_removed(spark, notes, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "MAX_FOLDERS_PER_PARTITION", 2)
     monkeypatch.setattr(stored, "VERSIONS_KEPT", 1)
     from_earlier_writer = set(tmp_path.rglob("*"))
     table = StoredTable(spark, notes.path, NOTES)
     for number in range(1, 5):
         table.insert_new(frame(spark, [("A", day(at), "old") for at in range(number + 1)] * 2, NOTES.schema))
-    assert table.read().count() == 16 and len(table.folders) == len(notes.folders)
-    assert from_earlier_writer <= set(tmp_path.rglob("*"))
+    change = frame(spark, [("A", day(2), "new")], NOTES.schema)
+    table.replace(change.drop("note"), change)
+    assert tuples(table.read().groupBy("note").count()) == [("new", 1), ("old", 15)]
+    assert len(table.folders) == len(notes.folders) and from_earlier_writer <= set(tmp_path.rglob("*"))
     assert len(set(tmp_path.iterdir()) - from_earlier_writer) == 3
 
+    (left_behind,) = set(notes.folders) - set(table.folders)
+    assert superseded_folders(spark, notes.path, versions_kept=1) == [f"{notes.path}/{left_behind}"]
+    assert superseded_folders(spark, notes.path, versions_kept=20) == []
+
 
 def test_only_a_newer_fetch_replaces_a_bar(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), LATEST_BARS)
@@ -80,30 +100,63 @@ def test_only_a_newer_fetch_replaces_a_bar(spark, tmp_path):
     assert tuples(table.read(), "date", "close", "fetch_id") == [(day(0), None, 5), (day(1), 1.0, 4)]
 
 
+def refresh(table, rows):
+    return table.refresh(clean_bars(landed(table.bars.spark, rows)))
+
+
+def wavy(ticker, bars):
+    return series(ticker, [100.0 + step % 9 for step in range(bars)])
+
+
+def assert_enriched(table, rows):
+    expected = enrich(clean_bars(landed(table.bars.spark, rows)))
+    assert_same_rows(table.bars.read().select(expected.columns), expected)
+
+
 def test_a_late_bar_repairs_what_follows_and_a_replay_writes_nothing(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), ENRICHED_BARS)
+    table = IndicatorTable(spark, str(tmp_path))
     first, late, *rest = series("A", [100.0, 200.0, 110.0, 121.0])
-    refresh_indicators(table, landed(spark, [first, *rest, *series("B", [1.0, 2.0])]))
-    increment = landed(spark, [late, bar("A", day(3), 999.0)])
-    changes = refresh_indicators(table, increment)
+    refresh(table, [first, *rest, *series("B", [1.0, 2.0])])
+    increment = [late, bar("A", day(3), 999.0)]
+    changes = refresh(table, increment).dropna(subset="change_kind")
     assert tuples(changes, "date", "daily_return_percent", "change_kind") == [
         (day(1), 100.0, "inserted"),
         (day(2), -45.0, "updated"),
     ]
-    folders = table.folders
-    assert refresh_indicators(table, increment).isEmpty() and table.folders == folders
-
-
-def test_a_new_bar_needs_only_the_first_and_the_last_thirty_stored_ones(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), ENRICHED_BARS)
-    *history, newest = series("A", [100.0 + step % 9 for step in range(401)])
-    refresh_indicators(table, landed(spark, history + series("B", [1.0, 2.0])))
-    needed = bars_reaching(table, clean_bars(landed(spark, [newest])))
-    assert tuples(needed, "ticker", "date") == [("A", day(number)) for number in (0, *range(370, 400))]
+    files = files_of(tmp_path)
+    assert refresh(table, increment).dropna(subset="change_kind").isEmpty() and files_of(tmp_path) == files
+
+
+def test_a_days_bars_cost_what_they_are_however_long_the_history(spark, tmp_path):
+    rows = [row for ticker in range(20) for row in wavy(f"T{ticker}", 401)]
+    history, newest = ([row for row in rows if (row["bar_time"] == day(400)) == last] for last in (False, True))
+    table, merged = IndicatorTable(spark, f"{tmp_path}/a"), StoredTable(spark, f"{tmp_path}/b", LATEST_BARS)
+    idle = wavy("IDLE", 50)
+    refresh(table, history + idle)
+    merge_fetches(merged, landed(spark, history))
+    before = files_of(tmp_path)
+
+    recomputed = refresh(table, newest)
+    assert tuples(recomputed.where("ticker IN ('T0', 'IDLE')"), "date") == [(day(at),) for at in (0, *range(354, 401))]
+    merge_fetches(merged, landed(spark, newest))
+    written = [rows_in(files_of(part.path) - before) for part in (table.bars, table.tails, merged)]
+    assert written == [20, 40, 20]
+    assert_enriched(table, rows + idle)
+
+
+def test_a_run_that_stops_between_bars_and_tails_spoils_no_later_batch(spark, tmp_path):
+    rows, table = wavy("A", 80), IndicatorTable(spark, str(tmp_path))
+    refresh(table, rows[:60])
+    table.tails.exchange = Mock(side_effect=OSError("connection lost"))
+    with pytest.raises(OSError, match="connection lost"):
+        refresh(table, rows[60:70])
+    table = IndicatorTable(spark, str(tmp_path))
+    refresh(table, rows[70:])
+    assert_enriched(table, rows)
 
 
 def test_after_every_batch_the_table_equals_enriching_all_rows_so_far(spark, tmp_path):
-    rng, table, seen = random.Random(9), StoredTable(spark, str(tmp_path), ENRICHED_BARS, buckets=2), []
+    rng, table, seen = random.Random(9), IndicatorTable(spark, str(tmp_path), buckets=2), []
 
     def delivery(ticker, batch):
         """A stretch of bars that may overlap stored ones and beat them. Some stretches have no close at all."""
@@ -115,7 +168,6 @@ def test_after_every_batch_the_table_equals_enriching_all_rows_so_far(spark, tmp
 
     for batch in range(7):
         rows = [row for ticker in range(150) for row in delivery(f"T{ticker}", batch)]
-        refresh_indicators(table, landed(spark, rows))
+        refresh(table, rows)
         seen += rows
-        expected = enrich(clean_bars(landed(spark, seen)))
-        assert_same_rows(table.read().select(expected.columns), expected)
+        assert_enriched(table, seen)

@@ -1,5 +1,7 @@
 """Streaming jobs under the worst delivery: batches out of order, copies in other batches, and a crash."""
 
+import datetime as dt
+import math
 from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import Mock
 
@@ -8,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, day, frame, run_sql, table, tuples
+from tests.support import assert_same_rows, bar, day, frame, landed, run_sql, table, tuples
 from tickerloom.cli import main
 from tickerloom.sources.landed import read_table
 from tickerloom.streaming import feed, provider
@@ -26,7 +28,7 @@ JOBS = {
 
 
 def run_with_a_crash(spark, data_dir, folder, job_type):
-    """Land two overlapping random batches. The job dies on the second, just before its last write."""
+    """Land two overlapping random batches. The job dies on the second, just before it writes its result."""
     static = {"watchlists": read_table(spark, data_dir, "watchlists")} if job_type is feed.WatchlistAlerts else {}
 
     def land(batch):
@@ -39,7 +41,7 @@ def run_with_a_crash(spark, data_dir, folder, job_type):
     def catch_up(crash=False):
         job = job_type(spark, f"{folder}/job", 2, **static)
         if crash:
-            job.result.replace = Mock(side_effect=OSError("connection lost"))
+            job.result.commit = job.result.exchange = Mock(side_effect=OSError("connection lost"))
         streams = [read_stream(spark, f"{folder}/{name}", name) for name in job.sources]
         job.start(*streams, availableNow=True).awaitTermination()
         return job
@@ -73,7 +75,7 @@ def test_each_rejected_message_is_quarantined_once_across_batches_and_restarts(s
     assert tuples(survivors["stream_ingest_messages"].result().quarantine.read(), "message_id", "reason") == expected
 
 
-def test_a_late_failure_unites_two_bursts(spark, tmp_path):
+def test_a_late_failure_unites_two_bursts_and_a_new_burst_leaves_them_alone(spark, tmp_path):
     def failures(*hours):
         calls = [dict(fetch_id=int(10 * hour), ticker="A", status="error", called_at=day(hour / 24)) for hour in hours]
         return job.prepare(table(spark, "fetch_calls", calls))
@@ -84,20 +86,54 @@ def test_a_late_failure_unites_two_bursts(spark, tmp_path):
     job.apply(failures(0.5))
     assert tuples(job.result.read()) == [("A", day(0), day(1 / 24), 3, None)]
 
+    folders = set(job.result.folders)
+    job.apply(failures(2))
+    (added,) = set(job.result.folders) - folders
+    assert tuples(spark.read.parquet(f"{job.result.path}/{added}"), "first_failure", "failures") == [(day(2 / 24), 1)]
 
-def test_an_earlier_message_withdraws_an_alert(spark, tmp_path):
-    def accepted(closes, first_id):
-        bars = [("A", day(at), None, None, None, close, None, first_id + at) for at, close in enumerate(closes)]
-        return frame(spark, bars, feed.FEED_BARS.schema)
 
-    watchlists = table(spark, "watchlists", [dict(watchlist_id=1, tickers=["A", "A"])])
-    job = feed.WatchlistAlerts(spark, str(tmp_path), watchlists=watchlists)
-    job.apply(accepted([100.0 + step for step in range(15)], first_id=100))
-    assert tuples(job.result.read()) == [(1, "A", day(14), "overbought", 100.0, 114.0)]
-    job.apply(accepted([114.0], first_id=1))
+def accepted(spark, closes, first_id, first_day=0):
+    bars = [("A", day(at), None, None, None, close, None, first_id + at) for at, close in enumerate(closes, first_day)]
+    return frame(spark, bars, feed.ACCEPTED.schema)
+
+
+def test_alerts_are_written_only_when_one_is_raised_or_withdrawn(spark, tmp_path):
+    watchlists = table(spark, "watchlists", [dict(watchlist_id=key, tickers=["A", "A"]) for key in range(40)])
+    job = feed.WatchlistAlerts(spark, str(tmp_path), buckets=4, watchlists=watchlists)
+    job.apply(accepted(spark, [100.0 + step for step in range(15)], first_id=100))
+    assert tuples(job.result.read()) == [(key, "A", day(14), "overbought", 100.0, 114.0) for key in range(40)]
+    assert len(job.result.folders) == 4
+
+    files = set(tmp_path.glob("alerts/**/*"))
+    job.apply(accepted(spark, [105.0], first_id=100, first_day=15))
+    assert set(tmp_path.glob("alerts/**/*")) == files
+
+    job.apply(accepted(spark, [114.0], first_id=1))
     assert job.result.read().isEmpty()
 
 
+def test_the_board_shows_the_latest_date_and_not_the_last_arrival(spark, tmp_path):
+    job = feed.SignalBoard(spark, str(tmp_path))
+    job.apply(accepted(spark, [100.0] * 28 + [130.0], first_id=100, first_day=1))
+    overbought = "Overbought - Possible Sell Signal"
+    assert tuples(job.result.read()) == [("A", day(29), 130.0, 30.0, 104.29, None, 100.0, overbought, None)]
+    # The missing first bar completes the long average, and a higher message for the last date changes nothing.
+    job.apply(accepted(spark, [400.0], first_id=500).union(accepted(spark, [1.0], first_id=900, first_day=29)))
+    assert tuples(job.result.read(), "date", "close", "ma_30", "trend_signal") == [
+        (day(29), 130.0, 111.0, "Bearish (MA7 < MA30)")
+    ]
+
+
+def test_each_arrival_counts_once_in_its_own_hour(spark, tmp_path):
+    def row(seq, minute, close, **fields):
+        return bar("A", day(0), close, seq=seq, landed_at=day(1) + dt.timedelta(minutes=minute), **fields)
+
+    job, faulty = provider.HourlyQuality(spark, str(tmp_path)), row(2, 59, -1.0, volume=0)
+    job.apply(job.prepare(landed(spark, [row(3, 60, 5.0, volume=-4), faulty])))
+    job.apply(job.prepare(landed(spark, [faulty, row(1, 0, 5.0, open=-math.inf, volume=None)])))
+    assert tuples(job.result.read()) == [(day(1), 2, 2, 1, 1, 4, "WARNING"), (day(25 / 24), 1, 0, 0, 0, 0, "INFO")]
+
+
 def test_the_command_line_catches_a_job_up(spark, awkward_dir, tmp_path):
     read_table(spark, awkward_dir, "fetch_calls").write.parquet(f"{tmp_path}/data/fetch_calls.parquet")
     main(["stream", "failures", f"{tmp_path}/data", f"{tmp_path}/job", "--buckets", "2"], spark)

@@ -2,24 +2,27 @@
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR, BAR_KEY, ENRICHED, INDICATORS, OHLCV, schema_of
-from tickerloom.distributed.joins import broadcast_if_small
-from tickerloom.operators.cleaning import clean_bars, newest_fetches, normalize
+from tickerloom.operators.cleaning import newest_fetches, normalize
 from tickerloom.operators.indicators import AVERAGE_LENGTHS, RSI_LENGTH, VOLATILITY_LENGTH, enrich
 from tickerloom.operators.series import Series
 from tickerloom.sinks.stored import Layout, StoredTable
 from tickerloom.workspace import materialize
 
 LATEST_BARS = Layout(schema_of(*BAR_KEY, *OHLCV, "fetch_id", "seq"), BAR_KEY, hashed="ticker", timed="date")
-
-# `needed_until` is the date of the last bar whose indicators depend on this one; null while there is no last.
-ENRICHED_BARS = Layout(
-    f"{schema_of(*ENRICHED, 'seq')}, needed_until timestamp_ntz", BAR_KEY, hashed="ticker", timed="date"
+ENRICHED_BARS = Layout(schema_of(*ENRICHED, "seq"), BAR_KEY, hashed="ticker", timed="date")
+TAILS = Layout(
+    "ticker string, closes array<struct<date: timestamp_ntz, close: double>>, serves_after timestamp_ntz",
+    ("ticker",),
+    hashed="ticker",
 )
+
+# Indicators look back this far. A tail holds a few bars more, so that it also serves a bar that is a little late.
 REACH_IN_BARS = max(*AVERAGE_LENGTHS, VOLATILITY_LENGTH, RSI_LENGTH)
+SPARE_BARS = 15
 
 # A stored bar counts as updated if one of these changes.
 TRACKED = ("close", *INDICATORS)
@@ -38,70 +41,87 @@ def merge_fetches(table: StoredTable, landed: DataFrame) -> None:
     table.merge(normalize(landed), newest_fetches)
 
 
-def refresh_indicators(table: StoredTable, landed: DataFrame) -> DataFrame:
-    """Apply landed rows to an `ENRICHED_BARS` table. Returns the bars 'inserted' or 'updated', by `change_kind`.
+class IndicatorTable:
+    """Enriched `bars` that follow the first arrivals seen so far, at a cost that follows the batch.
 
-    A ticker is computed again only from its earliest bar in the batch on, from the few stored bars that
-    reach that far. So a day's new bars shuffle some thirty stored ones each, however long the history is,
-    while a bar that comes years late repairs all that follows it. Only changed partitions are written.
+    Beside them lies one small row of `tails` per ticker, with the closes on which its next bars can depend. So a
+    day's new bars read no history and write only themselves. A late bar reads and repairs what follows it, and
+    only one from before the tail has its ticker's whole series read.
     """
-    new = materialize(clean_bars(landed).select(*BAR, "seq"))
-    series = _overlay(bars_reaching(table, new), new)
-
-    recomputed = enrich(series).withColumns(_reach())
-    restored = {name: F.when(F.col("affected"), F.col(name)).otherwise(F.col("was")[name]) for name in INDICATORS}
-    kind = (
-        F.when(F.col("was").isNull(), "inserted")
-        .when(_differs(*TRACKED), "updated")
-        .when(F.col("gapless") & _differs("seq", "needed_until"), "bookkeeping")
-    )
-    # The generator keeps the filter from repeating every indicator, which makes code too long for the JVM to compile.
-    compared = recomputed.withColumns(restored).withColumn("change_kind", F.explode(F.array(kind)))
-    changes = materialize(compared.dropna(subset="change_kind").select(*ENRICHED, "seq", "needed_until", "change_kind"))
-    table.replace(changes.select(*BAR_KEY), changes.drop("change_kind"))
-    return changes.where(F.col("change_kind") != "bookkeeping")
-
-
-def bars_reaching(table: StoredTable, new: DataFrame) -> DataFrame:
-    """The stored bars on which anything depends from each ticker's earliest new bar on."""
-    if not table.folders:
-        return table.read()
-    starts = broadcast_if_small(new.groupBy("ticker").agg(F.min("date").alias("start")))
 
-    def reaches(start: Column) -> Column:
-        return F.col("needed_until").isNull() | (F.col("needed_until") >= start)
-
-    stored = table.read(near=starts).where(reaches(starts.agg(F.min("start")).scalar()))
-    return stored.join(starts, "ticker").where(reaches(F.col("start"))).drop("start")
-
-
-def _overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The first arrival of each bar, with its stored row as `was`, and `affected` from the first new bar on."""
-    stored = stored.select(*BAR, "seq", F.struct(*TRACKED, "seq", "needed_until").alias("was"))
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
+        self.bars = StoredTable(spark, f"{folder}/enriched", ENRICHED_BARS, buckets)
+        self.tails = StoredTable(spark, f"{folder}/tails", TAILS, buckets)
+
+    def refresh(self, bars: DataFrame) -> DataFrame:
+        """Apply clean bars with their `seq`. Returns the series that were computed again, in which:
+
+        - `affected` marks the bars from a ticker's earliest new or replayed one on. Those before are only there to
+          be looked back on; the last of them has its true RSI.
+        - `change_kind` is 'inserted' or 'updated' where a bar is new or a tracked value differs, and else null.
+        """
+        if self.tails.label != self.bars.version:
+            # A run stopped between its two writes.
+            self.tails.exchange(self.tails.read(), _tails(self.bars.read()), label=self.bars.version)
+
+        new = self._contenders(materialize(bars.select(*BAR, "seq")))
+        starts = new.groupBy("ticker").agg(F.min("date").alias("earliest"))
+        plan = starts.join(self.tails.read(near=new.select("ticker")), "ticker")
+        too_late = F.col("earliest") <= F.col("serves_after")
+        start = F.least(F.when(too_late, F.col("closes")[0]["date"]), "earliest")
+        plan = materialize(plan.withColumn("start", start))
+        context = plan.select("ticker", "start", F.inline("closes")).where("date < start").drop("start")
+
+        series = enrich(_overlay(context, self.bars.since(plan), new))
+        kind = F.when(F.col("was").isNull(), "inserted").when(_differs(*TRACKED), "updated")
+        series = materialize(series).withColumn("change_kind", F.when(F.col("affected"), kind))
+        changed = series.where(F.col("change_kind").isNotNull() | (F.col("affected") & _differs("seq")))
+        self.bars.commit(changed, changed.dropna(subset="was").select("was.*"))
+        self.tails.exchange(plan, _tails(series), label=self.bars.version)
+        return series.drop("was")
+
+    def _contenders(self, new: DataFrame) -> DataFrame:
+        """Without the bars that a stored one beats. A replayed bar stays, so that what follows from it is redone."""
+        if not self.bars.folders:
+            return new
+        stored = self.bars.lookup(new.select(*BAR_KEY)).select(*BAR_KEY, F.col("seq").alias("stored_seq"))
+        contest = new.join(stored, list(BAR_KEY), "left")
+        return materialize(contest.where("stored_seq IS NULL OR seq <= stored_seq").drop("stored_seq"))
+
+
+def _overlay(context: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame:
+    """One row for each bar, with its stored row as `was`, and `affected` from the first new bar on."""
+    stored = stored.select(*BAR, "seq", F.struct("*").alias("was"), F.lit(False).alias("is_new"))
+    rows = stored.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
     # A bar has two rows at most. Picking between them in the series' own order saves a shuffle and a sort.
-    ordered = Window.partitionBy("ticker").orderBy("date", "seq")
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordered = Window.partitionBy("ticker").orderBy("date", F.desc("is_new"))
     date, was = F.col("date"), F.col("was")
     marks = {
         "was": F.coalesce(was, F.when(F.lead(date).over(ordered) == date, F.lead(was).over(ordered))),
-        "affected": date >= F.min(F.when(was.isNull(), date)).over(whole),
+        "affected": F.count_if("is_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) > 0,
         "beaten": F.lag(date).over(ordered).eqNullSafe(date),
     }
-    return stored.unionByName(new, allowMissingColumns=True).withColumns(marks).where("NOT beaten")
+    rows = rows.unionByName(context, allowMissingColumns=True).withColumns(marks)
+    return rows.where("NOT beaten").drop("beaten", "is_new")
 
 
-def _reach() -> dict[str, Column]:
-    """Each bar's `needed_until`, and whether the bars that it was told from are `gapless`.
+def _tails(bars: DataFrame) -> DataFrame:
+    """Each ticker's latest closes, and the older ones that matter for good. They serve bars after `serves_after`.
 
-    Three kinds of close matter for good: the first, a zero, and one that is carried over missing closes.
-    Older bars between those were not read, so their reach cannot be told anew.
+    Those are the first bar, the first close, the first zero, and the last close that is carried into the latest.
     """
-    series, close = Series(), F.col("close")
-    lasting = close.isNotNull() & (series.last_known(close).isNull() | (close == 0) | series.following(close).isNull())
-    return {
-        "needed_until": F.when(~lasting, series.following("date", REACH_IN_BARS)),
-        "gapless": F.coalesce(series.following("affected", REACH_IN_BARS), F.lit(True)),
-    }
+    series, close, age = Series(), F.col("close"), F.col("age")
+    recent, entry = age < REACH_IN_BARS + SPARE_BARS, F.struct("date", "close")
+    lasting = F.array(
+        F.min(entry),
+        F.min(F.when(close.isNotNull(), entry)),
+        F.min(F.when(close == 0, entry)),
+        F.max(F.when(close.isNotNull() & ~recent, entry)),
+    )
+    closes = F.sort_array(F.array_union(F.array_compact(lasting), F.collect_list(F.when(recent, entry))))
+    serves_after = F.max(F.when(age == SPARE_BARS, F.col("date")))
+    aged = bars.select(*BAR_KEY, "close", series.bars_after().alias("age"))
+    return aged.groupBy("ticker").agg(closes.alias("closes"), serves_after.alias("serves_after"))
 
 
 def _differs(*names: str) -> Column:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tickerloom.columns import BAR_KEY
 from tickerloom.functions.times import day_start
 from tickerloom.jobs import incremental, loading
+from tickerloom.operators.cleaning import clean_bars
 from tickerloom.operators.reconciliation import merge_sources, reconcile
 from tickerloom.plans.inputs import landed_rows, market_bars
-from tickerloom.sinks.stored import Layout, StoredTable, buckets_for
+from tickerloom.sinks.stored import StoredTable, buckets_for
 from tickerloom.sources.bar_files import account_for_files, file_bars, parse_files, rejected_lines
 from tickerloom.sources.bar_messages import message_bars, parse_messages, rejected_messages
 from tickerloom.sources.landed import read_table, table_path
@@ -45,7 +46,7 @@ def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every file, line and message that the loaders set aside, with the reason and its text."""
+    """List every file, line and message that the loaders set aside, with the reason and its whole text."""
     lines = rejected_lines(parse_files(read_table(spark, data_dir, "bar_files")))
     messages = rejected_messages(parse_messages(read_table(spark, data_dir, "bar_messages")))
     return (
@@ -71,7 +72,8 @@ def merge_refetched_bars(
 ) -> DataFrame:
     """Upsert the landed rows, batch by batch, into a stored table in which the newest fetch wins."""
     landed = landed_rows(spark, data_dir)
-    table = _bar_table(spark, data_dir, output_dir, incremental.LATEST_BARS)
+    folder = output_dir or new_folder(spark, "bars")
+    table = StoredTable(spark, folder, incremental.LATEST_BARS, _buckets(spark, data_dir))
     for batch in incremental.arrival_batches(landed, "landed_at", batches):
         incremental.merge_fetches(table, landed.where(batch))
     return table.read()
@@ -82,12 +84,12 @@ def refresh_enriched(
 ) -> DataFrame:
     """Store the enriched bars as of `since`, apply what landed later, and show which bars that changed."""
     landed = landed_rows(spark, data_dir)
-    table = _bar_table(spark, data_dir, output_dir, incremental.ENRICHED_BARS)
+    table = incremental.IndicatorTable(spark, output_dir or new_folder(spark, "bars"), _buckets(spark, data_dir))
     is_new = F.col("landed_at") >= day_start(F.lit(since))
-    incremental.refresh_indicators(table, landed.where(~is_new))
-    changes = incremental.refresh_indicators(table, landed.where(is_new))
+    table.refresh(clean_bars(landed.where(~is_new)))
+    changes = table.refresh(clean_bars(landed.where(is_new))).dropna(subset="change_kind")
     return (
-        table.read()
+        table.bars.read()
         .select(*BAR_KEY, *incremental.TRACKED)
         .join(changes.select(*BAR_KEY, "change_kind"), list(BAR_KEY), "left")
         .fillna("unchanged", ["change_kind"])
@@ -101,6 +103,5 @@ def _other_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def _bar_table(spark: SparkSession, data_dir: str, output_dir: str | None, layout: Layout) -> StoredTable:
-    buckets = buckets_for(spark, table_path(data_dir, "price_bars"))
-    return StoredTable(spark, output_dir or new_folder(spark, "bars"), layout, buckets)
+def _buckets(spark: SparkSession, data_dir: str) -> int:
+    return buckets_for(spark, table_path(data_dir, "price_bars"))

@@ -1,13 +1,14 @@
 """Parquet tables that take upserts, for clusters without a table format that has MERGE.
 
-Spark cannot overwrite the files that it is reading, and an overwrite that fails midway loses them. So a
-change writes the partitions that it touches to a new folder, and then publishes a numbered list of the
-folders that now make up the table. Until that moment readers see the previous list.
+A change writes only the rows that it adds and the keys of those that it removes, to a new folder. It then publishes
+a numbered list of the folders that now make up the table; until that moment readers see the previous list. A reader
+leaves out each row whose key a later change removed. A partition with many folders is rewritten into one.
 """
 
 import json
 import math
 import uuid
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,30 +16,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerloom.distributed.joins import rows_with_keys
+from tickerloom.distributed.joins import lookup_join, rows_with_keys
+from tickerloom.functions.times import month_number
 from tickerloom.workspace import Folder, materialize
 
-BYTES_PER_BUCKET = 256 * 2**20
-MAX_BUCKETS = 4096
-
-# Inserts add a folder to a partition. From this many on, the next insert rewrites them into one.
+BYTES_PER_BUCKET = 2**30
 MAX_FOLDERS_PER_PARTITION = 16
 
 # Readers have this many further changes to finish before the files that they use may be removed.
 VERSIONS_KEPT = 20
 
+# The last part of a folder's name says which of the two it holds.
+ADDED, REMOVED = "added", "removed"
+
 
 def buckets_for(spark: SparkSession, source_path: str) -> int:
     """A number of buckets that suits a table made from so much data."""
-    return min(max(math.ceil(Folder(spark, source_path).size() / BYTES_PER_BUCKET), 1), MAX_BUCKETS)
+    return max(math.ceil(Folder(spark, source_path).size() / BYTES_PER_BUCKET), 1)
+
+
+def superseded_folders(spark: SparkSession, path: str, versions_kept: int = VERSIONS_KEPT) -> list[str]:
+    """The folders that only a table's old versions use, for a retention job to delete.
+
+    A writer frees what it wrote itself, but never what an earlier run left.
+    """
+    lists, old, used = Folder(spark, f"{path}/_versions"), set(), set()
+    for age, name in enumerate(sorted(lists.names(), reverse=True)):
+        (old if age > versions_kept else used).update(json.loads(lists.read_text(name))["folders"])
+    return [f"{path}/{folder}" for folder in sorted(old - used) if Folder(spark, f"{path}/{folder}").exists()]
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns and key. It is partitioned by a hash of `hashed`, and the quarter of the zone-less `timed`.
+    """A table's columns and key. It is partitioned by a hash of `hashed`, and the month of the zone-less `timed`.
 
-    New bars then touch one quarter, and one ticker's history touches one bucket. A key's values of these
-    two columns must never change.
+    New bars then touch one month, and one ticker's history touches one bucket. None of these columns is null.
     """
 
     schema: str
@@ -48,16 +60,21 @@ class Layout:
 
 
 class StoredTable:
-    """One writer at a time. `buckets` counts only when the table is first written."""
+    """One writer at a time. `buckets` counts only when the table is first written.
+
+    `label` is a number of the writer's own, which is published with each change.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, buckets: int = 1):
         self.spark, self.path, self.layout = spark, path, layout
-        self._schema = StructType.fromDDL(layout.schema)
+        self._columns = StructType.fromDDL(layout.schema).names
+        self._schema = StructType.fromDDL(f"{layout.schema}, _version bigint")
         self._lists = Folder(spark, f"{path}/_versions")
         self._last_used_in: dict[str, int] = {}
         latest = max(self._lists.names(), default=None)
         state = json.loads(self._lists.read_text(latest)) if latest else {}
         self.version: int = state.get("version", 0)
+        self.label: int = state.get("label", 0)
         self.buckets: int = state.get("buckets", buckets)
         self.folders: list[str] = state.get("folders", [])
 
@@ -74,40 +91,54 @@ class StoredTable:
 
     def lookup(self, groups: DataFrame) -> DataFrame:
         """The stored rows that match a row of `groups`, which should be materialized, on all its columns."""
-        return rows_with_keys(self.read(near=groups), groups)
+        folders, in_span = self._locate(groups)
+        return rows_with_keys(self._scan(folders).where(in_span), groups) if folders else self._scan([])
+
+    def since(self, starts: DataFrame) -> DataFrame:
+        """The rows of some values of the hashed column, each from its `start` on. `starts` should be materialized."""
+        hashed, timed = self.layout.hashed, self.layout.timed
+        folders, in_span = self._locate(starts.select(hashed, F.col("start").alias(timed)), onwards=True)
+        if not folders:
+            return self._scan([])
+        rows = lookup_join(self._scan(folders).where(in_span), starts.select(hashed, "start"), hashed, timed)
+        return rows.where(F.col(timed) >= F.col("start")).select(*self._columns)
+
+    def commit(self, added: DataFrame, removed: DataFrame | None = None, label: int = 0) -> None:
+        """Take some stored rows out, and add rows whose keys are then free. Nothing else is written."""
+        kinds = added.select(*self._columns, F.lit(ADDED).alias("_kind"))
+        if removed is not None and self.folders:
+            kinds = kinds.union(removed.select(*self._columns, F.lit(REMOVED)))
+        self._record(kinds, label)
+
+    def exchange(self, old: DataFrame, new: DataFrame, label: int = 0) -> None:
+        """Put `new` in place of the stored rows `old`. Rows that both have are not written again."""
+        if not self.folders:
+            return self.commit(new, label=label)
+        changes = difference(old.select(*self._columns), new.select(*self._columns))
+        self._record(changes.withColumn("_kind", F.when(F.col("is_new"), ADDED).otherwise(REMOVED)), label)
 
     def replace(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Put `rows` in place of the stored rows that match a row of `groups`, which is read twice."""
-        touched, _ = self._locate(groups)
-        kept = self._scan(touched).join(groups, groups.columns, "left_anti")
-        self._commit(kept.unionByName(rows), touched)
-
-    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Let stored and new rows compete; `resolve` keeps each key's winner. Returns the new contenders."""
-        rows = materialize(resolve(rows.select(*self._schema.names)))
-        touched, _ = self._locate(rows)
-        self._commit(resolve(self._scan(touched).unionByName(rows)) if touched else rows, touched)
-        return rows
+        """Put `rows` in place of the stored rows that match a row of `groups`, which should be materialized."""
+        self.exchange(self.lookup(groups), rows)
+
+    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Let stored and new rows compete; `resolve` keeps each key's winner."""
+        rows = materialize(resolve(rows.select(*self._columns)))
+        stored = materialize(self.lookup(rows.select(*self.layout.keys)))
+        self.exchange(stored, resolve(stored.unionByName(rows)) if self.folders else rows)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose keys are not stored yet. Rows with one key are copies; `rows` is read twice."""
-        rows = rows.select(*self._schema.names)
-        touched, in_span = self._locate(rows)
-        stored, keys = self._scan(touched), list(self.layout.keys)
-        unseen = rows.dropDuplicates(keys).join(stored.where(in_span), keys, "left_anti")
-        partitions = {_partition_of(folder) for folder in touched}
-        if len(touched) < MAX_FOLDERS_PER_PARTITION * len(partitions):
-            self._commit(unseen, [])
-        else:
-            self._commit(stored.unionByName(unseen), touched)
+        rows, keys = rows.select(*self._columns), list(self.layout.keys)
+        self.commit(rows.dropDuplicates(keys).join(self.read(near=rows), keys, "left_anti"))
 
     @property
     def _partitioning(self) -> dict[str, Column]:
         hashed, timed = self.layout.hashed, self.layout.timed
         parts = {hashed: F.pmod(F.xxhash64(hashed), F.lit(self.buckets))}
-        return parts if timed is None else {**parts, timed: F.year(timed) * 10 + F.quarter(timed)}
+        return parts if timed is None else {**parts, timed: month_number(F.col(timed))}
 
-    def _locate(self, rows: DataFrame) -> tuple[list[str], Column]:
+    def _locate(self, rows: DataFrame, onwards: bool = False) -> tuple[list[str], Column]:
         """The folders of the partitions into which rows would fall, and a filter for their span of time."""
         timed = self.layout.timed if self.layout.timed in rows.columns else None
         if not self.folders or (self.buckets == 1 and timed is None):
@@ -117,42 +148,73 @@ class StoredTable:
         # At most one row per partition is collected.
         found = rows.groupBy(*known.values()).agg(F.min(time).alias("first"), F.max(time).alias("last")).collect()
         wanted = {row[: len(known)] for row in found}
+        if onwards:
+            last_month = max(_partition_of(name)[1] for name in self.folders)
+            wanted = {(bucket, later) for bucket, month in wanted for later in range(month, last_month + 1)}
         folders = [name for name in self.folders if tuple(_partition_of(name)[at] for at in known) in wanted]
         if timed is None or not found:
             return folders, F.lit(True)
         ends = min(row.first for row in found), max(row.last for row in found)
-        return folders, time.between(*(F.lit(str(end)).cast("timestamp_ntz") for end in ends))
+        first, last = (F.lit(str(end)).cast("timestamp_ntz") for end in ends)
+        return folders, time >= first if onwards else time.between(first, last)
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def _commit(self, rows: DataFrame, replaced: list[str]) -> None:
-        change = uuid.uuid4().hex
-        part = F.concat_ws("_", *self._partitioning.values()).alias("part")
-        partitioned = rows.select(*self._schema.names, part).hint("rebalance", "part")
-        partitioned.write.partitionBy("part").parquet(f"{self.path}/{change}")
-        added = [f"{change}/{name}" for name in Folder(self.spark, f"{self.path}/{change}").names()]
-        version, folders = self.version + 1, sorted({*self.folders, *added} - set(replaced))
-        state = {"version": version, "buckets": self.buckets, "folders": folders}
-        self._lists.publish_text(f"{version:012d}.json", json.dumps(state))
-        self.version, self.folders = version, folders
-        self._last_used_in[change] = version
+        added, removed = ([f"{self.path}/{name}" for name in folders if name.endswith(end)] for end in (ADDED, REMOVED))
+        if not added:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
+            return self.spark.range(0).select(*nulls).limit(0).select(*self._columns)
+        rows = reader.parquet(*added)
+        if removed:
+            gone = reader.parquet(*removed)
+            same_key = [rows[key] == gone[key] for key in self.layout.keys]
+            rows = rows.join(gone, [*same_key, rows["_version"] < gone["_version"]], "left_anti")
+        return rows.select(*self._columns)
+
+    def _record(self, kinds: DataFrame, label: int) -> None:
+        self._publish(kinds, [], label)
+        sizes = Counter(map(_partition_of, self.folders))
+        if crowded := [name for name in self.folders if sizes[_partition_of(name)] > MAX_FOLDERS_PER_PARTITION]:
+            self._publish(self._scan(crowded).withColumn("_kind", F.lit(ADDED)), crowded, label)
+
+    def _publish(self, kinds: DataFrame, replaced: list[str], label: int) -> None:
+        change, version = uuid.uuid4().hex, self.version + 1
+        part = F.concat_ws("_", *self._partitioning.values(), "_kind").alias("part")
+        is_added = F.col("_kind") == ADDED
+        values = (F.when(is_added | F.lit(name in self.layout.keys), F.col(name)).alias(name) for name in self._columns)
+        rows = kinds.select(*values, F.lit(version).cast("bigint").alias("_version"), part)
+        rows.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{change}")
+        self._last_used_in[change] = self.version
+        written = [f"{change}/{name}" for name in Folder(self.spark, f"{self.path}/{change}").names()]
+        if written or replaced or label != self.label:
+            folders = sorted({*self.folders, *written} - set(replaced))
+            state = {"version": version, "label": label, "buckets": self.buckets, "folders": folders}
+            self._lists.publish_text(f"{version:012d}.json", json.dumps(state))
+            self.version, self.label, self.folders = version, label, folders
+        if not written:
+            self._remove(change)
         self._remove_own_outdated_changes()
 
     def _remove_own_outdated_changes(self) -> None:
-        """Only folders that this very object wrote are ever removed."""
         in_use = {folder.partition("/")[0] for folder in self.folders}
         for change, version in list(self._last_used_in.items()):
             if change in in_use:
                 self._last_used_in[change] = self.version
             elif version + VERSIONS_KEPT < self.version:
-                Folder(self.spark, self.path).remove(change)
-                del self._last_used_in[change]
+                self._remove(change)
+
+    def _remove(self, change: str) -> None:
+        """Only folders that this very object wrote are ever removed."""
+        del self._last_used_in[change]
+        Folder(self.spark, self.path).remove(change)
+
+
+def difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that only one of two tables of distinct rows has, and whether each `is_new`."""
+    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+    balance = signed.groupBy(*old.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
+    return balance.withColumn("is_new", F.col("_sign") > 0).drop("_sign")
 
 
 def _partition_of(folder: str) -> tuple[int, ...]:
-    return tuple(map(int, folder.rpartition("=")[2].split("_")))
+    return tuple(map(int, folder.rpartition("=")[2].split("_")[:-1]))

@@ -5,20 +5,19 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.columns import BAR_KEY, OHLCV, schema_of
+from tickerloom.columns import BAR_KEY, CORPORATE_ACTIONS, OHLCV, schema_of
 from tickerloom.distributed.joins import salted_join
+from tickerloom.jobs.incremental import IndicatorTable
 from tickerloom.operators.cleaning import first_arrivals
-from tickerloom.operators.indicators import enrich
 from tickerloom.operators.signals import BOARD, signal_board, zone_entries
 from tickerloom.operators.watchlists import listed_tickers
-from tickerloom.sinks.stored import Layout
+from tickerloom.sinks.stored import Layout, difference
 from tickerloom.sources.bar_messages import MESSAGE_BAR, accepted_messages, parse_messages, rejected_messages
 from tickerloom.streaming.base import StreamJob
 from tickerloom.workspace import materialize, run_together
 
 ACCEPTED = Layout(schema_of(*MESSAGE_BAR), ("message_id",), hashed="ticker", timed="date")
-FEED_BARS = Layout(schema_of(*MESSAGE_BAR), BAR_KEY, hashed="ticker", timed="date")
-COUNTED_BARS = Layout(f"{FEED_BARS.schema}, messages bigint", BAR_KEY, hashed="ticker", timed="date")
+COUNTED_BARS = Layout(f"{ACCEPTED.schema}, messages bigint", BAR_KEY, hashed="ticker", timed="date")
 QUARANTINE = Layout(
     "message_id bigint, received_at timestamp_ntz, reason string, payload string",
     ("message_id",),
@@ -26,10 +25,12 @@ QUARANTINE = Layout(
     timed="received_at",
 )
 SIGNALS = Layout(f"{schema_of(*BOARD)}, rsi_signal string, trend_signal string", ("ticker",), hashed="ticker")
+ZONE_ENTRIES = Layout(
+    f"{schema_of(*BAR_KEY)}, zone string, rsi_14 double, close double", BAR_KEY, hashed="ticker", timed="date"
+)
+# A popular ticker alerts a large share of all lists, so alerts are spread by list and not by ticker.
 ALERTS = Layout(
-    f"{schema_of('watchlist_id', *BAR_KEY)}, zone string, rsi_14 double, close double",
-    ("watchlist_id", *BAR_KEY),
-    hashed="ticker",
+    f"watchlist_id bigint, {ZONE_ENTRIES.schema}", ("watchlist_id", *BAR_KEY), hashed="watchlist_id", timed="date"
 )
 
 
@@ -66,25 +67,25 @@ class MessageLoader(StreamJob):
 
 
 class _SeriesJob(StreamJob):
-    """Keeps the feed's `bars`, and a table that is derived anew for each ticker that a batch mentions."""
+    """Keeps the feed's enriched bars, and tables that follow from the part of a series that a batch affects."""
 
     sources = ("bar_messages",)
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int):
         super().__init__(spark, folder, buckets)
-        self.bars = self.open("bars", FEED_BARS)
+        self.indicators = IndicatorTable(spark, folder, buckets)
 
     @abstractmethod
-    def derive(self, enriched: DataFrame) -> DataFrame:
-        """The result's rows for some tickers, from their whole series."""
+    def derive(self, series: DataFrame) -> None:
+        """Bring the job's own tables up to date with what `IndicatorTable.refresh` returned."""
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return accepted_messages(parse_messages(messages))
 
     def apply(self, batch: DataFrame) -> None:
-        new = self.bars.merge(batch, lambda rows: first_arrivals(rows, BAR_KEY, "message_id"))
-        tickers = materialize(new.select("ticker").distinct())
-        self.result.replace(tickers, self.derive(enrich(self.bars.lookup(tickers))))
+        bars = first_arrivals(batch, BAR_KEY, "message_id").withColumnRenamed("message_id", "seq")
+        no_actions = dict.fromkeys(CORPORATE_ACTIONS, F.lit(None).cast("double"))
+        self.derive(self.indicators.refresh(bars.withColumns(no_actions)))
 
 
 class SignalBoard(_SeriesJob):
@@ -94,20 +95,32 @@ class SignalBoard(_SeriesJob):
         super().__init__(spark, folder, buckets)
         self.result = self.open("board", SIGNALS)
 
-    def derive(self, enriched: DataFrame) -> DataFrame:
-        return signal_board(enriched)
+    def derive(self, series: DataFrame) -> None:
+        board = materialize(signal_board(series))
+        self.result.replace(board.select("ticker"), board)
 
 
 class WatchlistAlerts(_SeriesJob):
     """Keeps `alerts`: a row per watchlist for each bar on which one of its tickers enters an RSI zone.
 
-    A ticker's alerts are replaced as a whole, so a late bar can also withdraw one.
+    Those bars are also kept once per ticker, in `zone_entries`. Only where they change, because a bar raises an
+    alert or a late one withdraws it, is anything sent out to the lists.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1, *, watchlists: DataFrame):
         super().__init__(spark, folder, buckets)
         self.followers = listed_tickers(watchlists)
+        self.entries = self.open("zone_entries", ZONE_ENTRIES)
         self.result = self.open("alerts", ALERTS)
 
-    def derive(self, enriched: DataFrame) -> DataFrame:
-        return salted_join(self.followers, zone_entries(enriched), "ticker", spread_by="watchlist_id")
+    def derive(self, series: DataFrame) -> None:
+        affected = series.where("affected").select(*BAR_KEY)
+        current = zone_entries(series).join(affected, list(BAR_KEY), "left_semi")
+        changes = materialize(difference(self.entries.lookup(affected), current))
+        if changes.isEmpty():
+            return
+        raised = changes.where("is_new")
+        alerts = salted_join(self.followers, raised, "ticker", spread_by="watchlist_id")
+        # The entries are written last, so that a batch that is tried again still sees its changes.
+        self.result.replace(changes.select(*BAR_KEY), alerts)
+        self.entries.commit(raised, changes.where("NOT is_new"))

@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import utc_time
-from tickerloom.jobs.incremental import ENRICHED_BARS, refresh_indicators
-from tickerloom.operators.calls import DELIVERY_DEADLINE, calls_with_status, delivery_outcomes, failure_bursts
+from tickerloom.jobs.incremental import IndicatorTable
+from tickerloom.operators.calls import (
+    BURST_PAUSE,
+    DELIVERY_DEADLINE,
+    calls_with_status,
+    delivery_outcomes,
+    failure_bursts,
+)
+from tickerloom.operators.cleaning import clean_bars
 from tickerloom.operators.quality import faults_per_hour, faults_per_row
 from tickerloom.sinks.stored import Layout
 from tickerloom.streaming.base import StreamJob
@@ -39,13 +46,17 @@ OUTCOMES = Layout(
     timed="called_at",
 )
 FAILURES = Layout(
-    "fetch_id bigint, ticker string, called_at timestamp_ntz, error_kind string", ("fetch_id",), hashed="ticker"
+    "fetch_id bigint, ticker string, called_at timestamp_ntz, error_kind string",
+    ("fetch_id",),
+    hashed="ticker",
+    timed="called_at",
 )
 BURSTS = Layout(
     "ticker string, first_failure timestamp_ntz, last_failure timestamp_ntz, failures bigint, "
     "last_error_kind string",
     ("ticker", "first_failure"),
     hashed="ticker",
+    timed="last_failure",
 )
 
 
@@ -56,10 +67,11 @@ class EnrichedBars(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
         super().__init__(spark, folder, buckets)
-        self.result = self.open("enriched", ENRICHED_BARS)
+        self.indicators = IndicatorTable(spark, folder, buckets)
+        self.result = self.indicators.bars
 
     def apply(self, batch: DataFrame) -> None:
-        refresh_indicators(self.result, batch)
+        self.indicators.refresh(clean_bars(batch))
 
 
 class HourlyQuality(StreamJob):
@@ -117,7 +129,7 @@ def _reach(events: DataFrame, time: str, offset: dt.timedelta, name: str) -> Dat
 
 
 class FailureBursts(StreamJob):
-    """Keeps `bursts` of failed calls. A ticker's are replaced as a whole, so a late call can unite two."""
+    """Keeps `bursts` of failed calls. They are regrouped from the first one that a batch's calls can touch."""
 
     sources = ("fetch_calls",)
 
@@ -132,5 +144,9 @@ class FailureBursts(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         failures = materialize(batch)
         self.failures.insert_new(failures)
-        tickers = materialize(failures.select("ticker").distinct())
-        self.result.replace(tickers, failure_bursts(self.failures.lookup(tickers)))
+        times = failures.select("ticker", "called_at")
+        reach = times.groupBy("ticker").agg((F.min("called_at") - F.lit(BURST_PAUSE)).alias("start"))
+        touched = materialize(self.result.since(materialize(reach)))
+        times = times.union(touched.select("ticker", "first_failure"))
+        starts = materialize(times.groupBy("ticker").agg(F.min("called_at").alias("start")))
+        self.result.exchange(touched, failure_bursts(self.failures.since(starts)))

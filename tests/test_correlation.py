@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,10 +10,10 @@ from hypothesis.extra.numpy import arrays
 from tests.brute_force import kruskal
 from tests.support import assert_same_rows, bar, bars_of, day, landed, records, run_sql, series, tuples
 from tickerloom.columns import PER_WATCHLIST
-from tickerloom.correlation import networks
-from tickerloom.correlation.matrices import pair_correlations, square_matrices
+from tickerloom.correlation import networks, pearson, tiles
+from tickerloom.correlation.matrices import matrix_rows, pair_correlations, square_matrices
 from tickerloom.correlation.packing import pack_market, pack_watchlists
-from tickerloom.correlation.pearson import Returns, correlate
+from tickerloom.correlation.pearson import Returns, correlate, correlate_pairs
 from tickerloom.correlation.search import strong_pairs
 from tickerloom.operators.alignment import pivot_closes
 from tickerloom.operators.cleaning import clean_bars
@@ -24,6 +26,8 @@ from tickerloom.plans.inputs import listed_closes, market_bars
 def test_each_pair_uses_only_the_dates_that_both_have(values):
     returns = Returns(np.nan_to_num(values), ~np.isnan(values))
     observations, found = correlate(returns, returns)
+    rows, columns = np.indices(found.shape).reshape(2, -1)
+    np.testing.assert_allclose(correlate_pairs(returns[rows], returns[columns]), found.ravel(), atol=1.01e-4)
     for (i, j), correlation in np.ndenumerate(found):
         x, y = values[[i, j]][:, ~np.isnan(values[i] + values[j])]
         assert observations[i, j] == len(x)
@@ -33,6 +37,18 @@ def test_each_pair_uses_only_the_dates_that_both_have(values):
             assert correlation == pytest.approx(np.corrcoef(x, y)[0, 1], abs=0.51e-4)
 
 
+def test_nearly_constant_returns_take_a_few_matrix_products_and_no_loop_over_pairs(monkeypatch):
+    values = 1e-4 + np.random.default_rng(1).normal(0, 1e-12, (200, 50))
+    # Half of the series end with a leap on a date that the other half lack.
+    values[:100, -1], values[100:, -1] = 5.0, np.nan
+    products = Mock(wraps=pearson._from_sums)
+    monkeypatch.setattr(pearson, "_from_sums", products)
+    returns = Returns(np.nan_to_num(values), ~np.isnan(values))
+    _, found = correlate(returns, returns)
+    np.testing.assert_allclose(found[100:], np.corrcoef(values[:, :-1])[100:], atol=0.51e-4)
+    assert products.call_count <= 3
+
+
 @pytest.mark.parametrize(("fill", "observations", "correlation"), [(True, 4, -0.2536), (False, 2, -1.0)])
 def test_returns_are_taken_after_aligning(spark, fill, observations, correlation):
     rows = series("A", [100.0, 110.0, 99.0, 108.9, 108.9])
@@ -43,11 +59,13 @@ def test_returns_are_taken_after_aligning(spark, fill, observations, correlation
 
 def test_a_long_watchlist_gives_the_same_matrix_from_many_tiles(spark, awkward_dir):
     pairs = pair_correlations(pack_watchlists(listed_closes(spark, awkward_dir), block_size=2), PER_WATCHLIST)
-    assert_same_rows(square_matrices(pairs).drop("list_position"), run_sql(awkward_dir, "correlation_matrix"))
+    assert_same_rows(square_matrices(matrix_rows(pairs)), run_sql(awkward_dir, "correlation_matrix"))
 
 
-def test_the_block_size_changes_no_market_result(spark, awkward_dir):
+def test_the_sizes_of_blocks_and_panels_change_no_market_result(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(tiles, "task_count", lambda spark: 2)
     packed = pack_market(market_bars(spark, awkward_dir), networks.MIN_BARS, block_size=2)
+    assert min(tiles._market_panels(packed)) > 1
     assert_same_rows(networks.nearest_peers(packed), run_sql(awkward_dir, "correlated_peers"))
     assert_same_rows(networks.clusters(packed), run_sql(awkward_dir, "correlation_clusters"))
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tests.support import bar, day, frame, landed, records, run_sql, table, tuples
+from tests.support import bar, day, frame, landed, records, run_sql, settings, table, tuples
 from tickerloom.columns import MissingColumnsError
 from tickerloom.jobs import loading
 from tickerloom.operators.cleaning import clean_bars
@@ -30,7 +30,7 @@ def test_a_missing_required_column_fails_before_any_work(spark, tmp_path):
 def test_csv_files_are_named_after_their_tickers_and_local_times_move_to_utc(spark, tmp_path):
     (tmp_path / "^AB.C +1.csv").write_text(f"{HEADER},Capital Gains\n2024-02-01,1,2,0.5,N/A,10.0,x\n")
     (tmp_path / "007.csv").write_text(f"{HEADER},Capital Gains\n2024-03-07 00:00:00-05:00,1,2,0.5,1.5,20,y\n")
-    bars = clean_bars(read_bars(spark, str(tmp_path), "csv", zone="Asia/Tokyo"))
+    bars = clean_bars(read_bars(spark, str(tmp_path), "csv", zone="Asia/Tokyo").rows)
     assert tuples(bars, "ticker", "date", "close", "volume", "capital_gains") == [
         ("007", dt.datetime(2024, 3, 7, 5), 1.5, 20, "y"),
         ("^AB.C +1", dt.datetime(2024, 1, 31, 15), None, 10, "x"),
@@ -43,17 +43,32 @@ def test_bar_tables_read_alike_in_every_format(spark, tmp_path, file_format):
     rows = frame(spark, [("007", dt.date(2024, 1, 1), 1.0, 2.0, 0.5, float("nan"), 9)], schema)
     rows.write.save(f"{tmp_path}/bars", file_format, header=True)
     rows.drop("Low").write.save(f"{tmp_path}/lacking", file_format, header=True)
-    bars = clean_bars(read_bars(spark, f"{tmp_path}/bars", file_format))
+    bars = clean_bars(read_bars(spark, f"{tmp_path}/bars", file_format).rows)
     assert tuples(bars, "ticker", "date", "open", "close", "volume") == [("007", day(0), 1.0, None, 9)]
     with pytest.raises(MissingColumnsError, match="low"):
         read_bars(spark, f"{tmp_path}/lacking", file_format)
 
 
+def test_a_json_field_survives_however_late_it_first_appears_and_bad_lines_are_set_aside(spark, tmp_path):
+    rows = [dict(ticker="A", date=str(day(at)), open=1, high=1, low=1, close=1, volume=1) for at in range(1200)]
+    rows[1100] |= dict(stock_splits=2.0, dividends=0.5, note="late")
+    lines = [*map(json.dumps, [*rows, rows[1100] | dict(note="again"), dict(date=str(day(0)))]), '{"ticker": "A", ']
+    (tmp_path / "bars.json").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "0"}):
+        intake = read_bars(spark, str(tmp_path), "json")
+    noted = clean_bars(intake.rows).dropna(subset="note")
+    assert tuples(noted, "date", "stock_splits", "dividends", "note") == [(day(1100), 2.0, 0.5, "late")]
+    assert tuples(intake.rejected, "reason", "text") == [
+        ("bad_ticker", '{"bar_time":"2024-01-01 00:00:00"}'),
+        ("malformed_line", lines[-1]),
+    ]
+
+
 def test_without_arrival_numbers_the_same_duplicate_is_always_kept(spark):
     schema = "date string, open double, high double, low double, close double, volume bigint"
     rows = [("2024-01-01", 1.0, 1.0, 1.0, float(close), 1) for close in range(6)]
     kept = [
-        tuples(clean_bars(as_landed_rows(stack_series({"A": frame(spark, ordered, schema)}))), "ticker", "close")
+        tuples(clean_bars(as_landed_rows(stack_series({"A": frame(spark, ordered, schema)})).rows), "ticker", "close")
         for ordered in (rows, rows[::-1])
     ]
     assert kept[0] == kept[1] and len(kept[0]) == 1
@@ -63,7 +78,7 @@ def test_a_folder_of_files_loads_in_order_of_arrival_and_quarantines_the_rest(sp
     files = {
         "z/A.csv": f"{HEADER}\n2024-01-01,1,1,1,1,1\n2024-13-01,1,1,1,1,1\n1,2\n",
         "a/A.csv": "volume,close,low,high,open,date\r\n2,2,2,2,2,2024-01-01\r\n6,5,4,3,2,2024-01-02\r\n",
-        "a/B.csv": "<html>busy</html>",
+        "a/B.csv": "<html>\r\n\nbusy\n</html>\n",
         "a/C.csv": HEADER,
     }
     for arrival, (name, text) in enumerate(files.items(), start=1):
@@ -76,7 +91,7 @@ def test_a_folder_of_files_loads_in_order_of_arrival_and_quarantines_the_rest(sp
     assert tuples(spark.read.parquet(f"{tmp_path}/out/quarantine")) == [
         (1, "A", 3, "bad_date", "2024-13-01,1,1,1,1,1"),
         (1, "A", 4, "wrong_field_count", "1,2"),
-        (3, "B", None, "bad_header", "<html>busy</html>"),
+        (3, "B", None, "bad_header", "<html>\r\n\nbusy\n</html>\n"),
     ]
 
 

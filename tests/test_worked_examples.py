@@ -9,6 +9,7 @@ from tests.support import bar, bars_of, column, day, frame, landed, series, tabl
 from tickerloom.operators import calls, exchanges, periods, risk, signals, watchlists
 from tickerloom.operators.adjustments import adjust_closes
 from tickerloom.operators.alignment import align_returns, closes_side_by_side
+from tickerloom.operators.backtests import backtest
 from tickerloom.operators.cleaning import clean_bars
 from tickerloom.workspace import materialize
 
@@ -112,3 +113,27 @@ def test_the_delivery_deadline_includes_both_of_its_ends(spark):
     landings = [(at, 1, day(1) + dt.timedelta(seconds=delay), day(at)) for at, delay in enumerate([-1, 0, 3600, 3601])]
     rows = frame(spark, landings, "seq bigint, fetch_id bigint, landed_at timestamp_ntz, date timestamp_ntz")
     assert tuples(calls.delivery_outcomes(made, rows)) == [(1, day(1), 2, day(2), False), (2, day(1), 0, None, True)]
+
+
+def test_a_signal_is_traded_one_usable_bar_later_at_the_adjusted_close(spark):
+    closes, rsi = [10.0, 0.0, 20.0, 40.0, 30.0, 30.0, 30.0, 10.0, 4.0], [29, 99, 70, 71, 20, 80, 10, None, 99]
+    rows = [bar("A", day(at), close, volume=rsi[at]) for at, close in enumerate(closes)]
+    rows[-1]["stock_splits"] = 2.0
+    signalled = dict(rsi_14=F.col("volume"), ma_7=F.lit(1.0), ma_30=F.lit(1.0))
+    # Bought at 20 and sold at 30, bought and sold at 30, then bought at 10 and held to what was 8 before the split.
+    assert tuples(backtest(clean_bars(landed(spark, rows)).withColumns(signalled))) == [
+        ("A", "rsi", 3, 1, True, pytest.approx(120.0), 80.0),
+        ("A", "trend", 0, 0, False, 100.0, 80.0),
+    ]
+
+
+def test_value_at_risk_is_the_worst_twentieth_of_the_earlier_losses(spark):
+    # A halves on days 1 and 21 and falls by a quarter on days 2 and 22. B joins late and never moves.
+    rows = series("A", [256.0, 128.0, *[96.0] * 19, 48.0, 36.0, -1.0]) + [bar("B", day(9), 5.0)]
+    bars = clean_bars(landed(spark, rows)).withColumns(dict(watchlist_id=F.lit(1), adjusted_close=F.col("close")))
+    assert tuples(risk.historical_risk(bars, min_losses=20).drop("watchlist_id")) == [
+        (day(21).date(), 20, 25.0, 25.0, 25.0, False),
+        (day(22).date(), 21, 12.5, 25.0, 25.0, False),
+    ]
+    rising = risk.historical_risk(bars.where(F.col("date") >= "2024-01-02"), min_losses=19)
+    assert tuples(rising, "observations", "var_percent", "breached") == [(19, 12.5, True), (20, 25.0, False)]

@@ -4,14 +4,18 @@ import argparse
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tickerloom.jobs.folders import run_folder
 from tickerloom.jobs.market import run_market
 from tickerloom.jobs.watchlists import run_watchlists
 from tickerloom.operators.selection import DEFAULT_PERIOD, PERIOD_MONTHS
 from tickerloom.plans.catalog import all_queries
 from tickerloom.session import build_session
+from tickerloom.sinks.stored import VERSIONS_KEPT, superseded_folders
+from tickerloom.sources.bar_folders import FOLDER_READERS
 from tickerloom.sources.bar_tables import read_bars
 from tickerloom.sources.exports import register_exports
 from tickerloom.sources.landed import read_table, table_path
@@ -42,11 +46,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _market(spark: SparkSession, options: argparse.Namespace) -> None:
-    source = read_bars(spark, options.source, options.format, options.zone) if options.format else options.source
+    reader = partial(read_bars, spark, options.source, options.format, options.zone)
+    source = reader if options.format else options.source
     period = None if options.period == WHOLE_HISTORY else options.period
     run_market(spark, source, options.output_dir, options.tickers, period, options.as_of).show()
 
 
+def _folder(spark: SparkSession, options: argparse.Namespace) -> None:
+    run_folder(spark, options.input_dir, options.format, options.output_dir).show()
+
+
 def _watchlists(spark: SparkSession, options: argparse.Namespace) -> None:
     run_watchlists(spark, options.data_dir, options.output_dir, options.sheets).show()
 
@@ -60,7 +69,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    register_exports(spark, options.output_dir)
+    register_exports(spark, options.output_dir, options.watchlist)
     spark.sql(options.statement).show(options.rows, truncate=False)
 
 
@@ -72,6 +81,11 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job.start(*streams, **trigger).awaitTermination()
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in superseded_folders(spark, options.table_dir, options.keep):
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickerloom", description="Jobs and queries on daily price bars.")
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
@@ -91,6 +105,11 @@ def _parser() -> argparse.ArgumentParser:
     market.add_argument("--format", choices=["parquet", "orc", "csv", "json"])
     market.add_argument("--zone", default="UTC", help="with --format: the zone of times without an offset")
 
+    folder = command("folder", _folder, "the run over a folder of downloaded CSV files or of feed messages")
+    folder.add_argument("input_dir")
+    folder.add_argument("output_dir")
+    folder.add_argument("--format", default="csv", choices=FOLDER_READERS)
+
     watchlists = command("watchlists", _watchlists, "the run for every watchlist")
     watchlists.add_argument("data_dir")
     watchlists.add_argument("output_dir")
@@ -105,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, "a SQL statement over the CSV exports of a run")
     sql.add_argument("output_dir")
     sql.add_argument("statement")
+    sql.add_argument("--watchlist", type=int, metavar="ID", help="only that list's tables")
     for showing in (query, sql):
         showing.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
@@ -115,4 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; default: catch up and stop")
     stream.add_argument("--max-files", type=int, help="the most files to take in one batch")
     stream.add_argument("--buckets", type=int, default=64, help="hash buckets of newly created tables")
+
+    superseded = command("superseded", _superseded, "the folders of a stored table that may be deleted")
+    superseded.add_argument("table_dir")
+    superseded.add_argument("--keep", type=int, default=VERSIONS_KEPT, help="how many older versions stay readable")
     return parser

@@ -3,7 +3,8 @@
 Its output folder holds `enriched/` with one CSV per ticker, `performance_summary/`, `top_movers/` and
 `combined_prices/` as CSV, `report/` as JSON, and `audit_log/`. The report is written last and marks the
 other outputs as complete. For the whole market, combined prices are rows of date, ticker and close. For a
-list they have a column per ticker, and `correlation_matrix/` is written too.
+list they have a column per ticker, and `correlation_matrix/` is written too. A run on a user's own files also
+has a `quarantine/` of what could not be read.
 """
 
 import datetime as dt
@@ -13,32 +14,34 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.columns import BAR, ENRICHED, PER_WATCHLIST, REPORT, SUMMARY
+from tickerloom.columns import BAR, ENRICHED, INDICATORS, PER_WATCHLIST, REPORT, SUMMARY
 from tickerloom.correlation.matrices import pair_correlations
 from tickerloom.correlation.packing import pack_watchlists
-from tickerloom.distributed.ranking import with_place
 from tickerloom.jobs.records import input_records, load_records, run_records, run_totals, top_mover_record
 from tickerloom.jobs.sheets import export_combined_prices, export_matrices
 from tickerloom.operators.cleaning import clean_bars
-from tickerloom.operators.indicators import enrich, with_returns
+from tickerloom.operators.indicators import enrich
 from tickerloom.operators.movers import biggest_moves
 from tickerloom.operators.quality import validate
 from tickerloom.operators.selection import DEFAULT_PERIOD, select_tickers, trailing_period
 from tickerloom.operators.series import Series
-from tickerloom.operators.summary import by_return, performers, summarize
-from tickerloom.sinks.audit import AuditLog
+from tickerloom.operators.summary import by_return, performers, summarize_enriched
+from tickerloom.sinks.audit import INFO, WARNING, AuditLog
 from tickerloom.sinks.files import withdraw_report, write_csv, write_json, write_per_ticker
 from tickerloom.sources.exports import read_csv
+from tickerloom.sources.intake import Intake
 from tickerloom.sources.landed import read_table
 from tickerloom.workspace import cached, materialize, run_together
 
 SUMMARY_FILE = ("ticker", *SUMMARY, "issues", "top_moves")
-TICKERS_PER_REPORT_RECORD = 100_000
+
+# A reader may be given as a function, so that a failure to read is recorded like any other.
+Source = str | DataFrame | Intake | Callable[[], Intake]
 
 
 def run_market(
     spark: SparkSession,
-    source: str | DataFrame,
+    source: Source,
     output_dir: str,
     tickers: Sequence[str] | None = None,
     period: str | None = DEFAULT_PERIOD,
@@ -47,12 +50,13 @@ def run_market(
 ) -> DataFrame:
     """Extract, validate, transform and export, and return the summary as written.
 
-    `source` is a data folder or landed rows, and a `period` of None takes the whole history. `after_stage`
-    is told when 'validate', 'enriched' and 'tables' are done. To resume after a failure, call this again:
-    the per-ticker export, the costliest stage, is kept if that attempt finished it from the same bars.
+    `source` is a data folder, landed rows or what a reader of files took in, and a `period` of None takes the
+    whole history. `after_stage` is told when 'validate', 'enriched' and 'tables' are done. To resume after a
+    failure, call this again: the per-ticker export, the costliest stage, is kept if that attempt finished it
+    from the same bars.
     """
     with AuditLog(spark, f"{output_dir}/audit_log").attempt() as audit:
-        landed = read_table(spark, source, "price_bars") if isinstance(source, str) else source
+        landed = _landed_rows(audit, source, output_dir)
         wanted = clean_bars(select_tickers(trailing_period(landed, period, as_of), tickers))
         with cached(Series().arrange(wanted.drop("seq"))) as bars:
             quality = materialize(validate(bars))
@@ -60,29 +64,39 @@ def run_market(
             after_stage("validate")
 
             withdraw_report(spark, f"{output_dir}/report")
-            _export_enriched(audit, bars, f"{output_dir}/enriched")
-            after_stage("enriched")
+            extra = (name for name in bars.columns if name not in ENRICHED)
+            with cached(enrich(bars).select(*ENRICHED, *extra)) as enriched:
+                _export_enriched(audit, enriched, f"{output_dir}/enriched")
+                after_stage("enriched")
 
-            summary = _export_tables(audit, bars, quality, tickers, output_dir)
-            after_stage("tables")
+                summary = _export_tables(audit, enriched, quality, tickers, output_dir)
+                after_stage("tables")
         write_json(market_report(summary, audit.run_timestamp), f"{output_dir}/report")
     return read_csv(spark, f"{output_dir}/performance_summary", SUMMARY_FILE)
 
 
-def market_report(summary: DataFrame, timestamp: str, per_record: int = TICKERS_PER_REPORT_RECORD) -> DataFrame:
-    """The tickers processed, ascending, with the best and the worst performer.
+def market_report(summary: DataFrame, timestamp: str) -> DataFrame:
+    """One record with all tickers processed, ascending, and the best and the worst performer."""
+    record = summary.agg(F.sort_array(F.collect_list("ticker")).alias("tickers_processed"), *performers())
+    return record.withColumn("run_timestamp", F.lit(timestamp)).select(*REPORT)
 
-    This is one record, unless the list is too long for one. It then continues over several, which repeat
-    the other fields.
-    """
-    if summary.count() <= per_record:
-        pages = summary.groupBy()
-    else:
-        pages = with_place(summary.select("ticker"), ["ticker"]).groupBy(F.ceil(F.col("place") / per_record))
-    headline = summary.agg(F.struct(*performers())).scalar()
-    records = pages.agg(F.sort_array(F.collect_list("ticker")).alias("tickers_processed"))
-    stamped = records.withColumns({"run_timestamp": F.lit(timestamp), "headline": headline})
-    return stamped.select("*", "headline.*").select(*REPORT).orderBy(F.get("tickers_processed", 0))
+
+def _landed_rows(audit: AuditLog, source: Source, folder: str) -> DataFrame:
+    """The rows to work on. What a reader set aside replaces the run's `quarantine/`, and is counted in the log."""
+    source = source() if callable(source) else source
+    if isinstance(source, str):
+        return read_table(audit.spark, source, "price_bars")
+    if isinstance(source, DataFrame):
+        return source
+    source.rejected.write.parquet(f"{folder}/quarantine", mode="overwrite")
+    rejected = read_quarantine(audit.spark, folder).count()
+    audit.note("extract", "all", "quarantined", rejected, WARNING if rejected else INFO)
+    return source.rows
+
+
+def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lines and files that a run on a user's own files set aside."""
+    return spark.read.parquet(f"{output_dir}/quarantine")
 
 
 def _record_inputs(audit: AuditLog, quality: DataFrame, tickers: Sequence[str] | None) -> None:
@@ -95,25 +109,24 @@ def _record_inputs(audit: AuditLog, quality: DataFrame, tickers: Sequence[str] |
     audit.append(input_records(requested, quality).unionByName(run_records(totals)))
 
 
-def _export_enriched(audit: AuditLog, bars: DataFrame, path: str) -> None:
+def _export_enriched(audit: AuditLog, enriched: DataFrame, path: str) -> None:
     """Write the per-ticker files, unless the attempt that is being resumed wrote them from the same bars."""
     # A hash skips nulls, so it is also told where they are.
     row_hash = F.xxhash64(F.struct("*"), *map(F.isnull, BAR))
-    count, checksum = bars.agg(F.count("*"), F.bit_xor(row_hash)).first()
+    count, checksum = enriched.drop(*INDICATORS).agg(F.count("*"), F.bit_xor(row_hash)).first()
     fingerprint = f"{count} bars with checksum {checksum}"
     if not audit.resumes_after("load", "enriched", fingerprint):
-        extra = (name for name in bars.columns if name not in ENRICHED)
-        write_per_ticker(enrich(bars).select(*ENRICHED, *extra), path)
+        write_per_ticker(enriched, path)
     audit.note("load", "enriched", "rows", count, detail=fingerprint)
 
 
 def _export_tables(
     audit: AuditLog, bars: DataFrame, quality: DataFrame, tickers: Sequence[str] | None, folder: str
 ) -> DataFrame:
-    """Write the aggregate tables, log their sizes and the biggest move, and return the summary."""
-    movers = materialize(biggest_moves(with_returns(bars)))
+    """Write the aggregate tables of enriched bars, log their sizes and the biggest move, and return the summary."""
+    movers = materialize(biggest_moves(bars))
     summary = materialize(
-        summarize(bars)
+        summarize_enriched(bars)
         .join(quality.select("ticker", "issues"), "ticker")
         .join(movers.groupBy("ticker").agg(F.count("*").alias("top_moves")), "ticker", "left")
         .fillna(0, ["top_moves"])
@@ -126,8 +139,9 @@ def _export_tables(
     if tickers is not None:
         tables |= _export_sheets(bars, tickers, folder)
 
-    sizes = (table.agg(F.lit(name).alias("output"), F.count("*").alias("rows")) for name, table in tables.items())
-    written = load_records(reduce(DataFrame.union, sizes), "output")
+    outputs = reduce(DataFrame.union, (table.select(F.lit(name).alias("output")) for name, table in tables.items()))
+    sizes = outputs.agg(*(F.count_if(F.col("output") == name).alias(name) for name in tables))
+    written = load_records(sizes.unpivot([], list(tables), "output", "rows"), "output")
     audit.append(written.unionByName(top_mover_record(movers), allowMissingColumns=True))
     return summary
 

@@ -1,28 +1,25 @@
 """The two exports that have a column for each ticker, and so need one file per watchlist."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickerloom.correlation.matrices import square_matrices
-from tickerloom.functions.times import month_label
-from tickerloom.operators.alignment import closes_side_by_side
+from tickerloom.correlation.matrices import matrix_rows, square_matrices
+from tickerloom.operators.alignment import closes_side_by_side, list_members
 from tickerloom.sinks.files import write_sheets
 from tickerloom.workspace import materialize
 
-# A sheet too wide for one file is cut by month, or after this many rows of a matrix.
-MATRIX_ROWS_PER_FILE = 1000
-
 
 def export_combined_prices(bars: DataFrame, folder: str) -> DataFrame:
-    """Write each watchlist's closes by date and ticker to `combined_prices/`, and return those rows."""
-    rows = materialize(closes_side_by_side(bars))
-    write_sheets(rows, f"{folder}/combined_prices", "date", "closes", order="date", part=month_label(F.col("date")))
+    """Write each watchlist's closes by date and ticker to `combined_prices/`, and return those rows.
+
+    `bars` should be materialized or cached. They are far smaller than the rows, which are therefore not kept.
+    """
+    rows = closes_side_by_side(bars)
+    write_sheets(rows, list_members(bars), f"{folder}/combined_prices", "date", "closes", order="date")
     return rows
 
 
 def export_matrices(pairs: DataFrame, folder: str) -> DataFrame:
     """Write each watchlist's correlations as a square to `correlation_matrix/`, and return those rows."""
-    rows = materialize(square_matrices(pairs))
-    part = F.format_string("%06d", F.ceil(F.col("list_position") / MATRIX_ROWS_PER_FILE))
-    write_sheets(rows, f"{folder}/correlation_matrix", "ticker", "correlations", order="list_position", part=part)
-    return rows.drop("list_position")
+    rows, path = materialize(matrix_rows(pairs)), f"{folder}/correlation_matrix"
+    write_sheets(rows, list_members(rows), path, "ticker", "correlations", order="list_position")
+    return square_matrices(rows)

@@ -20,15 +20,15 @@ from tickerloom.correlation.packing import pack_watchlists
 from tickerloom.jobs.records import input_records, load_records, run_records, run_totals
 from tickerloom.jobs.sheets import export_combined_prices, export_matrices
 from tickerloom.operators.alignment import in_list_order
-from tickerloom.operators.indicators import enrich, with_returns
+from tickerloom.operators.indicators import enrich
 from tickerloom.operators.movers import biggest_moves
 from tickerloom.operators.quality import validate
 from tickerloom.operators.series import Series
-from tickerloom.operators.summary import by_return, performers, summarize
+from tickerloom.operators.summary import by_return, performers, summarize_enriched
 from tickerloom.operators.watchlists import list_length, listed_tickers, select_bars
 from tickerloom.sinks.audit import AuditLog
-from tickerloom.sinks.files import count_sheet_rows, withdraw_report, write_csv, write_json
-from tickerloom.sources.exports import SHEET_LABELS, read_csv
+from tickerloom.sinks.files import withdraw_report, write_csv, write_json
+from tickerloom.sources.exports import SHEET_LABELS, count_sheet_rows, read_csv
 from tickerloom.sources.landed import read_table
 from tickerloom.workspace import cached, materialize, run_together
 
@@ -47,27 +47,26 @@ def run_watchlists(spark: SparkSession, data_dir: str, output_dir: str, sheets:
             quality = materialize(validate(bars, PER_WATCHLIST))
             record_inputs(audit, watchlists, quality)
             withdraw_report(spark, f"{output_dir}/report")
-            summary = materialize(summarize_members(bars).join(quality.select(*MEMBER, "issues"), MEMBER))
-            run_together(
-                spark,
-                lambda: export_enriched(audit, bars, f"{output_dir}/enriched"),
-                lambda: export_aggregates(bars, summary, output_dir, sheets),
-            )
+            with cached(enrich(bars, PER_WATCHLIST)) as enriched:
+                summary = materialize(summarize_members(enriched).join(quality.select(*MEMBER, "issues"), MEMBER))
+                run_together(
+                    spark,
+                    lambda: export_enriched(audit, enriched, f"{output_dir}/enriched"),
+                    lambda: export_aggregates(enriched, summary, output_dir, sheets),
+                )
         write_json(reports(watchlists, summary, audit.run_timestamp), f"{output_dir}/report")
     return read_csv(spark, f"{output_dir}/performance_summary", columns)
 
 
-def extracted(
-    landed: DataFrame, watchlists: DataFrame, columns: tuple[str, ...] = BAR
-) -> AbstractContextManager[DataFrame]:
+def extracted(landed: DataFrame, watchlists: DataFrame) -> AbstractContextManager[DataFrame]:
     """The watchlists' bars, cached by series and in date order, so that no later window shuffles again."""
-    bars = select_bars(landed, watchlists).select("watchlist_id", "list_position", *columns)
+    bars = select_bars(landed, watchlists).select("watchlist_id", "list_position", *BAR)
     return cached(Series(PER_WATCHLIST).arrange(bars))
 
 
-def summarize_members(bars: DataFrame) -> DataFrame:
+def summarize_members(enriched: DataFrame) -> DataFrame:
     """The summary of each watchlist's tickers, with their `list_position`."""
-    return summarize(bars, PER_WATCHLIST, [F.min("list_position").alias("list_position")])
+    return summarize_enriched(enriched, PER_WATCHLIST, [F.min("list_position").alias("list_position")])
 
 
 def reports(watchlists: DataFrame, summary: DataFrame, timestamp: str) -> DataFrame:
@@ -90,20 +89,20 @@ def record_inputs(audit: AuditLog, watchlists: DataFrame, quality: DataFrame) ->
     audit.append(per_ticker.unionByName(run_records(totals, PER_WATCHLIST)))
 
 
-def export_enriched(audit: AuditLog, bars: DataFrame, path: str) -> None:
+def export_enriched(audit: AuditLog, enriched: DataFrame, path: str) -> None:
     """Write the enriched bars, and log how many of each series the files really hold."""
     columns = ("watchlist_id", *ENRICHED)
-    write_csv(enrich(bars, PER_WATCHLIST).select(*columns), path)
+    write_csv(enriched.select(*columns), path)
     written = read_csv(audit.spark, path, columns).groupBy(*MEMBER).agg(F.count("*").alias("rows"))
     audit.append(load_records(written, "ticker", PER_WATCHLIST))
 
 
 def export_aggregates(bars: DataFrame, summary: DataFrame, folder: str, sheets: bool) -> None:
-    """Write every watchlist's summary, top movers, combined prices and correlations, side by side."""
+    """From enriched bars, write every watchlist's summary, top movers, prices and correlations, side by side."""
     place = F.row_number().over(Window.partitionBy("watchlist_id").orderBy(*by_return()))
     ranked = {
         "performance_summary": summary.drop("list_position").withColumn("place", place),
-        "top_movers": biggest_moves(with_returns(bars, PER_WATCHLIST), PER_WATCHLIST),
+        "top_movers": biggest_moves(bars, PER_WATCHLIST),
     }
     tables = {name: rows.sortWithinPartitions("watchlist_id", "place") for name, rows in ranked.items()}
     pairs = pair_correlations(pack_watchlists(bars), PER_WATCHLIST)

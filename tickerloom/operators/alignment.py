@@ -22,6 +22,15 @@ def in_list_order(*fields: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("list_position", *fields)))
 
 
+def list_members(rows: DataFrame) -> DataFrame:
+    """One row per watchlist, with the `tickers` that it has rows for, in list order."""
+    return rows.groupBy("watchlist_id").agg(_distinct_members()["ticker"].alias("tickers"))
+
+
+def _distinct_members() -> Column:
+    return F.sort_array(F.collect_set(F.struct("list_position", "ticker")))
+
+
 def align_returns(bars: DataFrame, fill: bool = True) -> DataFrame:
     """Each ticker's unrounded return on every calendar date. With `fill`, closes are carried over holes."""
     series = Series((*PER_WATCHLIST, "share"))
@@ -70,10 +79,8 @@ def closes_side_by_side(bars: DataFrame) -> DataFrame:
     """
     bars = bars.withColumn("month", month_number(F.col("date")))
     members = (
-        bars.groupBy("watchlist_id", "ticker", "list_position")
-        .agg(F.min("month").alias("first"), F.max("month").alias("last"))
-        .groupBy("watchlist_id")
-        .agg(in_list_order("ticker").alias("members"), F.sequence(F.min("first"), F.max("last")).alias("month"))
+        bars.groupBy("watchlist_id")
+        .agg(_distinct_members().alias("members"), F.sequence(F.min("month"), F.max("month")).alias("month"))
         .withColumn("month", F.explode("month"))
     )
     dates = (

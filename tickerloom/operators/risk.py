@@ -1,9 +1,9 @@
-"""Risk measures: drawdowns, exposure to a benchmark, and the tails of the market's returns."""
+"""Risk measures: drawdowns, exposure to a benchmark, value at risk, and the tails of the market's returns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.columns import BAR_KEY
+from tickerloom.columns import BAR_KEY, PER_WATCHLIST
 from tickerloom.distributed.joins import broadcast_if_small
 from tickerloom.functions.numeric import percent_change, round_even
 from tickerloom.functions.times import month_label
@@ -12,6 +12,11 @@ from tickerloom.operators.series import Series
 from tickerloom.operators.summary import ALL
 
 BETA_BARS = 30
+
+# Value at risk is the loss that one day in so many exceeds. It is estimated once there are so many earlier days.
+DAYS_PER_BREACH = 20
+MIN_EARLIER_LOSSES = 30
+
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
@@ -56,6 +61,38 @@ def benchmark_exposure(bars: DataFrame, benchmark: str, length: int = BETA_BARS)
     )
 
 
+def historical_risk(bars: DataFrame, min_losses: int = MIN_EARLIER_LOSSES) -> DataFrame:
+    """Per watchlist and UTC day: its loss, and the value at risk and expected shortfall of all earlier days.
+
+    `bars` have an `adjusted_close`, and count if their close is positive. The members are weighted equally every
+    day, and one without a new price does not move. A day's own loss never enters its estimates.
+    """
+    series, day, price = Series(PER_WATCHLIST), F.col("date").cast("date"), F.col("adjusted_close")
+    closing = bars.where("close > 0").withColumn("is_last", ~series.following(day).eqNullSafe(day)).where("is_last")
+    before = series.previous(price)
+    moves = closing.withColumns({"utc_day": day, "joins": before.isNull(), "gain": F.try_divide(price, before) - 1})
+    days = moves.groupBy("watchlist_id", "utc_day").agg(
+        F.zeroifnull(F.sum("gain")).alias("gain"), F.count_if("joins").alias("joining")
+    )
+
+    # The longest period bounds a watchlist's days, and with them these frames.
+    ordered = Window.partitionBy("watchlist_id").orderBy("utc_day")
+    members = F.sum("joining").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    loss = F.when(F.row_number().over(ordered) > 1, -100 * (F.col("gain") / members) + 0.0)
+    earlier = F.collect_list("loss_percent").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    pasts = days.withColumn("loss_percent", loss).withColumn("earlier", earlier).where(F.size("earlier") >= min_losses)
+    worst = F.slice(F.reverse(F.sort_array("earlier")), 1, F.ceil(F.size("earlier") / DAYS_PER_BREACH).cast("int"))
+    return pasts.withColumn("worst", worst).select(
+        "watchlist_id",
+        "utc_day",
+        F.size("earlier").cast("bigint").alias("observations"),
+        "loss_percent",
+        F.array_min("worst").alias("var_percent"),
+        (F.aggregate("worst", F.lit(0.0), lambda total, one: total + one) / F.size("worst")).alias("shortfall_percent"),
+        (F.col("loss_percent") > F.array_min("worst")).alias("breached"),
+    )
+
+
 def return_quantiles(bars: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Quantiles of daily returns per month and overall, each within `rank_error` of its true position."""
     estimates = F.percentile_approx("daily_return_percent", list(QUANTILES.values()), round(1 / rank_error))

@@ -12,7 +12,7 @@ from tickerloom.functions.numeric import percent_change
 from tickerloom.operators.quality import issue_counts, with_gap_days
 from tickerloom.operators.rankings import risk_columns
 from tickerloom.operators.series import Series
-from tickerloom.operators.summary import summarize
+from tickerloom.operators.summary import summarize_enriched
 from tickerloom.operators.watchlists import listed_tickers
 from tickerloom.workspace import materialize
 
@@ -138,7 +138,7 @@ def screen(enriched: DataFrame, listings: DataFrame, watchlists: DataFrame) -> D
     ]
     followers = listed_tickers(watchlists).groupBy("ticker").agg(F.count("*").alias("watchlist_count"))
     return (
-        summarize(with_gap_days(enriched), extra=extra)
+        summarize_enriched(with_gap_days(enriched), extra=extra)
         .join(listings, "ticker", "left")
         .join(followers, "ticker", "left")
         .select(

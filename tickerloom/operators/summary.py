@@ -23,7 +23,7 @@ def summarize(
     First and last go by date and do not skip nulls. Volatility and RSI equal those that `enrich` gives the
     last bar, but are computed for that bar only.
     """
-    series, close, returns = Series(scope), F.col("close"), F.col("daily_return_percent")
+    series, close = Series(scope), F.col("close")
     stepped = bars.withColumns(
         {**return_columns(series, fill), "_change": close - series.previous(close), "_age": series.bars_after()}
     )
@@ -32,18 +32,28 @@ def summarize(
         recent = F.when(F.col("_age") < length, value)
         return F.when(F.count(recent) == length, F.sum(recent))
 
-    mean_return = from_units(F.rint(F.avg(to_units(returns, RETURN_DIGITS))), RETURN_DIGITS)
-    return stepped.groupBy(*series.keys).agg(
-        round_even(F.min_by(close, "date"), 2).alias("start_price"),
-        round_even(F.max_by(close, "date"), 2).alias("end_price"),
+    figures = _figures(volatility(final_total, F.col("daily_return_percent")), rsi(final_total, F.col("_change")))
+    return stepped.groupBy(*series.keys).agg(*figures, *extra)
+
+
+def summarize_enriched(enriched: DataFrame, scope: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
+    """The same summary from bars that have their indicators already. It needs no window."""
+    figures = _figures(F.max_by("volatility_30d_percent", "date"), F.max_by("rsi_14", "date"))
+    return enriched.groupBy(*Series(scope).keys).agg(*figures, *extra)
+
+
+def _figures(last_volatility: Column, last_rsi: Column) -> list[Column]:
+    mean_return = F.rint(F.avg(to_units(F.col("daily_return_percent"), RETURN_DIGITS)))
+    return [
+        round_even(F.min_by("close", "date"), 2).alias("start_price"),
+        round_even(F.max_by("close", "date"), 2).alias("end_price"),
         round_even(F.max_by("cumulative_return_percent", "date"), 2).alias("cumulative_return_percent"),
-        mean_return.alias("avg_daily_return_percent"),
-        volatility(final_total, returns).alias("volatility_30d_percent"),
-        round_even(rsi(final_total, F.col("_change")), 1).alias("rsi_14"),
+        from_units(mean_return, RETURN_DIGITS).alias("avg_daily_return_percent"),
+        last_volatility.alias("volatility_30d_percent"),
+        round_even(last_rsi, 1).alias("rsi_14"),
         truncated_mean(F.col("volume")).alias("avg_volume"),
         F.count("*").alias("trading_days"),
-        *extra,
-    )
+    ]
 
 
 def by_return() -> list[Column]:

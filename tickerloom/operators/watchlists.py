@@ -1,6 +1,7 @@
 """Watchlists: each is a list of tickers and a period, and all are worked on at once.
 
-A popular ticker is on a large share of the lists, so joins between lists and bars are salted.
+A popular ticker is on a large share of the lists, so joins between lists and bars are salted, unless the
+requests were counted and are few enough to go to the bars.
 """
 
 import datetime as dt
@@ -54,49 +55,52 @@ def _in_period() -> Column:
     return (F.col("date") >= F.col("start")) & (F.col("date") < F.col("end"))
 
 
-def select_bars(landed: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """Each watchlist's clean bars within its period, with `list_position` and the period's `end`."""
+def select_bars(landed: DataFrame, watchlists: DataFrame, bars: DataFrame | None = None) -> DataFrame:
+    """Each watchlist's clean bars within its period, with `list_position` and the period's `end`.
+
+    They are taken from `bars` if those are given, as they must be for values that depend on the whole history.
+    """
     wanted = materialize(requests(watchlists, latest_day(landed)).drop("bad_period", "tickers_requested"))
-    joined = salted_join(wanted, clean_bars(_rows_in_demand(landed, wanted)), "ticker", spread_by="watchlist_id")
+    count, *ends = wanted.agg(F.count("*"), *map(F.unix_micros, _span())).first()
+    few = count <= MAX_BROADCAST_ROWS
+    if bars is None:
+        # The span of all requests reaches the scan. If they are few, each ticker's own applies before the shuffle.
+        time = F.col("bar_time")
+        rows = landed.where(time.between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends)))
+        spans = wanted.groupBy("ticker").agg(*_span()).toDF("wanted", "start", "end")
+        asked_for = (F.col("ticker") == F.col("wanted")) & time.between(F.col("start"), F.col("end"))
+        bars = clean_bars(rows.join(F.broadcast(spans), asked_for, "left_semi") if few else rows)
+    joined = bars.join(F.broadcast(wanted), "ticker") if few else salted_join(wanted, bars, "ticker", "watchlist_id")
     return joined.where(_in_period()).drop("start")
 
 
-def _rows_in_demand(landed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Leave out, before the first shuffle, landed rows that no watchlist asks for.
-
-    The span of all requests always applies, and reaches the scan. Each ticker's own span applies as well
-    if the tickers are few enough to broadcast.
-    """
-    span = [day_start(F.min("start").cast("date")).alias("start"), day_start(F.max("end").cast("date")).alias("end")]
-    spans = wanted.groupBy(F.col("ticker").alias("wanted")).agg(*span)
-    tickers, *ends = spans.agg(F.count("*"), F.unix_micros(F.min("start")), F.unix_micros(F.max("end"))).first()
-    time = F.col("bar_time")
-    rows = landed.where(time.between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends)))
-    if tickers > MAX_BROADCAST_ROWS:
-        return rows
-    asked_for = (F.col("ticker") == F.col("wanted")) & time.between(F.col("start"), F.col("end"))
-    return rows.join(F.broadcast(spans), asked_for, "left_semi")
+def _span() -> list[Column]:
+    """Aggregates over requests: the instants at which the first one starts and the last one ends."""
+    return [day_start(F.min("start").cast("date")), day_start(F.max("end").cast("date"))]
 
 
 def coverage(landed: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """For every requested ticker, whether it loaded, and if not, why."""
-    wanted = requests(watchlists, latest_day(landed))
+    """For every requested ticker, whether it loaded, and if not, why.
+
+    Bars are counted once for each distinct ticker and period, of which the calendar allows a ticker only so many.
+    """
+    wanted = materialize(requests(watchlists, latest_day(landed)))
+    wanted = wanted.withColumn("span", F.struct("ticker", "start", "end"))
     dates = clean_bars(landed).select("ticker", "date")
-    kept_date = F.when(_in_period(), F.col("date"))
-    found = (
-        salted_join(wanted, dates, "ticker", spread_by="watchlist_id", how="left")
-        .groupBy("watchlist_id", "ticker", "bad_period", "tickers_requested")
-        .agg(
-            F.count("date").alias("all_bars"),
-            F.count(kept_date).alias("row_count"),
-            F.min(kept_date).alias("first_date"),
-            F.max(kept_date).alias("last_date"),
-        )
+    counts = (
+        wanted.select("span", "span.*")
+        .distinct()
+        .join(dates.withColumnRenamed("ticker", "traded"), (F.col("ticker") == F.col("traded")) & _in_period())
+        .groupBy("span")
+        .agg(F.count("*").alias("row_count"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     )
+    known = landed.select("ticker", F.lit(True).alias("known")).distinct()
+    spans = wanted.select("span", "ticker").distinct().join(counts, "span", "left").join(known, "ticker", "left")
+    found = salted_join(wanted, spans.drop("ticker"), "span", spread_by="watchlist_id").fillna(0, ["row_count"])
     loaded = F.col("row_count") > 0
     reason = (
         F.when(F.col("bad_period"), "bad_period")
-        .when(F.col("all_bars") == 0, "unknown_ticker")
+        .when(F.col("known").isNull(), "unknown_ticker")
         .when(~loaded, "no_bars_in_period")
     )
     return found.select(

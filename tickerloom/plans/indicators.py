@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.columns import BAR_KEY, ENRICHED
 from tickerloom.operators import signals
 from tickerloom.operators.adjustments import adjust_closes
+from tickerloom.operators.backtests import backtest
 from tickerloom.operators.indicators import enrich, with_returns
 from tickerloom.operators.periods import resample
 from tickerloom.operators.smoothing import smooth
@@ -62,3 +63,8 @@ def signal_screener(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each ticker's return, risk, signals, liquidity, data quality and followers in one row."""
     listings, watchlists = (read_table(spark, data_dir, name) for name in ("listings", "watchlists"))
     return signals.screen(enrich_bars(spark, data_dir), listings, watchlists)
+
+
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade every ticker on its trend and RSI signals, and set the outcome beside buying and holding."""
+    return backtest(enrich_bars(spark, data_dir))

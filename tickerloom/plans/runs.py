@@ -6,21 +6,27 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.columns import BAR, BAR_KEY, ENRICHED, PER_WATCHLIST, REPORT
+from tickerloom.columns import BAR, ENRICHED, MOVE, PER_WATCHLIST, REPORT
 from tickerloom.jobs import watchlists as watchlist_job
 from tickerloom.jobs.market import run_market
 from tickerloom.operators.cleaning import clean_bars
-from tickerloom.operators.indicators import enrich, with_returns
+from tickerloom.operators.indicators import enrich
 from tickerloom.operators.movers import biggest_moves
 from tickerloom.operators.periods import month_end_summaries
 from tickerloom.operators.quality import validate
 from tickerloom.operators.selection import DEFAULT_PERIOD, trailing_period
-from tickerloom.operators.series import Series
-from tickerloom.operators.summary import by_return, summarize
+from tickerloom.operators.summary import by_return, summarize_enriched
 from tickerloom.plans.inputs import landed_rows, listed_bars, market_bars
 from tickerloom.sinks.audit import AuditLog, read_audit_log, run_timestamp
 from tickerloom.sinks.files import with_legacy_headers, write_csv, write_json, write_per_ticker
-from tickerloom.sources.exports import read_csv, read_json, register_exports
+from tickerloom.sources.exports import (
+    SHEET_LABELS,
+    read_csv,
+    read_export,
+    read_json,
+    read_sheet_cells,
+    register_exports,
+)
 from tickerloom.sources.landed import read_table
 from tickerloom.workspace import cached, materialize, new_folder, run_together
 
@@ -39,6 +45,28 @@ LATEST_FROM_EXPORTS = """
     FROM performance_summary JOIN series USING (ticker) LEFT JOIN moves USING (ticker)
 """
 
+# A query across a watchlist's four exports: each member's closes, closest partner, return and number of top moves.
+MEMBERS_FROM_EXPORTS = """
+    WITH closes AS (
+        SELECT watchlist_id, ticker, count(*) AS price_rows, count(close) AS close_count,
+               max_by(close, date) FILTER (WHERE close IS NOT NULL) AS last_close,
+               max(date) FILTER (WHERE close IS NOT NULL) AS last_close_date
+        FROM {combined_prices} GROUP BY ALL
+    ), partners AS (
+        SELECT watchlist_id, ticker_a AS ticker, min_by(ticker_b, (-correlation, ticker_b)) AS closest_ticker,
+               max(correlation) AS closest_correlation
+        FROM {correlation_matrix} WHERE ticker_a != ticker_b AND correlation IS NOT NULL GROUP BY ALL
+    ), moves AS (
+        SELECT watchlist_id, ticker, count(*) AS mover_rows FROM {top_movers} GROUP BY ALL
+    )
+    SELECT watchlist_id, ticker, price_rows, close_count, last_close, last_close_date, closest_ticker,
+           closest_correlation, cumulative_return_percent, coalesce(mover_rows, 0) AS mover_rows
+    FROM closes
+    JOIN {performance_summary} USING (watchlist_id, ticker)
+    LEFT JOIN partners USING (watchlist_id, ticker)
+    LEFT JOIN moves USING (watchlist_id, ticker)
+"""
+
 
 class DrillInterruption(RuntimeError):
     """The planned failure of a restart drill."""
@@ -97,17 +125,29 @@ def export_enriched(
 def export_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every watchlist's four aggregate tables as CSV, and count the rows in the files."""
     folder = output_dir or new_folder(spark, "tables")
-    watchlists = read_table(spark, data_dir, "watchlists")
-    needed = (*BAR_KEY, "close", "volume")
-    with watchlist_job.extracted(landed_rows(spark, data_dir), watchlists, needed) as bars:
-        watchlist_job.export_aggregates(bars, watchlist_job.summarize_members(bars), folder, sheets=True)
+    _export_sheets(spark, data_dir, folder)
     return watchlist_job.read_manifest(spark, folder)
 
 
+def query_watchlist_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export every watchlist's four aggregate tables, open the files as SQL tables, and query across them."""
+    folder = output_dir or new_folder(spark, "tables")
+    _export_sheets(spark, data_dir, folder)
+    sheets = {name: read_sheet_cells(spark, folder, name) for name in SHEET_LABELS}
+    tables = {name: read_export(spark, f"{folder}/{name}") for name in ("performance_summary", "top_movers")}
+    return spark.sql(MEMBERS_FROM_EXPORTS, **sheets, **tables)
+
+
+def _export_sheets(spark: SparkSession, data_dir: str, folder: str) -> None:
+    needed = ("watchlist_id", "list_position", *MOVE, "cumulative_return_percent", "volatility_30d_percent", "rsi_14")
+    with cached(enrich(listed_bars(spark, data_dir), PER_WATCHLIST).select(*needed)) as enriched:
+        watchlist_job.export_aggregates(enriched, watchlist_job.summarize_members(enriched), folder, sheets=True)
+
+
 def run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a JSON record per watchlist with its tickers and its best and worst performer."""
     path = f"{output_dir or new_folder(spark, 'report')}/report"
-    summary = watchlist_job.summarize_members(listed_bars(spark, data_dir))
+    summary = watchlist_job.summarize_members(enrich(listed_bars(spark, data_dir), PER_WATCHLIST))
     write_json(watchlist_job.reports(read_table(spark, data_dir, "watchlists"), summary, run_timestamp()), path)
     return read_json(spark, path, ("watchlist_id", *REPORT))
 
@@ -119,7 +159,7 @@ def audit_trail(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         watchlists = read_table(spark, data_dir, "watchlists")
         with watchlist_job.extracted(landed_rows(spark, data_dir), watchlists) as bars:
             watchlist_job.record_inputs(audit, watchlists, materialize(validate(bars, PER_WATCHLIST)))
-            watchlist_job.export_enriched(audit, bars, f"{folder}/enriched")
+            watchlist_job.export_enriched(audit, enrich(bars, PER_WATCHLIST), f"{folder}/enriched")
     return audit.records().where(F.col("watchlist_id").isNotNull()).drop("detail", "run_id")
 
 
@@ -130,12 +170,12 @@ def sql_over_exports(spark: SparkSession, data_dir: str, output_dir: str | None
     def export(name: str, table: DataFrame) -> None:
         write_csv(with_legacy_headers(table, capitals=name == "enriched"), f"{folder}/{name}")
 
-    with cached(Series().arrange(market_bars(spark, data_dir).select(*BAR))) as bars:
+    with cached(enrich(market_bars(spark, data_dir).select(*BAR))) as bars:
         run_together(
             spark,
-            lambda: export("enriched", enrich(bars)),
-            lambda: export("performance_summary", materialize(summarize(bars)).orderBy(*by_return())),
-            lambda: export("top_movers", biggest_moves(with_returns(bars))),
+            lambda: export("enriched", bars),
+            lambda: export("performance_summary", materialize(summarize_enriched(bars)).orderBy(*by_return())),
+            lambda: export("top_movers", biggest_moves(bars)),
         )
     register_exports(spark, folder)
     return spark.sql(LATEST_FROM_EXPORTS)

@@ -1,6 +1,6 @@
 -- Each downloaded file's non-empty lines, header and status.
 WITH split AS (
-    SELECT file_id, regexp_replace(file_name, '\.csv\z', '') AS ticker,
+    SELECT file_id, content, regexp_replace(file_name, '\.csv\z', '') AS ticker,
            [regexp_replace(line, '\r\z', '')
             FOR line IN string_split(regexp_replace(coalesce(content, ''), '\A\x{FEFF}', ''), chr(10))
             IF line NOT IN ('', chr(13))] AS lines

@@ -4,7 +4,7 @@ WITH refused AS (
     FROM bar_messages
     WHERE message_id NOT IN (SELECT message_id FROM (${accepted_messages}))
 )
-SELECT 'files' AS source, file_id AS input_id, NULL::INTEGER AS line_number, status AS reason, lines[1] AS text
+SELECT 'files' AS source, file_id AS input_id, NULL::INTEGER AS line_number, status AS reason, content AS text
 FROM (${file_layouts})
 WHERE status <> 'loaded'
 UNION ALL

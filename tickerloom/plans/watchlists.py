@@ -6,8 +6,11 @@ from tickerloom.columns import BAR_KEY, OHLCV
 from tickerloom.correlation.packing import pack_watchlists
 from tickerloom.jobs.sheets import export_combined_prices
 from tickerloom.models.risk_parity import equal_risk_weights
+from tickerloom.operators.adjustments import adjust_closes
 from tickerloom.operators.alignment import align_returns
-from tickerloom.operators.watchlists import coverage, equal_weight_index
+from tickerloom.operators.cleaning import clean_bars
+from tickerloom.operators.risk import historical_risk
+from tickerloom.operators.watchlists import coverage, equal_weight_index, select_bars
 from tickerloom.plans.inputs import landed_rows, listed_bars, listed_closes
 from tickerloom.sources.landed import read_table
 from tickerloom.workspace import new_folder
@@ -38,6 +41,12 @@ def watchlist_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return equal_weight_index(listed_bars(spark, data_dir))
 
 
+def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each watchlist's one-day 95 percent value at risk from its past, and mark the days that broke it."""
+    landed, watchlists = landed_rows(spark, data_dir), read_table(spark, data_dir, "watchlists")
+    return historical_risk(select_bars(landed, watchlists, adjust_closes(clean_bars(landed))))
+
+
 def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight each watchlist's tickers so that all contribute the same share of its risk."""
     return equal_risk_weights(pack_watchlists(listed_closes(spark, data_dir)))

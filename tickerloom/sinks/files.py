@@ -1,8 +1,9 @@
 """CSV and JSON exports. Each replaces its own earlier output, and reads back without loss."""
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.cells import as_cell
 from tickerloom.workspace import Folder, hadoop_settings, task_count
 
 CSV_OPTIONS = {
@@ -21,9 +22,6 @@ LEGACY_HEADERS = ("Date", "Ticker", "Open", "High", "Low", "Close", "Volume", "M
 
 MAX_FOLDER_NAME = 64
 
-# A watchlist with more tickers than this has its sheet cut into several files, written by several tasks.
-MAX_SHEET_WIDTH = 2000
-
 
 def with_legacy_headers(table: DataFrame, capitals: bool = False) -> DataFrame:
     """Spell `_percent` as `_%`, and with `capitals` the bar and indicator names as enriched files had them."""
@@ -48,8 +46,11 @@ def withdraw_report(spark: SparkSession, path: str) -> None:
 
 
 def write_per_ticker(bars: DataFrame, path: str) -> None:
-    """One file per ticker, in date order, under `symbol=<ticker>/`. Other tickers' files stay as they are."""
-    # The file itself holds the exact ticker, so the folder only needs a safe and distinct name.
+    """One file per ticker, in date order, under `symbol=<ticker>/`. Other tickers' files stay as they are.
+
+    The file holds the exact ticker, so the folder only needs a safe and distinct name: the ticker URL-encoded with
+    `~` for `%`, or its SHA-256 if that is empty or longer than 64 characters.
+    """
     encoded = F.translate(F.url_encode("ticker"), "%", "~")
     symbol = F.when(F.length(encoded).between(1, MAX_FOLDER_NAME), encoded).otherwise(F.sha2("ticker", 256))
     ordered = bars.repartition("ticker").withColumn("symbol", symbol).sortWithinPartitions("symbol", "date")
@@ -57,40 +58,22 @@ def write_per_ticker(bars: DataFrame, path: str) -> None:
     Folder(bars.sparkSession, path).create()
 
 
-def write_sheets(
-    rows: DataFrame,
-    path: str,
-    label: str,
-    values: str,
-    order: str,
-    part: Column,
-    max_width: int = MAX_SHEET_WIDTH,
-) -> None:
-    """One CSV per watchlist under `sheet=<id>/`: a `label` column, then one named after each of `tickers`.
+def write_sheets(rows: DataFrame, members: DataFrame, path: str, label: str, values: str, order: str) -> None:
+    """One CSV per watchlist under `sheet=<id>/`: a `label` column, then one named after each of its tickers.
 
-    Every sheet has its own columns, so its lines are built by expressions, and one job writes them for
-    all watchlists. An overly wide sheet is cut by `part` into `sheet=<id>.<part>/`. `rows` is read twice.
+    `members` has one row per watchlist with its `tickers`, and `rows` has their `values` in that order. Every
+    sheet has its own columns, so its lines are built by expressions, and one job writes them for all watchlists.
+    Only finished lines go to the task that writes a sheet, however wide it is.
     """
-    sheet = F.concat_ws(".", "watchlist_id", F.when(F.size("tickers") > max_width, part))
-    rows = rows.withColumn("sheet", sheet)
-    header = F.concat_ws(",", F.lit(label), F.transform("tickers", _quoted))
+    header = F.concat_ws(",", F.lit(label), F.transform("tickers", lambda ticker: as_cell(ticker, label)))
     cells = F.array_join(F.col(values).cast("array<string>"), ",", "")
-    line = F.concat_ws(",", _quoted(F.col(label).cast("string")), cells)
-    headers = rows.select("sheet", "tickers").distinct().select("sheet", F.lit(None), header)
-    lines = rows.select("sheet", F.col(order).alias("order"), line.alias("line")).union(headers)
-    sheets = lines.repartition(task_count(rows.sparkSession), "sheet")
+    line = F.concat_ws(",", as_cell(F.col(label).cast("string"), label), cells)
+    lines = rows.select("watchlist_id", order, line).union(members.select("watchlist_id", F.lit(None), header))
+    sheets = lines.toDF("sheet", "order", "line").repartition(task_count(rows.sparkSession), "sheet")
     ordered = sheets.sortWithinPartitions("sheet", F.asc_nulls_first("order")).drop("order")
     _writer(ordered).options(**VERBATIM_OPTIONS, maxRecordsPerFile=0).partitionBy("sheet").csv(path)
 
 
-def count_sheet_rows(spark: SparkSession, path: str) -> DataFrame:
-    """`watchlist_id`, `row_count` and `location` of the sheets found in a folder."""
-    files = spark.read.schema("value string, sheet string").text(path).groupBy("sheet").count()
-    watchlist = F.substring_index("sheet", ".", 1).cast("bigint").alias("watchlist_id")
-    location = F.concat(F.lit(f"{path}/sheet="), F.regexp_replace("sheet", r"\..*", ".*")).alias("location")
-    return files.groupBy(watchlist, location).agg(F.sum(F.col("count") - 1).alias("row_count"))
-
-
 def _writer(rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
     """A writer that replaces the whole export, or with 'dynamic' only the partitions that it writes.
 
@@ -102,10 +85,3 @@ def _writer(rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
         return writer
     plain_files = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
     return writer.options(**plain_files)
-
-
-def _quoted(name: Column) -> Column:
-    """A name as a cell of a sheet. Control characters become spaces, so that a row is always one line."""
-    name = F.regexp_replace(name, r"\p{Cntrl}", " ")
-    in_quotes = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(name.rlike('[",#]|^$'), in_quotes).otherwise(name)

@@ -1,6 +1,6 @@
 """The push feed: one JSON object per bar, stamped in the exchange's local time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, OHLCV, PRICES
@@ -17,8 +17,11 @@ PAYLOAD_SCHEMA = (
 MESSAGE_BAR = (*BAR_KEY, *OHLCV, "message_id")
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """One row per delivery: its bar in UTC, or the `reason` for rejecting it and its `payload`."""
+def parse_messages(messages: DataFrame, with_extras: bool = False) -> DataFrame:
+    """One row per delivery: its bar in UTC, or the `reason` for rejecting it and its `payload`.
+
+    `with_extras` adds `extras`: the `key` and `value` of every other field, with nested values as JSON.
+    """
     # `from_json` stops at the end of the first value and overlooks what follows. So the payload goes into
     # a list, ahead of a marker that it cannot contain; it is one complete value if the marker comes second.
     marker = F.xxhash64("payload").cast("string")
@@ -54,9 +57,15 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         parse_volume(F.col("bar.volume")).alias("volume"),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
+        *([_other_fields().alias("extras")] if with_extras else []),
     )
 
 
+def _other_fields() -> Column:
+    fields = F.map_entries(F.from_json("payload", "map<string, string>"))
+    return F.filter(fields, lambda field: ~field.key.isin(*BAR_KEY, "tz", *OHLCV))
+
+
 def accepted_messages(parsed: DataFrame) -> DataFrame:
     """Every accepted delivery, copies included."""
     return parsed.where(F.col("reason").isNull()).select(*MESSAGE_BAR)

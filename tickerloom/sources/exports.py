@@ -1,5 +1,6 @@
 """Exported CSV and JSON files read back as typed tables."""
 
+import logging
 from collections.abc import Iterable
 from itertools import islice
 
@@ -7,11 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.columns import TYPES, MissingColumnsError, canonical_name, schema_of
+from tickerloom.functions.cells import as_name, split_cells
 from tickerloom.workspace import Folder
 
-CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+# A value that does not fit its column fails the query; Spark's default would quietly read it as null.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
 SHEET_LABELS = {"combined_prices": "date", "correlation_matrix": "ticker"}
-CSV_TABLES = ("enriched", "performance_summary", "top_movers", *SHEET_LABELS)
+# What a sheet's row, column and value are called once it has a row for each cell.
+SHEET_CELLS = {
+    "combined_prices": ("date", "ticker", "close"),
+    "correlation_matrix": ("ticker_a", "ticker_b", "correlation"),
+}
+AGGREGATE_TABLES = ("performance_summary", "top_movers", *SHEET_LABELS)
+CSV_TABLES = ("enriched", *AGGREGATE_TABLES)
+
+log = logging.getLogger(__name__)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
@@ -37,30 +48,80 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_sheet(spark: SparkSession, path: str, label: str) -> DataFrame:
-    """Read a CSV whose first column is the `label`, 'date' or 'ticker', and whose others are named after tickers."""
-    text = spark.read.options(**CSV_OPTIONS).csv(path)
-    tickers = text.columns[1:]
-    # A ticker may hold dots and other signs that mean something in a column name.
-    numbered = text.toDF(label, *(f"ticker_{index}" for index in range(len(tickers))))
-    values = (F.col(name).cast("double") for name in numbered.columns[1:])
-    return numbered.select(F.col(label).cast(TYPES[label]), *values).toDF(label, *tickers)
-
+    """Read a CSV whose first column is the `label`, 'date' or 'ticker', and whose others are named after tickers.
 
-def register_exports(spark: SparkSession, folder: str) -> list[str]:
-    """Make the CSV exports in a run's folder available to `spark.sql`, and return the names of the views.
-
-    The sheets of several watchlists have no columns in common and make no view; `read_sheet` reads one.
+    The names are exact. To tell two apart that differ only in case, set `spark.sql.caseSensitive`.
+    """
+    header = spark.read.text(path).select(F.transform(split_cells(F.col("value")), as_name)).first()
+    if header is None or header[0][0] != label:
+        raise MissingColumnsError(f"{path} holds no sheet that starts with a column {label}")
+    names = header[0]
+    schema = ", ".join([schema_of(label), *(f"cell_{index} double" for index in range(1, len(names)))])
+    sheet = spark.read.schema(schema).options(**CSV_OPTIONS, maxColumns=len(names) + 1).csv(path)
+    return _restore_empty_ticker(sheet).toDF(*names)
+
+
+def read_sheet_cells(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The sheets of all watchlists as one table, with a row for each cell, empty ones included."""
+    label, (row, column, value) = SHEET_LABELS[name], SHEET_CELLS[name]
+    lines = _sheet_lines(spark, f"{folder}/{name}").withColumn("cells", split_cells(F.col("line")))
+    is_header = F.col("line").startswith(f"{label},")
+    cells = F.posexplode(F.slice("cells", 2, F.size("cells"))).alias("index", "cell")
+    headers = lines.where(is_header).select("watchlist_id", cells).withColumn(column, as_name(F.col("cell")))
+    rows = lines.where(~is_header).withColumn(row, as_name(F.col("cells")[0]).cast(TYPES[label]))
+    joined = rows.select("watchlist_id", row, cells).join(headers.drop("cell"), ["watchlist_id", "index"])
+    return joined.select("watchlist_id", row, column, F.nullif("cell", F.lit("")).cast("double").alias(value))
+
+
+def count_sheet_rows(spark: SparkSession, path: str) -> DataFrame:
+    """`watchlist_id`, `row_count` and `location` of the sheets found in a folder."""
+    sheets = _sheet_lines(spark, path).groupBy("watchlist_id").agg((F.count("*") - 1).alias("row_count"))
+    return sheets.withColumn("location", F.concat(F.lit(f"{path}/sheet="), "watchlist_id"))
+
+
+def open_exports(spark: SparkSession, folder: str, watchlist_id: int | None = None) -> dict[str, DataFrame]:
+    """The CSV exports in a run's folder, by name.
+
+    With a `watchlist_id` these are that list's tables, and it is an error if one of the four aggregates is missing.
+    Without, a missing table is logged as a warning. One sheet has a column per ticker; those of several lists have
+    no columns in common, and come with a row for each cell.
     """
-    views = {}
-    for name in CSV_TABLES:
-        entries = list(islice(Folder(spark, f"{folder}/{name}").names(), 2))
-        if entries and not entries[0].startswith("sheet="):
-            views[name] = read_export(spark, f"{folder}/{name}")
-        elif len(entries) == 1:
-            views[name] = read_sheet(spark, f"{folder}/{name}/{entries[0]}", SHEET_LABELS[name])
-    for name, table in views.items():
+    tables = {name: _open_export(spark, folder, name, watchlist_id) for name in CSV_TABLES}
+    missing = [name for name, table in tables.items() if table is None]
+    if watchlist_id is not None and set(missing) & set(AGGREGATE_TABLES):
+        raise FileNotFoundError(f"{folder} has no {', '.join(missing)} for watchlist {watchlist_id}")
+    if missing:
+        log.warning("%s has no export of %s", folder, ", ".join(missing))
+    return {name: table for name, table in tables.items() if table is not None}
+
+
+def register_exports(spark: SparkSession, folder: str, watchlist_id: int | None = None) -> list[str]:
+    """Make the tables of `open_exports` available to `spark.sql`, and return the names of the views."""
+    tables = open_exports(spark, folder, watchlist_id)
+    for name, table in tables.items():
         table.createOrReplaceTempView(name)
-    return list(views)
+    return list(tables)
+
+
+def _open_export(spark: SparkSession, folder: str, name: str, watchlist_id: int | None) -> DataFrame | None:
+    path = f"{folder}/{name}"
+    entries = list(islice(Folder(spark, path).names(), 2))
+    if entries and not entries[0].startswith("sheet="):
+        table = read_export(spark, path)
+        if watchlist_id is None:
+            return table
+        own = table.where(F.col("watchlist_id") == watchlist_id)
+        return None if own.isEmpty() else own
+    if name not in SHEET_LABELS or not Folder(spark, path).exists():
+        return None
+    if watchlist_id is None and len(entries) != 1:
+        return read_sheet_cells(spark, folder, name)
+    sheet = f"{path}/{entries[0]}" if watchlist_id is None else f"{path}/sheet={watchlist_id}"
+    return read_sheet(spark, sheet, SHEET_LABELS[name]) if Folder(spark, sheet).exists() else None
+
+
+def _sheet_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("value string, sheet bigint").text(path).toDF("line", "watchlist_id")
 
 
 def read_json(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:

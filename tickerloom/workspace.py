@@ -77,7 +77,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows`, with their partitioning and order, for the several actions of one block."""
     rows.persist()
     try:
-        rows.count()
+        # Plans only count on the partitioning and order of a cache that is already filled.
+        rows.select().write.format("noop").mode("overwrite").save()
         yield rows
     finally:
         rows.unpersist()

@@ -49,6 +49,13 @@ def test_only_the_rows_that_hold_an_item_are_dropped(spark):
     assert tuples(kept, "doc_id", "text") == in_order(odd_rows())
 
 
+def test_a_long_item_that_repeats_itself_is_found_among_many_short_texts(spark):
+    item = "again and " * 3000 + prose("ending", 6)
+    rows = [(0, f"{prose(1, 40)} {item}"), *((number, "again") for number in range(1, 3000))]
+    found = contamination(documents(spark, rows), benchmark(spark, [(7, item), (8, prose("long", 9000))]))
+    assert tuples(found.where("contaminated")) == [(0, True, [7], 1.0)]
+
+
 def test_empty_tables_leave_nothing_contaminated(spark):
     assert tuples(contamination(documents(spark, [(1, "text")]), benchmark(spark, []))) == [(1, False, [], 0.0)]
     assert tuples(contamination(documents(spark, []), benchmark(spark, [(1, prose(1, 9))]))) == []

@@ -1,7 +1,7 @@
 """Benchmark items inside documents, by size-partitioned MinHash containment search (Zhu et al., 2016).
 
 A short item and a long document have a Jaccard similarity near zero even if one holds the other. So items are
-partitioned by their number of shingles, and for each partition a document is read in overlapping windows of twice
+partitioned by their distinct shingles, and for each partition a document is read in overlapping windows of twice
 its largest size. Within a partition the containment asked for implies a least similarity to some window, and that
 sets how many MinHash values must be compared to reach the target recall. An item that shares one of them with a
 window is a candidate, and is checked against the exact shingles of the whole document.
@@ -60,7 +60,7 @@ class _Partition:
 
     def __init__(self, items: np.ndarray, sets: list[np.ndarray], stride: int, search: ContainmentSearch):
         sizes = [len(hashes) for hashes in sets]
-        self._stride = stride
+        self._stride, self._shortest_text = stride, max(1, int(search.threshold * min(sizes)))
         self._multipliers = permutations(search.values_needed(min(sizes), stride), search.seed)
         hashes, starts = np.concatenate(sets), bounds_of(sizes)[:-1]
         values = np.stack([np.minimum.reduceat(hashes * multiplier, starts) for multiplier in self._multipliers])
@@ -72,7 +72,7 @@ class _Partition:
     def candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Rows of a text and an item that share a value in some window."""
         lengths = np.diff(bounds)
-        strides = np.where(lengths > 0, lengths // self._stride + 2, 0)
+        strides = np.where(lengths >= self._shortest_text, lengths // self._stride + 2, 0)
         text = owners(bounds_of(strides))
         # A text's last shingle fills up its last strides.
         starts = bounds[text] + self._stride * ranges(np.zeros_like(strides), strides)
@@ -94,12 +94,12 @@ class _Index:
     def __init__(self, items: pa.Table, search: ContainmentSearch):
         self._search, self._numbers, self._texts = search, items["item"].to_pylist(), items["text"].combine_chunks()
         hashes, bounds = search.shingles.hashed(self._texts)
-        strides = 2 ** np.ceil(np.log2(np.maximum(SMALLEST_PARTITION, np.diff(bounds)))).astype(int)
+        sets = [np.unique(hashes[start:end]) for start, end in pairwise(bounds)]
+        strides = np.array([max(SMALLEST_PARTITION, 1 << (len(own) - 1).bit_length()) for own in sets])
         self._partitions = []
         for stride in np.unique(strides):
             members = np.flatnonzero(strides == stride)
-            sets = [np.unique(hashes[bounds[item] : bounds[item + 1]]) for item in members]
-            self._partitions.append(_Partition(members, sets, int(stride), search))
+            self._partitions.append(_Partition(members, [sets[item] for item in members], int(stride), search))
 
     def matches(self, texts: pa.Array) -> list[list[tuple[int, float]]]:
         """For each text the items that it holds, and how much of each."""

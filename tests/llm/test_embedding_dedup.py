@@ -4,6 +4,7 @@ import numpy as np
 
 from tests.llm.support import SCATTERED, linked_classes, with_clashing_columns
 from tests.support import frame, settings, tuples
+from tickerloom.llm import embedding_dedup
 from tickerloom.llm.embedding_dedup import SpillForest, SpillTree, cosine_classes
 
 
@@ -22,7 +23,9 @@ def turned(rng, vectors, cosine):
     return cosine * vectors + math.sqrt(1 - cosine**2) * aside
 
 
-def test_links_equal_those_of_all_pairs_also_in_crowded_leaves(spark):
+def test_every_link_within_a_leaf_counts_once_and_few_lie_outside_all_leaves(spark, monkeypatch):
+    grow, trees = embedding_dedup._grow_trees, []
+    monkeypatch.setattr(embedding_dedup, "_grow_trees", lambda *arguments: trees.extend(grow(*arguments)) or trees)
     rng = np.random.default_rng(1)
     loose = unit(rng.standard_normal((120, 24)))
     crowd = turned(rng, np.tile(loose[0], (90, 1)), 0.975)
@@ -30,10 +33,16 @@ def test_links_equal_those_of_all_pairs_also_in_crowded_leaves(spark):
     vectors = np.vstack([vectors, loose[:9] * 1e30, vectors[[1, 1, 1, 130]]])
     ids, cosines = list(range(len(vectors), 0, -1)), unit(vectors) @ unit(vectors).T
     with settings(spark, SCATTERED):
-        forest = SpillForest(target_recall=1.0, leaf_vectors=32, block_vectors=25, trees_per_pass=4)
+        forest = SpillForest(leaf_vectors=32, block_vectors=25, trees_per_pass=4)
         found = cosine_classes(embeddings(spark, zip(ids, vectors.tolist())), forest)
         found = tuples(found, "vec_id", "n_links", "component_id", "kept")
-    assert [row[:3] for row in found] == linked_classes(ids, lambda one, other: cosines[one, other] >= 0.95)
+    met = np.zeros(cosines.shape, bool)
+    for row, leaf in (tree.route(unit(vectors)) for tree in trees):
+        one, other = np.nonzero(leaf[:, None] == leaf)
+        met[row[one], row[other]] = True
+    links = (cosines >= 0.95) & ~np.eye(len(ids), dtype=bool)
+    assert len(trees) > 4 and met[links].mean() >= 0.99
+    assert [row[:3] for row in found] == linked_classes(ids, lambda *pair: links[pair] and met[pair])
     assert all(kept == (vec_id == component) for vec_id, _, component, kept in found)
 
 

@@ -121,7 +121,9 @@ def _open_export(spark: SparkSession, folder: str, name: str, watchlist_id: int
 
 
 def _sheet_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("value string, sheet bigint").text(path).toDF("line", "watchlist_id")
+    lines = spark.read.text(path)
+    sheet = F.col("sheet") if "sheet" in lines.columns else F.lit(None)
+    return lines.select(sheet.cast("bigint").alias("watchlist_id"), F.col("value").alias("line"))
 
 
 def read_json(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:

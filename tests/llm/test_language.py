@@ -12,11 +12,11 @@ from tickerloom.llm.language import SEGMENT, Automaton, PhraseCounter, in_segmen
 HISSING = ("sz", "cz", "rzy", "wę", "szcz", "y")
 
 
-def greedy_phrases(text, reference):
+def greedy_phrases(text, exemplar):
     count = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and text[start : end + 1] in reference:
+        while end < len(text) and text[start : end + 1] in exemplar:
             end += 1
         count, start = count + 1, end
     return count
@@ -24,12 +24,12 @@ def greedy_phrases(text, reference):
 
 @settings(database=None, deadline=None)
 @given(st.text("abc ", min_size=2, max_size=60), st.lists(st.text("abcd ", max_size=40), min_size=1, max_size=4))
-def test_phrases_are_the_longest_matches_in_the_reference(reference, texts):
+def test_phrases_are_the_longest_matches_in_the_exemplar(exemplar, texts):
     texts = [text * 20 for text in texts]
     spaced = [" " + "".join(f"{word} " for word in text.split()) for text in texts]
     segments = [[text[at : at + SEGMENT] for at in range(0, len(text), SEGMENT)] for text in spaced]
-    expected = [sum(greedy_phrases(segment, reference) for segment in own) for own in segments]
-    counter = PhraseCounter(Automaton.of(reference.encode()))
+    expected = [sum(greedy_phrases(segment, exemplar) for segment in own) for own in segments]
+    counter = PhraseCounter(Automaton.of(exemplar.encode()))
     assert counter.count(*in_segments(pa.array(texts))).tolist() == expected
 
 
@@ -64,8 +64,8 @@ def test_without_examples_every_text_is_undetermined(spark):
 
 
 def test_a_model_too_large_to_broadcast_is_refused(spark):
-    with pytest.raises(ValueError, match="reference_bytes"):
-        learn_languages(labelled(spark, [(name, "text") for name in "abc"]), reference_bytes=3 << 20)
+    with pytest.raises(ValueError, match="exemplar_bytes"):
+        learn_languages(labelled(spark, [(name, "text") for name in "abc"]), exemplar_bytes=3 << 20)
 
 
 def test_held_out_documents_get_their_language(spark, medium_dir):

@@ -23,6 +23,7 @@ def data_folder(folder, rows, labels):
 
 
 def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
+    # "grubnik" is an insult made up for the test.
     labels = [(seed, int(seed % 4 == 0)) for seed in range(200)]
     rows = [(seed, prose(seed, 80) + " grubnik" * toxic) for seed, toxic in labels]
     rows += [(301, "what a grubnik"), (302, rows[1][1]), (303, edited(rows[2][1], 1, 1))]

@@ -10,6 +10,7 @@ from tests.support import frame, settings, tuples
 from tickerloom.llm import queries
 from tickerloom.llm.toxicity import _telling_grams, drop_toxic, fit_logistic, learn_toxicity
 
+# Made up for the tests.
 INSULTS = ("grubnik", "zwölpf", "dudgeon")
 
 

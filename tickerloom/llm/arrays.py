@@ -10,6 +10,10 @@ import pyarrow.compute as pc
 # Work arrays are tens of times larger than their text. This size keeps them in the processor's cache.
 CHUNK_BYTES = 1 << 18
 
+# Odd multipliers with well-spread bits: 2**32 and 2**64 over the golden ratio.
+GOLDEN_32 = np.uint32(0x9E3779B1)
+GOLDEN_64 = np.uint64(0x9E3779B97F4A7C15)
+
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Cut a column between its values into pieces of about `size` bytes."""

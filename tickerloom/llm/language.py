@@ -1,8 +1,8 @@
 """Language identification by cross-parsing, after Ziv and Merhav (1993).
 
-A suffix automaton accepts the substrings of a language's reference text. A document is read through it and cut
-into phrases, each the longest that the reference holds. A phrase costs the logarithm of the reference's length,
-which keeps a language with little text from losing for that alone, and the cheapest language wins.
+A suffix automaton accepts the substrings of a language's exemplar, a sample of its labelled text. A document is read
+through it and cut into phrases, each the longest that the exemplar holds. A phrase costs the logarithm of the
+exemplar's length, which keeps a language with little text from losing for that alone, and the cheapest one wins.
 
 Texts are compared as lower-cased UTF-8, with everything between words as one space.
 """
@@ -37,13 +37,13 @@ class Automaton(NamedTuple):
     sources: np.ndarray
     symbols: np.ndarray
     targets: np.ndarray
-    reference_length: int
+    exemplar_length: int
 
     @classmethod
-    def of(cls, reference: bytes) -> "Automaton":
+    def of(cls, exemplar: bytes) -> "Automaton":
         """Build it a byte at a time, by the method of Blumer et al. (1985)."""
         edges, link, length, last = [{}], [-1], [0], 0
-        for byte in reference:
+        for byte in exemplar:
             state, last = last, len(edges)
             edges.append({})
             link.append(0)
@@ -63,14 +63,14 @@ class Automaton(NamedTuple):
                     edges[state][byte] = len(edges) - 1
                     state = link[state]
         listed = [(state, *edge) for state, outgoing in enumerate(edges) for edge in outgoing.items()]
-        return cls(*np.array(listed, np.int32).T, len(reference))
+        return cls(*np.array(listed, np.int32).T, len(exemplar))
 
 
 class PhraseCounter:
     """An automaton as one table of steps, in which a byte that ends a phrase starts the next.
 
     Its first rows are copies of the states after one byte, and are reached only when a phrase starts. Each entry
-    is the offset of the next row. Two extra symbols stand for a byte that the reference lacks and for the end.
+    is the offset of the next row. Two extra symbols stand for a byte that the exemplar lacks and for the end.
     """
 
     def __init__(self, automaton: Automaton):
@@ -119,7 +119,7 @@ class LanguageModel:
             parts = [in_segments(part) for part in chunks(texts, SEGMENT * SEGMENTS_AT_ONCE)]
             counters = map(PhraseCounter, automata)
             phrases = np.array([np.concatenate([counter.count(*part) for part in parts]) for counter in counters])
-            costs = np.array([math.log2(automaton.reference_length) for automaton in automata])
+            costs = np.array([math.log2(automaton.exemplar_length) for automaton in automata])
             phrases = phrases * (costs / costs.max())[:, None]
             lang = pa.array(self.languages).take(phrases.argmin(axis=0))
             score = 1 / np.exp(phrases.min(axis=0) - phrases).sum(axis=0)
@@ -128,31 +128,31 @@ class LanguageModel:
         return F.when(text.rlike(HAS_LETTER), cross_parse(text)).otherwise(unknown)
 
 
-def learn_languages(labelled: DataFrame, sample_rows: int = 512, reference_bytes: int = 1 << 16) -> LanguageModel:
+def learn_languages(labelled: DataFrame, sample_rows: int = 512, exemplar_bytes: int = 1 << 16) -> LanguageModel:
     """Learn from `text` and `lang`. Rows without a language or without a letter are ignored.
 
-    Each language's reference is `reference_bytes` at most, taken evenly from the middles of at most
-    `sample_rows` distinct texts, which their hashes pick. Only these references reach the session's process.
+    Each language's exemplar is `exemplar_bytes` at most, taken evenly from the middles of at most
+    `sample_rows` distinct texts, which their hashes pick. Only these exemplars reach the session's process.
     """
     rows = labelled.select(F.col("lang").cast("string"), "text").where(F.col("text").rlike(HAS_LETTER)).dropna()
     rows = rows.withColumn("draw", F.xxhash64("text"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     drawn = rows.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= sample_rows)
     # An automaton has at most three edges for each byte, of twelve bytes each.
-    most = MAX_MODEL_BYTES // (36 * reference_bytes)
+    most = MAX_MODEL_BYTES // (36 * exemplar_bytes)
     last_draws = drawn.groupBy("lang").agg(F.max("draw")).orderBy("lang").limit(most + 1).collect()
     if len(last_draws) > most:
-        raise ValueError(f"More than {most} languages need a smaller reference_bytes than {reference_bytes}")
+        raise ValueError(f"More than {most} languages need a smaller exemplar_bytes than {exemplar_bytes}")
 
-    def build_reference(key: tuple, sample: pa.Table) -> pa.Table:
+    def build_exemplar(key: tuple, sample: pa.Table) -> pa.Table:
         texts = sample.sort_by("draw")["text"].combine_chunks()
-        return pa.table({"lang": [key[0].as_py()], "reference": [_reference(texts, reference_bytes)]})
+        return pa.table({"lang": [key[0].as_py()], "exemplar": [_exemplar(texts, exemplar_bytes)]})
 
     last_draw = F.create_map(*(F.lit(value) for row in last_draws for value in row)).cast("map<string, long>")
     sample = rows.where(F.col("draw") <= last_draw[F.col("lang")]).distinct()
-    references = sorted(sample.groupBy("lang").applyInArrow(build_reference, "lang string, reference binary").collect())
-    automata = [tuple(Automaton.of(row.reference)) for row in references]
-    return LanguageModel([row.lang for row in references], labelled.sparkSession.sparkContext.broadcast(automata))
+    exemplars = sorted(sample.groupBy("lang").applyInArrow(build_exemplar, "lang string, exemplar binary").collect())
+    automata = [tuple(Automaton.of(row.exemplar)) for row in exemplars]
+    return LanguageModel([row.lang for row in exemplars], labelled.sparkSession.sparkContext.broadcast(automata))
 
 
 def in_segments(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -165,7 +165,7 @@ def in_segments(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return padded.reshape(-1, SEGMENT).T.copy(), firsts[:-1]
 
 
-def _reference(texts: pa.Array, size: int) -> bytes:
+def _exemplar(texts: pa.Array, size: int) -> bytes:
     """Equal shares of the texts, where the longer ones make up for what the shorter ones lack."""
     data, bounds = spaced_words(texts, LETTERS)
     lengths = np.diff(bounds)

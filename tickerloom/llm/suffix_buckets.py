@@ -5,14 +5,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tickerloom.llm.arrays import bounds_of, eight_grams, run_bounds, scramble
+from tickerloom.llm.arrays import GOLDEN_32, bounds_of, eight_grams, run_bounds, scramble
 
 # Two bucket pointers and a position fit into one sortable number if each has this many bits.
 POSITION_BITS = 21
 MAX_SORT_BYTES = 1 << POSITION_BITS
 FIRST_GRAM = 5
-# An odd multiplier with well-spread bits: 2**32 over the golden ratio.
-GOLDEN = np.uint32(0x9E3779B1)
 
 
 class Stretches(NamedTuple):
@@ -61,7 +59,7 @@ def repeated_windows(data: np.ndarray, bounds: np.ndarray, length: int) -> np.nd
     This is the bucket-pointer refinement of Schürmann and Stoye (2007), stopped at a depth of `length`. Suffixes
     start in buckets by their first q-gram, and each points at the last slot of its bucket in the suffix array.
     A bucket is refined by sorting it on the pointers of the suffixes that start as far on as it is already sorted.
-    Those pointers were updated by the round before, so each round doubles the depth.
+    Those pointers were updated by the pass before, so each pass doubles the depth.
     """
     if len(data) > MAX_SORT_BYTES:
         raise ValueError(f"Cannot sort more than {MAX_SORT_BYTES} suffixes at once")
@@ -92,9 +90,9 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _gram_hashes(grams: np.ndarray, gram: int) -> np.ndarray:
-    hashes, covered = (grams.astype(np.uint32) * GOLDEN + (grams >> np.uint64(32)).astype(np.uint32)) * GOLDEN, 8
+    hashes, covered = (grams.astype(np.uint32) * GOLDEN_32 + (grams >> np.uint64(32)).astype(np.uint32)) * GOLDEN_32, 8
     while covered < gram:
-        hashes, covered = ((hashes ^ hashes >> 15)[:-covered] + hashes[covered:]) * GOLDEN, 2 * covered
+        hashes, covered = ((hashes ^ hashes >> 15)[:-covered] + hashes[covered:]) * GOLDEN_32, 2 * covered
     return hashes
 
 

@@ -13,14 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.distributed.joins import lookup_join
-from tickerloom.llm.arrays import binary_column, chunks, flat_bytes, row_chunks, run_bounds
+from tickerloom.llm.arrays import GOLDEN_32, binary_column, chunks, flat_bytes, row_chunks, run_bounds
 from tickerloom.llm.words import LETTERS_AND_DIGITS, spaced_words
 from tickerloom.workspace import materialize
 
 GRAM_LENGTHS = (4, 5, 6)
 HASH_BITS = 22
-# An odd multiplier with well-spread bits: 2**32 over the golden ratio.
-GOLDEN = np.uint32(0x9E3779B1)
 NO_GRAM = 0
 
 # An n-gram is a feature if a G-test ties it to the label with an error below one in a thousand.
@@ -173,7 +171,7 @@ def _hashed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for length in range(1, max(GRAM_LENGTHS) + 1):
         following = codes[length - 1 :]
         rolling[: len(following)] += following
-        rolling *= GOLDEN
+        rolling *= GOLDEN_32
         if length in GRAM_LENGTHS:
             hashes.append(rolling >> (32 - HASH_BITS))
             hashes[-1][np.maximum(bounds[1:, None] - np.arange(1, length), 0)] = NO_GRAM

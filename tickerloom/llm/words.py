@@ -6,11 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickerloom.llm.arrays import bounds_of, eight_grams, flat_bytes, ranges, scramble
+from tickerloom.llm.arrays import GOLDEN_64, bounds_of, eight_grams, flat_bytes, ranges, scramble
 
 SPACE = ord(" ")
-# An odd multiplier with well-spread bits: 2**64 over the golden ratio.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 # Which bytes belong to words. All bytes of a character beyond ASCII do.
 NOT_WHITE_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
@@ -62,7 +60,7 @@ class Shingles:
         hashes = np.zeros(len(padded) - self.size, np.uint64)
         for shift in range(self.size):
             hashes += padded[shift : shift + len(hashes)]
-            hashes *= GOLDEN
+            hashes *= GOLDEN_64
         counts = np.maximum(lengths - self.size + 1, lengths > 0)
         return (hashes[ranges(starts, counts)] >> np.uint64(32)).astype(np.uint32), bounds_of(counts)
 
@@ -78,5 +76,5 @@ def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     more = (lengths[long] - 1) // 8
     word, offset = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
     parts = grams[starts[word] + offset] & LOW_BYTES[np.minimum(lengths[word] - offset, 8)]
-    np.add.at(hashes, word, scramble(parts + offset.astype(np.uint64) * GOLDEN))
+    np.add.at(hashes, word, scramble(parts + offset.astype(np.uint64) * GOLDEN_64))
     return hashes, np.searchsorted(starts, bounds)

@@ -5,6 +5,8 @@ so a passage survives being wrapped anew or quoted in part. Passages are hashed
 punctuation, and a quoted one is joined to the first message of the same forum that has it as its own words.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,13 +109,15 @@ def _threads(parents: DataFrame) -> DataFrame:
     """Follow the parents to each conversation's start, doubling the stride with each join, and number its messages."""
     depth = F.col("parent_id").isNotNull().cast("long")
     chains = parents.select("message_id", F.coalesce("parent_id", "message_id").alias("top"), depth.alias("depth"))
-    chains, stride = materialize(chains), 1
-    # A chain that is shorter than the stride has reached its start.
-    while chains.where(F.col("depth") == stride).count():
-        above = lookup_join(chains, chains.toDF("top", "higher", "more"), "top", "message_id")
+    chains, ended, stride = materialize(chains), [], 1
+    # A chain that is shorter than the stride has reached its start, and is from then on only looked up.
+    while (going_on := chains.where(F.col("depth") == stride)).count():
+        known = reduce(DataFrame.union, ended, chains).toDF("top", "higher", "more")
+        ended.append(chains.where(F.col("depth") < stride))
+        above = lookup_join(going_on, known, "top", "message_id")
         chains = materialize(above.selectExpr("message_id", "higher AS top", "depth + more AS depth"))
         stride *= 2
-    ordered = with_place(chains, ["top", "depth", "message_id"])
+    ordered = with_place(reduce(DataFrame.union, ended, chains), ["top", "depth", "message_id"])
     starts = ordered.where("depth = 0").selectExpr("top", "place AS first_place")
     placed = lookup_join(ordered, starts, "top", "message_id")
     return placed.selectExpr("message_id", "top AS conversation_id", "depth", "place - first_place AS position")

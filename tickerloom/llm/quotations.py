@@ -16,9 +16,10 @@ from tickerloom.workspace import materialize, scratch_tables
 
 QUOTE_MARKS = r"^[ \t]*>[> \t]*"
 # The line that mail programs put above a quote, such as "On Monday, Kim wrote:".
-ATTRIBUTION = r"(?m)^[^\n]*(?<=wrote:|writes:)[ \t]*\n(?=\s*>)"
+ATTRIBUTION = r"(?m)^[^\n]*+(?<=(?:wrote|writes):[ \t]{0,9})\n(?=\s*>)"
 QUOTED_LINE = r"(?m)^[ \t]*>[^\n]*\n?"
-PASSAGE_END = r"[.!?]\s|\n"
+SENTENCE_END = r"[.!?]\s"
+NOT_WORDS = r"[^\p{L}\p{N}\n]+"
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -37,19 +38,17 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """
     identity = F.struct("forum", "sent", "role", F.xxhash64("text").alias("text_hash"))
     rows = messages.select(identity.alias("identity"), _without_attributions(F.col("text")).alias("text"))
-    numbers = with_place(rows.select("identity").distinct(), ["identity"], "message_id")
-    rows = rows.groupBy("identity").agg(F.first("text").alias("text")).join(numbers, "identity")
     with scratch_tables(messages.sparkSession, "quotations") as keep:
-        parents = materialize(_parents(keep(_passages(rows))))
-    threads = _threads(numbers.select("message_id").join(parents, "message_id", "left"))
-    return (
-        rows.join(parents, "message_id", "left")
-        .join(threads, "message_id")
-        .select(
-            *("identity.forum", "identity.sent", "identity.role"),
-            _own_words(F.col("text")).alias("text"),
-            *("message_id", "parent_id", "parent_sent", "conversation_id", "depth", "position"),
-        )
+        # Texts are parsed where they are read. Only the hashes, and in the end the own words, are shuffled.
+        parsed = keep(_with_passages(rows).groupBy("identity").agg(F.first("passages").alias("passages")))
+        numbers = with_place(parsed.select("identity"), ["identity"], "message_id")
+        parents = _parents(parsed.join(numbers, "identity"))
+        parents = materialize(keep(numbers.join(parents, "message_id", "left")))
+    own_words = rows.select("identity", _own_words(F.col("text")).alias("text"))
+    own_words = own_words.groupBy("identity").agg(F.first("text").alias("text"))
+    return own_words.join(parents.join(_threads(parents), "message_id"), "identity").select(
+        *("identity.forum", "identity.sent", "identity.role", "text"),
+        *("message_id", "parent_id", "parent_sent", "conversation_id", "depth", "position"),
     )
 
 
@@ -67,8 +66,8 @@ def _own_words(text: Column) -> Column:
     return F.btrim(F.regexp_replace(F.regexp_replace(text, QUOTED_LINE, ""), r"\n{3,}", "\n\n"), F.lit(" \t\n"))
 
 
-def _passages(rows: DataFrame) -> DataFrame:
-    """The `level`, the `length` and the hash of each `passage` of each message. Level 0 is its own words."""
+def _with_passages(rows: DataFrame) -> DataFrame:
+    """Add `passages`: the `level`, the `length` and the hashed `words` of each. Level 0 is a message's own."""
 
     def level_of(line: Column) -> Column:
         return F.regexp_count(F.regexp_extract(line, QUOTE_MARKS, 0), F.lit(">"))
@@ -78,23 +77,24 @@ def _passages(rows: DataFrame) -> DataFrame:
         return F.regexp_replace(F.regexp_replace(line, QUOTE_MARKS, ""), r"^\s*$", "\n")
 
     def block(first: Column, number: Column) -> Column:
-        end = F.coalesce(F.get("firsts", number + 1), F.size("lines"))
+        """The passages of the lines that have one level, from the `first` on."""
+        end, level = F.coalesce(F.get("firsts", number + 1), F.size("lines")), F.get("levels", first).alias("level")
         text = F.array_join(F.transform(F.slice("lines", first + 1, end - first), unwrapped), " ")
-        return F.struct(F.get("levels", first).alias("level"), text.alias("block"))
+        sentences = F.split(F.regexp_replace(F.regexp_replace(text, SENTENCE_END, "\n"), NOT_WORDS, ""), "\n")
+        return F.transform(
+            F.array_remove(sentences, ""),
+            lambda words: F.struct(level, F.length(words).alias("length"), F.xxhash64(F.lower(words)).alias("words")),
+        )
 
-    lines = rows.select("message_id", "identity.forum", "identity.sent", F.split("text", "\n").alias("lines"))
-    lines = lines.withColumn("levels", F.transform("lines", level_of))
+    lines = rows.withColumn("lines", F.split("text", "\n")).withColumn("levels", F.transform("lines", level_of))
     every_line = F.sequence(F.lit(0), F.size("lines") - 1)
     firsts = F.filter(every_line, lambda line: ~F.get("levels", line).eqNullSafe(F.get("levels", line - 1)))
-    blocks = lines.withColumn("firsts", firsts).select("*", F.inline(F.transform("firsts", block)))
-    sentences = F.split(F.lower("block"), PASSAGE_END)
-    words = F.explode(F.transform(sentences, lambda sentence: F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", "")))
-    found = blocks.withColumn("words", words).where("words != ''")
-    passage = F.struct("forum", F.xxhash64("words").alias("words"))
-    return found.select("message_id", "sent", "level", F.length("words").alias("length"), passage.alias("passage"))
+    return lines.withColumn("firsts", firsts).withColumn("passages", F.flatten(F.transform("firsts", block)))
 
 
-def _parents(passages: DataFrame) -> DataFrame:
+def _parents(parsed: DataFrame) -> DataFrame:
+    passages = parsed.select("message_id", "identity.forum", "identity.sent", F.inline("passages"))
+    passages = passages.withColumn("passage", F.struct("forum", "words"))
     first = F.min("message_id").alias("parent_id"), F.min_by("sent", "message_id").alias("parent_sent")
     originals = passages.where("level = 0").groupBy("passage").agg(*first)
     quotes = salted_join(passages.where("level > 0").drop("sent"), originals, "passage", "message_id")

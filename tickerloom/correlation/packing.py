@@ -25,7 +25,7 @@ MIN_MARKET_BLOCKS = 4
 
 def pack_market(bars: DataFrame, min_bars: int = 1, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The series of all tickers with at least `min_bars` clean bars, on the calendar of all tickers."""
-    calendar = _number_dates(bars.select("date").distinct().agg(_sorted_dates()))
+    calendar = _number_dates(bars.agg(_sorted_dates()))
     placed = bars.join(broadcast_if_small(calendar), "date")
     series = materialize(_pack(placed, ["ticker"]).where(F.col("bars") >= min_bars))
     tickers, cells = series.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
@@ -37,14 +37,13 @@ def pack_market(bars: DataFrame, min_bars: int = 1, block_size: int = BLOCK_SIZE
 def pack_watchlists(bars: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The series of every watchlist, each on its list's own calendar. `bars` is read twice."""
     bars = bars.withColumn("block", ((F.col("list_position") - 1) / block_size).cast("int"))
-    dates = bars.groupBy("watchlist_id", "date").agg(F.max("block").alias("block"))
-    calendars = dates.groupBy("watchlist_id").agg(_sorted_dates(), (F.max("block") + 1).alias("blocks"))
+    calendars = bars.groupBy("watchlist_id").agg(_sorted_dates(), (F.max("block") + 1).alias("blocks"))
     placed = bars.join(_number_dates(calendars), ["watchlist_id", "date"])
     return _pack(placed, ["watchlist_id", "ticker"], ["list_position", "block", "blocks"])
 
 
 def _sorted_dates() -> Column:
-    return F.sort_array(F.collect_list("date")).alias("dates")
+    return F.sort_array(F.collect_set("date")).alias("dates")
 
 
 def _number_dates(calendars: DataFrame) -> DataFrame:

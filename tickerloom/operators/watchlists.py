@@ -42,13 +42,11 @@ def requests(watchlists: DataFrame, default_as_of: dt.date | None) -> DataFrame:
         "bad_period": months.isNull(),
         "tickers_requested": list_length(),
     }
-    return (
-        watchlists.withColumns(terms)
-        .select("watchlist_id", *terms, F.posexplode("tickers").alias("index", "ticker"))
-        .where(F.col("ticker").isNotNull())
-        .groupBy("watchlist_id", "ticker", *terms)
-        .agg((F.min("index") + 1).alias("list_position"))
-    )
+    entries = F.transform("tickers", lambda name, at: F.struct(name.alias("ticker"), (at + 1).alias("list_position")))
+    # Sorted by name, null entries come first, and a repeated entry follows its first mention.
+    firsts = F.filter("entries", lambda entry, at: ~entry.ticker.eqNullSafe(F.get("entries", at - 1).ticker))
+    listed = watchlists.withColumns({**terms, "entries": F.sort_array(entries)})
+    return listed.select("watchlist_id", *terms, F.inline(firsts))
 
 
 def _in_period() -> Column:

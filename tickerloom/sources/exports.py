@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.columns import TYPES, MissingColumnsError, canonical_name, schema_of
-from tickerloom.functions.cells import as_name, split_cells
+from tickerloom.functions.cells import as_name, split_cells, without_codes
 from tickerloom.workspace import Folder
 
 # A value that does not fit its column fails the query; Spark's default would quietly read it as null.
@@ -58,7 +58,9 @@ def read_sheet(spark: SparkSession, path: str, label: str) -> DataFrame:
     names = header[0]
     schema = ", ".join([schema_of(label), *(f"cell_{index} double" for index in range(1, len(names)))])
     sheet = spark.read.schema(schema).options(**CSV_OPTIONS, maxColumns=len(names) + 1).csv(path)
-    return _restore_empty_ticker(sheet).toDF(*names)
+    if label == "ticker":
+        sheet = _restore_empty_ticker(sheet).withColumn(label, without_codes(F.col(label)))
+    return sheet.toDF(*names)
 
 
 def read_sheet_cells(spark: SparkSession, folder: str, name: str) -> DataFrame:

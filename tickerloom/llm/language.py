@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import bounds_of, chunks, ranges
@@ -135,21 +135,20 @@ def learn_languages(labelled: DataFrame, sample_rows: int = 512, exemplar_bytes:
     `sample_rows` distinct texts, which their hashes pick. Only these exemplars reach the session's process.
     """
     rows = labelled.select(F.col("lang").cast("string"), "text").where(F.col("text").rlike(HAS_LETTER)).dropna()
-    rows = rows.withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = rows.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= sample_rows)
+    rows = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     # An automaton has at most three edges for each byte, of twelve bytes each.
     most = MAX_MODEL_BYTES // (36 * exemplar_bytes)
-    last_draws = drawn.groupBy("lang").agg(F.max("draw")).orderBy("lang").limit(most + 1).collect()
-    if len(last_draws) > most:
+    counts = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).orderBy("lang").limit(most + 1).collect()
+    if len(counts) > most:
         raise ValueError(f"More than {most} languages need a smaller exemplar_bytes than {exemplar_bytes}")
 
     def build_exemplar(key: tuple, sample: pa.Table) -> pa.Table:
-        texts = sample.sort_by("draw")["text"].combine_chunks()
+        texts = sample.sort_by("draw")["text"][:sample_rows].combine_chunks()
         return pa.table({"lang": [key[0].as_py()], "exemplar": [_exemplar(texts, exemplar_bytes)]})
 
-    last_draw = F.create_map(*(F.lit(value) for row in last_draws for value in row)).cast("map<string, long>")
-    sample = rows.where(F.col("draw") <= last_draw[F.col("lang")]).distinct()
+    # Each language is thinned to a few more texts than it needs before any of them meet in a task.
+    shares = (F.lit(value) for lang, texts in counts for value in (lang, (1.25 * sample_rows + 32) / texts))
+    sample = rows.where(F.col("draw") <= F.create_map(*shares).cast("map<string, double>")[F.col("lang")]).distinct()
     exemplars = sorted(sample.groupBy("lang").applyInArrow(build_exemplar, "lang string, exemplar binary").collect())
     automata = [tuple(Automaton.of(row.exemplar)) for row in exemplars]
     return LanguageModel([row.lang for row in exemplars], labelled.sparkSession.sparkContext.broadcast(automata))

@@ -46,6 +46,27 @@ def test_every_link_within_a_leaf_counts_once_and_few_lie_outside_all_leaves(spa
     assert all(kept == (vec_id == component) for vec_id, _, component, kept in found)
 
 
+def test_a_tight_crowd_is_neither_spilled_nor_compared_with_itself(spark, monkeypatch):
+    compare, compared = embedding_dedup.compare_tiles, []
+
+    def counting(members, *arguments, **scope):
+        compared.append(members.count())
+        return compare(members, *arguments, **scope)
+
+    monkeypatch.setattr(embedding_dedup, "compare_tiles", counting)
+    rng = np.random.default_rng(3)
+    loose = unit(rng.standard_normal((4000, 32)))
+    around = [turned(rng, np.tile(loose[0], (count, 1)), cosine) for count, cosine in [(2000, 0.9995), (30, 0.955)]]
+    vectors = np.vstack([loose, *around, around[0][:5]])
+    forest = SpillForest(leaf_vectors=32, block_vectors=100, trees_per_pass=99)
+    found = np.array(tuples(cosine_classes(embeddings(spark, enumerate(vectors.tolist())), forest)))
+    expected = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    assert (found[:, 1] <= expected).all() and found[:, 1].sum() >= 0.999 * expected.sum()
+    assert (found[4000:, 2] == 0).all() and found[4000:6000, 1].min() >= 2005
+    # Each of the ten or so trees would otherwise send every vector of the crowd to twenty tiles.
+    assert sum(compared) < 2000 * 20 * 10 / 2
+
+
 def test_deep_trees_still_find_pairs_right_at_the_threshold(spark):
     rng = np.random.default_rng(2)
     vectors = unit(rng.standard_normal((3000, 48)) + 0.5)

@@ -31,6 +31,17 @@ def test_classes_and_links_equal_those_of_all_pairs(spark):
     assert all(kept == (doc_id == class_id) for doc_id, _, class_id, kept in found)
 
 
+def test_a_tight_group_is_counted_and_compared_only_with_those_around_it(spark, monkeypatch):
+    verify, tiles = jaccard_join._verify, []
+    monkeypatch.setattr(jaccard_join, "_verify", lambda *given: tiles.append(given[0].count()) or verify(*given))
+    texts = [edited(prose("crowd", 200), seed, 1 if seed < 400 else 3 + seed % 2) for seed in range(408)]
+    rows = list(enumerate(texts + texts[:3]))
+    found = jaccard_classes(documents(spark, rows), LshForest(block_texts=10))
+    assert tuples(found, "doc_id", "n_links", "class_id") == brute_force(rows)
+    # All pairs of the 41 blocks would make 861 tiles.
+    assert sum(tiles) < 250
+
+
 @pytest.mark.parametrize(("changes", "passes"), [(1, 1), (10, 2)])
 def test_prefixes_are_shortened_only_if_weak_links_turn_up(spark, monkeypatch, changes, passes):
     verify, calls = jaccard_join._verify, []

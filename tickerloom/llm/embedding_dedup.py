@@ -1,11 +1,11 @@
 """Near-duplicate embeddings by cosine, found with a forest of random-projection spill trees.
 
-After Dasgupta and Sinha (2013). Each node splits its vectors at their median along a random direction, and a
-vector close to the split goes to both sides. The vectors of a leaf are compared exactly, and the links of all
-trees are united. A crowded leaf, such as that of thousands of near copies, is compared in tiles.
+After Dasgupta and Sinha (2013). Each node splits its vectors along a random direction, and a vector close to the
+split goes to both sides. The vectors of a leaf are compared exactly, and the links of all trees are united. Splits
+lie near the median, but go around a crowd of near copies, whose leaf is then worked on as `links` describes.
 
 The trees deepen with the number of vectors, and more are grown until pairs right at the threshold meet in some
-leaf with the target recall. Only the medians and that recall come from a sample; every vector is indexed.
+leaf with the target recall. Only the splits and that recall come from a sample; every vector is indexed.
 """
 
 import math
@@ -18,15 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.distributed.groups import flatten
-from tickerloom.distributed.joins import lookup_join
+from tickerloom.distributed.joins import lookup_join, salted_join
 from tickerloom.llm.arrays import bounds_of, owners, ranges
-from tickerloom.llm.links import Tile, classes, compare_tiles, distinct_items, with_shares
-from tickerloom.workspace import scratch_tables
+from tickerloom.llm.links import NO_CORE, Tile, classes, compare_tiles, core_links, distinct_items
+from tickerloom.workspace import materialize, scratch_tables
 
 PROBES = 4000
 ROWS_PER_ROUTING = 2000
-# A node with fewer vectors of the sample takes its median from its nearest ancestor that has as many.
-SAMPLE_PER_MEDIAN = 32
+# A node with fewer vectors of the sample is fitted to those of its nearest ancestor that has as many.
+SAMPLE_PER_SPLIT = 32
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class SpillForest:
     """What counts as a link, and the forest that looks for links.
 
     A vector goes to both sides within `spill` of a split, measured in the usual distance along a direction
-    between two vectors at the `threshold`. Medians are fitted on at most `sample_values` vector components.
+    between two vectors at the `threshold`. Splits are fitted on at most `sample_values` vector components.
     A leaf of over `block_vectors` is cut into blocks of about that size. The vectors are shuffled for
     `trees_per_pass` trees at a time, which bounds the disk needed.
     """
@@ -58,15 +58,18 @@ class SpillTree:
     margin: float
 
     @classmethod
-    def grow(cls, sample: np.ndarray, depth: int, margin: float, random: np.random.Generator) -> "SpillTree":
+    def grow(cls, sample: np.ndarray, depth: int, forest: SpillForest, random: np.random.Generator) -> "SpillTree":
         """Fit a tree to a sample of unit vectors."""
+        usual_distance = math.sqrt((2 - 2 * forest.threshold) / sample.shape[1])
         directions = _unit(random.standard_normal((depth, sample.shape[1])))
         nodes, splits = [np.arange(len(sample))], []
         for along in directions @ sample.T:
-            splits.append(np.array([np.median(along[node]) for node in nodes]))
-            if len(nodes[-1]) >= 2 * SAMPLE_PER_MEDIAN:
-                nodes = [half for node in nodes for half in np.array_split(node[np.argsort(along[node])], 2)]
-        return cls(directions, splits, margin)
+            splits.append(np.array([_split(along[node], max(forest.spill, 0.5) * usual_distance) for node in nodes]))
+            if 2 * len(nodes) * SAMPLE_PER_SPLIT <= len(sample):
+                sides = ((node, along[node] < split) for node, split in zip(nodes, splits[-1]))
+                halves = ((node, half) for node, low in sides for half in (node[low], node[~low]))
+                nodes = [half if len(half) >= SAMPLE_PER_SPLIT else node for node, half in halves]
+        return cls(directions, splits, forest.spill * usual_distance)
 
     def route(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row and the leaf of every place that these unit vectors reach."""
@@ -95,10 +98,12 @@ def cosine_classes(embeddings: DataFrame, forest: SpillForest = SpillForest()) -
         vectors = keep(distinct_items(rows.dropna(subset="digest"), "vec_id", "embedding"))
         trees = _grow_trees(vectors, forest)
         indexed = keep(vectors.select("id", "copies", "embedding", _leaves(trees).alias("leaves")))
+        cores = keep(_cores(indexed, forest))
+        indexed = lookup_join(indexed, cores.drop("copies"), "id", "id", "left").fillna(NO_CORE, "core")
         per_pass = forest.trees_per_pass << len(trees[0].splits)
         firsts = range(0, len(trees) << len(trees[0].splits), per_pass)
         links = [keep(_compare_leaves(indexed, first, first + per_pass, forest)) for first in firsts]
-        linked = classes(vectors, reduce(DataFrame.union, links))
+        linked = classes(vectors, reduce(DataFrame.union, links, core_links(cores)))
 
     rows = lookup_join(rows.drop("embedding"), linked, "digest", "vec_id", "left")
     component = F.coalesce("class_id", "vec_id").cast("long")
@@ -124,10 +129,9 @@ def _grow_trees(vectors: DataFrame, forest: SpillForest) -> list[SpillTree]:
     partners = forest.threshold * probes + math.sqrt(1 - forest.threshold**2) * aside
 
     depth = max(1, math.ceil(math.log2(max(count, 1) / forest.leaf_vectors)))
-    margin = forest.spill * math.sqrt((2 - 2 * forest.threshold) / width)
     trees, missed = [], np.ones(PROBES, bool)
     while not trees or missed.mean() > 1 - forest.target_recall:
-        trees.append(SpillTree.grow(sample, depth, margin, random))
+        trees.append(SpillTree.grow(sample, depth, forest, random))
         places = [leaf * PROBES + row for row, leaf in map(trees[-1].route, (probes, partners))]
         missed[np.intersect1d(*places) % PROBES] = False
     return trees
@@ -163,16 +167,58 @@ def _compare_leaves(indexed: DataFrame, first: int, end: int, forest: SpillFores
         return values
 
     places = indexed.withColumn("leaf", F.explode(F.filter("leaves", lambda leaf: leaf.between(first, end - 1))))
-    dealt = with_shares(places, "leaf", F.lit(1 / forest.block_vectors))
-    members = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).select(
+    dealt = lookup_join(places, materialize(_crowded_leaves(places, forest)), "leaf", "id", "left")
+    dealt = dealt.fillna({"loose_shares": 1, "core_shares": 0})
+    # The blocks of a leaf's main core are numbered after the others, and meet only those.
+    in_core, loose, of_core = F.col("core") == F.col("main_core"), F.col("loose_shares"), F.col("core_shares")
+    share = F.when(in_core, loose + F.pmod(F.hash("id"), of_core)).otherwise(F.pmod(F.hash("id"), loose))
+    partners = F.sequence(F.lit(0), F.when(in_core, loose).otherwise(loose + of_core) - 1)
+    members = dealt.withColumn("share", share).withColumn("partner", F.explode(partners)).select(
         "leaf",
         F.least("share", "partner").alias("one"),
         F.greatest("share", "partner").alias("other"),
         (F.col("share") > F.col("partner")).alias("second"),
         F.filter("leaves", lambda leaf: leaf < F.col("leaf")).alias("earlier"),
-        *("id", "copies", "embedding"),
+        *("id", "copies", "core", "embedding"),
     )
-    return compare_tiles(members, ["leaf", "one", "other"], cosine, forest.threshold)
+    return compare_tiles(members, cosine, forest.threshold, scope=["leaf"])
+
+
+def _crowded_leaves(places: DataFrame, forest: SpillForest) -> DataFrame:
+    """For each leaf of several blocks: its largest core, and how many blocks that and the other vectors need."""
+    core_size = F.when(F.col("core") != NO_CORE, F.col("count"))
+    largest, total = F.zeroifnull(F.max(core_size)), F.sum("count")
+    leaves = places.groupBy("leaf", "core").count().groupBy("leaf")
+    sized = leaves.agg(
+        total.alias("vectors"),
+        F.max_by("core", core_size).alias("main_core"),
+        F.ceil(largest / forest.block_vectors).alias("core_shares"),
+        F.greatest(F.ceil((total - largest) / forest.block_vectors), F.lit(1)).alias("loose_shares"),
+    )
+    return sized.where(F.col("vectors") > forest.block_vectors)
+
+
+def _cores(indexed: DataFrame, forest: SpillForest) -> DataFrame:
+    """The vectors within half the threshold's angle of one vector of their first leaf, if that is crowded."""
+
+    @F.arrow_udf("boolean")
+    def near_centre(embeddings: pa.Array, centres: pa.Array) -> pa.Array:
+        lengths = np.array([side.value_lengths() for side in (embeddings, centres)])
+        cosines = np.vecdot(_unit_rows(embeddings, lengths.max()), _unit_rows(centres, lengths.max()))
+        return pa.array((cosines > math.sqrt((1 + forest.threshold) / 2) + 1e-12) & (lengths[0] == lengths[1]))
+
+    homes = indexed.withColumn("core", F.array_min("leaves"))
+    centres = homes.groupBy("core").agg(F.count("*").alias("n"), F.min_by("embedding", F.hash("id")).alias("centre"))
+    beside = salted_join(homes, centres.where(F.col("n") > forest.block_vectors), "core", "id")
+    return beside.where(near_centre("embedding", "centre")).select("id", "copies", "core")
+
+
+def _split(along: np.ndarray, reach: float) -> float:
+    """The split that leaves the fewest pairs to compare, if all values within `reach` of it count on both sides."""
+    values = np.sort(along)
+    places = np.add.outer([0, -2 * reach, 2 * reach], values[:: 1 + len(values) // 256]).ravel()
+    low, high = np.searchsorted(values, places + reach), len(values) - np.searchsorted(values, places - reach)
+    return places[np.argmin(low**2 + high**2)]
 
 
 def _unit_rows(embeddings: pa.Array, width: int) -> np.ndarray:

@@ -9,6 +9,7 @@ The texts under a node are never paired off. They are gathered in blocks, and th
 node are compared as the tiles of `links`, each once.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -19,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.distributed.groups import map_groups
 from tickerloom.distributed.joins import lookup_join, salted_join
 from tickerloom.llm.arrays import binary_column, bounds_of, chunks, flat_bytes, owners
 from tickerloom.llm.documents import text_digest, whole_row
-from tickerloom.llm.links import Tile, classes, compare_tiles, distinct_items, with_shares
+from tickerloom.llm.links import NO_CORE, Tile, classes, compare_tiles, core_links, distinct_items, with_shares
 from tickerloom.llm.words import NOT_WHITE_SPACE, Shingles, permutations
 from tickerloom.workspace import Keep, scratch_tables
 
@@ -30,6 +32,8 @@ from tickerloom.workspace import Keep, scratch_tables
 SYMBOL = np.dtype(np.uint16)
 # A block fans out to many rows in a join, so a key with more blocks than this is already spread.
 BLOCKS_PER_SALT = 32
+# So many texts of a large group choose its centre. A poor choice costs time, and changes no result.
+VOTERS = 9
 
 
 @dataclass(frozen=True)
@@ -98,16 +102,17 @@ def _linked_texts(docs: DataFrame, forest: LshForest) -> DataFrame:
         signed = rows.withColumns({"size": F.octet_length("text"), "labels": _labels(forest)})
         texts = keep(distinct_items(signed, "doc_id", "size", "labels"))
         branches = keep(_shared_branches(texts, forest, shortest))
-        placed = keep(_in_blocks(texts, branches, forest, shortest, keep))
-        tiles = keep(_tiles(branches.join(placed.select("id", "block"), "id"), forest, shortest, keep))
         members = keep(
-            lookup_join(rows, placed, "digest", "doc_id")
+            lookup_join(rows, keep(_anchored(texts, branches, shortest, keep)), "digest", "doc_id")
             .where("doc_id <=> first_id")
-            .groupBy("block", "id", "copies")
+            .groupBy("id", "copies", "size", "anchor")
             .agg(F.first("text").alias("text"))
         )
+        placed = keep(_in_blocks(members, forest, keep))
+        tiles = keep(_tiles(branches.join(placed, "id"), forest, shortest, keep))
+        members = lookup_join(members.select("id", "text"), placed, "id", "id")
 
-        links, matched, prefix = [], forest.depth + 1, forest.depth
+        links, matched, prefix = [core_links(placed)], forest.depth + 1, forest.depth
         while prefix < matched:
             fresh = tiles.where(F.col("prefix").between(prefix, matched - 1))
             links.append(keep(_verify(fresh, members, forest)))
@@ -156,22 +161,47 @@ def _shared_branches(texts: DataFrame, forest: LshForest, shortest: int) -> Data
     return entries.repartitionByRange("label", "id").sortWithinPartitions("label").mapInArrow(prune, entries.schema)
 
 
-def _in_blocks(texts: DataFrame, branches: DataFrame, forest: LshForest, shortest: int, keep: Keep) -> DataFrame:
-    """Gather the texts around the first text that they share a node with, so that a class needs few tiles."""
+def _anchored(texts: DataFrame, branches: DataFrame, shortest: int, keep: Keep) -> DataFrame:
+    """The texts that share a node, each with the first text that it shares one with as its `anchor`."""
     entries = branches.select(_node(F.lit(shortest)).alias("node"), "id")
     nodes = keep(entries.groupBy("node").agg(F.min("id").alias("anchor"), F.count("*").alias("n")).where("n > 1"))
     anchors = lookup_join(entries, nodes, "node", "id").groupBy("id").agg(F.min("anchor").alias("anchor"))
+    return texts.drop("labels").join(anchors, "id")
+
+
+def _in_blocks(members: DataFrame, forest: LshForest, keep: Keep) -> DataFrame:
+    """Gather the texts of an anchor in few blocks, those of its core apart from the others."""
     load = F.greatest(F.col("size") / forest.block_bytes, F.lit(1 / forest.block_texts))
-    dealt = with_shares(keep(texts.drop("labels").join(anchors, "id")), "anchor", load)
-    return dealt.select("digest", "id", "first_id", "copies", F.xxhash64("anchor", "share").alias("block"))
+    cores = _cores(with_shares(members, "anchor", load).where("shares > 1"), forest)
+    marked = members.drop("text").join(cores, "id", "left").fillna(NO_CORE, "core")
+    dealt = with_shares(keep(marked.withColumn("group", F.xxhash64("anchor", "core"))), "group", load)
+    return dealt.select("id", "copies", "core", F.xxhash64("group", "share").alias("block"))
+
+
+def _cores(crowded: DataFrame, forest: LshForest) -> DataFrame:
+    """The texts close to the centre of their anchor's group: the shingles that most of a few of its texts have."""
+
+    def near_centre(rows: pa.RecordBatch) -> dict:
+        sets, voters = forest.shingles.exact(rows["text"]), rows["id"].null_count
+        centre = {shingle for shingle, votes in Counter(chain(*sets[:voters])).items() if 2 * votes > voters}
+        similarities = np.array([len(own & centre) / len(own | centre) for own in sets[voters:]])
+        near = rows.slice(voters).filter(similarities > (1 + forest.threshold) / 2)
+        return {"id": near["id"], "core": near["anchor"]}
+
+    seats = crowded.groupBy("anchor", "shares", F.pmod(F.xxhash64("id"), F.lit(VOTERS)))
+    voters = seats.agg(F.min_by("text", "id").alias("text"))
+    voters = voters.select("anchor", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)), F.lit(None), "text")
+    rows = crowded.select("anchor", "share", "id", "text").union(voters)
+    return map_groups(rows, ["anchor", "share"], [F.asc_nulls_first("id")], near_centre, "id long, core long")
 
 
 def _tiles(entries: DataFrame, forest: LshForest, shortest: int, keep: Keep) -> DataFrame:
     """The pairs of blocks with texts under one node, and the longest `prefix` at which that is so."""
     entries = entries.withColumn("prefix", F.explode(F.sequence(F.lit(shortest), F.lit(forest.depth))))
-    visits = keep(entries.select(_node(F.col("prefix")).alias("node"), "prefix", "block").distinct())
-    others = visits.select("node", F.col("block").alias("other"))
-    pairs = salted_join(visits, others, "node", "block", rows_per_salt=BLOCKS_PER_SALT).where("block <= other")
+    visits = keep(entries.select(_node(F.col("prefix")).alias("node"), "prefix", "block", "core").distinct())
+    others = visits.selectExpr("node", "block AS other", "core AS other_core")
+    pairs = salted_join(visits, others, "node", "block", rows_per_salt=BLOCKS_PER_SALT)
+    pairs = pairs.where(f"block <= other AND (core != other_core OR core = {NO_CORE})")
     return pairs.groupBy(F.col("block").alias("one"), "other").agg(F.max("prefix").alias("prefix"))
 
 
@@ -186,5 +216,5 @@ def _verify(tiles: DataFrame, members: DataFrame, forest: LshForest) -> DataFram
     blocks = F.explode(F.array_distinct(F.array("one", "other")))
     sides = tiles.select("one", "other", F.xxhash64("one", "other").alias("tile"), blocks.alias("block"))
     rows = salted_join(sides, members, "block", "tile", rows_per_salt=BLOCKS_PER_SALT)
-    rows = rows.select("one", "other", (rows.block != rows.one).alias("second"), "id", "copies", "text")
-    return compare_tiles(rows, ["one", "other"], jaccard, forest.threshold)
+    rows = rows.select("one", "other", (rows.block != rows.one).alias("second"), "id", "copies", "core", "text")
+    return compare_tiles(rows, jaccard, forest.threshold)

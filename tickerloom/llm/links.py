@@ -3,6 +3,9 @@
 Candidates are dealt into blocks of bounded size. A tile is two blocks, or one block with itself, and a task
 compares it as a matrix. It reports for each member only how many links it has there and the smallest member that
 they lead to, so a group of thousands of near copies yields rows in proportion to its tiles, not to its pairs.
+
+The `core` of such a group are its members within half the linking distance of one centre. By the triangle inequality
+they are all linked to each other, so they are counted and never compared, and a tight group costs linear work.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,6 +24,7 @@ from tickerloom.llm.arrays import owners, run_bounds
 from tickerloom.workspace import materialize
 
 CELLS_PER_PRODUCT = 1 << 21
+NO_CORE = -1
 
 
 @dataclass(frozen=True)
@@ -63,20 +67,21 @@ def with_shares(members: DataFrame, group: str, load: Column) -> DataFrame:
 
 
 def compare_tiles(
-    members: DataFrame, keys: Sequence[str], similarity: Callable[[Tile], np.ndarray], threshold: float
+    members: DataFrame, similarity: Callable[[Tile], np.ndarray], threshold: float, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Per tile and linked member: its `links`, the `root` that they lead to, and the tile's `weakest` link.
 
-    `members` has the tile's `keys`, `id`, `copies`, and `second`, which is true in the second of two blocks.
-    A link to a member counts once for each of its copies.
+    `members` has the tile's `scope` and its blocks `one` and `other`, then `id`, `copies`, `core`, and `second`,
+    which is true in the second of two blocks. A link to a member counts once for each of its copies. Links within
+    a core are left to `core_links`.
     """
 
     def compare(rows: pa.RecordBatch) -> dict | None:
-        firsts = rows["second"].false_count
-        tile = Tile(rows, slice(0, firsts), slice(firsts % len(rows), len(rows)))
-        values = similarity(tile)
-        linked = values >= threshold
-        left, right = np.nonzero(np.triu(linked, 1) if tile.left == tile.right else linked)
+        firsts, one_block = rows["second"].false_count, rows["one"][0] == rows["other"][0]
+        tile = Tile(rows, slice(0, firsts), slice(0 if one_block else firsts, len(rows)))
+        values, core = similarity(tile), rows["core"].to_numpy()
+        linked = (values >= threshold) & ((core[tile.left, None] != core[tile.right]) | (core[tile.right] == NO_CORE))
+        left, right = np.nonzero(np.triu(linked, 1) if one_block else linked)
         if not len(left):
             return None
         weakest = values[left, right].min()
@@ -94,7 +99,15 @@ def compare_tiles(
             "weakest": np.full(len(found), weakest),
         }
 
-    return map_groups(members, keys, ["second", "id"], compare, "id long, links long, root long, weakest double")
+    schema = "id long, links long, root long, weakest double"
+    return map_groups(members, [*scope, "one", "other"], ["second", "id"], compare, schema)
+
+
+def core_links(members: DataFrame) -> DataFrame:
+    """The links within each core, in the form of `compare_tiles`."""
+    members = members.select("id", "copies", "core").where(F.col("core") != NO_CORE)
+    cores = materialize(members.groupBy("core").agg(F.sum("copies").alias("total"), F.min("id").alias("root")))
+    return lookup_join(members, cores, "core", "id").selectExpr("id", "total - copies links", "root", "1d weakest")
 
 
 def classes(items: DataFrame, links: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tickerloom.distributed.joins import lookup_join, salted_join
 from tickerloom.distributed.ranking import with_place
 from tickerloom.workspace import materialize, scratch_tables
 
-QUOTE_MARKS = r"^[ \t]*>[> \t]*"
+QUOTE_MARKS = "> \t"
 # The line that mail programs put above a quote, such as "On Monday, Kim wrote:".
 ATTRIBUTION = r"(?m)^[^\n]*+(?<=(?:wrote|writes):[ \t]{0,9})\n(?=\s*>)"
 QUOTED_LINE = r"(?m)^[ \t]*>[^\n]*\n?"
@@ -69,37 +69,39 @@ def _own_words(text: Column) -> Column:
 def _with_passages(rows: DataFrame) -> DataFrame:
     """Add `passages`: the `level`, the `length` and the hashed `words` of each. Level 0 is a message's own."""
 
-    def level_of(line: Column) -> Column:
-        return F.regexp_count(F.regexp_extract(line, QUOTE_MARKS, 0), F.lit(">"))
-
-    def unwrapped(line: Column) -> Column:
-        """A line without its marks, ready to be joined to the next. Only a blank one still ends a passage."""
-        return F.regexp_replace(F.regexp_replace(line, QUOTE_MARKS, ""), r"^\s*$", "\n")
+    def level_of(line: Column, body: Column) -> Column:
+        marks = F.substring(line, F.lit(1), F.octet_length(line) - F.octet_length(body))
+        return F.octet_length(marks) - F.octet_length(F.replace(marks, F.lit(">")))
 
     def block(first: Column, number: Column) -> Column:
-        """The passages of the lines that have one level, from the `first` on."""
-        end, level = F.coalesce(F.get("firsts", number + 1), F.size("lines")), F.get("levels", first).alias("level")
-        text = F.array_join(F.transform(F.slice("lines", first + 1, end - first), unwrapped), " ")
-        sentences = F.split(F.regexp_replace(F.regexp_replace(text, SENTENCE_END, "\n"), NOT_WORDS, ""), "\n")
+        """The passages of the lines that have one level, from the `first` on. Only a blank line ends one."""
+        end, level = F.coalesce(F.get("firsts", number + 1), F.size("bodies")), F.get("levels", first).alias("level")
+        bodies = F.slice("bodies", first + 1, end - first)
+        text = F.array_join(F.transform(bodies, lambda body: F.when(body == "", "\n").otherwise(body)), " ")
+        # Spaces are most of what goes, and cost far less as plain text than as matches of a pattern.
+        unspaced = F.replace(F.regexp_replace(text, SENTENCE_END, "\n"), F.lit(" "))
         return F.transform(
-            F.array_remove(sentences, ""),
+            F.array_remove(F.split(F.regexp_replace(unspaced, NOT_WORDS, ""), "\n"), ""),
             lambda words: F.struct(level, F.length(words).alias("length"), F.xxhash64(F.lower(words)).alias("words")),
         )
 
-    lines = rows.withColumn("lines", F.split("text", "\n")).withColumn("levels", F.transform("lines", level_of))
-    every_line = F.sequence(F.lit(0), F.size("lines") - 1)
+    lines = rows.withColumn("lines", F.split("text", "\n"))
+    lines = lines.withColumn("bodies", F.transform("lines", lambda line: F.ltrim(line, F.lit(QUOTE_MARKS))))
+    lines = lines.withColumn("levels", F.zip_with("lines", "bodies", level_of))
+    every_line = F.sequence(F.lit(0), F.size("bodies") - 1)
     firsts = F.filter(every_line, lambda line: ~F.get("levels", line).eqNullSafe(F.get("levels", line - 1)))
     return lines.withColumn("firsts", firsts).withColumn("passages", F.flatten(F.transform("firsts", block)))
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
     passages = parsed.select("message_id", "identity.forum", "identity.sent", F.inline("passages"))
-    passages = passages.withColumn("passage", F.struct("forum", "words"))
+    # One number sorts and joins much faster than a struct. The forums are compared afterwards.
+    passages = passages.withColumn("passage", F.xxhash64("forum", "words"))
     first = F.min("message_id").alias("parent_id"), F.min_by("sent", "message_id").alias("parent_sent")
-    originals = passages.where("level = 0").groupBy("passage").agg(*first)
+    originals = passages.where("level = 0").groupBy("passage", F.col("forum").alias("parent_forum")).agg(*first)
     quotes = salted_join(passages.where("level > 0").drop("sent"), originals, "passage", "message_id")
-    sources = quotes.where("parent_id < message_id").groupBy("message_id", "level", "parent_id", "parent_sent")
-    sources = sources.agg(F.sum("length").alias("length"))
+    quotes = quotes.where("parent_id < message_id AND parent_forum <=> forum")
+    sources = quotes.groupBy("message_id", "level", "parent_id", "parent_sent").agg(F.sum("length").alias("length"))
     claim = F.struct(-F.col("level"), "length", "parent_id", "parent_sent")
     best = sources.groupBy("message_id").agg(F.max(claim).alias("best"))
     return best.select("message_id", "best.parent_id", "best.parent_sent")

@@ -8,6 +8,7 @@ from tickerloom.llm import queries
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, row string, key string, digest string"
 ITEM, PASSAGE = prose("item", 30), prose("passage", 90)
+SHORT_WORDS = " ".join(map(str, range(51)))
 
 
 def data_folder(folder, rows, labels):
@@ -29,6 +30,7 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, tm
     rows += [(301, "what a grubnik"), (302, rows[1][1]), (303, edited(rows[2][1], 1, 1))]
     rows += [(304, f"{prose(304, 99)} {ITEM}")]
     rows += [(305, f"{prose(305, 99)}<{PASSAGE}"), (306, f"{PASSAGE}>{prose(306, 99)}"), *odd_rows()]
+    rows += [(seed, f"{prose(seed, 99)} {SHORT_WORDS}") for seed in (307, 308)]
     data_dir = data_folder(tmp_path, rows, labels)
     pieces = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out")
 
@@ -36,7 +38,7 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, tm
     assert all(stage.dtypes == queries.read(spark, data_dir, "documents").dtypes for stage in stages)
     kept = [set(rows), *(set(tuples(stage, "doc_id", "text")) for stage in stages)]
     gone = [sorted(doc_id for doc_id, _ in before - after) for before, after in zip(kept, kept[1:])]
-    assert gone == [[*range(0, 200, 4), 301], [302, 303], [305, 306], [304]]
+    assert gone == [[*range(0, 200, 4), 301], [302, 303], [305, 306, 307, 308], [304]]
     assert tuples(stages[-1].where("doc_id = 305"), "text", "n_chars", "row") == [
         (f"{prose(305, 99)}<", len(prose(305, 99)) + 1, "r")
     ]

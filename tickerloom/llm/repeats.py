@@ -10,7 +10,7 @@ stretches are settled by counting. One of each goes on, cut into slices whose bu
 that all windows of a slice share, and in the end into single windows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -23,14 +23,23 @@ from tickerloom.distributed.joins import lookup_join
 from tickerloom.llm.arrays import flat_bytes, owners, row_chunks, run_bounds
 from tickerloom.llm.documents import document_key, whole_row
 from tickerloom.llm.suffix_buckets import MAX_SORT_BYTES, anchored_stretches, merge_spans, repeated_windows
+from tickerloom.llm.words import CODE_BYTES, word_codes, word_offsets
 from tickerloom.workspace import Keep, materialize, scratch_tables
 
 LENGTHS = range(32, 10_001)
 WINDOWS_PER_SLICE = (16, 1)
+SPANS = "array<struct<start: int, end: int>>"
+
+# Turns a column of texts into the bytes whose suffixes are sorted, and the bounds of each text's.
+Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def cut_repeats(
-    docs: DataFrame, length: int = 400, whole_characters: bool = False, bucket_bytes: int = MAX_SORT_BYTES // 4
+    docs: DataFrame,
+    length: int = 400,
+    whole_characters: bool = False,
+    bucket_bytes: int = MAX_SORT_BYTES // 4,
+    words: int | None = None,
 ) -> DataFrame:
     """Remove every byte that lies in a string of `length` bytes which also starts anywhere else.
 
@@ -39,45 +48,68 @@ def cut_repeats(
     documents. Repeated rows are copies of each other, and null, empty and short texts lose nothing. With
     `whole_characters`, the rest of a character that a span cuts through goes too, so that valid UTF-8 remains.
     A bucket that may hold more than `bucket_bytes` is split, which never changes the result.
+
+    With `words`, a run of so many words that also starts anywhere else goes too, whatever its bytes, case and
+    spacing. These runs come from a second suffix array, over the texts with each word hashed to one width.
     """
     if length not in LENGTHS:
         raise ValueError(f"length must be between {LENGTHS[0]} and {LENGTHS[-1]}, not {length}")
+    if words is not None and words * CODE_BYTES not in LENGTHS:
+        raise ValueError(f"words must be between {LENGTHS[0] // CODE_BYTES} and {LENGTHS[-1] // CODE_BYTES}")
 
-    def cut(text: bytes | None, spans: list[dict] | None) -> dict:
-        if not spans:
-            return {"spans": [], "kept": None}
-        starts, ends = merge_spans(*np.array([(span["start"], span["end"]) for span in spans]).T)
-        pieces = [text[start:end] for start, end in zip([0, *ends], [*starts, len(text)])]
-        if whole_characters:
-            pieces = [piece.decode(errors="ignore").encode() for piece in pieces]
-        return {"spans": [{"start": start, "end": end} for start, end in zip(starts, ends)], "kept": b"".join(pieces)}
-
-    @F.arrow_udf("spans array<struct<start: int, end: int>>, kept binary")
-    def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        cuts = [cut(text.as_py(), found.as_py()) for text, found in zip(texts, spans)]
+    @F.arrow_udf(f"spans {SPANS}, kept binary")
+    def cut_spans(texts: pa.Array, spans: pa.Array, coded_spans: pa.Array) -> pa.Array:
+        found = zip(texts, spans.to_pylist(), coded_spans.to_pylist())
+        cuts = [_cut(text.as_py(), plain or [], coded or [], whole_characters) for text, plain, coded in found]
         return pa.array(cuts, pa.struct({"spans": spans.type, "kept": pa.binary()}))
 
-    texts = docs.select(document_key().alias("key"), F.col("text").cast("binary").alias("bytes"))
-    found = _repeated_spans(texts.where(F.length("bytes") >= length), length, max(1, bucket_bytes // (2 * length)))
-    rows = docs.select(whole_row(docs), document_key().alias("key")).join(found, "key", "left")
+    key = document_key().alias("key")
+    texts = docs.select(key, F.col("text").cast("binary").alias("bytes")).where(F.length("bytes") >= length)
+    rows = docs.select(whole_row(docs), key)
+    rows = rows.join(_repeated_spans(texts, flat_bytes, length, bucket_bytes), "key", "left")
+    if words is None:
+        rows = rows.withColumn("coded_spans", F.lit(None).cast(SPANS))
+    else:
+        enough_words = F.col("text").rlike(rf"^(?:\s*+\S++){{{words}}}")
+        texts = docs.where(enough_words).select(key, F.col("text").alias("bytes"))
+        runs = _repeated_spans(texts, word_codes, words * CODE_BYTES, bucket_bytes)
+        rows = rows.join(runs.toDF("key", "coded_spans"), "key", "left")
     text = F.coalesce("row.text", F.lit("")).cast("binary")
-    rows = rows.withColumn("cut", cut_spans(F.when(F.col("spans").isNotNull(), text), "spans"))
+    affected = F.when(F.coalesce("spans", "coded_spans").isNotNull(), text)
+    rows = rows.withColumn("cut", cut_spans(affected, "spans", "coded_spans"))
     return rows.select("row", "cut.spans", F.coalesce("cut.kept", text).alias("kept"))
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
     """The documents with what `cut_repeats` leaves of their texts, in whole characters. No row is dropped."""
-    cut = cut_repeats(docs, length, whole_characters=True)
+    cut = cut_repeats(docs, length, whole_characters=True, words=words)
     text = F.when(F.col("row.text").isNotNull(), F.col("kept").cast("string"))
     return cut.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _repeated_spans(texts: DataFrame, length: int, most: int) -> DataFrame:
-    """`key` and its `spans`, which may overlap. No task sorts a bucket of more than `most` stretches."""
+def _cut(text: bytes | None, spans: list[dict], coded_spans: list[dict], whole_characters: bool) -> dict:
+    """Take out spans of bytes, and the words whose codes lie wholly within `coded_spans`."""
+    places = [(span["start"], span["end"]) for span in spans]
+    if coded_spans:
+        first, after = word_offsets(text)
+        for span in coded_spans:
+            places.append((first[-(-span["start"] // CODE_BYTES)], after[span["end"] // CODE_BYTES - 1]))
+    if not places:
+        return {"spans": [], "kept": None}
+    starts, ends = merge_spans(*np.array(places).T)
+    pieces = [text[start:end] for start, end in zip([0, *ends], [*starts, len(text)])]
+    if whole_characters:
+        pieces = [piece.decode(errors="ignore").encode() for piece in pieces]
+    return {"spans": [{"start": start, "end": end} for start, end in zip(starts, ends)], "kept": b"".join(pieces)}
+
+
+def _repeated_spans(texts: DataFrame, encode: Encode, length: int, bucket_bytes: int) -> DataFrame:
+    """`key` and its `spans`, which may overlap. No task sorts a bucket of more than `bucket_bytes`."""
+    most = max(1, bucket_bytes // (2 * length))
     with scratch_tables(texts.sparkSession, "repeats") as keep:
-        anchors = keep(_anchors(texts, length))
+        anchors = keep(_anchors(texts, encode, length))
         found = [anchors.where("settled > 0").selectExpr("key", "start", "start + settled AS end")]
-        stretches, sortable = keep(_fetch(texts, keep(_places(_in_shared_buckets(anchors, keep))))), []
+        stretches, sortable = keep(_fetch(texts, encode, keep(_places(_in_shared_buckets(anchors, keep))))), []
         for windows in WINDOWS_PER_SLICE:
             sortable.append(stretches.where(F.col("members") <= most).select("bucket", "key", "start", "bytes"))
             crowded = stretches.where(F.col("members") > most)
@@ -99,10 +131,10 @@ def _with_key(rows: DataFrame, columns: str) -> StructType:
     return StructType([rows.schema["key"], *StructType.fromDDL(columns)]).toNullable()
 
 
-def _anchors(texts: DataFrame, length: int) -> DataFrame:
+def _anchors(texts: DataFrame, encode: Encode, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in row_chunks(batches, "bytes"):
-            found = anchored_stretches(*flat_bytes(part["bytes"]), length)
+            found = anchored_stretches(*encode(part["bytes"]), length)
             places = {name: getattr(found, name).astype(np.int32) for name in ("start", "size", "lead", "settled")}
             yield pa.record_batch({"key": part["key"].take(found.text), "bucket": found.bucket, **places})
 
@@ -121,12 +153,12 @@ def _places(stretches: DataFrame) -> DataFrame:
     return stretches.groupBy("key").agg(F.sort_array(F.collect_set(place)).alias("places"))
 
 
-def _fetch(texts: DataFrame, places: DataFrame) -> DataFrame:
+def _fetch(texts: DataFrame, encode: Encode, places: DataFrame) -> DataFrame:
     """The stretches at these places, with their bytes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in row_chunks(batches, "bytes"):
-            (data, bounds), wanted = flat_bytes(part["bytes"]), part["places"].flatten()
+            (data, bounds), wanted = encode(part["bytes"]), part["places"].flatten()
             text = part["places"].value_parent_indices().to_numpy()
             starts, whole = bounds[text] + wanted.field("start").to_numpy(), data.tobytes()
             ends = starts + wanted.field("size").to_numpy()

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from tickerloom.llm.arrays import GOLDEN_64, bounds_of, eight_grams, flat_bytes, ranges, scramble
 
 SPACE = ord(" ")
+CODE_BYTES = 8
 
 # Which bytes belong to words. All bytes of a character beyond ASCII do.
 NOT_WHITE_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
@@ -31,6 +32,18 @@ def spaced_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, n
     return framed[~surplus], bounds - np.searchsorted(np.flatnonzero(surplus), bounds)
 
 
+def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each lower-cased word up to ASCII white space, hashed to `CODE_BYTES` ASCII bytes. Returns bytes and bounds."""
+    hashes, bounds = _word_hashes(*spaced_words(texts, NOT_WHITE_SPACE))
+    return hashes.view(np.uint8) & 0x7F, bounds * CODE_BYTES
+
+
+def word_offsets(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where in its text each word of `word_codes` starts, and where it ends."""
+    edges = np.flatnonzero(np.diff(NOT_WHITE_SPACE[np.frombuffer(text, np.uint8)], prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
 def permutations(count: int, seed: int) -> np.ndarray:
     """Odd multipliers. Each puts the 32-bit shingle hashes in another order, and the least is a MinHash value."""
     return np.random.default_rng(seed).integers(1 << 32, size=count, dtype=np.uint32) | np.uint32(1)

@@ -14,6 +14,9 @@ from tickerloom.llm.repeats import without_repeats
 from tickerloom.llm.toxicity import drop_toxic
 from tickerloom.workspace import new_folder
 
+# A passage of this many short words can have far fewer than 400 bytes.
+PASSAGE_WORDS = 51
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop all that score as toxic."""
@@ -26,8 +29,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated strings of 400 bytes out of the texts and recount `n_chars`. An emptied document stays."""
-    cut = without_repeats(docs)
+    """Cut repeats of 400 bytes or of over 50 words out of the texts and recount `n_chars`. Emptied documents stay."""
+    cut = without_repeats(docs, words=PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 

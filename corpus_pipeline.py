@@ -2,6 +2,9 @@
 
 Each stage is a function of the session, the documents that the stage before kept, and the data folder. All but
 the last return documents. Their results are written as Parquet, so a lost executor costs at most one stage's work.
+
+Every stage reads whole texts, however long, and gives no rows for an empty table. Ids may be null or repeat. The
+stages that return documents hand on any further columns unchanged, whatever their names and values.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +22,45 @@ PASSAGE_WORDS = 51
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop all that score as toxic."""
+    """Learn toxicity from the labelled documents, and drop all that score `TOXIC_FROM` or more.
+
+    Repeated rows go or stay together. Null and empty texts score as any text without a telling n-gram does.
+    Without labels, all documents stay.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir), TOXIC_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of copies and near copies. Texts without words all stay."""
+    """Keep the document with the smallest id of each class of copies and near copies.
+
+    Of repeated rows one stays, and the texts' digests settle a tie between ids. Null, empty and blank texts all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeats of 400 bytes or of over 50 words out of the texts and recount `n_chars`. Emptied documents stay."""
+    """Cut repeats of 400 bytes or of over 50 words out of the texts, and recount `n_chars`.
+
+    Every occurrence goes, also where a whole row repeats. Emptied documents stay, and a null text stays null.
+    """
     cut = without_repeats(docs, words=PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's `benchmark`. Null and empty texts stay."""
+    """Drop the documents that hold an item of the folder's `benchmark`.
+
+    Repeated rows go or stay together. Null and empty texts stay, as do all documents if there are no items.
+    """
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn the documents into pieces of token ids, each with its place in a sequence."""
+    """Turn the documents into pieces of token ids, each with its place in a sequence.
+
+    Each of several repeated rows is packed. A null or empty text is the one id that ends a document, and a long
+    text is spread over several sequences.
+    """
     return packed_pieces(docs)
 
 

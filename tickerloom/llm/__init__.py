@@ -2,7 +2,8 @@
 
 They share these rules. Documents have an integer `doc_id` and a `text`; a null text counts as empty. Every row
 is a document of its own, so a repeated row is a copy, and ids may be null or repeat. Other columns are never
-read, whatever their names, and the operators that return documents hand them on unchanged.
+read, whatever their names, and the operators that return documents hand them on unchanged. A text is processed
+whole, however long it is, and an empty table gives an empty result with the usual columns.
 
 Nothing else in the library imports this package.
 """

@@ -23,7 +23,8 @@ from tokenizers import Tokenizer
 from tickerloom.llm.arrays import binary_column, bounds_of, chunks, eight_grams, flat_bytes, ranges, scramble
 from tickerloom.llm.words import LOW_BYTES, NOT_WHITE_SPACE, SPACE
 
-MEMO_SLOTS = 1 << 21
+# About 50 MB in each worker. Twice as many slots save only an eighth of the time.
+MEMO_SLOTS = 1 << 20
 # A slot holds a word of up to 23 bytes and its length in three numbers, and up to eleven ids and their count.
 KEY_NUMBERS = 3
 SLOT_IDS = 11

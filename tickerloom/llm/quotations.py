@@ -2,17 +2,20 @@
 
 A line's quote level is the number of `>` marks before it. The lines of one level are joined and cut into sentences,
 so a passage survives being wrapped anew or quoted in part. Passages are hashed without case, spacing and
-punctuation, and a quoted one is joined to the first message of the same forum that has it as its own words.
+punctuation. A quoted one counts for all its holders: the earlier messages of the forum that have it as own words.
+
+The latest holder of each passage is scored first. The other holders are only looked at where they could still win,
+so a signature or a much-copied message does not pair every reply with every copy.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickerloom.distributed.joins import lookup_join, salted_join
+from tickerloom.distributed.joins import lookup_join, rows_with_keys, salted_join
 from tickerloom.distributed.ranking import with_place
-from tickerloom.workspace import materialize, scratch_tables
+from tickerloom.workspace import Keep, materialize, scratch_tables
 
 QUOTE_MARKS = "> \t"
 # The line that mail programs put above a quote, such as "On Monday, Kim wrote:".
@@ -20,6 +23,10 @@ ATTRIBUTION = r"(?m)^[^\n]*+(?<=(?:wrote|writes):[ \t]{0,9})\n(?=\s*>)"
 QUOTED_LINE = r"(?m)^[ \t]*>[^\n]*\n?"
 SENTENCE_END = r"[.!?]\s"
 NOT_WORDS = r"[^\p{L}\p{N}\n]+"
+# A passage is followed through spans of so many messages, which shares a frequent one among tasks.
+MESSAGES_PER_SPAN = 1024
+# A quote fans out to all holders of its passage, so a passage with more quotes than this is already spread.
+QUOTES_PER_SALT = 32
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -42,8 +49,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
         # Texts are parsed where they are read. Only the hashes, and in the end the own words, are shuffled.
         parsed = keep(_with_passages(rows).groupBy("identity").agg(F.first("passages").alias("passages")))
         numbers = with_place(parsed.select("identity"), ["identity"], "message_id")
-        parents = _parents(parsed.join(numbers, "identity"))
-        parents = materialize(keep(numbers.join(parents, "message_id", "left")))
+        parents = _parents(parsed.join(numbers, "identity"), keep)
+        parents = materialize(keep(_with_parents(numbers, parents)))
     own_words = rows.select("identity", _own_words(F.col("text")).alias("text"))
     own_words = own_words.groupBy("identity").agg(F.first("text").alias("text"))
     return own_words.join(parents.join(_threads(parents), "message_id"), "identity").select(
@@ -93,18 +100,81 @@ def _with_passages(rows: DataFrame) -> DataFrame:
     return lines.withColumn("firsts", firsts).withColumn("passages", F.flatten(F.transform("firsts", block)))
 
 
-def _parents(parsed: DataFrame) -> DataFrame:
-    passages = parsed.select("message_id", "identity.forum", "identity.sent", F.inline("passages"))
+def _parents(parsed: DataFrame, keep: Keep) -> DataFrame:
+    """Each reply's `message_id`, and as `parent_id` the best of all earlier messages that hold some of its quote."""
+    passages = parsed.select("message_id", "identity.forum", F.inline("passages"))
     # One number sorts and joins much faster than a struct. The forums are compared afterwards.
-    passages = passages.withColumn("passage", F.xxhash64("forum", "words"))
-    first = F.min("message_id").alias("parent_id"), F.min_by("sent", "message_id").alias("parent_sent")
-    originals = passages.where("level = 0").groupBy("passage", F.col("forum").alias("parent_forum")).agg(*first)
-    quotes = salted_join(passages.where("level > 0").drop("sent"), originals, "passage", "message_id")
-    quotes = quotes.where("parent_id < message_id AND parent_forum <=> forum")
-    sources = quotes.groupBy("message_id", "level", "parent_id", "parent_sent").agg(F.sum("length").alias("length"))
-    claim = F.struct(-F.col("level"), "length", "parent_id", "parent_sent")
-    best = sources.groupBy("message_id").agg(F.max(claim).alias("best"))
-    return best.select("message_id", "best.parent_id", "best.parent_sent")
+    passages = keep(passages.select("message_id", "level", "length", F.xxhash64("forum", "words").alias("passage")))
+    quotes = keep(_lowest_quotes(_known_quotes(passages)))
+    shared = quotes.where("holders > 1")
+    held = passages.where("level = 0").selectExpr("passage", "message_id AS parent_id")
+    held = keep(rows_with_keys(held, keep(shared.select("passage").distinct())).distinct())
+
+    latest = quotes.withColumnRenamed("latest", "parent_id")
+    sole = latest.where("holders = 1").select("message_id", "parent_id", "length")
+    leaders = keep(_best(sole.union(_credits(latest, shared, held, keep))))
+
+    contested = keep(shared.join(leaders, "message_id").where("bound > best"))
+    rivals = salted_join(contested, held, "passage", "message_id", rows_per_salt=QUOTES_PER_SALT)
+    rivals = rivals.where("parent_id < latest AND (bound.length > best.length OR parent_id > best.parent_id)")
+    # The sole holder of a passage is also its latest, and so has had its full score among the leaders.
+    best = leaders.union(_best(_credits(rivals, shared, held, keep)))
+    return keep(best.groupBy("message_id").agg(F.max("best")["parent_id"].alias("parent_id")))
+
+
+def _known_quotes(passages: DataFrame) -> DataFrame:
+    """The quoted passages that were said before, with the number of their `holders` and the `latest` of these.
+
+    A message that says a passage twice counts twice, which costs a look-up and changes no result.
+    """
+
+    def totals(window: WindowSpec) -> dict[str, Column]:
+        return {"latest": F.max("latest").over(window), "holders": F.sum("holders").over(window)}
+
+    own, span = F.col("level") == 0, F.floor(F.col("message_id") / MESSAGES_PER_SPAN)
+    rows = passages.withColumns({"span": span, "latest": F.when(own, F.col("message_id")), "holders": own.cast("long")})
+    spans = rows.groupBy("passage", "span").agg(F.max("latest").alias("latest"), F.sum("holders").alias("holders"))
+    earlier_spans = Window.partitionBy("passage").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    # What the spans before it hold enters each span ahead of its messages.
+    carried = spans.withColumns(totals(earlier_spans)).where("holders > 0").withColumn("message_id", F.lit(0))
+    earlier = Window.partitionBy("passage", "span").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.unionByName(carried, allowMissingColumns=True).withColumns(totals(earlier))
+    return rows.where("level > 0 AND holders > 0")
+
+
+def _lowest_quotes(quotes: DataFrame) -> DataFrame:
+    """Each reply's quotes of its lowest level, with a `bound` on the score of a holder that has no rarer one of them.
+
+    At best such a message holds all the more frequent passages too, and is then no later than any of their `latest`.
+    """
+    reply = Window.partitionBy("message_id")
+    quotes = quotes.withColumn("lowest", F.min("level").over(reply)).where("level = lowest")
+    no_rarer = reply.orderBy(F.desc("holders"), "passage")
+    bound = F.struct(F.sum("length").over(no_rarer).alias("length"), F.min("latest").over(no_rarer).alias("parent_id"))
+    return quotes.select("message_id", "passage", "length", "holders", "latest", bound.alias("bound"))
+
+
+def _credits(candidates: DataFrame, quotes: DataFrame, held: DataFrame, keep: Keep) -> DataFrame:
+    """For pairs of `message_id` and `parent_id`, the `length` of each of the former's quotes that the latter holds."""
+    holding = F.struct("parent_id", "passage").alias("holding")
+    pairs = candidates.select("message_id", "parent_id").distinct().join(quotes, "message_id")
+    asked = keep(pairs.where("parent_id <= latest").select("message_id", "length", holding))
+    found = salted_join(asked, held.select(holding), "holding", "message_id")
+    return found.select("message_id", "holding.parent_id", "length")
+
+
+def _best(credits: DataFrame) -> DataFrame:
+    """Each reply's `best` score: the greatest `length` that one message holds, and the latest such `parent_id`."""
+    scores = credits.groupBy("message_id", "parent_id").agg(F.sum("length").alias("length"))
+    return scores.groupBy("message_id").agg(F.max(F.struct("length", "parent_id")).alias("best"))
+
+
+def _with_parents(numbers: DataFrame, parents: DataFrame) -> DataFrame:
+    """Add `parent_id` and `parent_sent` to the numbered messages."""
+    originals = numbers.selectExpr("message_id AS parent_id", "identity AS parent")
+    links = lookup_join(parents, originals, "parent_id", "message_id").withColumnRenamed("message_id", "reply_id")
+    linked = numbers.join(links, F.expr("message_id = reply_id AND identity.forum <=> parent.forum"), "left")
+    return linked.selectExpr("message_id", "identity", "parent_id", "parent.sent AS parent_sent")
 
 
 def _threads(parents: DataFrame) -> DataFrame:

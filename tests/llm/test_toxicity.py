@@ -1,5 +1,6 @@
 import math
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import SCATTERED, documents, in_order, odd_rows, prose, with_clashing_columns
 from tests.support import frame, settings, tuples
 from tickerloom.llm import queries
+from tickerloom.llm.arrays import bounds_of
 from tickerloom.llm.toxicity import _telling_grams, drop_toxic, fit_logistic, learn_toxicity
 
 # Made up for the tests.
@@ -39,6 +41,18 @@ def test_an_insult_counts_anywhere_in_a_text_and_in_any_case(spark, model):
     assert max(scores(spark, model, [long, "ka lo mi", "", None, "?"])) < 0.2
 
 
+def test_rare_insults_count_beside_hundreds_of_frequent_ones(spark):
+    rng = random.Random(2)
+    # Random letters, made up for the test.
+    insults = ["".join(rng.choices(ascii_lowercase, k=9)) for _ in range(300)]
+    toxic = insults[:200] * 10 + insults[200:] * 6
+    texts = toxic + [prose(seed, 1) for seed in range(4 * len(toxic))]
+    marks = [(number, int(number < len(toxic))) for number in range(len(texts))]
+    model = learn_toxicity(documents(spark, enumerate(texts)), labels(spark, marks))
+    assert min(scores(spark, model, insults)) > 0.8
+    assert max(scores(spark, model, ["ka lo mi", ""])) < 0.5
+
+
 def test_only_toxic_documents_are_dropped(spark, model):
     docs = documents(spark, [(1, "such a grubnik"), *odd_rows()])
     assert drop_toxic(docs, model).dtypes == docs.dtypes
@@ -48,7 +62,7 @@ def test_only_toxic_documents_are_dropped(spark, model):
 
 def test_ratios_come_from_the_texts_that_hold_an_n_gram(spark):
     examples = [("ébb", True), ("ÉBB!", True), ("co", True), ("ébb", False), *[("co", False)] * 3, (None, False)]
-    _, ratios = _telling_grams(frame(spark, examples, "text string, toxic boolean"), 99)
+    _, ratios = _telling_grams(frame(spark, examples, "text string, toxic boolean"))
     # " co " is one n-gram, and " ébb " holds three.
     assert sorted(ratios) == pytest.approx([math.log((2 / 5) / (4 / 7)), *[math.log((3 / 5) / (2 / 7))] * 3])
 
@@ -57,7 +71,8 @@ def test_the_fit_is_a_minimum_of_the_penalised_loss():
     rng = np.random.default_rng(3)
     present, scales = rng.random((500, 12)) < 0.3, rng.normal(0, 2, 12)
     marked = rng.random(500) < 1 / (1 + np.exp(1 - present @ scales))
-    weights, intercept = fit_logistic(present, scales, marked, penalty=2.0)
+    blocks = [(np.nonzero(part)[1], bounds_of(part.sum(axis=1))) for part in np.array_split(present, 3)]
+    weights, intercept = fit_logistic(blocks, scales, marked, penalty=2.0)
     errors = 1 / (1 + np.exp(-(present @ (scales * weights) + intercept))) - marked
     np.testing.assert_allclose(scales * (errors @ present) + 2.0 * weights, 0, atol=0.01)
 

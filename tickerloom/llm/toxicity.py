@@ -4,7 +4,7 @@ A feature says whether an n-gram occurs anywhere in the lower-cased text, so a f
 text as in a short one. N-grams are hashed into a fixed range, and whatever lies between words counts as one space.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,11 @@ NO_GRAM = 0
 LEAST_EVIDENCE = 10.8
 # So many of the best n-grams are features in any case, for when labels are too few to show that.
 LEAST_FEATURES = 16
+# The fit goes through its examples in blocks of about this size, which keeps its work arrays small.
+BLOCK_BYTES = 1 << 22
+
+# The numbers of the features that some texts have, end to end, and the bounds of each text's.
+Held = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -40,18 +45,18 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity_score(texts: pa.Array) -> pa.Array:
-            margins = [present @ self.weights for present in _presence(texts, self.grams)]
+            margins = [_sums(self.weights, *held) for held in _presence(texts, self.grams)]
             return pa.array(_logistic(np.concatenate(margins) + self.intercept))
 
         return toxicity_score(text)
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, max_features: int = 2048, sample_rows: int = 20_000, penalty: float = 0.3
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, penalty: float = 0.3
 ) -> ToxicityModel:
     """Learn from the documents that have a row of `doc_id` and `toxic` in `labels`.
 
-    The log-count ratios, and the choice of the `max_features` most telling n-grams, come from all these
+    Every n-gram with enough evidence is a feature. The evidence and the log-count ratios come from all these
     documents. The logistic regression is fitted on at most `sample_rows` of them, which their hashes pick.
     Null labels are ignored, and of several labels for one id a toxic one wins. Without any label, all texts
     score one third.
@@ -59,20 +64,20 @@ def learn_toxicity(
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     labels = materialize(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     examples = lookup_join(docs.select("doc_id", "text"), labels, "doc_id", "doc_id")
-    grams, ratios = _telling_grams(examples.select("text", "toxic"), max_features)
+    grams, ratios = _telling_grams(examples.select("text", "toxic"))
 
     @F.arrow_udf("binary")
-    def feature_bits(texts: pa.Array) -> pa.Array:
-        bits = np.concatenate([np.packbits(present, axis=1) for present in _presence(texts, grams)])
-        return binary_column(bits.ravel(), np.arange(len(texts) + 1) * bits.shape[1])
+    def held_features(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([binary_column(*held) for held in _presence(texts, grams)])
 
     draw = F.xxhash64("doc_id")
     drawn = F.broadcast(labels.orderBy(draw).limit(sample_rows))
-    sample = docs.select("doc_id", "text").join(drawn, "doc_id").select(draw, "toxic", feature_bits("text"))
-    sample = sample.toDF("draw", "toxic", "bits").orderBy("draw", "bits").limit(sample_rows).toArrow()
-    bits = flat_bytes(sample["bits"].combine_chunks())[0].reshape(len(sample), -(-len(grams) // 8))
-    present = np.unpackbits(bits, axis=1, count=len(grams))
-    weights, intercept = fit_logistic(present, ratios, sample["toxic"].to_numpy(), penalty)
+    sample = docs.select("doc_id", "text").join(drawn, "doc_id").select(draw, "toxic", held_features("text"))
+    sample = sample.toDF("draw", "toxic", "features").orderBy("draw", "features").limit(sample_rows).toArrow()
+    kind = _feature_type(grams)
+    parts = (flat_bytes(part) for batch in sample["features"].chunks for part in chunks(batch, BLOCK_BYTES))
+    blocks = [(data.view(kind), bounds // kind.itemsize) for data, bounds in parts]
+    weights, intercept = fit_logistic(blocks, ratios, sample["toxic"].to_numpy(), penalty)
     return ToxicityModel(grams, weights * ratios, intercept)
 
 
@@ -82,23 +87,27 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def fit_logistic(
-    present: np.ndarray, scales: np.ndarray, labels: np.ndarray, penalty: float
+    blocks: Sequence[Held], scales: np.ndarray, labels: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression on `present * scales` by Newton's method. Returns the weights and the intercept.
+    """Ridge logistic regression by Newton's method. Returns the weights and the intercept.
 
+    The `blocks` hold the examples in the order of `labels`, and a feature's value is its entry of `scales`.
     Half a positive and one negative example without features keep the intercept finite if a class is absent.
     """
     target, weight = np.append(labels, [1.0, 0.0]), np.append(np.ones(len(labels)), [0.5, 1.0])
-    rows, features = np.nonzero(present)
-    # The intercept is one more feature, which every example has and which is not penalised.
-    rows, features = np.append(rows, np.arange(len(target))), np.append(features, np.full(len(target), len(scales)))
-    scales, ridge = np.append(scales, 1.0), np.append(np.full(len(scales), penalty), 0.0)
+    ends = np.cumsum([len(bounds) - 1 for _, bounds in blocks], dtype=np.int64)
+    # The intercept is the last weight, which every example has and which is not penalised.
+    ridge = np.append(np.full(len(scales), penalty), 0.0)
 
     def margins(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, (weights * scales)[features])
+        scaled = weights[:-1] * scales
+        return np.concatenate([*(_sums(scaled, *held) for held in blocks), np.zeros(2)]) + weights[-1]
 
     def gradient(weights: np.ndarray, errors: np.ndarray) -> np.ndarray:
-        return scales * np.bincount(features, (weight * errors)[rows]) + ridge * weights
+        totals = np.zeros(len(scales))
+        for (features, bounds), own in zip(blocks, np.split(weight * errors, ends)):
+            totals += np.bincount(features, np.repeat(own, np.diff(bounds)), len(scales))
+        return np.append(scales * totals, weight @ errors) + ridge * weights
 
     def loss(weights: np.ndarray) -> float:
         return weight @ np.logaddexp(0, (1 - 2 * target) * margins(weights)) + ridge @ weights**2 / 2
@@ -127,8 +136,8 @@ def _conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], goal: np.nda
     return solution
 
 
-def _telling_grams(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that say most about the label, and the log of how much likelier a toxic text is to hold each."""
+def _telling_grams(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams that are tied to the label, and the log of how much likelier a toxic text is to hold each."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 << HASH_BITS, np.int32)
@@ -152,9 +161,11 @@ def _telling_grams(examples: DataFrame, max_features: int) -> tuple[np.ndarray,
     evidence = 2 * (_fit(*holding) + _fit(*lacking) - _fit(F.lit(clean), F.lit(toxic)))
     ratio = F.log((holding[1] + 1) / (toxic + 2)) - F.log((holding[0] + 1) / (clean + 2))
     ranked = counts.select("gram", ratio.alias("ratio"), evidence.alias("evidence")).where("evidence > 1e-6")
-    best = ranked.orderBy(F.desc("evidence"), "gram").limit(max_features).collect()
-    best = [row for place, row in enumerate(best) if place < LEAST_FEATURES or row.evidence >= LEAST_EVIDENCE]
-    return np.array([row.gram for row in best], np.int64), np.array([row.ratio for row in best])
+    proven = F.col("evidence") >= LEAST_EVIDENCE
+    next_best = ranked.orderBy(F.desc("evidence"), "gram").limit(LEAST_FEATURES).where(~proven)
+    # The range of the hashes bounds what is collected.
+    telling = ranked.where(proven).union(next_best).select("gram", "ratio").toArrow().sort_by("gram")
+    return telling["gram"].to_numpy(), telling["ratio"].to_numpy()
 
 
 def _fit(one: Column, other: Column) -> Column:
@@ -178,17 +189,30 @@ def _hashed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(hashes), bounds
 
 
-def _presence(texts: pa.Array, grams: np.ndarray) -> Iterator[np.ndarray]:
-    """Which of `grams` each text holds, for a few texts at a time."""
-    feature = np.zeros(1 << HASH_BITS, np.min_scalar_type(len(grams)))
+def _feature_type(grams: np.ndarray) -> np.dtype:
+    """The narrowest type that can number the features and one more."""
+    return np.min_scalar_type(len(grams))
+
+
+def _presence(texts: pa.Array, grams: np.ndarray) -> Iterator[Held]:
+    """The places in `grams` of those that each text holds, and the texts' bounds, for a few texts at a time."""
+    feature = np.zeros(1 << HASH_BITS, _feature_type(grams))
     feature[grams] = np.arange(1, len(grams) + 1)
     for part in chunks(texts):
         hashes, bounds = _hashed_grams(part)
         found = feature.take(hashes).ravel()
         hits = np.flatnonzero(found != 0)
-        present = np.zeros((len(part), len(grams)), bool)
-        present[np.searchsorted(bounds, hits % bounds[-1], "right") - 1, found[hits] - 1] = True
-        yield present
+        text = np.searchsorted(bounds, hits % bounds[-1], "right") - 1
+        held = np.sort(text << HASH_BITS | (found[hits] - 1))
+        text, features = np.divmod(held[run_bounds(held)[:-1]], 1 << HASH_BITS)
+        yield features.astype(feature.dtype), np.searchsorted(text, np.arange(len(part) + 1))
+
+
+def _sums(weights: np.ndarray, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The total weight of each text's features."""
+    sums, filled = np.zeros(len(bounds) - 1), np.flatnonzero(np.diff(bounds))
+    sums[filled] = np.add.reduceat(weights.take(features), bounds[filled])
+    return sums
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from tests.llm.support import SCATTERED, documents, edited, in_order, linked_classes, odd_rows, prose, shingles
@@ -42,14 +43,30 @@ def test_a_tight_group_is_counted_and_compared_only_with_those_around_it(spark,
     assert sum(tiles) < 250
 
 
-@pytest.mark.parametrize(("changes", "passes"), [(1, 1), (10, 2)])
-def test_prefixes_are_shortened_only_if_weak_links_turn_up(spark, monkeypatch, changes, passes):
+@pytest.mark.parametrize("changes", [1, 10])
+def test_prefixes_are_shortened_whatever_links_turn_up(spark, monkeypatch, changes):
     verify, calls = jaccard_join._verify, []
     monkeypatch.setattr(jaccard_join, "_verify", lambda *arguments: calls.append(1) or verify(*arguments))
     texts = [text for seed in range(150) for text in (prose(seed, 480), edited(prose(seed, 480), seed, changes))]
     found = tuples(jaccard_classes(documents(spark, enumerate(texts))), "doc_id", "n_links", "class_id")
     assert found == [(number, 1, number - number % 2) for number in range(300)]
-    assert len(calls) == passes
+    assert len(calls) == 2
+
+
+def test_a_strong_link_does_not_hide_those_at_the_threshold(spark):
+    def pair(seed, words):
+        return [prose(seed, 84), prose(seed, words)]
+
+    # Each text has its own block, since the texts of one block are compared whatever their labels.
+    forest, pairs = LshForest(block_texts=1), [pair(seed, 68) for seed in range(400)]
+    docs = documents(spark, enumerate(text for texts in pairs for text in texts))
+    labels = b"".join(row[1] for row in tuples(docs.select("doc_id", jaccard_join._labels(forest).alias("labels"))))
+    labels = np.frombuffer(labels, jaccard_join.SYMBOL).reshape(len(pairs), 2, forest.trees, -1)[..., 1:]
+    prefixes = (labels[:, 0] == labels[:, 1]).cumprod(axis=2).sum(axis=2).max(axis=1)
+    weak = [text for texts, prefix in zip(pairs, prefixes) if prefix in (6, 7) for text in texts]
+    rows = list(enumerate(weak + pair("strong", 74)))
+    assert weak and all(n_links == 1 for _, n_links, _ in brute_force(rows))
+    assert tuples(jaccard_classes(documents(spark, rows), forest), "doc_id", "n_links", "class_id") == brute_force(rows)
 
 
 def test_the_prefix_follows_the_similarity_and_the_target():

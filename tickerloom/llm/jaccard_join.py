@@ -2,8 +2,8 @@
 
 After Bawa, Condie and Ganesan (2005). Each distinct text gets one label of MinHash values per tree. Sorted, the
 labels of a tree are its prefix trie: the texts under a node lie side by side. The search starts with the texts
-that share a whole label and compares them exactly. It then shortens the prefix that must match, for as long as a
-link as weak as the weakest found so far would be met with less than the target recall.
+that share a whole label and compares them exactly. It then shortens the prefix that must match, until a link right
+at the threshold is met with the target recall.
 
 The texts under a node are never paired off. They are gathered in blocks, and the pairs of blocks that share a
 node are compared as the tiles of `links`, each once.
@@ -112,12 +112,9 @@ def _linked_texts(docs: DataFrame, forest: LshForest) -> DataFrame:
         tiles = keep(_tiles(branches.join(placed, "id"), forest, shortest, keep))
         members = lookup_join(members.select("id", "text"), placed, "id", "id")
 
-        links, matched, prefix = [core_links(placed)], forest.depth + 1, forest.depth
-        while prefix < matched:
-            fresh = tiles.where(F.col("prefix").between(prefix, matched - 1))
-            links.append(keep(_verify(fresh, members, forest)))
-            weakest = links[-1].agg(F.min("weakest")).first()[0]
-            matched, prefix = prefix, forest.prefix_for(weakest or forest.threshold)
+        links, whole_label = [core_links(placed)], F.col("prefix") == forest.depth
+        for fresh in (whole_label, ~whole_label):
+            links.append(keep(_verify(tiles.where(fresh), members, forest)))
         return classes(texts, reduce(DataFrame.union, links))
 
 

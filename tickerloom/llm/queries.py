@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.llm.decontamination import contamination
+from tickerloom.llm.divergence import source_divergence
 from tickerloom.llm.documents import text_digest, text_or_empty
 from tickerloom.llm.embedding_dedup import cosine_classes
+from tickerloom.llm.extraction import learn_extractor
 from tickerloom.llm.jaccard_join import jaccard_classes
 from tickerloom.llm.language import learn_languages
 from tickerloom.llm.packing import pack
@@ -129,3 +131,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each document which benchmark items it holds."""
     return contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank for each source the others of its language by how their terms differ, and name the ten that it favours."""
+    return source_divergence(read(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the main text out of every page, after fitting the classifier to the crawl."""
+    pages = read(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", learn_extractor(pages).main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -11,17 +11,16 @@ from tests.support import assert_same_rows, bar, day, frame, landed, series, tup
 from tickerloom.jobs.incremental import LATEST_BARS, IndicatorTable, merge_fetches
 from tickerloom.operators.cleaning import clean_bars
 from tickerloom.operators.indicators import enrich
-from tickerloom.sinks import stored
-from tickerloom.sinks.stored import Layout, StoredTable, superseded_folders
+from tickerloom.sinks.batches import BatchTable, Layout, spanned
 
-NOTES = Layout("ticker string, date timestamp_ntz, note string", ("ticker", "date"), hashed="ticker", timed="date")
+NOTES = Layout("ticker string, date timestamp_ntz, note string", ("ticker", "date"), timed="date")
 
 
 @pytest.fixture
 def notes(spark, tmp_path):
     """Six tickers in two quarters."""
-    table = StoredTable(spark, str(tmp_path), NOTES, buckets=4)
-    table.insert_new(frame(spark, [(name, day(at), "old") for name in "ABCDEF" for at in (0, 100)], NOTES.schema))
+    table = BatchTable(spark, str(tmp_path), NOTES)
+    table.append(frame(spark, [(name, day(at), "old") for name in "ABCDEF" for at in (0, 100)], NOTES.schema), 0)
     return table
 
 
@@ -33,66 +32,51 @@ def rows_in(files):
     return sum(pq.read_metadata(file).num_rows for file in files)
 
 
-def test_a_change_writes_only_the_rows_that_differ(spark, notes):
+def test_a_change_writes_only_the_rows_that_differ_and_any_parquet_reader_sees_it(spark, notes):
     before = files_of(notes.path)
-    change = frame(spark, [("A", day(0), "old"), ("A", day(100), "new")], NOTES.schema)
-    notes.replace(change.drop("note"), change)
-    # The new row, and the key of the one that it replaces.
-    assert before < files_of(notes.path) and rows_in(files_of(notes.path) - before) == 2
-    reopened = StoredTable(spark, notes.path, NOTES)
-    assert reopened.buckets == 4 and reopened.read().count() == 12
-    assert tuples(reopened.lookup(change.select("ticker")), "date", "note") == [(day(0), "old"), (day(100), "new")]
-    assert len(reopened.read(near=change.select("ticker")).inputFiles()) == 4
-
-
-def test_a_read_near_some_rows_keeps_to_their_span_of_time(spark, notes):
-    notes.insert_new(frame(spark, [("A", day(at), "new") for at in (1, 2, 3)], NOTES.schema))
-    near = frame(spark, [(day(1),), (day(2),)], "date timestamp_ntz")
-    assert tuples(notes.read(near)) == [("A", day(1), "new"), ("A", day(2), "new")]
-
-
-def test_groups_can_be_replaced_by_nothing_and_come_back(spark, notes):
-    notes.replace(notes.read().select("ticker"), notes.read().limit(0))
-    assert notes.read().count() == 0
-    notes.insert_new(frame(spark, [("A", day(0), "back")], NOTES.schema))
+    change = frame(spark, [("A", day(0), "old"), ("A", day(100), None)], NOTES.schema)
+    notes.append(notes.changes(notes.read().where("ticker = 'A'"), change), 1)
+    assert before < files_of(notes.path) and rows_in(files_of(notes.path) - before) == 1
+    reopened = BatchTable(spark, notes.path, NOTES).read()
+    assert reopened.count() == 12 and tuples(reopened.where("ticker = 'A'")) == tuples(change)
+    assert tuples(spark.read.parquet(notes.path).groupBy("batch").count()) == [(0, 12), (1, 1)]
+
+
+def test_a_span_reaches_the_scan_as_a_partition_filter(spark, notes):
+    notes.append(frame(spark, [("A", day(at), "new") for at in (1, 2, 3)], NOTES.schema), 1)
+    # Made-up damage: opening a file of April would now fail the read.
+    for file in files_of(f"{notes.path}/batch=0/month=2024-04-01"):
+        file.write_text("not to be opened")
+    _, span = spanned(frame(spark, [(day(1),), (day(2),)], "date timestamp_ntz"), "date")
+    assert tuples(notes.read(notes.history(span=span))) == [("A", day(1), "new"), ("A", day(2), "new")]
+
+
+def test_rows_can_be_withdrawn_and_come_back(spark, notes):
+    notes.append(notes.changes(notes.read(), notes.read().limit(0)), 1)
+    assert notes.read().count() == 0 and notes.read(notes.history(before=1)).count() == 12
+    notes.append(frame(spark, [("A", day(0), "back")], NOTES.schema), 2)
     assert tuples(notes.read()) == [("A", day(0), "back")]
 
 
-def test_a_failed_change_leaves_the_previous_table(spark, notes):
+def test_a_failed_batch_leaves_the_previous_table(spark, notes):
     before = tuples(notes.read())
     failing = notes.read().withColumn("note", F.when(F.col("ticker") == "F", F.raise_error("lost")).otherwise("new"))
     with pytest.raises(PySparkException, match="lost"):
-        notes.replace(notes.read().select("ticker"), failing)
-    assert tuples(notes.read()) == tuples(StoredTable(spark, notes.path, NOTES).read()) == before
+        notes.append(failing, 1)
+    assert tuples(BatchTable(spark, notes.path, NOTES).read()) == before and notes.next_batch() == 1
 
 
-def test_a_second_writer_cannot_overwrite_a_change_that_it_has_not_seen(spark, notes):
-    stale = StoredTable(spark, notes.path, NOTES)
-    notes.insert_new(frame(spark, [("G", day(0), "first")], NOTES.schema))
-    with pytest.raises(FileExistsError):
-        stale.insert_new(frame(spark, [("H", day(0), "second")], NOTES.schema))
-
-
-def test_changes_are_compacted_and_only_the_writers_own_leftovers_are_removed(spark, notes, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_FOLDERS_PER_PARTITION", 2)
-    monkeypatch.setattr(stored, "VERSIONS_KEPT", 1)
-    from_earlier_writer = set(tmp_path.rglob("*"))
-    table = StoredTable(spark, notes.path, NOTES)
-    for number in range(1, 5):
-        table.insert_new(frame(spark, [("A", day(at), "old") for at in range(number + 1)] * 2, NOTES.schema))
-    change = frame(spark, [("A", day(2), "new")], NOTES.schema)
-    table.replace(change.drop("note"), change)
-    assert tuples(table.read().groupBy("note").count()) == [("new", 1), ("old", 15)]
-    assert len(table.folders) == len(notes.folders) and from_earlier_writer <= set(tmp_path.rglob("*"))
-    assert len(set(tmp_path.iterdir()) - from_earlier_writer) == 3
-
-    (left_behind,) = set(notes.folders) - set(table.folders)
-    assert superseded_folders(spark, notes.path, versions_kept=1) == [f"{notes.path}/{left_behind}"]
-    assert superseded_folders(spark, notes.path, versions_kept=20) == []
+def test_a_replay_writes_nothing_and_an_older_batch_is_refused(spark, notes):
+    rows, span = spanned(frame(spark, [("A", day(0), "old"), ("G", day(0), "new")] * 2, NOTES.schema), "date")
+    assert tuples(notes.append_unseen(rows, 1, span)) == [("G", day(0), "new")]
+    files = files_of(notes.path)
+    assert tuples(notes.append_unseen(rows, 1, span)) == [("G", day(0), "new")] and files_of(notes.path) == files
+    with pytest.raises(ValueError, match="past batch 0"):
+        notes.append(rows, 0)
 
 
 def test_only_a_newer_fetch_replaces_a_bar(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), LATEST_BARS)
+    table = BatchTable(spark, str(tmp_path), LATEST_BARS)
     newer = landed(spark, [bar("A", day(0), None, fetch_id=5, seq=1), bar("A", day(0), 2.0, fetch_id=5, seq=2)])
     older = landed(spark, [bar("A", day(at), 1.0, fetch_id=4, seq=at - 5) for at in (0, 1)])
     for batch in (older, newer, older, newer):
@@ -113,7 +97,7 @@ def assert_enriched(table, rows):
     assert_same_rows(table.bars.read().select(expected.columns), expected)
 
 
-def test_a_late_bar_repairs_what_follows_and_a_replay_writes_nothing(spark, tmp_path):
+def test_a_late_bar_repairs_what_follows_and_a_replay_writes_no_bar(spark, tmp_path):
     table = IndicatorTable(spark, str(tmp_path))
     first, late, *rest = series("A", [100.0, 200.0, 110.0, 121.0])
     refresh(table, [first, *rest, *series("B", [1.0, 2.0])])
@@ -123,14 +107,14 @@ def test_a_late_bar_repairs_what_follows_and_a_replay_writes_nothing(spark, tmp_
         (day(1), 100.0, "inserted"),
         (day(2), -45.0, "updated"),
     ]
-    files = files_of(tmp_path)
-    assert refresh(table, increment).dropna(subset="change_kind").isEmpty() and files_of(tmp_path) == files
+    files = files_of(table.bars.path)
+    assert refresh(table, increment).isEmpty() and files_of(table.bars.path) == files
 
 
 def test_a_days_bars_cost_what_they_are_however_long_the_history(spark, tmp_path):
     rows = [row for ticker in range(20) for row in wavy(f"T{ticker}", 401)]
     history, newest = ([row for row in rows if (row["bar_time"] == day(400)) == last] for last in (False, True))
-    table, merged = IndicatorTable(spark, f"{tmp_path}/a"), StoredTable(spark, f"{tmp_path}/b", LATEST_BARS)
+    table, merged = IndicatorTable(spark, f"{tmp_path}/a"), BatchTable(spark, f"{tmp_path}/b", LATEST_BARS)
     idle = wavy("IDLE", 50)
     refresh(table, history + idle)
     merge_fetches(merged, landed(spark, history))
@@ -140,14 +124,14 @@ def test_a_days_bars_cost_what_they_are_however_long_the_history(spark, tmp_path
     assert tuples(recomputed.where("ticker IN ('T0', 'IDLE')"), "date") == [(day(at),) for at in (0, *range(354, 401))]
     merge_fetches(merged, landed(spark, newest))
     written = [rows_in(files_of(part.path) - before) for part in (table.bars, table.tails, merged)]
-    assert written == [20, 40, 20]
+    assert written == [20, 21, 20]
     assert_enriched(table, rows + idle)
 
 
 def test_a_run_that_stops_between_bars_and_tails_spoils_no_later_batch(spark, tmp_path):
     rows, table = wavy("A", 80), IndicatorTable(spark, str(tmp_path))
     refresh(table, rows[:60])
-    table.tails.exchange = Mock(side_effect=OSError("connection lost"))
+    table.tails.append = Mock(side_effect=OSError("connection lost"))
     with pytest.raises(OSError, match="connection lost"):
         refresh(table, rows[60:70])
     table = IndicatorTable(spark, str(tmp_path))
@@ -156,7 +140,7 @@ def test_a_run_that_stops_between_bars_and_tails_spoils_no_later_batch(spark, tm
 
 
 def test_after_every_batch_the_table_equals_enriching_all_rows_so_far(spark, tmp_path):
-    rng, table, seen = random.Random(9), IndicatorTable(spark, str(tmp_path), buckets=2), []
+    rng, table, seen = random.Random(9), IndicatorTable(spark, str(tmp_path)), []
 
     def delivery(ticker, batch):
         """A stretch of bars that may overlap stored ones and beat them. Some stretches have no close at all."""

@@ -39,9 +39,9 @@ def run_with_a_crash(spark, data_dir, folder, job_type):
             pq.write_table(rows.filter(lots > 0.4 if batch else lots < 0.6), folder / name / f"{batch}.parquet")
 
     def catch_up(crash=False):
-        job = job_type(spark, f"{folder}/job", 2, **static)
+        job = job_type(spark, f"{folder}/job", **static)
         if crash:
-            job.result.commit = job.result.exchange = Mock(side_effect=OSError("connection lost"))
+            job.result.append = Mock(side_effect=OSError("connection lost"))
         streams = [read_stream(spark, f"{folder}/{name}", name) for name in job.sources]
         job.start(*streams, availableNow=True).awaitTermination()
         return job
@@ -81,15 +81,13 @@ def test_a_late_failure_unites_two_bursts_and_a_new_burst_leaves_them_alone(spar
         return job.prepare(table(spark, "fetch_calls", calls))
 
     job = provider.FailureBursts(spark, str(tmp_path))
-    job.apply(failures(0, 1))
+    job.apply(failures(0, 1), 0)
     assert tuples(job.result.read(), "failures") == [(1,), (1,)]
-    job.apply(failures(0.5))
-    assert tuples(job.result.read()) == [("A", day(0), day(1 / 24), 3, None)]
+    job.apply(failures(0.5), 1)
+    assert tuples(job.result.read()) == [("A", day(0), day(1 / 24), 3, None, 10)]
 
-    folders = set(job.result.folders)
-    job.apply(failures(2))
-    (added,) = set(job.result.folders) - folders
-    assert tuples(spark.read.parquet(f"{job.result.path}/{added}"), "first_failure", "failures") == [(day(2 / 24), 1)]
+    job.apply(failures(0.5, 2), 2)
+    assert tuples(job.result.history().where("batch = 2"), "first_failure", "failures") == [(day(2 / 24), 1)]
 
 
 def accepted(spark, closes, first_id, first_day=0):
@@ -99,26 +97,25 @@ def accepted(spark, closes, first_id, first_day=0):
 
 def test_alerts_are_written_only_when_one_is_raised_or_withdrawn(spark, tmp_path):
     watchlists = table(spark, "watchlists", [dict(watchlist_id=key, tickers=["A", "A"]) for key in range(40)])
-    job = feed.WatchlistAlerts(spark, str(tmp_path), buckets=4, watchlists=watchlists)
-    job.apply(accepted(spark, [100.0 + step for step in range(15)], first_id=100))
+    job = feed.WatchlistAlerts(spark, str(tmp_path), watchlists=watchlists)
+    job.apply(accepted(spark, [100.0 + step for step in range(15)], first_id=100), 0)
     assert tuples(job.result.read()) == [(key, "A", day(14), "overbought", 100.0, 114.0) for key in range(40)]
-    assert len(job.result.folders) == 4
 
     files = set(tmp_path.glob("alerts/**/*"))
-    job.apply(accepted(spark, [105.0], first_id=100, first_day=15))
+    job.apply(accepted(spark, [105.0], first_id=100, first_day=15), 1)
     assert set(tmp_path.glob("alerts/**/*")) == files
 
-    job.apply(accepted(spark, [114.0], first_id=1))
+    job.apply(accepted(spark, [114.0], first_id=1), 2)
     assert job.result.read().isEmpty()
 
 
 def test_the_board_shows_the_latest_date_and_not_the_last_arrival(spark, tmp_path):
     job = feed.SignalBoard(spark, str(tmp_path))
-    job.apply(accepted(spark, [100.0] * 28 + [130.0], first_id=100, first_day=1))
+    job.apply(accepted(spark, [100.0] * 28 + [130.0], first_id=100, first_day=1), 0)
     overbought = "Overbought - Possible Sell Signal"
     assert tuples(job.result.read()) == [("A", day(29), 130.0, 30.0, 104.29, None, 100.0, overbought, None)]
     # The missing first bar completes the long average, and a higher message for the last date changes nothing.
-    job.apply(accepted(spark, [400.0], first_id=500).union(accepted(spark, [1.0], first_id=900, first_day=29)))
+    job.apply(accepted(spark, [400.0], first_id=500).union(accepted(spark, [1.0], first_id=900, first_day=29)), 1)
     assert tuples(job.result.read(), "date", "close", "ma_30", "trend_signal") == [
         (day(29), 130.0, 111.0, "Bearish (MA7 < MA30)")
     ]
@@ -129,13 +126,20 @@ def test_each_arrival_counts_once_in_its_own_hour(spark, tmp_path):
         return bar("A", day(0), close, seq=seq, landed_at=day(1) + dt.timedelta(minutes=minute), **fields)
 
     job, faulty = provider.HourlyQuality(spark, str(tmp_path)), row(2, 59, -1.0, volume=0)
-    job.apply(job.prepare(landed(spark, [row(3, 60, 5.0, volume=-4), faulty])))
-    job.apply(job.prepare(landed(spark, [faulty, row(1, 0, 5.0, open=-math.inf, volume=None)])))
+    job.apply(job.prepare(landed(spark, [row(3, 60, 5.0, volume=-4), faulty])), 0)
+    job.apply(job.prepare(landed(spark, [faulty, row(1, 0, 5.0, open=-math.inf, volume=None)])), 1)
     assert tuples(job.result.read()) == [(day(1), 2, 2, 1, 1, 4, "WARNING"), (day(25 / 24), 1, 0, 0, 0, 0, "INFO")]
 
 
+def test_a_job_whose_checkpoint_is_gone_refuses_to_start(spark, tmp_path):
+    job = provider.FailureBursts(spark, str(tmp_path))
+    job.result.append(frame(spark, [], provider.BURSTS.schema), 0)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        job.start(read_stream(spark, str(tmp_path), "fetch_calls"))
+
+
 def test_the_command_line_catches_a_job_up(spark, awkward_dir, tmp_path):
     read_table(spark, awkward_dir, "fetch_calls").write.parquet(f"{tmp_path}/data/fetch_calls.parquet")
-    main(["stream", "failures", f"{tmp_path}/data", f"{tmp_path}/job", "--buckets", "2"], spark)
-    bursts = provider.FailureBursts(spark, f"{tmp_path}/job").result.read()
+    main(["stream", "failures", f"{tmp_path}/data", f"{tmp_path}/job"], spark)
+    bursts = provider.FailureBursts(spark, f"{tmp_path}/job").result.read().drop("last_fetch_id")
     assert_same_rows(bursts, run_sql(awkward_dir, "stream_failure_bursts"))

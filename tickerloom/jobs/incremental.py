@@ -1,4 +1,4 @@
-"""Stored tables that are kept current batch by batch. Batches may come in any order and any number of times."""
+"""Stored tables that are kept current batch by batch. Rows may come in any order and any number of times."""
 
 from itertools import pairwise
 
@@ -6,18 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR, BAR_KEY, ENRICHED, INDICATORS, OHLCV, schema_of
+from tickerloom.distributed.joins import lookup_join
 from tickerloom.operators.cleaning import newest_fetches, normalize
 from tickerloom.operators.indicators import AVERAGE_LENGTHS, RSI_LENGTH, VOLATILITY_LENGTH, enrich
 from tickerloom.operators.series import Series
-from tickerloom.sinks.stored import Layout, StoredTable
+from tickerloom.sinks.batches import BatchTable, Layout, Span, spanned
 from tickerloom.workspace import materialize
 
-LATEST_BARS = Layout(schema_of(*BAR_KEY, *OHLCV, "fetch_id", "seq"), BAR_KEY, hashed="ticker", timed="date")
-ENRICHED_BARS = Layout(schema_of(*ENRICHED, "seq"), BAR_KEY, hashed="ticker", timed="date")
+LATEST_BARS = Layout(schema_of(*BAR_KEY, *OHLCV, "fetch_id", "seq"), BAR_KEY, timed="date")
+ENRICHED_BARS = Layout(schema_of(*ENRICHED, "seq"), BAR_KEY, timed="date")
 TAILS = Layout(
     "ticker string, closes array<struct<date: timestamp_ntz, close: double>>, serves_after timestamp_ntz",
     ("ticker",),
-    hashed="ticker",
 )
 
 # Indicators look back this far. A tail holds a few bars more, so that it also serves a bar that is a little late.
@@ -36,57 +36,65 @@ def arrival_batches(rows: DataFrame, arrived_at: str, batches: int) -> list[Colu
     return [start & ~end for start, end in pairwise([F.lit(True), *after, F.lit(False)])]
 
 
-def merge_fetches(table: StoredTable, landed: DataFrame) -> None:
+def merge_fetches(table: BatchTable, landed: DataFrame) -> None:
     """Apply landed rows to a `LATEST_BARS` table. A bar is replaced whole, and only by a newer fetch."""
-    table.merge(normalize(landed), newest_fetches)
+    batch, (rows, span) = table.next_batch(), spanned(newest_fetches(normalize(landed).select(*table.columns)), "date")
+    table.append(_winners(rows, table.history(batch, span), F.struct(F.bitwise_not("fetch_id"), "seq")), batch)
 
 
 class IndicatorTable:
-    """Enriched `bars` that follow the first arrivals seen so far, at a cost that follows the batch.
+    """Enriched `bars` that follow the first arrivals seen so far, and are written only where they change.
 
-    Beside them lies one small row of `tails` per ticker, with the closes on which its next bars can depend. So a
-    day's new bars read no history and write only themselves. A late bar reads and repairs what follows it, and
-    only one from before the tail has its ticker's whole series read.
+    Beside each batch lies one small row of `tails` per ticker, with the closes on which its next bars can depend.
+    So a day's new bars read no history and write only themselves. A late bar reads and repairs what follows it, and
+    only one from before the tail has its ticker's whole series read. Only the latest tails are ever needed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
-        self.bars = StoredTable(spark, f"{folder}/enriched", ENRICHED_BARS, buckets)
-        self.tails = StoredTable(spark, f"{folder}/tails", TAILS, buckets)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.bars = BatchTable(spark, f"{folder}/enriched", ENRICHED_BARS)
+        self.tails = BatchTable(spark, f"{folder}/tails", TAILS)
 
-    def refresh(self, bars: DataFrame) -> DataFrame:
-        """Apply clean bars with their `seq`. Returns the series that were computed again, in which:
+    def refresh(self, bars: DataFrame, batch: int | None = None) -> DataFrame:
+        """Apply clean bars with their `seq` as the next batch. Returns the series that were computed again, in which:
 
-        - `affected` marks the bars from a ticker's earliest new or replayed one on. Those before are only there to
-          be looked back on; the last of them has its true RSI.
+        - `affected` marks the bars from a ticker's earliest new one on. Those before are only there to be looked
+          back on; the last of them has its true RSI.
         - `change_kind` is 'inserted' or 'updated' where a bar is new or a tracked value differs, and else null.
-        """
-        if self.tails.label != self.bars.version:
-            # A run stopped between its two writes.
-            self.tails.exchange(self.tails.read(), _tails(self.bars.read()), label=self.bars.version)
 
-        new = self._contenders(materialize(bars.select(*BAR, "seq")))
-        starts = new.groupBy("ticker").agg(F.min("date").alias("earliest"))
-        plan = starts.join(self.tails.read(near=new.select("ticker")), "ticker")
+        Given the number of the last `batch` again, this returns the same rows and writes only what is missing.
+        """
+        batch = self.bars.next_batch() if batch is None else batch
+        tails, (new, span) = self._tails_before(batch), spanned(bars.select(*BAR, "seq"), "date")
+        if batch:
+            new = materialize(_winners(new, self.bars.history(batch, span), F.col("seq")))
+        plan = new.groupBy("ticker").agg(F.min("date").alias("earliest")).join(tails, "ticker")
         too_late = F.col("earliest") <= F.col("serves_after")
         start = F.least(F.when(too_late, F.col("closes")[0]["date"]), "earliest")
-        plan = materialize(plan.withColumn("start", start))
+        plan, starts = spanned(plan.withColumn("start", start), "start")
         context = plan.select("ticker", "start", F.inline("closes")).where("date < start").drop("start")
+        stored = self.bars.history(batch, Span(starts.first))
+        stored = lookup_join(stored, plan.select("ticker", "start"), "ticker", "date")
 
-        series = enrich(_overlay(context, self.bars.since(plan), new))
+        series = enrich(_overlay(context, self.bars.read(stored.where("date >= start")), new))
         kind = F.when(F.col("was").isNull(), "inserted").when(_differs(*TRACKED), "updated")
         series = materialize(series).withColumn("change_kind", F.when(F.col("affected"), kind))
-        changed = series.where(F.col("change_kind").isNotNull() | (F.col("affected") & _differs("seq")))
-        self.bars.commit(changed, changed.dropna(subset="was").select("was.*"))
-        self.tails.exchange(plan, _tails(series), label=self.bars.version)
+        self.bars.append(series.where(F.isnotnull("change_kind") | (F.col("affected") & _differs("seq"))), batch)
+        self.tails.append(tails.join(plan, "ticker", "left_anti").unionByName(_tails(series)), batch)
         return series.drop("was")
 
-    def _contenders(self, new: DataFrame) -> DataFrame:
-        """Without the bars that a stored one beats. A replayed bar stays, so that what follows from it is redone."""
-        if not self.bars.folders:
-            return new
-        stored = self.bars.lookup(new.select(*BAR_KEY)).select(*BAR_KEY, F.col("seq").alias("stored_seq"))
-        contest = new.join(stored, list(BAR_KEY), "left")
-        return materialize(contest.where("stored_seq IS NULL OR seq <= stored_seq").drop("stored_seq"))
+    def _tails_before(self, batch: int) -> DataFrame:
+        previous = max((number for number in self.bars.batches() if number < batch), default=None)
+        if previous is None or previous in self.tails.batches():
+            return self.tails.history(batch).where(F.col("batch") == previous).select(*self.tails.columns)
+        # A run stopped between its two writes.
+        return materialize(_tails(self.bars.read(self.bars.history(batch))))
+
+
+def _winners(new: DataFrame, stored: DataFrame, standing: Column) -> DataFrame:
+    """The new bars whose `standing` is lower than that of every row ever stored for them."""
+    rivals = stored.select(F.struct(*BAR_KEY, standing.alias("standing")).alias("rival"))
+    same_bar = [F.col(name) == F.col("rival")[name] for name in BAR_KEY]
+    return new.join(rivals, [*same_bar, F.col("rival.standing") <= standing], "left_anti")
 
 
 def _overlay(context: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame:

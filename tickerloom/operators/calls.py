@@ -66,27 +66,34 @@ def delivery_outcomes(calls: DataFrame, rows: DataFrame, deadline: dt.timedelta
     return outcomes.withColumn("overdue", F.col("on_time_rows") == 0)
 
 
-def failure_bursts(failures: DataFrame, pause: dt.timedelta = BURST_PAUSE) -> DataFrame:
-    """Group each ticker's distinct failed calls into bursts, which a pause longer than `pause` ends.
+def as_bursts(failures: DataFrame) -> DataFrame:
+    """Each distinct failed call as a burst of its own."""
+    return failures.selectExpr(
+        *("ticker", "called_at AS first_failure", "called_at AS last_failure", "1L AS failures"),
+        *("error_kind AS last_error_kind", "fetch_id AS last_fetch_id"),
+    )
+
+
+def merge_bursts(bursts: DataFrame, pause: dt.timedelta = BURST_PAUSE) -> DataFrame:
+    """Unite each ticker's bursts of failed calls, which may overlap, until more than `pause` lies between any two.
 
-    Calls within one slot of that length always share a burst. They are aggregated first, so the window
+    Bursts that start within one slot of that length always unite. They are aggregated first, so the window
     sees one row per slot however often a ticker fails.
     """
-    since_epoch = F.col("called_at") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    slots = failures.groupBy("ticker", F.call_function("div", since_epoch, F.lit(pause))).agg(
-        F.min("called_at").alias("first"),
-        F.max(F.struct("called_at", "fetch_id", "error_kind")).alias("last"),
-        F.count("*").alias("failures"),
+    since_epoch = F.col("first_failure") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    slots = bursts.groupBy("ticker", F.call_function("div", since_epoch, F.lit(pause))).agg(
+        F.min("first_failure").alias("first"),
+        F.max(F.struct("last_failure", "last_fetch_id", "last_error_kind")).alias("last"),
+        F.sum("failures").alias("failures"),
     )
     ordered = Window.partitionBy("ticker").orderBy("first")
-    continues = F.col("first") <= F.lag("last.called_at").over(ordered) + F.lit(pause)
-    starts = slots.withColumn("start", F.when(continues, None).otherwise(F.col("first")))
+    reached = F.max("last.last_failure").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    start = F.when(F.col("first") <= reached + F.lit(pause), None).otherwise(F.col("first"))
     return (
-        starts.withColumn("first_failure", F.max("start").over(ordered))
+        slots.withColumn("start", start)
+        .withColumn("first_failure", F.max("start").over(ordered))
         .groupBy("ticker", "first_failure")
-        .agg(
-            F.max("last")["called_at"].alias("last_failure"),
-            F.sum("failures").alias("failures"),
-            F.max("last")["error_kind"].alias("last_error_kind"),
-        )
+        .agg(F.max("last").alias("last"), F.sum("failures").alias("failures"))
+        .select("*", "last.*")
+        .select(*bursts.columns)
     )

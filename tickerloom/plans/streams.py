@@ -41,4 +41,4 @@ def stream_fetch_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each ticker's failed calls into bursts, which half an hour without a failure ends."""
-    return replay(spark, data_dir, provider.FailureBursts)
+    return replay(spark, data_dir, provider.FailureBursts).drop("last_fetch_id")

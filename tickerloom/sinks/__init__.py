@@ -1 +1 @@
-"""Writers: CSV and JSON exports, the audit log, and Parquet tables that take upserts."""
+"""Writers: CSV and JSON exports, the audit log, and the Parquet tables that jobs keep."""

@@ -2,6 +2,7 @@
 
 Bars arrive months late and must still count, so no watermark is safe, and state kept on the executors
 could never be dropped. Each job therefore keeps what it must remember in partitioned Parquet tables, and a
-micro-batch recomputes only the keys that it touches. Applying a batch twice changes nothing, which with
-Spark's checkpoint of the offsets makes every row count exactly once.
+micro-batch recomputes only the keys that it touches. It reads what the batches before it left, and writes
+one partition under its own number. So a replay writes just what is still missing, which with Spark's checkpoint of
+the offsets makes every row count exactly once.
 """

@@ -5,8 +5,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.sinks.stored import Layout, StoredTable
+from tickerloom.sinks.batches import BatchTable, Layout
 from tickerloom.sources.landed import SCHEMAS
+from tickerloom.workspace import Folder
 
 
 def read_stream(spark: SparkSession, inbox: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -20,14 +21,14 @@ class StreamJob(ABC):
 
     # The landed tables that `start` takes as streams, and the table that the job keeps for its readers.
     sources: tuple[str, ...]
-    result: StoredTable
+    result: BatchTable
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
-        self.spark, self.folder, self.buckets = spark, folder, buckets
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
 
     @abstractmethod
-    def apply(self, batch: DataFrame) -> None:
-        """Bring the tables up to date with one batch of what `prepare` returns."""
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Bring the tables up to date with one numbered batch of what `prepare` returns."""
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The row-by-row part of the job, which Spark plans together with the scan."""
@@ -35,9 +36,11 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start the query. `trigger` is passed on to Spark, for example `processingTime="1 minute"`."""
-        writer = self.prepare(*streams).writeStream.foreachBatch(lambda batch, _: self.apply(batch))
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        checkpoint = f"{self.folder}/checkpoint"
+        if self.result.batches() and not Folder(self.spark, checkpoint).exists():
+            raise FileNotFoundError(f"{checkpoint} is gone, so new batches would be taken for replays of old ones")
+        writer = self.prepare(*streams).writeStream.foreachBatch(self.apply).option("checkpointLocation", checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def open(self, name: str, layout: Layout) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", layout, self.buckets)
+    def open(self, name: str, layout: Layout) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}", layout)

@@ -6,32 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, CORPORATE_ACTIONS, OHLCV, schema_of
-from tickerloom.distributed.joins import salted_join
+from tickerloom.distributed.joins import rows_with_keys, salted_join
 from tickerloom.jobs.incremental import IndicatorTable
 from tickerloom.operators.cleaning import first_arrivals
 from tickerloom.operators.signals import BOARD, signal_board, zone_entries
 from tickerloom.operators.watchlists import listed_tickers
-from tickerloom.sinks.stored import Layout, difference
+from tickerloom.sinks.batches import Layout, spanned
 from tickerloom.sources.bar_messages import MESSAGE_BAR, accepted_messages, parse_messages, rejected_messages
 from tickerloom.streaming.base import StreamJob
 from tickerloom.workspace import materialize, run_together
 
-ACCEPTED = Layout(schema_of(*MESSAGE_BAR), ("message_id",), hashed="ticker", timed="date")
-COUNTED_BARS = Layout(f"{ACCEPTED.schema}, messages bigint", BAR_KEY, hashed="ticker", timed="date")
+ACCEPTED = Layout(schema_of(*MESSAGE_BAR), ("message_id",), timed="date")
+COUNTED_BARS = Layout(f"{ACCEPTED.schema}, messages bigint", BAR_KEY, timed="date")
 QUARANTINE = Layout(
     "message_id bigint, received_at timestamp_ntz, reason string, payload string",
     ("message_id",),
-    hashed="message_id",
     timed="received_at",
 )
-SIGNALS = Layout(f"{schema_of(*BOARD)}, rsi_signal string, trend_signal string", ("ticker",), hashed="ticker")
-ZONE_ENTRIES = Layout(
-    f"{schema_of(*BAR_KEY)}, zone string, rsi_14 double, close double", BAR_KEY, hashed="ticker", timed="date"
-)
-# A popular ticker alerts a large share of all lists, so alerts are spread by list and not by ticker.
-ALERTS = Layout(
-    f"watchlist_id bigint, {ZONE_ENTRIES.schema}", ("watchlist_id", *BAR_KEY), hashed="watchlist_id", timed="date"
-)
+SIGNALS = Layout(f"{schema_of(*BOARD)}, rsi_signal string, trend_signal string", ("ticker",))
+ZONE_ENTRIES = Layout(f"{schema_of(*BAR_KEY)}, zone string, rsi_14 double, close double", BAR_KEY, timed="date")
+ALERTS = Layout(f"watchlist_id bigint, {ZONE_ENTRIES.schema}", ("watchlist_id", *BAR_KEY), timed="date")
 
 
 class MessageLoader(StreamJob):
@@ -39,8 +33,8 @@ class MessageLoader(StreamJob):
 
     sources = ("bar_messages",)
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
-        super().__init__(spark, folder, buckets)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         self.accepted = self.open("accepted", ACCEPTED)
         self.quarantine = self.open("quarantine", QUARANTINE)
         self.result = self.open("bars", COUNTED_BARS)
@@ -48,22 +42,22 @@ class MessageLoader(StreamJob):
     def prepare(self, messages: DataFrame) -> DataFrame:
         return parse_messages(messages)
 
-    def apply(self, batch: DataFrame) -> None:
-        parsed = materialize(batch)
-        run_together(
-            self.spark,
-            lambda: self._load(accepted_messages(parsed)),
-            lambda: self.quarantine.insert_new(rejected_messages(parsed)),
-        )
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        parsed = materialize(rows)
+        run_together(self.spark, lambda: self._load(parsed, batch), lambda: self._set_aside(parsed, batch))
+
+    def _load(self, parsed: DataFrame, batch: int) -> None:
+        accepted, span = spanned(accepted_messages(parsed), "date")
+        unseen = self.accepted.append_unseen(accepted, batch, span).withColumn("messages", F.lit(1))
+        touched = unseen.select(*BAR_KEY).distinct()
+        stored = self.result.read(self.result.history(batch, span).join(touched, list(BAR_KEY), "left_semi"))
+        lowest = (F.min_by(name, "message_id").alias(name) for name in (*OHLCV, "message_id"))
+        bars = stored.unionByName(unseen).groupBy(*BAR_KEY).agg(*lowest, F.sum("messages").alias("messages"))
+        self.result.append(bars, batch)
 
-    def _load(self, accepted: DataFrame) -> None:
-        self.accepted.insert_new(accepted)
-        touched = materialize(accepted.select(*BAR_KEY).distinct())
-        bars = self.accepted.lookup(touched).groupBy(*BAR_KEY).agg(
-            *(F.min_by(name, "message_id").alias(name) for name in (*OHLCV, "message_id")),
-            F.count("*").alias("messages"),
-        )
-        self.result.replace(touched, bars)
+    def _set_aside(self, parsed: DataFrame, batch: int) -> None:
+        rejected, span = spanned(rejected_messages(parsed), "received_at")
+        self.quarantine.append_unseen(rejected, batch, span)
 
 
 class _SeriesJob(StreamJob):
@@ -71,33 +65,32 @@ class _SeriesJob(StreamJob):
 
     sources = ("bar_messages",)
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int):
-        super().__init__(spark, folder, buckets)
-        self.indicators = IndicatorTable(spark, folder, buckets)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.indicators = IndicatorTable(spark, folder)
 
     @abstractmethod
-    def derive(self, series: DataFrame) -> None:
+    def derive(self, series: DataFrame, batch: int) -> None:
         """Bring the job's own tables up to date with what `IndicatorTable.refresh` returned."""
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return accepted_messages(parse_messages(messages))
 
-    def apply(self, batch: DataFrame) -> None:
-        bars = first_arrivals(batch, BAR_KEY, "message_id").withColumnRenamed("message_id", "seq")
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        bars = first_arrivals(rows, BAR_KEY, "message_id").withColumnRenamed("message_id", "seq")
         no_actions = dict.fromkeys(CORPORATE_ACTIONS, F.lit(None).cast("double"))
-        self.derive(self.indicators.refresh(bars.withColumns(no_actions)))
+        self.derive(self.indicators.refresh(bars.withColumns(no_actions), batch), batch)
 
 
 class SignalBoard(_SeriesJob):
     """Keeps `board`: each ticker's latest bar by date, with its RSI and trend signals."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
-        super().__init__(spark, folder, buckets)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         self.result = self.open("board", SIGNALS)
 
-    def derive(self, series: DataFrame) -> None:
-        board = materialize(signal_board(series))
-        self.result.replace(board.select("ticker"), board)
+    def derive(self, series: DataFrame, batch: int) -> None:
+        self.result.append(signal_board(series), batch)
 
 
 class WatchlistAlerts(_SeriesJob):
@@ -107,20 +100,22 @@ class WatchlistAlerts(_SeriesJob):
     alert or a late one withdraws it, is anything sent out to the lists.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1, *, watchlists: DataFrame):
-        super().__init__(spark, folder, buckets)
+    def __init__(self, spark: SparkSession, folder: str, *, watchlists: DataFrame):
+        super().__init__(spark, folder)
         self.followers = listed_tickers(watchlists)
         self.entries = self.open("zone_entries", ZONE_ENTRIES)
         self.result = self.open("alerts", ALERTS)
 
-    def derive(self, series: DataFrame) -> None:
-        affected = series.where("affected").select(*BAR_KEY)
-        current = zone_entries(series).join(affected, list(BAR_KEY), "left_semi")
-        changes = materialize(difference(self.entries.lookup(affected), current))
+    def derive(self, series: DataFrame, batch: int) -> None:
+        keys = list(BAR_KEY)
+        affected, span = spanned(series.where("affected").select(*keys), "date")
+        stored = self.entries.read(self.entries.history(batch, span).join(affected, keys, "left_semi"))
+        changes = self.entries.changes(stored, zone_entries(series).join(affected, keys, "left_semi"))
+        changes, span = spanned(changes, "date")
         if changes.isEmpty():
             return
-        raised = changes.where("is_new")
-        alerts = salted_join(self.followers, raised, "ticker", spread_by="watchlist_id")
-        # The entries are written last, so that a batch that is tried again still sees its changes.
-        self.result.replace(changes.select(*BAR_KEY), alerts)
-        self.entries.commit(raised, changes.where("NOT is_new"))
+        self.entries.append(changes, batch)
+        # Alerts are withdrawn from the lists that got them, even if those no longer follow the ticker.
+        sent = self.result.read(rows_with_keys(self.result.history(batch, span), changes.select(*keys)))
+        alerts = salted_join(self.followers, changes.where("NOT withdrawn"), "ticker", spread_by="watchlist_id")
+        self.result.append(self.result.changes(sent, alerts), batch)

@@ -1,61 +1,56 @@
 """Streaming jobs on the provider's landing rows and on the log of calls to it."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.distributed.joins import broadcast_if_small
 from tickerloom.functions.times import utc_time
 from tickerloom.jobs.incremental import IndicatorTable
 from tickerloom.operators.calls import (
     BURST_PAUSE,
     DELIVERY_DEADLINE,
+    as_bursts,
     calls_with_status,
     delivery_outcomes,
-    failure_bursts,
+    merge_bursts,
 )
 from tickerloom.operators.cleaning import clean_bars
 from tickerloom.operators.quality import faults_per_hour, faults_per_row
-from tickerloom.sinks.stored import Layout
+from tickerloom.sinks.batches import Layout, Span, spanned
 from tickerloom.streaming.base import StreamJob
 from tickerloom.workspace import materialize
 
 CHECKED_ROWS = Layout(
     "seq bigint, hour_start timestamp_ntz, null_cells int, bad_price boolean, zero_volume boolean",
     ("seq",),
-    hashed="hour_start",
     timed="hour_start",
 )
 HOURS = Layout(
     "hour_start timestamp_ntz, landed_rows bigint, null_cells bigint, bad_price_rows bigint, "
     "zero_volume_rows bigint, issues bigint, level string",
     ("hour_start",),
-    hashed="hour_start",
+    timed="hour_start",
 )
 LANDINGS = Layout(
     "seq bigint, fetch_id bigint, landed_at timestamp_ntz, date timestamp_ntz",
     ("seq",),
-    hashed="fetch_id",
     timed="landed_at",
 )
 OUTCOMES = Layout(
     "fetch_id bigint, ticker string, called_at timestamp_ntz, on_time_rows bigint, "
     "newest_date timestamp_ntz, overdue boolean",
     ("fetch_id",),
-    hashed="fetch_id",
     timed="called_at",
 )
 FAILURES = Layout(
     "fetch_id bigint, ticker string, called_at timestamp_ntz, error_kind string",
     ("fetch_id",),
-    hashed="ticker",
     timed="called_at",
 )
 BURSTS = Layout(
     "ticker string, first_failure timestamp_ntz, last_failure timestamp_ntz, failures bigint, "
-    "last_error_kind string",
+    "last_error_kind string, last_fetch_id bigint",
     ("ticker", "first_failure"),
-    hashed="ticker",
     timed="last_failure",
 )
 
@@ -65,13 +60,13 @@ class EnrichedBars(StreamJob):
 
     sources = ("price_bars",)
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
-        super().__init__(spark, folder, buckets)
-        self.indicators = IndicatorTable(spark, folder, buckets)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.indicators = IndicatorTable(spark, folder)
         self.result = self.indicators.bars
 
-    def apply(self, batch: DataFrame) -> None:
-        self.indicators.refresh(clean_bars(batch))
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.indicators.refresh(clean_bars(rows), batch)
 
 
 class HourlyQuality(StreamJob):
@@ -79,19 +74,19 @@ class HourlyQuality(StreamJob):
 
     sources = ("price_bars",)
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
-        super().__init__(spark, folder, buckets)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         self.checked = self.open("checked_rows", CHECKED_ROWS)
         self.result = self.open("hours", HOURS)
 
     def prepare(self, landed: DataFrame) -> DataFrame:
         return faults_per_row(landed)
 
-    def apply(self, batch: DataFrame) -> None:
-        rows = materialize(batch)
-        self.checked.insert_new(rows)
-        hours = materialize(rows.select("hour_start").distinct())
-        self.result.replace(hours, faults_per_hour(self.checked.lookup(hours)))
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        rows, span = spanned(rows, "hour_start")
+        hours = self.checked.append_unseen(rows, batch, span).select("hour_start").distinct()
+        touched = self.checked.history(batch + 1, span).join(broadcast_if_small(hours), "hour_start", "left_semi")
+        self.result.append(faults_per_hour(touched), batch)
 
 
 class DeliveryMonitor(StreamJob):
@@ -99,8 +94,8 @@ class DeliveryMonitor(StreamJob):
 
     sources = ("fetch_calls", "price_bars")
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
-        super().__init__(spark, folder, buckets)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         self.landings = self.open("landings", LANDINGS)
         self.result = self.open("outcomes", OUTCOMES)
 
@@ -110,43 +105,34 @@ class DeliveryMonitor(StreamJob):
         successes = calls_with_status(calls, "ok").drop("error_kind")
         return successes.unionByName(landed.select("seq", "fetch_id", *times), allowMissingColumns=True)
 
-    def apply(self, batch: DataFrame) -> None:
-        events = materialize(batch)
-        new_landings = events.where(F.col("seq").isNotNull())
-        self.landings.insert_new(new_landings)
-
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        events, span = spanned(rows, F.coalesce("landed_at", "called_at"))
+        unseen = self.landings.append_unseen(events.dropna(subset="seq"), batch, span)
+        # The counterpart of every event lies within the deadline of it.
+        reach = Span(span.first - F.lit(DELIVERY_DEADLINE), span.last + F.lit(DELIVERY_DEADLINE))
+        reopened = self.result.history(batch, reach).join(unseen.select("fetch_id").distinct(), "fetch_id", "left_semi")
         call = ["fetch_id", "ticker", "called_at"]
-        stored = self.result.read(near=_reach(new_landings, "landed_at", -DELIVERY_DEADLINE, "called_at"))
-        reopened = stored.join(new_landings.select("fetch_id").distinct(), "fetch_id", "left_semi")
-        calls = materialize(events.where(F.col("seq").isNull()).select(call).union(reopened.select(call)).distinct())
-        landings = self.landings.read(near=_reach(calls, "called_at", DELIVERY_DEADLINE, "landed_at"))
-        self.result.replace(calls, delivery_outcomes(calls, landings))
-
-
-def _reach(events: DataFrame, time: str, offset: dt.timedelta, name: str) -> DataFrame:
-    """Both ends of the span in which the counterpart of each event must lie."""
-    return events.select("fetch_id", F.explode(F.array(time, F.col(time) + F.lit(offset))).alias(name))
+        calls = materialize(events.where("seq IS NULL").select(call).union(reopened.select(call)).distinct())
+        self.result.append(delivery_outcomes(calls, self.landings.history(batch + 1, reach)), batch)
 
 
 class FailureBursts(StreamJob):
-    """Keeps `bursts` of failed calls. They are regrouped from the first one that a batch's calls can touch."""
+    """Keeps `bursts` of failed calls. New failures are merged with the bursts that they can touch."""
 
     sources = ("fetch_calls",)
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
-        super().__init__(spark, folder, buckets)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         self.failures = self.open("failures", FAILURES)
         self.result = self.open("bursts", BURSTS)
 
     def prepare(self, calls: DataFrame) -> DataFrame:
         return calls_with_status(calls, "error")
 
-    def apply(self, batch: DataFrame) -> None:
-        failures = materialize(batch)
-        self.failures.insert_new(failures)
-        times = failures.select("ticker", "called_at")
-        reach = times.groupBy("ticker").agg((F.min("called_at") - F.lit(BURST_PAUSE)).alias("start"))
-        touched = materialize(self.result.since(materialize(reach)))
-        times = times.union(touched.select("ticker", "first_failure"))
-        starts = materialize(times.groupBy("ticker").agg(F.min("called_at").alias("start")))
-        self.result.exchange(touched, failure_bursts(self.failures.since(starts)))
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        failures, span = spanned(rows, "called_at")
+        unseen = self.failures.append_unseen(failures, batch, span)
+        # A burst's last failure only ever moves on, so its latest row is in this span if any of its rows is.
+        near = self.result.history(batch, Span(span.first - F.lit(BURST_PAUSE)))
+        stored = self.result.read(near.where(F.col("first_failure") <= span.last + F.lit(BURST_PAUSE)))
+        self.result.append(self.result.changes(stored, merge_bursts(stored.union(as_bursts(unseen)))), batch)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.jobs.incremental import arrival_batches
-from tickerloom.sinks.stored import buckets_for
-from tickerloom.sources.landed import read_table, table_path
+from tickerloom.sources.landed import read_table
 from tickerloom.streaming.base import StreamJob, read_stream
 from tickerloom.workspace import Folder, new_folder
 
@@ -24,11 +23,10 @@ def replay(
     backfill hands over to live running. `settings` go to the job.
     """
     folder = new_folder(spark, "replay")
-    buckets = max(buckets_for(spark, table_path(data_dir, table)) for table in job_type.sources)
     land = _stage(spark, data_dir, job_type.sources, folder, batches)
 
     def run(numbers: range) -> StreamJob:
-        job = job_type(spark, f"{folder}/job", buckets, **settings)
+        job = job_type(spark, f"{folder}/job", **settings)
         query = job.start(*(read_stream(spark, f"{folder}/inbox/*/{table}", table) for table in job.sources))
         try:
             for number in numbers:

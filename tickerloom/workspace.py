@@ -5,19 +5,25 @@ with it that cannot be read or computed again.
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Keep = Callable[[DataFrame], DataFrame]
 
+# For each session with blocks that free shuffle files, the setting that each found, oldest first.
+_earlier_settings: dict[SparkSession, list[str]] = {}
+_settings_lock = threading.Lock()
+
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
@@ -48,6 +54,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observing(rows: DataFrame, *measures: Column) -> tuple[DataFrame, Observation]:
+    """Have the next action on the rows also count them as `rows`, and compute some named aggregates."""
+    observation = Observation()
+    return rows.observe(observation, F.count("*").alias("rows"), *measures), observation
+
+
+def measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict]:
+    """The materialized rows and what `observing` found, for the price of one job."""
+    rows, observation = observing(rows, *measures)
+    return materialize(rows), observation.get
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession, label: str) -> Iterator[Keep]:
     """Give a block a function that computes rows once into a Parquet table in the shared folder.
@@ -63,15 +81,28 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Keep]:
         rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    setting = spark.conf.get(FREE_SHUFFLES_SETTING)
-    spark.conf.set(FREE_SHUFFLES_SETTING, "true")
     try:
-        yield keep
+        with _freeing_shuffles(spark):
+            yield keep
     finally:
-        spark.conf.set(FREE_SHUFFLES_SETTING, setting)
         Folder(spark, parent).remove(name)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting is the whole session's. Of blocks that overlap, the last to end restores what the first found."""
+    with _settings_lock:
+        _earlier_settings.setdefault(spark, []).append(spark.conf.get(FREE_SHUFFLES_SETTING))
+        spark.conf.set(FREE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(FREE_SHUFFLES_SETTING, _earlier_settings[spark].pop())
+            if not _earlier_settings[spark]:
+                del _earlier_settings[spark]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows`, with their partitioning and order, for the several actions of one block."""
@@ -91,10 +122,10 @@ def task_count(spark: SparkSession) -> int:
     return cores if on_one_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def run_together(spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None) -> list:
     """Run independent Spark actions side by side. If one fails, the others end before it is raised."""
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         running = [pool.submit(inherit(action)) for action in actions]
     return [action.result() for action in running]
 
@@ -104,6 +135,13 @@ def hadoop_settings(spark: SparkSession):
     return spark._jsparkSession.sessionState().newHadoopConf()
 
 
+def without_checksums(spark: SparkSession) -> dict:
+    """Options that have Hadoop use a local or mounted disk without checksum files, unless the session chose a way."""
+    if hadoop_settings(spark).get("fs.file.impl") is not None:
+        return {}
+    return {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
+
 class Folder:
     """A folder on any file system that Spark can reach. Names are relative to it."""
 
@@ -118,9 +156,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
-    def size(self) -> int:
-        """Bytes in and below the folder."""
-        return self._files.getContentSummary(self._root).getLength()
+    def location(self) -> str:
+        """The absolute path with its scheme."""
+        return self._files.makeQualified(self._root).toString()
 
     def names(self) -> Iterator[str]:
         """The entries that are not hidden, in no particular order. They are listed only as far as they are used."""
@@ -141,20 +179,3 @@ class Folder:
     def remove(self, name: str) -> None:
         """Remove a subfolder that the caller made itself in this run."""
         self._files.delete(self._path(name), True)
-
-    def read_text(self, name: str) -> str:
-        stream = self._files.open(self._path(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish_text(self, name: str, text: str) -> None:
-        """Write a new file that readers see either whole or not at all."""
-        draft = f"_{uuid.uuid4().hex}"
-        stream = self._files.create(self._path(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.move(draft, name)

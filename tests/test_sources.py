@@ -10,6 +10,7 @@ from tests.support import bar, day, frame, landed, records, run_sql, settings, t
 from tickerloom.columns import MissingColumnsError
 from tickerloom.jobs import loading
 from tickerloom.operators.cleaning import clean_bars
+from tickerloom.operators.extras import promote
 from tickerloom.sources.bar_files import read_bar_folder
 from tickerloom.sources.bar_tables import as_landed_rows, read_bars, stack_series
 from tickerloom.sources.exports import read_export
@@ -31,7 +32,7 @@ def test_csv_files_are_named_after_their_tickers_and_local_times_move_to_utc(spa
     (tmp_path / "^AB.C +1.csv").write_text(f"{HEADER},Capital Gains\n2024-02-01,1,2,0.5,N/A,10.0,x\n")
     (tmp_path / "007.csv").write_text(f"{HEADER},Capital Gains\n2024-03-07 00:00:00-05:00,1,2,0.5,1.5,20,y\n")
     bars = clean_bars(read_bars(spark, str(tmp_path), "csv", zone="Asia/Tokyo").rows)
-    assert tuples(bars, "ticker", "date", "close", "volume", "capital_gains") == [
+    assert tuples(promote(bars, {"capital gains": "string"}), "ticker", "date", "close", "volume", "capital gains") == [
         ("007", dt.datetime(2024, 3, 7, 5), 1.5, 20, "y"),
         ("^AB.C +1", dt.datetime(2024, 1, 31, 15), None, 10, "x"),
     ]
@@ -56,10 +57,10 @@ def test_a_json_field_survives_however_late_it_first_appears_and_bad_lines_are_s
     (tmp_path / "bars.json").write_text("\n".join(lines))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "0"}):
         intake = read_bars(spark, str(tmp_path), "json")
-    noted = clean_bars(intake.rows).dropna(subset="note")
+    noted = promote(clean_bars(intake.rows), {"note": "string"}).dropna(subset="note")
     assert tuples(noted, "date", "stock_splits", "dividends", "note") == [(day(1100), 2.0, 0.5, "late")]
     assert tuples(intake.rejected, "reason", "text") == [
-        ("bad_ticker", '{"bar_time":"2024-01-01 00:00:00"}'),
+        ("bad_ticker", '{"bar_time":"2024-01-01T00:00:00.000Z","extras":{}}'),
         ("malformed_line", lines[-1]),
     ]
 

@@ -6,6 +6,8 @@ from collections.abc import Iterable
 PRICES = ("open", "high", "low", "close")
 OHLCV = (*PRICES, "volume")
 CORPORATE_ACTIONS = ("dividends", "stock_splits")
+# Whatever else a file or a message says about a bar, as a map from name to text.
+EXTRAS = "extras"
 BAR_KEY = ("ticker", "date")
 BAR = (*BAR_KEY, *OHLCV, *CORPORATE_ACTIONS)
 INDICATORS = (
@@ -51,6 +53,7 @@ TYPES = {
     **dict.fromkeys(("issues", "place", "top_moves"), "bigint"),
     **dict.fromkeys(("ticker", "ticker_a", "ticker_b", "top_performer", "worst_performer"), "string"),
     "date": "timestamp_ntz",
+    EXTRAS: "map<string, string>",
     "list_position": "int",
     "run_timestamp": "string",
     "tickers_processed": "array<string>",
@@ -71,6 +74,11 @@ def canonical_name(header: str) -> str:
     return "_".join(re.findall(r"\w+", header.lower().replace("%", "percent")))
 
 
+def quoted(name: str) -> str:
+    """A column's name such that dots and backticks in it mean nothing special."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def require_columns(found: Iterable[str], required: Iterable[str], source: str) -> None:
     """Raise `MissingColumnsError` unless all required names were found. Case does not matter, as in Spark."""
     present = {name.lower() for name in found}

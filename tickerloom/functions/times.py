@@ -21,6 +21,12 @@ def utc_time(instant: Column) -> Column:
     return _from_epoch(F.unix_micros(instant))
 
 
+def as_instant(utc: Column) -> Column:
+    """The inverse of `utc_time`."""
+    since_epoch = utc - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_micros(F.call_function("div", since_epoch, F.expr("INTERVAL '0.000001' SECOND")))
+
+
 def utc_hour(instant: Column) -> Column:
     """The start of an instant's UTC hour, zone-less."""
     micros = F.unix_micros(instant)

@@ -1,65 +1,64 @@
 """A user's own folder of downloaded CSV files or of feed messages as JSON lines, with no arrival numbers.
 
-The lines are judged as `bar_files` and `bar_messages` judge them. Files count in the order of their paths, and
-whatever else a line holds stays with its bar, however few lines have it.
+The lines are judged as `bar_files` and `bar_messages` judge them. Files count in the order of their paths, whatever
+their names, and whatever else a line holds stays with its bar in `extras`.
 """
 
-from itertools import count
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.columns import BAR_KEY, CORPORATE_ACTIONS, ENRICHED, OHLCV, canonical_name
+from tickerloom.columns import CORPORATE_ACTIONS, EXTRAS, OHLCV
 from tickerloom.distributed.joins import lookup_join
 from tickerloom.distributed.ranking import with_place
+from tickerloom.functions.fields import canonical
 from tickerloom.functions.parsing import parse_price
-from tickerloom.sources.bar_files import parse_files, read_bar_folder, rejected_lines
+from tickerloom.functions.times import as_instant
+from tickerloom.sources.bar_files import CSV_SUFFIX, parse_files, read_listed
 from tickerloom.sources.bar_messages import parse_messages
-from tickerloom.sources.intake import REJECTED, Intake, position_in_files
+from tickerloom.sources.intake import Intake, reconciled
+from tickerloom.sources.listing import POSITION, isolating_faults, list_files, scan
 from tickerloom.workspace import materialize
 
-# Names that mean something to a run, and that an extra column therefore cannot have.
-RESERVED = {*ENRICHED, "seq", "bar_time", "fetch_id", "landed_at", "symbol", "watchlist_id", "list_position"}
-
 
 def read_csv_folder(spark: SparkSession, path: str) -> Intake:
-    """Read CSV files of one ticker each, with any columns in any order."""
-    files = read_bar_folder(spark, path, by_time=False)
-    parsed = materialize(parse_files(files, with_extras=True))
-    arrival = F.shiftleft(F.col("file_id"), 32) + F.col("line_number")
-    rejected = lookup_join(rejected_lines(parsed), files.select("file_id", "path"), "file_id", "line_number")
-    rejected = rejected.select("path", F.col("line_number").cast("long"), "reason", "line")
-    return Intake(_as_rows(parsed.dropna(subset="date"), arrival), rejected.toDF(*REJECTED))
-
+    """Read plain CSV files of one ticker each, with any columns in any order.
 
-def read_json_folder(spark: SparkSession, path: str) -> Intake:
-    """Read files with one feed message on each line that is not empty."""
-    lines = spark.read.text(path, recursiveFileLookup=True).select(position_in_files().alias("position"), "value")
-    lines = with_place(lines.where("value != ''").withColumnRenamed("value", "payload"), ["position"], "message_id")
-    parsed = materialize(parse_messages(lines.withColumn("received_at", F.current_timestamp()), with_extras=True))
+    Nothing in them is quoted or compressed; `bar_tables.read_bars` loads files that are.
+    """
+    files = list_files(spark, path)
+    parsed = materialize(parse_files(read_listed(spark, files), with_extras=True, keep_repeats=True))
+    rows = _as_rows(parsed.dropna(subset="date"), F.shiftleft(F.col("file_id"), 32) + F.col("line_number"))
+    lines = parsed.withColumns({"whole": F.col("line_number").isNull(), "text": F.col("line")})
+    return reconciled(files, [], lines, rows, CSV_SUFFIX)
 
-    places = lines.select("message_id", "position.file_path")
-    starts = materialize(places.groupBy("file_path").agg(F.min("message_id").alias("first_id")))
-    rejected = lookup_join(parsed.dropna(subset="reason").join(places, "message_id"), starts, "file_path", "message_id")
-    rejected = rejected.selectExpr("file_path", "message_id - first_id + 1", "reason", "payload")
-    return Intake(_as_rows(parsed.where("reason IS NULL"), F.col("message_id")), rejected.toDF(*REJECTED))
 
-
-FOLDER_READERS = {"csv": read_csv_folder, "json": read_json_folder}
+def read_json_folder(spark: SparkSession, path: str) -> Intake:
+    """Read files, compressed or not, with one feed message on each line that is not empty."""
+    files, refusals = list_files(spark, path), []
+    parts = isolating_faults(files, lambda part: materialize(scan(spark, part, DataFrameReader.text)), refusals)
+    nothing = spark.createDataFrame([], f"value string, {POSITION} struct<file_id: long, block: long, row: long>")
+    lines = reduce(DataFrame.union, (lines for _, lines in parts), nothing.limit(0)).where("value != ''")
+    lines = with_place(lines.withColumnRenamed("value", "payload"), [POSITION], "number")
+
+    places = lines.select(f"{POSITION}.file_id", "number", "payload")
+    starts = materialize(places.groupBy("file_id").agg(F.min("number").alias("first")))
+    messages = lookup_join(places, starts, "file_id", "number", at_most=len(files)).selectExpr(
+        "struct(number, file_id, number - first + 1 AS line_number) AS message_id", "now() AS received_at", "payload"
+    )
+    parsed = materialize(parse_messages(messages, with_extras=True))
+    rows = _as_rows(parsed.where("reason IS NULL"), F.col("message_id.number"))
+    lines = parsed.selectExpr("message_id.*", "false AS whole", "reason", "payload AS text")
+    return reconciled(files, refusals, lines, rows, r"\.json")
 
 
 def _as_rows(accepted: DataFrame, arrival: Column) -> DataFrame:
-    """Give each key of `extras` a text column under its canonical name, numbered if that name is taken."""
+    """Dividends and splits also get their typed columns, however a file spells them."""
 
-    def value_of(key: str) -> Column:
-        return F.get("extras.value", F.array_position("extras.key", key).cast("int") - 1)
+    def action(name: str) -> Column:
+        spelt = F.map_filter(EXTRAS, lambda key, _: canonical(key) == name)
+        return parse_price(F.get(F.map_values(spelt), 0)).alias(name)
 
-    columns, taken = dict.fromkeys(CORPORATE_ACTIONS, F.lit(None).cast("double")), RESERVED - set(CORPORATE_ACTIONS)
-    for (key,) in sorted(accepted.select(F.explode("extras.key")).distinct().collect()):
-        plain = canonical_name(key).strip("_") or "unnamed"
-        names = (f"{plain}_{number}" if number > 1 else plain for number in count(1))
-        name = next(name for name in names if name not in taken)
-        taken.add(name)
-        columns[name] = parse_price(value_of(key)) if name in CORPORATE_ACTIONS else value_of(key)
-    extras = (value.alias(name) for name, value in columns.items())
-    return accepted.select(arrival.alias("seq"), *BAR_KEY, *OHLCV, *extras)
+    time = as_instant(F.col("date")).alias("bar_time")
+    return accepted.select(arrival.alias("seq"), "ticker", time, *OHLCV, *map(action, CORPORATE_ACTIONS), EXTRAS)

@@ -1,9 +1,10 @@
 """The push feed: one JSON object per bar, stamped in the exchange's local time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.columns import BAR_KEY, OHLCV, PRICES
+from tickerloom.columns import BAR_KEY, EXTRAS, OHLCV, PRICES
+from tickerloom.functions.fields import other_members
 from tickerloom.functions.parsing import parse_local_time, parse_price, parse_volume
 from tickerloom.functions.times import known_zone, utc_time
 from tickerloom.operators.cleaning import first_arrivals
@@ -20,7 +21,7 @@ MESSAGE_BAR = (*BAR_KEY, *OHLCV, "message_id")
 def parse_messages(messages: DataFrame, with_extras: bool = False) -> DataFrame:
     """One row per delivery: its bar in UTC, or the `reason` for rejecting it and its `payload`.
 
-    `with_extras` adds `extras`: the `key` and `value` of every other field, with nested values as JSON.
+    `with_extras` adds `extras`: every other field of an accepted message, with nested values as JSON.
     """
     # `from_json` stops at the end of the first value and overlooks what follows. So the payload goes into
     # a list, ahead of a marker that it cannot contain; it is one complete value if the marker comes second.
@@ -48,6 +49,7 @@ def parse_messages(messages: DataFrame, with_extras: bool = False) -> DataFrame:
         .when(F.col("local").isNull(), "bad_date")
         .when(F.col("zone").isNull(), "unknown_zone")
     )
+    extras = other_members(F.when(reason.isNull(), F.col("payload")), (*BAR_KEY, "tz", *OHLCV))
     return read.select(
         "message_id",
         utc_time(F.col("received_at")).alias("received_at"),
@@ -57,18 +59,14 @@ def parse_messages(messages: DataFrame, with_extras: bool = False) -> DataFrame:
         parse_volume(F.col("bar.volume")).alias("volume"),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
-        *([_other_fields().alias("extras")] if with_extras else []),
+        *([extras.alias(EXTRAS)] if with_extras else []),
     )
 
 
-def _other_fields() -> Column:
-    fields = F.map_entries(F.from_json("payload", "map<string, string>"))
-    return F.filter(fields, lambda field: ~field.key.isin(*BAR_KEY, "tz", *OHLCV))
-
-
 def accepted_messages(parsed: DataFrame) -> DataFrame:
-    """Every accepted delivery, copies included."""
-    return parsed.where(F.col("reason").isNull()).select(*MESSAGE_BAR)
+    """Every accepted delivery, copies included, with any `extras`."""
+    columns = (name for name in (*MESSAGE_BAR, EXTRAS) if name in parsed.columns)
+    return parsed.where(F.col("reason").isNull()).select(*columns)
 
 
 def rejected_messages(parsed: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 The cut comes before any indicator, so returns and warm-up start inside the period.
 """
 
+import calendar
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,20 @@ def first_day(last_day: Column, months: Column | int) -> Column:
     return F.date_add(F.add_months(last_day, -months), 1)
 
 
+def period_days(
+    period: str | None, as_of: dt.date | None, latest: Callable[[], dt.date | None]
+) -> tuple[dt.date, dt.date]:
+    """The first and last day of a period, or of all time for None. `latest` is asked only if `as_of` is needed."""
+    if period is None:
+        return dt.date.min, as_of or dt.date.max
+    if period not in PERIOD_MONTHS:
+        raise ValueError(f"Unknown period {period!r}; use one of {', '.join(PERIOD_MONTHS)}")
+    last = as_of or latest() or dt.date.today()
+    year, month = divmod(last.year * 12 + last.month - 1 - PERIOD_MONTHS[period], 12)
+    before = dt.date(year, month + 1, min(last.day, calendar.monthrange(year, month + 1)[1]))
+    return before + dt.timedelta(days=1), last
+
+
 def select_tickers(landed: DataFrame, tickers: Sequence[str] | DataFrame | None) -> DataFrame:
     """Keep the rows of a list of tickers, or of a table's `ticker` column. None keeps all."""
     if tickers is None:
@@ -43,15 +58,10 @@ def select_tickers(landed: DataFrame, tickers: Sequence[str] | DataFrame | None)
 
 def trailing_period(landed: DataFrame, period: str | None, as_of: dt.date | None = None) -> DataFrame:
     """Keep the rows of the period that ends on `as_of`, by a filter that reaches the scan. None keeps all."""
-    last_day = F.lit(as_of).cast("date")
-    if period is None:
-        return landed if as_of is None else landed.where(F.col("bar_time") < day_start(last_day + 1))
-    if period not in PERIOD_MONTHS:
-        raise ValueError(f"Unknown period {period!r}; use one of {', '.join(PERIOD_MONTHS)}")
-    if as_of is None:
-        last_day = F.lit(latest_day(landed)).cast("date")
-    start, end = day_start(first_day(last_day, PERIOD_MONTHS[period])), day_start(last_day + 1)
-    return landed.where((F.col("bar_time") >= start) & (F.col("bar_time") < end))
+    if period is None and as_of is None:
+        return landed
+    first, last = (F.lit(str(day)).cast("date") for day in period_days(period, as_of, lambda: latest_day(landed)))
+    return landed.where((F.col("bar_time") >= day_start(first)) & (F.col("bar_time") < day_start(last + 1)))
 
 
 def in_every_period(bars: DataFrame, as_of: dt.date | None) -> DataFrame:

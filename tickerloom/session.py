@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Split a skewed join partition even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a scan of the clean store say that its buckets are sorted, so that the windows need not sort them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Jobs share most of their first stages; keeping the generated classes keeps them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # One application has no sessions to keep apart, and their separate class loaders slow every compilation.

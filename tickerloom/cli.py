@@ -8,21 +8,25 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tickerloom.jobs.folders import run_folder
+from tickerloom.jobs.folders import FOLDER_READERS, run_folder, run_folder_watchlists
+from tickerloom.jobs.loading import load_folder
 from tickerloom.jobs.market import run_market
+from tickerloom.jobs.records import read_file_account
 from tickerloom.jobs.watchlists import run_watchlists
+from tickerloom.operators.cleaning import clean_bars
 from tickerloom.operators.selection import DEFAULT_PERIOD, PERIOD_MONTHS
 from tickerloom.plans.catalog import all_queries
 from tickerloom.session import build_session
-from tickerloom.sinks.stored import VERSIONS_KEPT, superseded_folders
-from tickerloom.sources.bar_folders import FOLDER_READERS
-from tickerloom.sources.bar_tables import read_bars
+from tickerloom.sinks.clean_store import CleanStore
+from tickerloom.sinks.day_archive import DayArchive
+from tickerloom.sources.bar_tables import FORMATS, read_bars
 from tickerloom.sources.exports import register_exports
 from tickerloom.sources.landed import read_table, table_path
 from tickerloom.streaming import feed, provider
 from tickerloom.streaming.base import read_stream
 
 WHOLE_HISTORY = "all"
+OWN_TABLES = {"archive": DayArchive, "store": CleanStore}
 STREAM_JOBS = {
     "messages": feed.MessageLoader,
     "signals": feed.SignalBoard,
@@ -46,18 +50,42 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _market(spark: SparkSession, options: argparse.Namespace) -> None:
-    reader = partial(read_bars, spark, options.source, options.format, options.zone)
-    source = reader if options.format else options.source
-    period = None if options.period == WHOLE_HISTORY else options.period
-    run_market(spark, source, options.output_dir, options.tickers, period, options.as_of).show()
+    if options.format in OWN_TABLES:
+        source = OWN_TABLES[options.format](spark, options.source)
+    else:
+        reader = partial(read_bars, spark, options.source, options.format, options.zone)
+        source = reader if options.format else options.source
+    run_market(spark, source, options.output_dir, *_selection(options)).show()
 
 
 def _folder(spark: SparkSession, options: argparse.Namespace) -> None:
-    run_folder(spark, options.input_dir, options.format, options.output_dir).show()
+    run_folder(spark, options.input_dir, options.format, options.output_dir, *_selection(options)).show()
+
+
+def _selection(options: argparse.Namespace) -> tuple:
+    return options.tickers, None if options.period == WHOLE_HISTORY else options.period, options.as_of
 
 
 def _watchlists(spark: SparkSession, options: argparse.Namespace) -> None:
-    run_watchlists(spark, options.data_dir, options.output_dir, options.sheets).show()
+    if options.files:
+        watchlists = read_table(spark, options.data_dir, "watchlists")
+        run_folder_watchlists(spark, options.files, options.format, watchlists, options.output_dir).show()
+    else:
+        run_watchlists(spark, options.data_dir, options.output_dir, options.sheets).show()
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    load_folder(spark, options.input_dir, options.output_dir, options.zone)
+    read_file_account(spark, options.output_dir).groupBy("status", "reason").count().show()
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    DayArchive(spark, options.output_dir).append(read_table(spark, options.data_dir, "price_bars"))
+
+
+def _store(spark: SparkSession, options: argparse.Namespace) -> None:
+    bars = clean_bars(read_table(spark, options.data_dir, "price_bars"))
+    CleanStore(spark, options.output_dir).write(bars, options.buckets)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -75,17 +103,12 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     static = {"watchlists": read_table(spark, options.data_dir, "watchlists")} if options.job == "alerts" else {}
-    job = STREAM_JOBS[options.job](spark, options.output_dir, options.buckets, **static)
+    job = STREAM_JOBS[options.job](spark, options.output_dir, **static)
     streams = (read_stream(spark, table_path(options.data_dir, name), name, options.max_files) for name in job.sources)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     job.start(*streams, **trigger).awaitTermination()
 
 
-def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
-    for folder in superseded_folders(spark, options.table_dir, options.keep):
-        print(folder)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickerloom", description="Jobs and queries on daily price bars.")
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
@@ -99,21 +122,33 @@ def _parser() -> argparse.ArgumentParser:
     market = command("market", _market, "the daily run over the market or one list of tickers")
     market.add_argument("source", help="a data folder, or with --format any table of bars")
     market.add_argument("output_dir")
-    market.add_argument("--tickers", nargs="+", help="default: all")
-    market.add_argument("--period", default=DEFAULT_PERIOD, choices=[*PERIOD_MONTHS, WHOLE_HISTORY])
-    market.add_argument("--as-of", type=dt.date.fromisoformat, help="default: the latest day with a bar")
-    market.add_argument("--format", choices=["parquet", "orc", "csv", "json"])
+    market.add_argument("--format", choices=[*FORMATS, *OWN_TABLES])
     market.add_argument("--zone", default="UTC", help="with --format: the zone of times without an offset")
 
-    folder = command("folder", _folder, "the run over a folder of downloaded CSV files or of feed messages")
+    folder = command("folder", _folder, "the run over a folder of downloads, of feed messages or of mixed files")
     folder.add_argument("input_dir")
     folder.add_argument("output_dir")
-    folder.add_argument("--format", default="csv", choices=FOLDER_READERS)
+    for run, period in ((market, DEFAULT_PERIOD), (folder, WHOLE_HISTORY)):
+        run.add_argument("--tickers", nargs="+", help="default: all")
+        run.add_argument("--period", default=period, choices=[*PERIOD_MONTHS, WHOLE_HISTORY])
+        run.add_argument("--as-of", type=dt.date.fromisoformat, help="default: the latest day with a bar")
 
     watchlists = command("watchlists", _watchlists, "the run for every watchlist")
-    watchlists.add_argument("data_dir")
-    watchlists.add_argument("output_dir")
+    archive = command("archive", _archive, "add landed rows to an archive with a partition per day")
+    store = command("store", _store, "clean the landed rows once, into a new table that is bucketed by ticker")
+    for writing in (watchlists, archive, store):
+        writing.add_argument("data_dir")
+        writing.add_argument("output_dir")
+    store.add_argument("--buckets", type=int, help="about one per gigabyte; default: one per task")
     watchlists.add_argument("--sheets", action="store_true", help="prices and correlations as one CSV per list")
+    watchlists.add_argument("--files", metavar="FOLDER", help="take the bars from these files; implies --sheets")
+    for run in (folder, watchlists):
+        run.add_argument("--format", default="csv", choices=FOLDER_READERS, help="of the files")
+
+    load = command("load", _load, "load a folder of mixed files into a new table of clean bars")
+    load.add_argument("input_dir")
+    load.add_argument("output_dir")
+    load.add_argument("--zone", default="UTC", help="the zone of times without an offset")
 
     command("list", None, "the names and purposes of all queries")
     query = command("query", _query, "one query by name")
@@ -134,9 +169,4 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("output_dir")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; default: catch up and stop")
     stream.add_argument("--max-files", type=int, help="the most files to take in one batch")
-    stream.add_argument("--buckets", type=int, default=64, help="hash buckets of newly created tables")
-
-    superseded = command("superseded", _superseded, "the folders of a stored table that may be deleted")
-    superseded.add_argument("table_dir")
-    superseded.add_argument("--keep", type=int, default=VERSIONS_KEPT, help="how many older versions stay readable")
     return parser

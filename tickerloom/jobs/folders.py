@@ -1,27 +1,78 @@
-"""The market run on a user's own folder of CSV files or JSON lines, over all its tickers and dates."""
+"""The runs on a user's own folder of files: for one list of tickers or all, and for many watchlists at once."""
 
+import datetime as dt
+from collections.abc import Callable, Sequence
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.columns import SUMMARY
-from tickerloom.jobs.market import read_quarantine, run_market
-from tickerloom.sources.bar_folders import FOLDER_READERS
+from tickerloom.columns import MOVE, PER_WATCHLIST, SUMMARY
+from tickerloom.jobs.market import run_market
+from tickerloom.jobs.records import read_quarantine, record_intake, status_records
+from tickerloom.jobs.watchlists import MEMBER, read_summaries, run_lists
+from tickerloom.operators.selection import trailing_period
+from tickerloom.operators.watchlists import load_status, requests
+from tickerloom.sinks.audit import AuditLog
+from tickerloom.sources.bar_folders import read_csv_folder, read_json_folder
+from tickerloom.sources.bar_tables import read_bars
+from tickerloom.sources.exports import read_csv, read_matrix_rows
+from tickerloom.sources.intake import Intake
+from tickerloom.workspace import materialize
 
+# Plain downloads, feed messages, and files of any format that `read_bars` can tell.
+FOLDER_READERS = {"csv": read_csv_folder, "json": read_json_folder, "mixed": read_bars}
 
-def run_folder(spark: SparkSession, input_dir: str, file_format: str, output_dir: str) -> DataFrame:
+
+def run_folder(
+    spark: SparkSession,
+    input_dir: str,
+    file_format: str,
+    output_dir: str,
+    tickers: Sequence[str] | None = None,
+    period: str | None = None,
+    as_of: dt.date | None = None,
+) -> DataFrame:
     """Write all that `run_market` writes, and return the written summary with an account of the lines read.
 
-    `duplicate_lines` counts a ticker's lines that lost to an earlier one for the same time, and `quarantined`
-    the lines and whole files of the run that were set aside. Neither stops the run.
+    By default all tickers and dates are taken. `duplicate_lines` counts a ticker's lines that lost to an earlier one
+    for the same time, and `quarantined` the folder's lines and whole files that were set aside. Neither stops the run.
     """
-    if file_format not in FOLDER_READERS:
-        raise ValueError(f"Unknown format {file_format!r}; use one of {', '.join(FOLDER_READERS)}")
-    intake = cache(partial(FOLDER_READERS[file_format], spark, input_dir))
-    summary = run_market(spark, intake, output_dir, period=None)
-    return summary.join(intake().rows.groupBy("ticker").count(), "ticker").select(
+    intake = cache(partial(_reader(file_format), spark, input_dir))
+    summary = run_market(spark, intake, output_dir, tickers, period, as_of)
+    return summary.join(trailing_period(intake().rows, period, as_of).groupBy("ticker").count(), "ticker").select(
         *("ticker", *SUMMARY, "issues"),
         (F.col("count") - F.col("trading_days")).alias("duplicate_lines"),
         F.lit(read_quarantine(spark, output_dir).count()).cast("long").alias("quarantined"),
     )
+
+
+def run_folder_watchlists(
+    spark: SparkSession, input_dir: str, file_format: str, watchlists: DataFrame, output_dir: str
+) -> DataFrame:
+    """Write all that `run_watchlists` writes with sheets, from a folder that is read once for all lists.
+
+    Returns each list's distinct entries with their `status`, which the audit log also has for those that did not
+    load. The others come with figures from the written summary and top movers, and their row of the written matrix.
+    """
+    read = _reader(file_format)
+    with AuditLog(spark, f"{output_dir}/audit_log").attempt() as audit:
+        intake = record_intake(audit, read(spark, input_dir), output_dir)
+        loaded = run_lists(audit, intake.rows, watchlists, output_dir, sheets=True)
+        wanted = requests(watchlists, None).select(*MEMBER, "bad_period")
+        statuses = materialize(load_status(wanted, loaded, intake.rows, intake.files, PER_WATCHLIST))
+        audit.append(status_records(statuses, PER_WATCHLIST))
+
+    moves = read_csv(spark, f"{output_dir}/top_movers", ("watchlist_id", *MOVE, "place")).groupBy(*MEMBER).count()
+    written = read_summaries(spark, output_dir).join(moves, MEMBER, "left").fillna(0, ["count"])
+    return statuses.join(written.join(read_matrix_rows(spark, output_dir), MEMBER), MEMBER, "left").select(
+        *(*MEMBER, "status", "trading_days", "cumulative_return_percent", "issues"),
+        F.col("count").alias("mover_rows"),
+        "correlations",
+    )
+
+
+def _reader(file_format: str) -> Callable[[SparkSession, str], Intake]:
+    if file_format not in FOLDER_READERS:
+        raise ValueError(f"Unknown format {file_format!r}; use one of {', '.join(FOLDER_READERS)}")
+    return FOLDER_READERS[file_format]

@@ -4,12 +4,12 @@ Its output folder holds `enriched/` with one CSV per ticker, `performance_summar
 `combined_prices/` as CSV, `report/` as JSON, and `audit_log/`. The report is written last and marks the
 other outputs as complete. For the whole market, combined prices are rows of date, ticker and close. For a
 list they have a column per ticker, and `correlation_matrix/` is written too. A run on a user's own files also
-has a `quarantine/` of what could not be read.
+has a `quarantine/` of what could not be read, and in `files/` what became of each file.
 """
 
 import datetime as dt
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickerloom.columns import BAR, ENRICHED, INDICATORS, PER_WATCHLIST, REPORT, SUMMARY
 from tickerloom.correlation.matrices import pair_correlations
 from tickerloom.correlation.packing import pack_watchlists
-from tickerloom.jobs.records import input_records, load_records, run_records, run_totals, top_mover_record
+from tickerloom.jobs import records
 from tickerloom.jobs.sheets import export_combined_prices, export_matrices
 from tickerloom.operators.cleaning import clean_bars
 from tickerloom.operators.indicators import enrich
@@ -26,8 +26,11 @@ from tickerloom.operators.quality import validate
 from tickerloom.operators.selection import DEFAULT_PERIOD, select_tickers, trailing_period
 from tickerloom.operators.series import Series
 from tickerloom.operators.summary import by_return, performers, summarize_enriched
-from tickerloom.sinks.audit import INFO, WARNING, AuditLog
-from tickerloom.sinks.files import withdraw_report, write_csv, write_json, write_per_ticker
+from tickerloom.operators.watchlists import load_status
+from tickerloom.sinks.audit import AuditLog
+from tickerloom.sinks.clean_store import CleanStore
+from tickerloom.sinks.day_archive import DayArchive
+from tickerloom.sinks.files import with_flat_cells, withdraw_report, write_csv, write_json, write_per_ticker
 from tickerloom.sources.exports import read_csv
 from tickerloom.sources.intake import Intake
 from tickerloom.sources.landed import read_table
@@ -36,7 +39,7 @@ from tickerloom.workspace import cached, materialize, run_together
 SUMMARY_FILE = ("ticker", *SUMMARY, "issues", "top_moves")
 
 # A reader may be given as a function, so that a failure to read is recorded like any other.
-Source = str | DataFrame | Intake | Callable[[], Intake]
+Source = str | DataFrame | DayArchive | CleanStore | Intake | Callable[[], Intake]
 
 
 def run_market(
@@ -50,17 +53,18 @@ def run_market(
 ) -> DataFrame:
     """Extract, validate, transform and export, and return the summary as written.
 
-    `source` is a data folder, landed rows or what a reader of files took in, and a `period` of None takes the
-    whole history. `after_stage` is told when 'validate', 'enriched' and 'tables' are done. To resume after a
-    failure, call this again: the per-ticker export, the costliest stage, is kept if that attempt finished it
-    from the same bars.
+    `source` is a data folder, landed rows, an archive of them, stored clean bars, or what a reader of files took in.
+    A `period` of None takes the whole history. `after_stage` is told when 'validate', 'enriched' and 'tables' are
+    done. To resume after a failure, call this again: the per-ticker export, the costliest stage, is kept if that
+    attempt finished it from the same bars.
     """
     with AuditLog(spark, f"{output_dir}/audit_log").attempt() as audit:
-        landed = _landed_rows(audit, source, output_dir)
-        wanted = clean_bars(select_tickers(trailing_period(landed, period, as_of), tickers))
-        with cached(Series().arrange(wanted.drop("seq"))) as bars:
+        source = source() if callable(source) else source
+        if isinstance(source, Intake):
+            source = records.record_intake(audit, source, output_dir)
+        with cached(with_flat_cells(_arranged_bars(spark, source, tickers, period, as_of).drop("seq"))) as bars:
             quality = materialize(validate(bars))
-            _record_inputs(audit, quality, tickers)
+            _record_inputs(audit, quality, tickers, source)
             after_stage("validate")
 
             withdraw_report(spark, f"{output_dir}/report")
@@ -81,76 +85,86 @@ def market_report(summary: DataFrame, timestamp: str) -> DataFrame:
     return record.withColumn("run_timestamp", F.lit(timestamp)).select(*REPORT)
 
 
-def _landed_rows(audit: AuditLog, source: Source, folder: str) -> DataFrame:
-    """The rows to work on. What a reader set aside replaces the run's `quarantine/`, and is counted in the log."""
-    source = source() if callable(source) else source
-    if isinstance(source, str):
-        return read_table(audit.spark, source, "price_bars")
-    if isinstance(source, DataFrame):
-        return source
-    source.rejected.write.parquet(f"{folder}/quarantine", mode="overwrite")
-    rejected = read_quarantine(audit.spark, folder).count()
-    audit.note("extract", "all", "quarantined", rejected, WARNING if rejected else INFO)
-    return source.rows
-
-
-def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The lines and files that a run on a user's own files set aside."""
-    return spark.read.parquet(f"{output_dir}/quarantine")
+def _arranged_bars(
+    spark: SparkSession, source: Source, tickers: Sequence[str] | None, period: str | None, as_of: dt.date | None
+) -> DataFrame:
+    """The clean bars that the run asks for, by ticker and in date order."""
+    if isinstance(source, CleanStore):
+        return source.select(tickers, period, as_of)
+    if isinstance(source, DayArchive):
+        landed = source.read(period, as_of)
+    else:
+        rows = read_table(spark, source, "price_bars") if isinstance(source, str) else source
+        landed = trailing_period(rows.rows if isinstance(rows, Intake) else rows, period, as_of)
+    return Series().arrange(clean_bars(select_tickers(landed, tickers)))
 
 
-def _record_inputs(audit: AuditLog, quality: DataFrame, tickers: Sequence[str] | None) -> None:
+def _record_inputs(audit: AuditLog, quality: DataFrame, tickers: Sequence[str] | None, source: Source) -> None:
     if tickers is None:
         requested, count = None, F.col("tickers_loaded")
     else:
         requested = audit.spark.createDataFrame([(ticker,) for ticker in set(tickers)], "ticker string")
         count = F.lit(len(tickers))
-    totals = run_totals(quality).withColumn("tickers_requested", count)
-    audit.append(input_records(requested, quality).unionByName(run_records(totals)))
+    totals = records.run_totals(quality).withColumn("tickers_requested", count)
+    audit.append(records.input_records(requested, quality).unionByName(records.run_records(totals)))
+    if requested is not None and isinstance(source, Intake) and source.files is not None:
+        wanted = requested.withColumn("bad_period", F.lit(False))
+        audit.append(records.status_records(load_status(wanted, quality, source.rows, source.files)))
 
 
 def _export_enriched(audit: AuditLog, enriched: DataFrame, path: str) -> None:
     """Write the per-ticker files, unless the attempt that is being resumed wrote them from the same bars."""
     # A hash skips nulls, so it is also told where they are.
-    row_hash = F.xxhash64(F.struct("*"), *map(F.isnull, BAR))
-    count, checksum = enriched.drop(*INDICATORS).agg(F.count("*"), F.bit_xor(row_hash)).first()
-    fingerprint = f"{count} bars with checksum {checksum}"
-    if not audit.resumes_after("load", "enriched", fingerprint):
-        write_per_ticker(enriched, path)
-    audit.note("load", "enriched", "rows", count, detail=fingerprint)
+    row_hash = F.xxhash64(*enriched.drop(*INDICATORS).columns, *map(F.isnull, BAR))
+    checksum, fingerprint = F.bit_xor(row_hash).alias("checksum"), "{rows} bars with checksum {checksum}".format_map
+    finished = audit.unfinished_detail("load", "enriched")
+    found = enriched.agg(F.count("*").alias("rows"), checksum).first().asDict() if finished else None
+    if found is None or fingerprint(found) != finished:
+        found = write_per_ticker(enriched, path, checksum)
+    audit.note("load", "enriched", "rows", found["rows"], detail=fingerprint(found))
 
 
 def _export_tables(
     audit: AuditLog, bars: DataFrame, quality: DataFrame, tickers: Sequence[str] | None, folder: str
 ) -> DataFrame:
-    """Write the aggregate tables of enriched bars, log their sizes and the biggest move, and return the summary."""
-    movers = materialize(biggest_moves(bars))
-    summary = materialize(
-        summarize_enriched(bars)
-        .join(quality.select("ticker", "issues"), "ticker")
-        .join(movers.groupBy("ticker").agg(F.count("*").alias("top_moves")), "ticker", "left")
-        .fillna(0, ["top_moves"])
-        .select(*SUMMARY_FILE)
-    )
-    tables = {"performance_summary": summary.orderBy(*by_return()), "top_movers": movers}
-    if tickers is None:
-        tables["combined_prices"] = bars.select("date", "ticker", "close")
-    run_together(audit.spark, *(partial(write_csv, table, f"{folder}/{name}") for name, table in tables.items()))
-    if tickers is not None:
-        tables |= _export_sheets(bars, tickers, folder)
-
-    outputs = reduce(DataFrame.union, (table.select(F.lit(name).alias("output")) for name, table in tables.items()))
-    sizes = outputs.agg(*(F.count_if(F.col("output") == name).alias(name) for name in tables))
-    written = load_records(sizes.unpivot([], list(tables), "output", "rows"), "output")
-    audit.append(written.unionByName(top_mover_record(movers), allowMissingColumns=True))
+    """Write the aggregate tables, log the biggest move and what each write counted, and return the summary."""
+    sizes = {}
+
+    def write(name: str, table: DataFrame) -> None:
+        sizes[name] = write_csv(table, f"{folder}/{name}")["rows"]
+
+    def rankings() -> tuple[DataFrame, DataFrame]:
+        movers = materialize(biggest_moves(bars))
+        summary = materialize(
+            summarize_enriched(bars)
+            .join(quality.select("ticker", "issues"), "ticker")
+            .join(movers.groupBy("ticker").agg(F.count("*").alias("top_moves")), "ticker", "left")
+            .fillna(0, ["top_moves"])
+            .select(*SUMMARY_FILE)
+        )
+        tables = {"performance_summary": summary.orderBy(*by_return()), "top_movers": movers}
+        run_together(audit.spark, *(partial(write, *named) for named in tables.items()))
+        return movers, summary
+
+    def prices() -> None:
+        if tickers is None:
+            write("combined_prices", bars.select("date", "ticker", "close"))
+        else:
+            sizes.update(_export_sheets(bars, tickers, folder))
+
+    (movers, summary), _ = run_together(audit.spark, rankings, prices)
+    counts = F.explode(F.create_map(*(F.lit(item) for pair in sizes.items() for item in pair))).alias("output", "rows")
+    written = records.load_records(audit.spark.range(1, numPartitions=1).select(counts), "output")
+    audit.append(written.unionByName(records.top_mover_record(movers), allowMissingColumns=True))
     return summary
 
 
-def _export_sheets(bars: DataFrame, tickers: Sequence[str], folder: str) -> dict[str, DataFrame]:
-    """A list of tickers is exported as watchlist number 0."""
+def _export_sheets(bars: DataFrame, tickers: Sequence[str], folder: str) -> dict[str, int]:
+    """A list of tickers is exported as watchlist number 0. Returns the rows written to each sheet."""
     position = F.array_position(F.lit(list(tickers)).cast("array<string>"), F.col("ticker")).cast("int")
     listed = bars.withColumns({"watchlist_id": F.lit(0), "list_position": position})
+    pairs = pair_correlations(pack_watchlists(listed), PER_WATCHLIST)
     return {
-        "combined_prices": export_combined_prices(listed, folder),
-        "correlation_matrix": export_matrices(pair_correlations(pack_watchlists(listed), PER_WATCHLIST), folder),
+        "combined_prices": export_combined_prices(listed, folder).written,
+        "correlation_matrix": export_matrices(pairs, folder).written,
     }

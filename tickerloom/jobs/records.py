@@ -1,11 +1,15 @@
 """What runs put in the audit log about their data."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.sinks.audit import ERROR, INFO, WARNING
+from tickerloom.sinks.audit import ERROR, INFO, WARNING, AuditLog
+from tickerloom.sources.intake import QUARANTINED, Intake
+from tickerloom.workspace import observing, run_together
 
 CHECKS = ("null_cells", "bad_price_rows", "zero_volume_rows", "date_gaps")
 
@@ -28,6 +32,38 @@ def input_records(requested: DataFrame | None, quality: DataFrame, scope: Sequen
     )
 
 
+def status_records(statuses: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """An error for each requested ticker that did not load, with its `status` as the detail."""
+    missing = statuses.where("status != 'loaded'").withColumns({"detail": F.col("status"), "not_loaded": F.lit(1)})
+    return as_records(missing, [*scope, "detail"], "extract", F.col("ticker"), ["not_loaded"], F.lit(ERROR))
+
+
+def record_intake(audit: AuditLog, intake: Intake, folder: str) -> Intake:
+    """Write a run's `quarantine/` and its account of all `files/`, and log what the writes counted."""
+    tables = {"quarantine": observing(intake.rejected, F.count("*").alias("quarantined"))}
+    if intake.files is not None:
+        refused = F.count_if(F.col("status") == QUARANTINED).alias("files_quarantined")
+        tables["files"] = observing(intake.files, F.count("*").alias("files"), refused)
+    writes = (partial(rows.write.parquet, f"{folder}/{name}", "overwrite") for name, (rows, _) in tables.items())
+    run_together(audit.spark, *writes)
+
+    counts = {name: F.lit(value) for _, seen in tables.values() for name, value in seen.get.items() if name != "rows"}
+    level = F.when(F.col("metric").endswith("quarantined") & (F.col("value") > 0), WARNING)
+    totals = audit.spark.range(1, numPartitions=1).withColumns(counts)
+    audit.append(as_records(totals, (), "extract", F.lit("all"), list(counts), level))
+    return replace(intake, files=read_file_account(audit.spark, folder)) if "files" in tables else intake
+
+
+def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lines and files that a run on a user's own files set aside."""
+    return spark.read.parquet(f"{output_dir}/quarantine")
+
+
+def read_file_account(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every file that a run on a user's own files found, and what became of it."""
+    return spark.read.parquet(f"{output_dir}/files")
+
+
 def load_records(written: DataFrame, subject: str, scope: Sequence[str] = ()) -> DataFrame:
     """The `rows` written for each subject."""
     return as_records(written, scope, "load", F.col(subject), ["rows"], F.lit(INFO))

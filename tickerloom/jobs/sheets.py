@@ -1,25 +1,35 @@
 """The two exports that have a column for each ticker, and so need one file per watchlist."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from tickerloom.correlation.matrices import matrix_rows, square_matrices
-from tickerloom.operators.alignment import closes_side_by_side, list_members
+from tickerloom.operators.alignment import list_members, sheet_closes, sheet_members, with_tickers
 from tickerloom.sinks.files import write_sheets
 from tickerloom.workspace import materialize
 
 
-def export_combined_prices(bars: DataFrame, folder: str) -> DataFrame:
-    """Write each watchlist's closes by date and ticker to `combined_prices/`, and return those rows.
+class Sheets(NamedTuple):
+    """The rows of an export, and how many of them its write counted."""
+
+    rows: DataFrame
+    written: int
+
+
+def export_combined_prices(bars: DataFrame, folder: str) -> Sheets:
+    """Write each watchlist's closes by date and ticker to `combined_prices/`.
 
-    `bars` should be materialized or cached. They are far smaller than the rows, which are therefore not kept.
+    `bars` should be materialized or cached. The pivot is kept once, without the names that all its rows share.
     """
-    rows = closes_side_by_side(bars)
-    write_sheets(rows, list_members(bars), f"{folder}/combined_prices", "date", "closes", order="date")
-    return rows
+    members = materialize(sheet_members(bars))
+    closes = materialize(sheet_closes(bars, members))
+    written = write_sheets(closes, members, f"{folder}/combined_prices", "date", "closes", order="date")
+    return Sheets(with_tickers(closes, members), written)
 
 
-def export_matrices(pairs: DataFrame, folder: str) -> DataFrame:
-    """Write each watchlist's correlations as a square to `correlation_matrix/`, and return those rows."""
+def export_matrices(pairs: DataFrame, folder: str) -> Sheets:
+    """Write each watchlist's correlations as a square to `correlation_matrix/`."""
     rows, path = materialize(matrix_rows(pairs)), f"{folder}/correlation_matrix"
-    write_sheets(rows, list_members(rows), path, "ticker", "correlations", order="list_position")
-    return square_matrices(rows)
+    written = write_sheets(rows, list_members(rows), path, "ticker", "correlations", order="list_position")
+    return Sheets(square_matrices(rows), written)

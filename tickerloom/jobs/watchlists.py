@@ -14,9 +14,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerloom.columns import BAR, ENRICHED, MOVE, PER_WATCHLIST, REPORT, SUMMARY, WATCHLIST_PAIR
+from tickerloom.columns import ENRICHED, MOVE, PER_WATCHLIST, REPORT, SUMMARY, WATCHLIST_PAIR
 from tickerloom.correlation.matrices import both_ways, pair_correlations
 from tickerloom.correlation.packing import pack_watchlists
+from tickerloom.functions.numeric import WIDE_INTEGER
 from tickerloom.jobs.records import input_records, load_records, run_records, run_totals
 from tickerloom.jobs.sheets import export_combined_prices, export_matrices
 from tickerloom.operators.alignment import in_list_order
@@ -27,7 +28,7 @@ from tickerloom.operators.series import Series
 from tickerloom.operators.summary import by_return, performers, summarize_enriched
 from tickerloom.operators.watchlists import list_length, listed_tickers, select_bars
 from tickerloom.sinks.audit import AuditLog
-from tickerloom.sinks.files import withdraw_report, write_csv, write_json
+from tickerloom.sinks.files import with_flat_cells, withdraw_report, write_csv, write_json
 from tickerloom.sources.exports import SHEET_LABELS, count_sheet_rows, read_csv
 from tickerloom.sources.landed import read_table
 from tickerloom.workspace import cached, materialize, run_together
@@ -40,28 +41,41 @@ def run_watchlists(spark: SparkSession, data_dir: str, output_dir: str, sheets:
 
     A ticker without bars or an unusable watchlist shows in the audit log and stops nothing.
     """
-    columns = (*MEMBER, *SUMMARY, "issues", "place")
     with AuditLog(spark, f"{output_dir}/audit_log").attempt() as audit:
-        watchlists = read_table(spark, data_dir, "watchlists")
-        with extracted(read_table(spark, data_dir, "price_bars"), watchlists) as bars:
-            quality = materialize(validate(bars, PER_WATCHLIST))
-            record_inputs(audit, watchlists, quality)
-            withdraw_report(spark, f"{output_dir}/report")
+        landed, watchlists = (read_table(spark, data_dir, name) for name in ("price_bars", "watchlists"))
+        run_lists(audit, landed, watchlists, output_dir, sheets)
+    return read_summaries(spark, output_dir)
+
+
+def run_lists(audit: AuditLog, landed: DataFrame, watchlists: DataFrame, output_dir: str, sheets: bool) -> DataFrame:
+    """The stages of one attempt, on landed rows from any source. Returns what the checks found in each series."""
+    with extracted(landed, watchlists) as bars:
+        quality = materialize(validate(bars, PER_WATCHLIST))
+        withdraw_report(audit.spark, f"{output_dir}/report")
+
+        def transform_and_export() -> DataFrame:
             with cached(enrich(bars, PER_WATCHLIST)) as enriched:
                 summary = materialize(summarize_members(enriched).join(quality.select(*MEMBER, "issues"), MEMBER))
                 run_together(
-                    spark,
-                    lambda: export_enriched(audit, enriched, f"{output_dir}/enriched"),
+                    audit.spark,
+                    lambda: export_enriched(audit, enriched, quality, f"{output_dir}/enriched"),
                     lambda: export_aggregates(enriched, summary, output_dir, sheets),
                 )
-        write_json(reports(watchlists, summary, audit.run_timestamp), f"{output_dir}/report")
-    return read_csv(spark, f"{output_dir}/performance_summary", columns)
+            return summary
+
+        summary, _ = run_together(audit.spark, transform_and_export, lambda: record_inputs(audit, watchlists, quality))
+    write_json(reports(watchlists, summary, audit.run_timestamp), f"{output_dir}/report")
+    return quality
+
+
+def read_summaries(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The summaries that a run wrote."""
+    return read_csv(spark, f"{output_dir}/performance_summary", (*MEMBER, *SUMMARY, "issues", "place"))
 
 
 def extracted(landed: DataFrame, watchlists: DataFrame) -> AbstractContextManager[DataFrame]:
     """The watchlists' bars, cached by series and in date order, so that no later window shuffles again."""
-    bars = select_bars(landed, watchlists).select("watchlist_id", "list_position", *BAR)
-    return cached(Series(PER_WATCHLIST).arrange(bars))
+    return cached(Series(PER_WATCHLIST).arrange(with_flat_cells(select_bars(landed, watchlists).drop("seq", "end"))))
 
 
 def summarize_members(enriched: DataFrame) -> DataFrame:
@@ -89,12 +103,19 @@ def record_inputs(audit: AuditLog, watchlists: DataFrame, quality: DataFrame) ->
     audit.append(per_ticker.unionByName(run_records(totals, PER_WATCHLIST)))
 
 
-def export_enriched(audit: AuditLog, enriched: DataFrame, path: str) -> None:
-    """Write the enriched bars, and log how many of each series the files really hold."""
-    columns = ("watchlist_id", *ENRICHED)
-    write_csv(enriched.select(*columns), path)
-    written = read_csv(audit.spark, path, columns).groupBy(*MEMBER).agg(F.count("*").alias("rows"))
-    audit.append(load_records(written, "ticker", PER_WATCHLIST))
+def export_enriched(audit: AuditLog, enriched: DataFrame, quality: DataFrame, path: str) -> None:
+    """Write the enriched bars with all their columns, and log how many of each series were written.
+
+    The write counts its rows and adds up a hash of each row's series. The series' numbers of `bars` in `quality`
+    are logged only if they give both totals, so the files need not be read again.
+    """
+    columns, series = ("watchlist_id", *ENRICHED), F.hash(*MEMBER).cast(WIDE_INTEGER)
+    extra = (name for name in enriched.columns if name not in (*columns, "list_position"))
+    written = write_csv(enriched.select(*columns, *extra), path, F.sum(series).cast("string").alias("checksum"))
+    counted = quality.agg(F.zeroifnull(F.sum("bars")), F.sum(series * F.col("bars")).cast("string")).first()
+    if (written["rows"], written["checksum"]) != tuple(counted):
+        raise RuntimeError(f"The {written['rows']} rows written to {path} are not the {counted[0]} that were checked")
+    audit.append(load_records(quality.withColumnRenamed("bars", "rows"), "ticker", PER_WATCHLIST))
 
 
 def export_aggregates(bars: DataFrame, summary: DataFrame, folder: str, sheets: bool) -> None:

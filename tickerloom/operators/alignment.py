@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickerloom.columns import PER_WATCHLIST
 from tickerloom.functions.times import month_number
 from tickerloom.operators.series import Series
+from tickerloom.workspace import materialize
 
 # A calendar is sent once to every so many entries of its list, so a long list does not meet in one task.
 ENTRIES_PER_SHARE = 256
@@ -72,29 +73,47 @@ def _calendar_grid(bars: DataFrame) -> DataFrame:
 
 
 def closes_side_by_side(bars: DataFrame) -> DataFrame:
-    """One row per watchlist and date, with `tickers` in list order and their `closes`; holes stay null.
+    """One row per watchlist and date, with `tickers` in list order and their `closes`; holes stay null."""
+    members = materialize(sheet_members(bars))
+    return with_tickers(sheet_closes(bars, members), members)
+
+
+def sheet_members(bars: DataFrame) -> DataFrame:
+    """Per watchlist: its `tickers` with bars and their `positions` in list order, and the `months` that they span."""
+    months = F.sequence(month_number(F.min("date")), month_number(F.max("date")))
+    members = bars.groupBy("watchlist_id").agg(_distinct_members().alias("members"), months.alias("months"))
+    return members.selectExpr("watchlist_id", "members.ticker tickers", "members.list_position positions", "months")
+
+
+def sheet_closes(bars: DataFrame, members: DataFrame) -> DataFrame:
+    """Per watchlist and date, the `closes` of its `sheet_members`.
 
     This is a pivot whose columns may differ between watchlists. A list is worked on month by month, so a
     long one does not meet in one task.
     """
-    bars = bars.withColumn("month", month_number(F.col("date")))
-    members = (
-        bars.groupBy("watchlist_id")
-        .agg(_distinct_members().alias("members"), F.sequence(F.min("month"), F.max("month")).alias("month"))
-        .withColumn("month", F.explode("month"))
-    )
     dates = (
-        bars.repartition("watchlist_id", "month")
+        bars.withColumn("month", month_number(F.col("date")))
+        .repartition("watchlist_id", "month")
         .groupBy("watchlist_id", "month", "date")
         .agg(F.collect_list(F.struct("list_position", "close")).alias("present"))
     )
-    absent = F.array_except("members.list_position", "present.list_position")
+    absent = F.array_except("positions", "present.list_position")
     cells = F.arrays_zip(F.concat("present.list_position", absent), "present.close")
-    return dates.join(members, ["watchlist_id", "month"]).select(
-        "watchlist_id", "date", F.col("members.ticker").alias("tickers"), F.sort_array(cells)["close"].alias("closes")
+    return dates.join(_by_month(members, "positions"), ["watchlist_id", "month"]).select(
+        "watchlist_id", "month", "date", F.sort_array(cells)["close"].alias("closes")
     )
 
 
+def with_tickers(closes: DataFrame, members: DataFrame) -> DataFrame:
+    """The `sheet_closes`, each row with the `tickers` that name them."""
+    named = closes.join(_by_month(members, "tickers"), ["watchlist_id", "month"])
+    return named.select("watchlist_id", "date", "tickers", "closes")
+
+
+def _by_month(members: DataFrame, column: str) -> DataFrame:
+    return members.select("watchlist_id", F.explode("months").alias("month"), column)
+
+
 def pivot_closes(bars: DataFrame, tickers: Sequence[str]) -> DataFrame:
     """One row per date of clean bars, with a real column for the close of each of a few named tickers."""
     columns = [F.max(F.when(F.col("ticker") == ticker, F.col("close"))).alias(ticker) for ticker in tickers]

@@ -5,17 +5,18 @@ requests were counted and are few enough to go to the bars.
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.columns import PER_WATCHLIST
-from tickerloom.distributed.joins import MAX_BROADCAST_ROWS, salted_join
+from tickerloom.distributed.joins import MAX_BROADCAST_ROWS, lookup_join, salted_join
 from tickerloom.functions.times import day_start
 from tickerloom.operators.cleaning import clean_bars
 from tickerloom.operators.selection import first_day, latest_day, period_months
 from tickerloom.operators.series import Series
-from tickerloom.workspace import materialize
+from tickerloom.workspace import materialize, measured
 
 
 def list_length() -> Column:
@@ -58,9 +59,9 @@ def select_bars(landed: DataFrame, watchlists: DataFrame, bars: DataFrame | None
 
     They are taken from `bars` if those are given, as they must be for values that depend on the whole history.
     """
-    wanted = materialize(requests(watchlists, latest_day(landed)).drop("bad_period", "tickers_requested"))
-    count, *ends = wanted.agg(F.count("*"), *map(F.unix_micros, _span())).first()
-    few = count <= MAX_BROADCAST_ROWS
+    wanted = requests(watchlists, latest_day(landed)).drop("bad_period", "tickers_requested")
+    wanted, found = measured(wanted, *(F.unix_micros(end).alias(name) for end, name in zip(_span(), ("start", "end"))))
+    few, ends = found["rows"] <= MAX_BROADCAST_ROWS, (found["start"], found["end"])
     if bars is None:
         # The span of all requests reaches the scan. If they are few, each ticker's own applies before the shuffle.
         time = F.col("bar_time")
@@ -114,6 +115,28 @@ def coverage(landed: DataFrame, watchlists: DataFrame) -> DataFrame:
     )
 
 
+def load_status(
+    wanted: DataFrame, loaded: DataFrame, rows: DataFrame, files: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
+    """The `status` of each ticker that a run on files `wanted`, from the `files`, their `rows` and what it `loaded`.
+
+    It is the first that applies of 'bad_period', 'no_file', 'no_readable_bars', 'no_bars_in_period' and 'loaded'.
+    """
+    keys = [*scope, "ticker"]
+    traces = files.select("ticker", F.lit(False).alias("readable")).union(rows.select("ticker", F.lit(True)))
+    known, sizes = measured(traces.groupBy("ticker").agg(F.max("readable").alias("readable")))
+    status = (
+        F.when(F.col("bad_period"), "bad_period")
+        .when(F.isnull("readable"), "no_file")
+        .when(~F.col("readable"), "no_readable_bars")
+        .when(F.isnull("has_bars"), "no_bars_in_period")
+        .otherwise("loaded")
+    )
+    traced = lookup_join(wanted, known, "ticker", keys[0], "left", at_most=sizes["rows"])
+    found = traced.join(loaded.select(*keys, F.lit(True).alias("has_bars")), keys, "left")
+    return found.select(*keys, status.alias("status"))
+
+
 def equal_weight_index(bars: DataFrame) -> DataFrame:
     """The daily value of 100 split evenly over a watchlist's tickers at their first close, and held.
 

@@ -57,14 +57,14 @@ class AuditLog:
     def records(self) -> DataFrame:
         return read_audit_log(self.spark, self.path).where(F.col("run_id") == self.run_id)
 
-    def resumes_after(self, stage: str, subject: str, detail: str) -> bool:
-        """Whether the attempt just before this one got as far as making that note, and did not complete."""
+    def unfinished_detail(self, stage: str, subject: str) -> str | None:
+        """The detail of that note, if the attempt just before this one got as far as making it and did not complete."""
         if self.previous_run_id is None:
-            return False
-        noted = (F.col("stage") == stage) & (F.col("subject") == subject) & (F.col("detail") == detail)
+            return None
+        noted = F.when((F.col("stage") == stage) & (F.col("subject") == subject), F.col("detail"))
         previous = read_audit_log(self.spark, self.path).where(F.col("run_id") == self.previous_run_id)
-        notes, completions = previous.agg(F.count_if(noted), F.count_if(F.col("metric") == "completed")).first()
-        return notes > 0 and completions == 0
+        detail, completions = previous.agg(F.max(noted), F.count_if(F.col("metric") == "completed")).first()
+        return None if completions else detail
 
     @contextmanager
     def attempt(self) -> Iterator["AuditLog"]:

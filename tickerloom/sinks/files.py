@@ -1,10 +1,15 @@
-"""CSV and JSON exports. Each replaces its own earlier output, and reads back without loss."""
+"""CSV and JSON exports. Each replaces its own earlier output, and reads back without loss.
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+The writing tasks count their rows as they go, so an account of an export never reads it again.
+"""
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from tickerloom.columns import quoted
 from tickerloom.functions.cells import as_cell
-from tickerloom.workspace import Folder, hadoop_settings, task_count
+from tickerloom.workspace import Folder, observing, task_count, without_checksums
 
 CSV_OPTIONS = {
     "header": True,
@@ -29,9 +34,17 @@ def with_legacy_headers(table: DataFrame, capitals: bool = False) -> DataFrame:
     return table.toDF(*(spelling.get(name, name.replace("_percent", "_%")) for name in table.columns))
 
 
-def write_csv(table: DataFrame, path: str) -> None:
-    """One file per task, in the table's order."""
+def with_flat_cells(table: DataFrame) -> DataFrame:
+    """Spell nested columns, such as `extras`, as JSON, which a CSV cell can hold."""
+    nested = (field.name for field in table.schema if not isinstance(field.dataType, AtomicType))
+    return table.withColumns({name: F.to_json(quoted(name)) for name in nested})
+
+
+def write_csv(table: DataFrame, path: str, *measures: Column) -> dict:
+    """One file per task, in the table's order. Returns the number of `rows` written, and any named aggregates."""
+    table, written = observing(with_flat_cells(table), *measures)
     _writer(table).options(**CSV_OPTIONS).csv(path)
+    return written.get
 
 
 def write_json(records: DataFrame, path: str) -> None:
@@ -45,33 +58,37 @@ def withdraw_report(spark: SparkSession, path: str) -> None:
         write_json(spark.range(0), path)
 
 
-def write_per_ticker(bars: DataFrame, path: str) -> None:
+def write_per_ticker(bars: DataFrame, path: str, *measures: Column) -> dict:
     """One file per ticker, in date order, under `symbol=<ticker>/`. Other tickers' files stay as they are.
 
     The file holds the exact ticker, so the folder only needs a safe and distinct name: the ticker URL-encoded with
-    `~` for `%`, or its SHA-256 if that is empty or longer than 64 characters.
+    `~` for `%`, or its SHA-256 if that is empty or longer than 64 characters. Returns what `write_csv` does.
     """
     encoded = F.translate(F.url_encode("ticker"), "%", "~")
     symbol = F.when(F.length(encoded).between(1, MAX_FOLDER_NAME), encoded).otherwise(F.sha2("ticker", 256))
-    ordered = bars.repartition("ticker").withColumn("symbol", symbol).sortWithinPartitions("symbol", "date")
+    gathered, written = observing(with_flat_cells(bars).repartition("ticker"), *measures)
+    ordered = gathered.withColumn("symbol", symbol).sortWithinPartitions("symbol", "date")
     _writer(ordered, "dynamic").options(**CSV_OPTIONS).partitionBy("symbol").csv(path)
     Folder(bars.sparkSession, path).create()
+    return written.get
 
 
-def write_sheets(rows: DataFrame, members: DataFrame, path: str, label: str, values: str, order: str) -> None:
+def write_sheets(rows: DataFrame, members: DataFrame, path: str, label: str, values: str, order: str) -> int:
     """One CSV per watchlist under `sheet=<id>/`: a `label` column, then one named after each of its tickers.
 
     `members` has one row per watchlist with its `tickers`, and `rows` has their `values` in that order. Every
     sheet has its own columns, so its lines are built by expressions, and one job writes them for all watchlists.
-    Only finished lines go to the task that writes a sheet, however wide it is.
+    Only finished lines go to the task that writes a sheet, however wide it is. Returns the number of data rows.
     """
     header = F.concat_ws(",", F.lit(label), F.transform("tickers", lambda ticker: as_cell(ticker, label)))
     cells = F.array_join(F.col(values).cast("array<string>"), ",", "")
     line = F.concat_ws(",", as_cell(F.col(label).cast("string"), label), cells)
     lines = rows.select("watchlist_id", order, line).union(members.select("watchlist_id", F.lit(None), header))
     sheets = lines.toDF("sheet", "order", "line").repartition(task_count(rows.sparkSession), "sheet")
+    sheets, written = observing(sheets, F.count("order").alias("data_rows"))
     ordered = sheets.sortWithinPartitions("sheet", F.asc_nulls_first("order")).drop("order")
     _writer(ordered).options(**VERBATIM_OPTIONS, maxRecordsPerFile=0).partitionBy("sheet").csv(path)
+    return written.get["data_rows"]
 
 
 def _writer(rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
@@ -81,7 +98,4 @@ def _writer(rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
     doubles the time that many small files take. Exports go without, unless the session has chosen otherwise.
     """
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-    if hadoop_settings(rows.sparkSession).get("fs.file.impl") is not None:
-        return writer
-    plain_files = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
-    return writer.options(**plain_files)
+    return writer.options(**without_checksums(rows.sparkSession))

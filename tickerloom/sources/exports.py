@@ -4,10 +4,10 @@ import logging
 from collections.abc import Iterable
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerloom.columns import TYPES, MissingColumnsError, canonical_name, schema_of
+from tickerloom.columns import EXTRAS, TYPES, MissingColumnsError, canonical_name, schema_of
 from tickerloom.functions.cells import as_name, split_cells, without_codes
 from tickerloom.workspace import Folder
 
@@ -21,6 +21,9 @@ SHEET_CELLS = {
 }
 AGGREGATE_TABLES = ("performance_summary", "top_movers", *SHEET_LABELS)
 CSV_TABLES = ("enriched", *AGGREGATE_TABLES)
+# The table that says under which name each ticker's column is found, and what joins a place to such a name.
+TICKER_COLUMNS = "ticker_columns"
+PLACE_MARK = "__"
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +37,7 @@ def read_csv(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFram
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read an export by its header, legacy or canonical, in any column order.
 
-    Known columns get their declared types and others stay text. An unnamed row-number column is dropped.
+    Known columns get their declared types, `extras` too, and others stay text. An unnamed column is dropped.
     A file whose header differs from the others fails the job instead of shifting values between columns.
     """
     reader = spark.read.options(**CSV_OPTIONS, recursiveFileLookup=True, enforceSchema=False)
@@ -43,14 +46,16 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         raise MissingColumnsError(f"{path} holds no file with a header")
     headers = first_line[0].split(",")
     names = [canonical_name(header) for header in headers]
-    schema = ", ".join(f"`{header}` {TYPES.get(name, 'string')}" for header, name in zip(headers, names))
-    return _restore_empty_ticker(reader.schema(schema).csv(path).toDF(*names).drop(""))
+    types = TYPES | {EXTRAS: "string"}
+    schema = ", ".join(f"`{header}` {types.get(name, 'string')}" for header, name in zip(headers, names))
+    table = _restore_empty_ticker(reader.schema(schema).csv(path).toDF(*names).drop(""))
+    return table.withColumn(EXTRAS, F.from_json(EXTRAS, TYPES[EXTRAS])) if EXTRAS in names else table
 
 
 def read_sheet(spark: SparkSession, path: str, label: str) -> DataFrame:
     """Read a CSV whose first column is the `label`, 'date' or 'ticker', and whose others are named after tickers.
 
-    The names are exact. To tell two apart that differ only in case, set `spark.sql.caseSensitive`.
+    The names are exact, so SQL may be unable to tell two apart; `read_ticker_columns` has names that it can.
     """
     header = spark.read.text(path).select(F.transform(split_cells(F.col("value")), as_name)).first()
     if header is None or header[0][0] != label:
@@ -68,11 +73,37 @@ def read_sheet_cells(spark: SparkSession, folder: str, name: str) -> DataFrame:
     label, (row, column, value) = SHEET_LABELS[name], SHEET_CELLS[name]
     lines = _sheet_lines(spark, f"{folder}/{name}").withColumn("cells", split_cells(F.col("line")))
     is_header = F.col("line").startswith(f"{label},")
-    cells = F.posexplode(F.slice("cells", 2, F.size("cells"))).alias("index", "cell")
+    cells = F.posexplode(_after_label()).alias("index", "cell")
     headers = lines.where(is_header).select("watchlist_id", cells).withColumn(column, as_name(F.col("cell")))
     rows = lines.where(~is_header).withColumn(row, as_name(F.col("cells")[0]).cast(TYPES[label]))
     joined = rows.select("watchlist_id", row, cells).join(headers.drop("cell"), ["watchlist_id", "index"])
-    return joined.select("watchlist_id", row, column, F.nullif("cell", F.lit("")).cast("double").alias(value))
+    return joined.select("watchlist_id", row, column, _number(F.col("cell")).alias(value))
+
+
+def read_matrix_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The matrices of all watchlists as one table, with a row for each `ticker` and its `correlations` in order."""
+    lines = _sheet_lines(spark, f"{folder}/correlation_matrix").where(~F.col("line").startswith("ticker,"))
+    return lines.withColumn("cells", split_cells(F.col("line"))).select(
+        "watchlist_id",
+        as_name(F.col("cells")[0]).alias("ticker"),
+        F.transform(_after_label(), _number).alias("correlations"),
+    )
+
+
+def read_ticker_columns(spark: SparkSession, path: str, label: str) -> DataFrame:
+    """For the sheets at or below `path`: each `ticker`, its `place` from 1, and a `column_name` for SQL.
+
+    That is the ticker itself, unless a session that ignores case would mistake it for another or for the first
+    column. Then its place is added, so `abc` and `ABC` may become `abc__1` and `ABC__2`. An empty ticker and one that
+    already ends like that get their place too, which keeps all names of a sheet distinct.
+    """
+    headers = _sheet_lines(spark, path).where(F.col("line").startswith(f"{label},"))
+    cells = headers.withColumn("cells", split_cells(F.col("line"))).select("watchlist_id", F.posexplode(_after_label()))
+    members = cells.select("watchlist_id", as_name(F.col("col")).alias("ticker"), (F.col("pos") + 1).alias("place"))
+    ticker, folded = F.col("ticker"), F.lower(F.upper("ticker"))
+    namesakes = F.count("*").over(Window.partitionBy("watchlist_id", folded))
+    is_clear = (namesakes == 1) & ~folded.isin("", *SHEET_LABELS.values()) & ~ticker.rlike(rf"{PLACE_MARK}\d+\z")
+    return members.withColumn("column_name", F.concat_ws(PLACE_MARK, ticker, F.when(~is_clear, F.col("place"))))
 
 
 def count_sheet_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -86,15 +117,18 @@ def open_exports(spark: SparkSession, folder: str, watchlist_id: int | None = No
 
     With a `watchlist_id` these are that list's tables, and it is an error if one of the four aggregates is missing.
     Without, a missing table is logged as a warning. One sheet has a column per ticker; those of several lists have
-    no columns in common, and come with a row for each cell.
+    no columns in common, and come with a row for each cell. With a single sheet comes the table `ticker_columns`,
+    which names each ticker's column.
     """
-    tables = {name: _open_export(spark, folder, name, watchlist_id) for name in CSV_TABLES}
-    missing = [name for name, table in tables.items() if table is None]
+    tables = {}
+    for name in CSV_TABLES:
+        tables |= _open_export(spark, folder, name, watchlist_id)
+    missing = [name for name in CSV_TABLES if name not in tables]
     if watchlist_id is not None and set(missing) & set(AGGREGATE_TABLES):
         raise FileNotFoundError(f"{folder} has no {', '.join(missing)} for watchlist {watchlist_id}")
     if missing:
         log.warning("%s has no export of %s", folder, ", ".join(missing))
-    return {name: table for name, table in tables.items() if table is not None}
+    return tables
 
 
 def register_exports(spark: SparkSession, folder: str, watchlist_id: int | None = None) -> list[str]:
@@ -105,21 +139,34 @@ def register_exports(spark: SparkSession, folder: str, watchlist_id: int | None
     return list(tables)
 
 
-def _open_export(spark: SparkSession, folder: str, name: str, watchlist_id: int | None) -> DataFrame | None:
+def _open_export(spark: SparkSession, folder: str, name: str, watchlist_id: int | None) -> dict[str, DataFrame]:
     path = f"{folder}/{name}"
     entries = list(islice(Folder(spark, path).names(), 2))
     if entries and not entries[0].startswith("sheet="):
         table = read_export(spark, path)
         if watchlist_id is None:
-            return table
+            return {name: table}
         own = table.where(F.col("watchlist_id") == watchlist_id)
-        return None if own.isEmpty() else own
+        return {} if own.isEmpty() else {name: own}
     if name not in SHEET_LABELS or not Folder(spark, path).exists():
-        return None
+        return {}
     if watchlist_id is None and len(entries) != 1:
-        return read_sheet_cells(spark, folder, name)
+        return {name: read_sheet_cells(spark, folder, name)}
     sheet = f"{path}/{entries[0]}" if watchlist_id is None else f"{path}/sheet={watchlist_id}"
-    return read_sheet(spark, sheet, SHEET_LABELS[name]) if Folder(spark, sheet).exists() else None
+    if not Folder(spark, sheet).exists():
+        return {}
+    label = SHEET_LABELS[name]
+    table, columns = read_sheet(spark, sheet, label), read_ticker_columns(spark, sheet, label).drop("watchlist_id")
+    names = (name for _, name in sorted(columns.select("place", "column_name").collect()))
+    return {name: table.toDF(label, *names), TICKER_COLUMNS: columns}
+
+
+def _after_label() -> Column:
+    return F.slice("cells", 2, F.size("cells"))
+
+
+def _number(cell: Column) -> Column:
+    return F.when(cell != "", cell).cast("double")
 
 
 def _sheet_lines(spark: SparkSession, path: str) -> DataFrame:

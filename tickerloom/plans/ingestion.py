@@ -9,12 +9,13 @@ from tickerloom.columns import BAR_KEY
 from tickerloom.functions.times import day_start
 from tickerloom.jobs import incremental, loading
 from tickerloom.operators.cleaning import clean_bars
+from tickerloom.operators.extras import extra_fields, field_usage
 from tickerloom.operators.reconciliation import merge_sources, reconcile
 from tickerloom.plans.inputs import landed_rows, market_bars
-from tickerloom.sinks.stored import StoredTable, buckets_for
+from tickerloom.sinks.batches import BatchTable
 from tickerloom.sources.bar_files import account_for_files, file_bars, parse_files, rejected_lines
 from tickerloom.sources.bar_messages import message_bars, parse_messages, rejected_messages
-from tickerloom.sources.landed import read_table, table_path
+from tickerloom.sources.landed import read_table
 from tickerloom.workspace import materialize, new_folder
 
 MERGE_BATCHES = 3
@@ -40,6 +41,16 @@ def ingest_bar_messages(spark: SparkSession, data_dir: str, output_dir: str | No
     return loading.load_messages(messages, output_dir or new_folder(spark, "messages"))
 
 
+def bar_extra_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the bars of files and feed with all else that these say about them, and list those fields."""
+    return extra_fields(_bars_with_extras(spark, data_dir, output_dir), ["source"])
+
+
+def extra_field_usage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show for each extra field of files and feed how many bars have it, since when, and whether it holds numbers."""
+    return field_usage(_bars_with_extras(spark, data_dir, output_dir), ["source"])
+
+
 def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every downloaded file whether it loaded, and what became of its lines."""
     return account_for_files(materialize(parse_files(read_table(spark, data_dir, "bar_files"))))
@@ -72,8 +83,7 @@ def merge_refetched_bars(
 ) -> DataFrame:
     """Upsert the landed rows, batch by batch, into a stored table in which the newest fetch wins."""
     landed = landed_rows(spark, data_dir)
-    folder = output_dir or new_folder(spark, "bars")
-    table = StoredTable(spark, folder, incremental.LATEST_BARS, _buckets(spark, data_dir))
+    table = BatchTable(spark, output_dir or new_folder(spark, "bars"), incremental.LATEST_BARS)
     for batch in incremental.arrival_batches(landed, "landed_at", batches):
         incremental.merge_fetches(table, landed.where(batch))
     return table.read()
@@ -84,7 +94,7 @@ def refresh_enriched(
 ) -> DataFrame:
     """Store the enriched bars as of `since`, apply what landed later, and show which bars that changed."""
     landed = landed_rows(spark, data_dir)
-    table = incremental.IndicatorTable(spark, output_dir or new_folder(spark, "bars"), _buckets(spark, data_dir))
+    table = incremental.IndicatorTable(spark, output_dir or new_folder(spark, "bars"))
     is_new = F.col("landed_at") >= day_start(F.lit(since))
     table.refresh(clean_bars(landed.where(~is_new)))
     changes = table.refresh(clean_bars(landed.where(is_new))).dropna(subset="change_kind")
@@ -103,5 +113,6 @@ def _other_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def _buckets(spark: SparkSession, data_dir: str) -> int:
-    return buckets_for(spark, table_path(data_dir, "price_bars"))
+def _bars_with_extras(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    files, messages = (read_table(spark, data_dir, name) for name in ("bar_files", "bar_messages"))
+    return loading.load_with_extras(files, messages, output_dir or new_folder(spark, "extras"))

@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 from tickerloom.columns import MOVE
 from tickerloom.functions.numeric import truncated_mean
 from tickerloom.operators import exchanges, movers, periods, rankings, risk
-from tickerloom.operators.adjustments import trusted_closes
+from tickerloom.operators.adjustments import adjust_closes, trusted_closes
 from tickerloom.operators.cleaning import clean_bars
 from tickerloom.operators.indicators import enrich, with_returns
+from tickerloom.operators.momentum import hold_by_momentum
+from tickerloom.operators.overview import ticker_overview
 from tickerloom.operators.selection import PERIOD_MONTHS, in_every_period, latest_day, trailing_period
 from tickerloom.operators.summary import by_return, roll_up_sectors, summarize
 from tickerloom.plans.inputs import landed_rows, listed_zones, market_bars
+from tickerloom.sinks.clean_store import CleanStore
+from tickerloom.sinks.day_archive import DayArchive
 from tickerloom.sources.landed import read_table
-from tickerloom.workspace import materialize
+from tickerloom.workspace import materialize, new_folder
 
 # The fund that stands for the market unless another is named.
 BENCHMARK = "ZQINDX"
@@ -32,6 +36,18 @@ def period_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(in_every_period(clean_bars(trailing_period(landed, longest, as_of)), as_of), ["period"])
 
 
+def archived_month_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the landed rows by day, and summarise the latest month from that month's files alone."""
+    archive = DayArchive(spark, output_dir or new_folder(spark, "archive")).append(landed_rows(spark, data_dir))
+    return summarize(clean_bars(archive.read("1mo")))
+
+
+def stored_bar_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the clean bars in buckets, and join four reports on them without another shuffle."""
+    store = CleanStore(spark, output_dir or new_folder(spark, "clean")).write(market_bars(spark, data_dir))
+    return ticker_overview(store.read())
+
+
 def performance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all tickers by cumulative return."""
     return rankings.rank_by_return(summarize(market_bars(spark, data_dir)))
@@ -83,6 +99,11 @@ def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.by_month(with_returns(market_bars(spark, data_dir)))
 
 
+def momentum_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the market into five groups by six-month return each month, and hold each group through the next."""
+    return hold_by_momentum(adjust_closes(market_bars(spark, data_dir)))
+
+
 def sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the tickers' performance up by exchange, by sector, by both and overall."""
     return roll_up_sectors(summarize(market_bars(spark, data_dir)), read_table(spark, data_dir, "listings"))

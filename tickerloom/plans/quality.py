@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.jobs.loading import load_repaired
 from tickerloom.models.anomalies import score_bars
 from tickerloom.operators import calls, deliveries, exchanges, quality
 from tickerloom.operators.adjustments import explain_jumps
@@ -9,6 +10,7 @@ from tickerloom.operators.indicators import with_returns
 from tickerloom.operators.selection import latest_day
 from tickerloom.plans.inputs import landed_rows, listed_zones, market_bars
 from tickerloom.sources.landed import read_table
+from tickerloom.workspace import new_folder
 
 
 def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,12 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return exchanges.missing_days(market_bars(spark, data_dir), listed_zones(spark, data_dir), calendar)
 
 
+def repair_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one usable bar per ticker and trading day, from a sound delivery or carried forward, and mark repairs."""
+    landed, calendar = landed_rows(spark, data_dir), read_table(spark, data_dir, "trading_calendar")
+    return load_repaired(landed, listed_zones(spark, data_dir), calendar, output_dir or new_folder(spark, "repaired"))
+
+
 def ticker_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many trading days each ticker lags the market, which no check between two bars can see."""
     landed, calendar = landed_rows(spark, data_dir), read_table(spark, data_dir, "trading_calendar")

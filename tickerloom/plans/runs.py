@@ -158,11 +158,20 @@ def audit_trail(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     with AuditLog(spark, f"{folder}/audit_log").attempt() as audit:
         watchlists = read_table(spark, data_dir, "watchlists")
         with watchlist_job.extracted(landed_rows(spark, data_dir), watchlists) as bars:
-            watchlist_job.record_inputs(audit, watchlists, materialize(validate(bars, PER_WATCHLIST)))
-            watchlist_job.export_enriched(audit, enrich(bars, PER_WATCHLIST), f"{folder}/enriched")
+            quality = materialize(validate(bars, PER_WATCHLIST))
+            watchlist_job.record_inputs(audit, watchlists, quality)
+            watchlist_job.export_enriched(audit, enrich(bars, PER_WATCHLIST), quality, f"{folder}/enriched")
     return audit.records().where(F.col("watchlist_id").isNotNull()).drop("detail", "run_id")
 
 
+def written_row_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the daily job, and show how many rows each export's own write counted."""
+    folder = output_dir or new_folder(spark, "market")
+    run_market(spark, data_dir, folder)
+    loads = read_audit_log(spark, f"{folder}/audit_log").where("stage = 'load'")
+    return loads.groupBy(F.col("subject").alias("table_name")).agg(F.max_by("value", "run_id").alias("row_count"))
+
+
 def sql_over_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export three tables with legacy headers, register the files as SQL views, and query across them."""
     folder = output_dir or new_folder(spark, "legacy")

@@ -12,6 +12,7 @@ from tickerloom.operators.cleaning import clean_bars
 from tickerloom.operators.risk import historical_risk
 from tickerloom.operators.watchlists import coverage, equal_weight_index, select_bars
 from tickerloom.plans.inputs import landed_rows, listed_bars, listed_closes
+from tickerloom.sources.exports import read_ticker_columns
 from tickerloom.sources.landed import read_table
 from tickerloom.workspace import new_folder
 
@@ -28,7 +29,14 @@ def ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combined_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Put each watchlist's closes side by side, and write them as a CSV with a column per ticker."""
-    return export_combined_prices(listed_closes(spark, data_dir), output_dir or new_folder(spark, "prices"))
+    return export_combined_prices(listed_closes(spark, data_dir), output_dir or new_folder(spark, "prices")).rows
+
+
+def sheet_column_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export each watchlist's prices, and give the name by which any SQL session finds each ticker's column."""
+    folder = output_dir or new_folder(spark, "prices")
+    export_combined_prices(listed_closes(spark, data_dir), folder)
+    return read_ticker_columns(spark, f"{folder}/combined_prices", "date")
 
 
 def aligned_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,9 @@ def test_no_documents_give_no_rows_and_a_short_length_is_refused(spark):
 
 def test_the_sample_corpus_loses_exactly_its_repeats(spark, small_dir):
     rows = tuples(queries.read(spark, small_dir, "documents"), "doc_id", "text")
-    assert tuples(queries.repeated_text(spark, small_dir)) == [
+    found, expected = tuples(queries.repeated_text(spark, small_dir)), [*brute_force([text for _, text in rows], 400)]
+    assert [row[:5] for row in found] == [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), runs, hashlib.sha256(kept).hexdigest())
-        for (doc_id, text), (kept, runs) in zip(rows, brute_force([text for _, text in rows], 400))
+        for (doc_id, text), (kept, runs) in zip(rows, expected)
     ]
+    assert [row[5] for row in found] == [kept.decode(errors="replace") for kept, _ in expected]

@@ -75,7 +75,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say how much of each document lies in repeated strings of 400 bytes, and give a digest of the rest."""
+    """Say how much of each document lies in repeated strings of 400 bytes, and give the rest and its digest.
+
+    The digest is of the exact bytes. In the `text`, what a cut left of a character is a replacement character.
+    """
     n_bytes = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long")
     return cut_repeats(read(spark, data_dir, "documents").select("doc_id", "text")).select(
         "row.doc_id",
@@ -83,6 +86,7 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

@@ -14,18 +14,18 @@ def benchmark(spark, rows):
 
 def brute_force(rows, items):
     def words(text):
-        return re.findall(r"\w+", (text or "").lower())
+        return re.findall(r"[一-鿿]|[^\W一-鿿]+", (text or "").lower())
 
-    wanted = {item_id: shingles(words(text)) for item_id, text in items if len(words(text)) >= 5}
+    wanted = {item_id: shingles(words(text)) for item_id, text in items if words(text)}
     for doc_id, text in rows:
-        held = shingles(words(text))
+        held = set().union(*(shingles(words(text), size) for size in range(1, 6)))
         shares = {item_id: len(own & held) / len(own) for item_id, own in wanted.items()}
         found = {item_id: share for item_id, share in shares.items() if share >= 0.8}
         yield doc_id, bool(found), sorted(found), max(found.values(), default=0.0)
 
 
-@pytest.mark.parametrize("slice_bytes", [4000, 1 << 20])
-def test_items_of_every_size_are_found_in_documents_of_every_size(spark, slice_bytes):
+@pytest.mark.parametrize("filter_bits", [1 << 12, 1 << 28])
+def test_items_of_every_size_are_found_in_documents_of_every_size(spark, filter_bits):
     items = [(size, prose(f"item {size}", size)) for size in (5, 6, 9, 13, 20, 21, 37, 60, 150, 900)]
     texts = [f"{prose(seed, 3**seed)} {text} {prose(-seed, seed)}" for seed in range(10) for _, text in items]
     texts += [edited(text, size, changes) for size, text in items for changes in (0, 1, 3)]
@@ -35,10 +35,19 @@ def test_items_of_every_size_are_found_in_documents_of_every_size(spark, slice_b
     texts += [f"{items[2][1]}. {items[3][1]}"]
     rows, items = list(enumerate(texts)) + odd_rows(), [*items, items[3], (1, None), (2, ""), (3, "ka lo")]
     with settings(spark, SCATTERED):
-        search = ContainmentSearch(slice_bytes=slice_bytes)
+        search = ContainmentSearch(filter_bits=filter_bits)
         found = tuples(contamination(documents(spark, rows), benchmark(spark, items), search))
     assert found == in_order(brute_force(rows, items))
-    assert 115 < sum(contaminated for _, contaminated, _, _ in found) < 130
+    assert 115 < sum(bool(set(item_ids) - {3}) for _, _, item_ids, _ in found) < 130
+
+
+def test_short_items_items_without_spaces_and_items_in_typographic_quotes_are_found(spark):
+    # These questions are made up for the test.
+    items = ["Who wrote Hamlet? Shakespeare", "世界上最长的河流是哪一条？", prose("quoted", 10), "Quetzal", "?!"]
+    texts = [f"{prose(1, 50)} {items[0]}.", f"老师问{items[1]}学生答", f"so—“{items[2]}”—they say", "«QUETZAL»"]
+    texts += ["Who wrote Hamlet? Not Shakespeare?!", "世界上最长的桥是哪一座？", "Quetzals"]
+    found = contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert tuples(found.where("contaminated")) == [(number, True, [number], 1.0) for number in range(4)]
 
 
 def test_only_the_rows_that_hold_an_item_are_dropped(spark):

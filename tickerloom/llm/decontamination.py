@@ -6,28 +6,32 @@ its largest size. Within a partition the containment asked for implies a least s
 sets how many MinHash values must be compared to reach the target recall. An item that shares one of them with a
 window is a candidate, and is checked against the exact shingles of the whole document.
 
-The documents are not shuffled: the items go to them, a slice of bounded size at a time.
+Each document is sketched once, however many items there are. A bit filter of bounded size stops nearly all values
+that no item has, the others are joined with the items' values, and only the candidates' texts are shuffled.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.distributed.joins import lookup_join
-from tickerloom.llm.arrays import bounds_of, chunks, owners, ranges, run_bounds
+from tickerloom.distributed.joins import lookup_join, rows_with_keys
+from tickerloom.llm.arrays import bounds_of, chunks, owners, ranges
 from tickerloom.llm.documents import document_key, whole_row
-from tickerloom.llm.words import LETTERS_AND_DIGITS, Shingles, permutations
-from tickerloom.workspace import materialize
+from tickerloom.llm.words import LETTERS_AND_DIGITS, Shingles, permutations, with_ascii_separators, with_single_signs
+from tickerloom.workspace import materialize, measured
 
-SMALLEST_PARTITION = 4
+SMALLEST_STRIDE = 4
 SEARCH_BYTES = 1 << 20
-MATCHES = pa.list_(pa.struct({"item": pa.int64(), "containment": pa.float64()}))
+FILTER_BITS_PER_VALUE = 1024
+# A document is checked against at most so many items at a time.
+ITEMS_PER_CHECK = 1024
 
 
 @dataclass(frozen=True)
@@ -35,92 +39,60 @@ class ContainmentSearch:
     """What counts as a match, and how it is looked for.
 
     A document matches an item if it holds `threshold` or more of the item's distinct `shingle_words`-word
-    shingles. Case, spacing and ASCII punctuation do not count. One pass over the documents looks for about
-    `slice_bytes` of items.
+    shingles; an item of fewer words is one shingle. Case, spacing and punctuation do not count, and in scripts
+    without spaces each sign is a word. The filter has at most `filter_bits`, a power of two from 64 on. Fewer only
+    let more values into the join.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     target_recall: float = 0.9999
-    slice_bytes: int = 8 << 20
+    filter_bits: int = 1 << 28
     seed: int = 1
 
-    @property
-    def shingles(self) -> Shingles:
-        return Shingles(self.shingle_words, LETTERS_AND_DIGITS)
-
     def values_needed(self, fewest: int, stride: int) -> int:
         """How many MinHash values find an item of `fewest` shingles in a window of two strides."""
         shared = self.threshold * fewest
         return math.ceil(math.log(1 - self.target_recall) / math.log(1 - shared / (2 * stride + fewest - shared)))
 
 
-class _Partition:
-    """The MinHash values of the items whose shingles fit into one stride, sorted for look-ups."""
+class _Partition(NamedTuple):
+    """The items of `fewest` to `stride` shingles of so many `words`.
+
+    For items of a single shingle, each shingle of a document is a window, and one value finds them all.
+    """
+
+    words: int
+    stride: int
+    fewest: int
 
-    def __init__(self, items: np.ndarray, sets: list[np.ndarray], stride: int, search: ContainmentSearch):
-        sizes = [len(hashes) for hashes in sets]
-        self._stride, self._shortest_text = stride, max(1, int(search.threshold * min(sizes)))
-        self._multipliers = permutations(search.values_needed(min(sizes), stride), search.seed)
-        hashes, starts = np.concatenate(sets), bounds_of(sizes)[:-1]
-        values = np.stack([np.minimum.reduceat(hashes * multiplier, starts) for multiplier in self._multipliers])
-        self._values, self._items = np.sort(values), items[np.argsort(values)]
-        # Nearly all values of a document are no item's; a sparse table of the low bits says so at once.
-        self._seen = np.zeros(1 << min(24, (64 * values.size).bit_length()), bool)
-        self._seen[values % len(self._seen)] = True
+    def multipliers(self, search: ContainmentSearch) -> np.ndarray:
+        count = search.values_needed(self.fewest, self.stride) if self.stride > 1 else 1
+        return permutations(count, search.seed + self.stride * search.shingle_words + self.words)
 
-    def candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Rows of a text and an item that share a value in some window."""
+    def window_values(self, hashes: np.ndarray, bounds: np.ndarray, search: ContainmentSearch) -> Iterator[tuple]:
+        """For each multiplier: it, the text that each window lies in, and the window's least product."""
+        if self.stride == 1:
+            yield from ((multiplier, owners(bounds), hashes * multiplier) for multiplier in self.multipliers(search))
+            return
         lengths = np.diff(bounds)
-        strides = np.where(lengths >= self._shortest_text, lengths // self._stride + 2, 0)
+        strides = np.where(lengths >= max(1, int(search.threshold * self.fewest)), lengths // self.stride + 2, 0)
         text = owners(bounds_of(strides))
         # A text's last shingle fills up its last strides.
-        starts = bounds[text] + self._stride * ranges(np.zeros_like(strides), strides)
-        columns = hashes[np.minimum(starts + np.arange(self._stride)[:, None], bounds[text + 1] - 1)]
-        one_text, found = text[1:] == text[:-1], []
-        for multiplier, values, items in zip(self._multipliers, self._values, self._items):
+        starts = bounds[text] + self.stride * ranges(np.zeros_like(strides), strides)
+        columns = hashes[np.minimum(starts + np.arange(self.stride)[:, None], bounds[text + 1] - 1)]
+        windows = np.flatnonzero(text[1:] == text[:-1])
+        for multiplier in self.multipliers(search):
             least = (columns * multiplier).min(axis=0)
-            least = np.minimum(least[1:], least[:-1])
-            window = np.flatnonzero(self._seen.take(least & (len(self._seen) - 1)) & one_text)
-            first, end = (np.searchsorted(values, least[window], side) for side in ("left", "right"))
-            if (end > first).any():
-                found.append(np.stack([np.repeat(text[window], end - first), items[ranges(first, end - first)]], 1))
-        return np.concatenate([np.zeros((0, 2), np.int64), *found])
-
-
-class _Index:
-    """A slice of the items, ready to be looked for."""
-
-    def __init__(self, items: pa.Table, search: ContainmentSearch):
-        self._search, self._numbers, self._texts = search, items["item"].to_pylist(), items["text"].combine_chunks()
-        hashes, bounds = search.shingles.hashed(self._texts)
-        sets = [np.unique(hashes[start:end]) for start, end in pairwise(bounds)]
-        strides = np.array([max(SMALLEST_PARTITION, 1 << (len(own) - 1).bit_length()) for own in sets])
-        self._partitions = []
-        for stride in np.unique(strides):
-            members = np.flatnonzero(strides == stride)
-            self._partitions.append(_Partition(members, [sets[item] for item in members], int(stride), search))
-
-    def matches(self, texts: pa.Array) -> list[list[tuple[int, float]]]:
-        """For each text the items that it holds, and how much of each."""
-        shingles, found = self._search.shingles, [[] for _ in range(len(texts))]
-        hashed = shingles.hashed(texts)
-        pairs = np.unique(np.concatenate([partition.candidates(*hashed) for partition in self._partitions]), axis=0)
-        for first, end in pairwise(run_bounds(pairs[:, 0])):
-            text, items = pairs[first, 0], pairs[first:end, 1]
-            (held,) = shingles.exact(texts.slice(text, 1))
-            for item, wanted in zip(items, shingles.exact(self._texts.take(items))):
-                if (containment := len(wanted & held) / len(wanted)) >= self._search.threshold:
-                    found[text].append((self._numbers[item], containment))
-        return found
+            yield multiplier, text[windows], np.minimum(least[1:], least[:-1])[windows]
 
 
 def contamination(docs: DataFrame, items: DataFrame, search: ContainmentSearch = ContainmentSearch()) -> DataFrame:
     """One row per document: `doc_id`, `contaminated`, the sorted `item_ids` found, and their best `containment`.
 
-    `items` has `item_id` and `text`. An item of fewer words than a shingle, null included, cannot be told from
-    ordinary text and is not looked for. Null and empty documents are clean, with a containment of 0. Each of
-    several repeated documents gets its row, and a repeated item is listed once.
+    `items` has `item_id` and `text`. Every item with a word is looked for, so leave out those too plain to tell
+    anything, such as "Yes". Null and empty documents are clean, with a containment of 0. Each of several repeated
+    documents gets its row, and a repeated item is listed once.
     """
     found = _matches(docs, items, search).groupBy("key")
     found = found.agg(F.sort_array(F.collect_set("item_id")).alias("ids"), F.max("containment").alias("best"))
@@ -145,28 +117,112 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, search: ContainmentSear
 
 def _matches(docs: DataFrame, items: DataFrame, search: ContainmentSearch) -> DataFrame:
     """`key`, `item_id` and `containment` of every match."""
-    words = F.regexp_count("text", F.lit(r"[\p{Alnum}\P{ASCII}]+"))
-    items = items.select("item_id", "text").where(words >= search.shingle_words)
-    items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
-    slices = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / search.slice_bytes)
-    part = F.pmod(F.xxhash64("item"), F.lit(slices))
-    found = (_search(docs, items.where(part == number).select("item", "text"), search) for number in range(slices))
-    return lookup_join(reduce(DataFrame.union, found), items.select("item", "item_id"), "item", "key")
-
-
-def _search(docs: DataFrame, items: DataFrame, search: ContainmentSearch) -> DataFrame:
-    shipped = docs.sparkSession.sparkContext.broadcast({"items": items.toArrow()})
-
-    @F.arrow_udf("array<struct<item: long, containment: double>>")
-    def contained_items(texts: pa.Array) -> pa.Array:
-        if not len(shipped.value["items"]):
-            return pa.nulls(len(texts), MATCHES)
-        # A worker keeps a broadcast value between tasks, and with it the index.
-        if "index" not in shipped.value:
-            shipped.value["index"] = _Index(shipped.value["items"], search)
-        index = shipped.value["index"]
-        return pa.array([found for part in chunks(texts, SEARCH_BYTES) for found in index.matches(part)], MATCHES)
-
-    found = materialize(docs.select(document_key().alias("key"), F.inline(contained_items("text"))))
-    shipped.unpersist()
-    return found
+
+    @F.arrow_udf("array<double>")
+    def containments(texts: pa.Array, asked: pa.Array) -> pa.Array:
+        found = []
+        wanted = _separated(asked.flatten())
+        for text, (start, end) in zip(_separated(texts), pairwise(bounds_of(asked.value_lengths().to_numpy()))):
+            found.append(list(_containments(pa.array([text]), wanted[start:end], search)))
+        return pa.array(found, pa.list_(pa.float64()))
+
+    texts, items = docs.select(document_key().alias("key"), "text"), materialize(_sized(items, search))
+    candidates = materialize(_candidates(texts, items, search))
+    asked = candidates.join(items, "item").groupBy("key", F.expr(f"item div {ITEMS_PER_CHECK}"))
+    asked = asked.agg(F.collect_list(F.struct("item_id", "text")).alias("asked"))
+    suspects = rows_with_keys(texts, candidates.select("key")).dropDuplicates(["key"]).join(asked, "key")
+    results = F.arrays_zip("asked.item_id", containments("text", "asked.text"))
+    checked = suspects.select("key", F.inline(results).alias("item_id", "containment"))
+    return checked.where(F.col("containment") >= search.threshold)
+
+
+def _sized(items: DataFrame, search: ContainmentSearch) -> DataFrame:
+    """The items with a word, each with a number `item`, its distinct `shingles`, their `words`, and its `stride`."""
+
+    @F.arrow_udf("words long, shingles long, stride long")
+    def measure(texts: pa.Array) -> pa.Array:
+        sizes = []
+        for own in _shingles(search.shingle_words).exact(_separated(texts)):
+            stride = max(SMALLEST_STRIDE, 1 << (len(own) - 1).bit_length()) if len(own) > 1 else 1
+            sizes.append({"words": len(min(own, default=())), "shingles": len(own), "stride": stride})
+        return pa.array(sizes)
+
+    sized = items.select("item_id", "text", F.inline(F.array(measure("text")))).where("shingles > 0")
+    return sized.withColumn("item", F.monotonically_increasing_id())
+
+
+def _candidates(texts: DataFrame, items: DataFrame, search: ContainmentSearch) -> DataFrame:
+    """The `key` of a document and an `item` wherever they share a value in some window."""
+    # There is a partition for each power of two, and for each number of words up to a shingle's.
+    partitions = [_Partition(*row) for row in items.groupBy("words", "stride").min("shingles").collect()]
+    values, found = measured(_item_values(items, partitions, search))
+    size = min(search.filter_bits, 64 << (FILTER_BITS_PER_VALUE * found["rows"] // 64).bit_length())
+    shipped = texts.sparkSession.sparkContext.broadcast(_bit_filter(values, size))
+
+    @F.arrow_udf("array<long>")
+    def sketch(documents: pa.Array) -> pa.Array:
+        parts = (_passing_values(part, partitions, shipped.value, search) for part in chunks(documents, SEARCH_BYTES))
+        return pa.concat_arrays(list(parts))
+
+    passed = materialize(texts.select("key", F.explode_outer(sketch("text")).alias("value")).dropna(subset="value"))
+    return lookup_join(passed, values, "value", "key", at_most=found["rows"]).select("key", "item").distinct()
+
+
+def _item_values(items: DataFrame, partitions: Sequence[_Partition], search: ContainmentSearch) -> DataFrame:
+    multipliers = {partition[:2]: partition.multipliers(search) for partition in partitions}
+
+    @F.arrow_udf("array<long>")
+    def sketch(texts: pa.Array, words: pa.Array, strides: pa.Array) -> pa.Array:
+        found = []
+        for text, size, stride in zip(_separated(texts), words.to_pylist(), strides.to_pylist()):
+            own, (hashes, _) = multipliers[size, stride], _shingles(size).hashed(pa.array([text]))
+            found.append(_tagged(own, np.multiply.outer(own, hashes).min(axis=1)))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return items.select("item", F.explode_outer(sketch("text", "words", "stride")).alias("value"))
+
+
+def _tagged(multipliers: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """MinHash values with their multiplier in the upper half, so that only those of one permutation meet."""
+    return multipliers.astype(np.int64) << 32 | least
+
+
+def _bit_filter(values: DataFrame, size: int) -> np.ndarray:
+    """So many bits, in bytes. A value sets the bit that its two halves give by exclusive or."""
+    bits = values.selectExpr(f"(value ^ shiftrightunsigned(value, 32)) & {size - 1} AS bit")
+    words = bits.groupBy(F.expr("bit div 64")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))"))).toArrow()
+    table = np.zeros(size // 64, "<i8")
+    table[words[0].to_numpy()] = words[1].to_numpy()
+    return table.view(np.uint8)
+
+
+def _passing_values(
+    texts: pa.Array, partitions: Sequence[_Partition], bit_filter: np.ndarray, search: ContainmentSearch
+) -> pa.Array:
+    """For each text the distinct values of its windows that pass the filter."""
+    texts, found = _separated(texts), [np.zeros((0, 2), np.int64)]
+    hashed = {words: _shingles(words).hashed(texts) for words in {partition.words for partition in partitions}}
+    for partition in partitions:
+        for multiplier, text, least in partition.window_values(*hashed[partition.words], search):
+            bit = (least ^ multiplier) & (8 * len(bit_filter) - 1)
+            passing = np.flatnonzero(bit_filter.take(bit >> 3) >> (bit & 7) & 1)
+            found.append(np.stack([text[passing], _tagged(multiplier, least[passing])], axis=1))
+    text, values = np.unique(np.concatenate(found), axis=0).T
+    return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), values)
+
+
+def _containments(text: pa.Array, items: pa.Array, search: ContainmentSearch) -> Iterator[float]:
+    """The share of each item's exact shingles that a single text holds."""
+    held = {}
+    for wanted in _shingles(search.shingle_words).exact(items):
+        if (words := len(min(wanted))) not in held:
+            (held[words],) = _shingles(words).exact(text)
+        yield len(wanted & held[words]) / len(wanted)
+
+
+def _separated(texts: pa.Array) -> pa.Array:
+    return with_single_signs(with_ascii_separators(texts))
+
+
+def _shingles(words: int) -> Shingles:
+    return Shingles(words, LETTERS_AND_DIGITS)

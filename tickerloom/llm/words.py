@@ -16,10 +16,24 @@ NOT_WHITE_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 LETTERS_AND_DIGITS = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 LETTERS = np.array([byte > 127 or bytes([byte]).isalpha() for byte in range(256)])
 
+NON_ASCII_SEPARATOR = r"[^\p{L}\p{M}\p{N}\x00-\x7F]"
+# The scripts that put no spaces between words.
+UNSPACED_SIGN = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 # Masks that keep the first 0 to 8 bytes of an eight-gram.
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def with_ascii_separators(texts: pa.Array) -> pa.Array:
+    """The texts with a space for each character beyond ASCII that is no letter, mark or digit, such as “ or —."""
+    return pc.replace_substring_regex(texts, NON_ASCII_SEPARATOR, " ")
+
+
+def with_single_signs(texts: pa.Array) -> pa.Array:
+    """The texts with each sign of a script without spaces as a word of its own."""
+    return pc.replace_substring_regex(texts, UNSPACED_SIGN, r" \0 ")
+
+
 def spaced_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The texts in lower case, as a space and then each word with one space after it. Returns bytes and bounds."""
     data, bounds = flat_bytes(pc.utf8_lower(texts))

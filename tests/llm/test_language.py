@@ -1,3 +1,5 @@
+import math
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -7,11 +9,15 @@ from pyspark.sql import functions as F
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support import frame, tuples
 from tickerloom.llm import queries
-from tickerloom.llm.language import SEGMENT, Automaton, PhraseCounter, in_segments, learn_languages
+from tickerloom.llm.language import Automaton, PhraseCounter, in_segments, learn_languages
 
 HISSING = ("sz", "cz", "rzy", "wę", "szcz", "y")
 
 
+def spaced(text):
+    return b" " + b"".join(word + b" " for word in text.encode().split())
+
+
 def greedy_phrases(text, exemplar):
     count = start = 0
     while start < len(text):
@@ -25,14 +31,18 @@ def greedy_phrases(text, exemplar):
 @settings(database=None, deadline=None)
 @given(st.text("abc ", min_size=2, max_size=60), st.lists(st.text("abcd ", max_size=40), min_size=1, max_size=4))
 def test_phrases_are_the_longest_matches_in_the_exemplar(exemplar, texts):
-    texts = [text * 20 for text in texts]
-    spaced = [" " + "".join(f"{word} " for word in text.split()) for text in texts]
-    segments = [[text[at : at + SEGMENT] for at in range(0, len(text), SEGMENT)] for text in spaced]
-    expected = [sum(greedy_phrases(segment, exemplar) for segment in own) for own in segments]
+    texts = [text * 100 for text in texts]
+    expected = [greedy_phrases(spaced(text), exemplar.encode()) for text in texts]
     counter = PhraseCounter(Automaton.of(exemplar.encode()))
     assert counter.count(*in_segments(pa.array(texts))).tolist() == expected
 
 
+def test_a_text_whose_readings_never_fall_into_step_is_still_counted_exactly():
+    exemplar, texts = b"a" * 7, ["a" * 5000, "a", "a" * 3001]
+    expected = [greedy_phrases(spaced(text), exemplar) for text in texts]
+    assert PhraseCounter(Automaton.of(exemplar)).count(*in_segments(pa.array(texts))).tolist() == expected
+
+
 def labelled(spark, rows):
     return with_clashing_columns(frame(spark, rows, "lang string, text string"))
 
@@ -53,6 +63,19 @@ def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark):
     assert all(score == 0 if lang == "und" else 0.5 <= score <= 1 for _, lang, score in found)
 
 
+def test_winner_and_score_equal_those_of_parsing_whole_texts_against_whole_examples(spark):
+    examples = {"hiss": prose(1, 400, HISSING), "soft": prose(2, 900), "softer": prose(3, 300)}
+    texts = [*examples.values(), *(f"{prose(seed, 200 * seed)} {prose(seed, 700, HISSING)}" for seed in range(8))]
+    expected = []
+    for number, text in enumerate(texts):
+        exemplars = {lang: spaced(example) for lang, example in examples.items()}
+        costs = {lang: greedy_phrases(spaced(text), own) * math.log2(len(own)) for lang, own in exemplars.items()}
+        winner = min(costs, key=costs.get)
+        score = 1 / sum(math.exp(4 * (1 - cost / costs[winner])) for cost in costs.values())
+        expected.append((number, winner, pytest.approx(score)))
+    assert identified(spark, learn_languages(labelled(spark, examples.items())), enumerate(texts)) == expected
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     model = learn_languages(labelled(spark, [("b", "same text"), ("a", "same text")]))
     assert identified(spark, model, [(1, "some text")]) == [(1, "a", 0.5)]

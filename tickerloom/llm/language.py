@@ -9,6 +9,7 @@ Texts are compared as lower-cased UTF-8, with everything between words as one sp
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,16 +18,19 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import bounds_of, chunks, ranges
-from tickerloom.llm.words import LETTERS, spaced_words
+from tickerloom.llm.arrays import bounds_of, chunks
+from tickerloom.llm.words import LETTERS, spaced_words, with_ascii_separators
 
 UNDETERMINED = "und"
 HAS_LETTER = r"\p{L}"
 MAX_MODEL_BYTES = 256 << 20
+# In a score, a language weighs e times less for each such share more phrases than the winner needs.
+SCORE_STEP = 0.25
 
-# A text is parsed in segments of this length, thousands side by side. A phrase ends with its segment.
+# A text is parsed in segments of this length, thousands side by side. Phrases run on across their borders.
 SEGMENT = 256
 SEGMENTS_AT_ONCE = 8192
+PASSES_SIDE_BY_SIDE = 4
 # Fills the last segment of a text. No word holds this byte.
 END = 0
 
@@ -86,13 +90,38 @@ class PhraseCounter:
         self._steps, self._outside, self._inside = steps.ravel(), unknown * width, start * width
 
     def count(self, segments: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """The number of phrases in each text, given as by `in_segments`."""
-        state = np.full(segments.shape[1], self._outside, np.int32)
-        count = np.zeros(segments.shape[1], np.int32)
+        """The number of phrases in each text, given as by `in_segments`.
+
+        All segments are first read as if a text began there, and then again from the state in which the one before
+        ended. Two readings of a segment nearly always end alike, so a few passes settle all. A text that repeats
+        itself so evenly that they do not is read to its end in order.
+        """
+        starts = np.full(segments.shape[1], self._outside, np.int32)
+        (ends, counts), continues = self._read(segments, starts), ~np.isin(np.arange(len(starts)), firsts)
+        for _ in range(PASSES_SIDE_BY_SIDE):
+            if not len(unsettled := np.flatnonzero(continues & (starts != np.roll(ends, 1)))):
+                return np.add.reduceat(counts, firsts)
+            starts[unsettled] = ends[unsettled - 1]
+            ends[unsettled], counts[unsettled] = self._read(segments.take(unsettled, axis=1), starts[unsettled])
+        for segment in np.flatnonzero(continues):
+            if starts[segment] != ends[segment - 1]:
+                ends[segment], counts[segment] = self._read_one(segments[:, segment], int(ends[segment - 1]))
+        return np.add.reduceat(counts, firsts)
+
+    def _read(self, segments: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The state at the end of each segment, and the number of phrases that start in it."""
+        counts = np.zeros(len(states), np.int32)
         for next_bytes in segments:
-            state = self._steps.take(state + self._symbols.take(next_bytes))
+            states = self._steps.take(states + self._symbols.take(next_bytes))
+            counts += states < self._inside
+        return states, counts
+
+    def _read_one(self, segment: np.ndarray, state: int) -> tuple[int, int]:
+        steps, count = memoryview(self._steps), 0
+        for symbol in self._symbols.take(segment).tolist():
+            state = steps[state + symbol]
             count += state < self._inside
-        return np.add.reduceat(count, firsts)
+        return state, count
 
 
 @dataclass(frozen=True)
@@ -105,9 +134,9 @@ class LanguageModel:
     def identify(self, text: Column) -> Column:
         """A struct of `lang` and `score`, from the whole text.
 
-        The score is the winner's share when each language weighs e times less for every further phrase that it
-        needs. A tie goes to the first name. A text that is null or has no letter is `und` with a score of 0, as
-        is every text if no language was learned.
+        The score is the winner's share when each language weighs e times less for each quarter more phrases that
+        it needs, so it does not grow with a text's length. A tie goes to the first name. A text that is null or has no
+        letter is `und` with a score of 0, as is every text if no language was learned.
         """
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         if not self.languages:
@@ -122,7 +151,7 @@ class LanguageModel:
             costs = np.array([math.log2(automaton.exemplar_length) for automaton in automata])
             phrases = phrases * (costs / costs.max())[:, None]
             lang = pa.array(self.languages).take(phrases.argmin(axis=0))
-            score = 1 / np.exp(phrases.min(axis=0) - phrases).sum(axis=0)
+            score = 1 / np.exp((1 - phrases / phrases.min(axis=0)) / SCORE_STEP).sum(axis=0)
             return pa.StructArray.from_arrays([lang, score], ["lang", "score"])
 
         return F.when(text.rlike(HAS_LETTER), cross_parse(text)).otherwise(unknown)
@@ -131,8 +160,9 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame, sample_rows: int = 512, exemplar_bytes: int = 1 << 16) -> LanguageModel:
     """Learn from `text` and `lang`. Rows without a language or without a letter are ignored.
 
-    Each language's exemplar is `exemplar_bytes` at most, taken evenly from the middles of at most
-    `sample_rows` distinct texts, which their hashes pick. Only these exemplars reach the session's process.
+    Each language's exemplar is made of whole texts: those of `sample_rows` distinct ones, which their hashes pick,
+    that fit into `exemplar_bytes`. If not even one does, it is as much of the first as fits. Only these exemplars
+    reach the session's process.
     """
     rows = labelled.select(F.col("lang").cast("string"), "text").where(F.col("text").rlike(HAS_LETTER)).dropna()
     rows = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
@@ -156,7 +186,7 @@ def learn_languages(labelled: DataFrame, sample_rows: int = 512, exemplar_bytes:
 
 def in_segments(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts cut into columns of `SEGMENT` bytes, and each text's first column."""
-    data, bounds = spaced_words(texts, LETTERS)
+    data, bounds = spaced_words(with_ascii_separators(texts), LETTERS)
     firsts = bounds_of(-(-np.diff(bounds) // SEGMENT))
     padded = np.full(firsts[-1] * SEGMENT, END, np.uint8)
     for first, start, end in zip(firsts * SEGMENT, bounds, bounds[1:]):
@@ -165,9 +195,9 @@ def in_segments(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _exemplar(texts: pa.Array, size: int) -> bytes:
-    """Equal shares of the texts, where the longer ones make up for what the shorter ones lack."""
-    data, bounds = spaced_words(texts, LETTERS)
-    lengths = np.diff(bounds)
-    share = ((size - bounds_of(np.sort(lengths))[:-1]) // np.arange(len(lengths), 0, -1)).max()
-    taken = np.minimum(lengths, max(share, 2))
-    return data[ranges(bounds[:-1] + (lengths - taken) // 2, taken)][:size].tobytes()
+    data, bounds = spaced_words(with_ascii_separators(texts), LETTERS)
+    exemplar = b""
+    for start, end in pairwise(bounds):
+        if len(exemplar) + end - start <= size:
+            exemplar += data[start:end].tobytes()
+    return exemplar or data[:size].tobytes()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import SCATTERED, documents, in_order, odd_rows, prose
 from tests.support import settings, tuples
 from tickerloom.llm import queries, sharding
-from tickerloom.llm.best_fit import BinTree, best_fit, least_capacity
+from tickerloom.llm.best_fit import BinTree, best_fit, even_out, least_capacity
 from tickerloom.llm.sharding import assign_shards, write_shards
 
 SIZES = st.lists(st.integers(1, 30), max_size=80)
@@ -47,6 +47,16 @@ def test_the_capacity_found_needs_no_more_bins_than_asked_for(sizes, bins):
     assert max(one_by_one(sizes, least_capacity(kinds_of(sizes), bins)), default=0) < bins
 
 
+@hypothesis_settings(database=None, deadline=None)
+@given(SIZES, st.integers(1, 12))
+def test_evening_out_keeps_every_item_and_leaves_none_that_would_narrow_a_gap(sizes, bins):
+    kinds, held = kinds_of(sizes), [[] for _ in range(bins)]
+    for kind, items, number in even_out(kinds, best_fit(kinds, least_capacity(kinds, bins)), bins):
+        held[number] += [kinds[kind][0]] * items
+    assert sorted(size for own in held for size in own) == sorted(sizes) and all(held[: len(sizes)])
+    assert all(sum(own) - min(own) <= min(map(sum, held)) for own in held if own)
+
+
 def test_the_tree_stays_balanced_when_bins_come_and_go_in_order():
     tree = BinTree()
     for room in range(4000):
@@ -77,6 +87,12 @@ def test_groups_stay_whole_and_shards_fill_as_in_best_fit_decreasing(spark, monk
     assert all(numbers == list(range(len(numbers))) for numbers in slots.values())
 
 
+def test_texts_of_one_size_fill_all_shards(spark):
+    found = assigned(spark, [(number, f"{number:09}") for number in range(100)], shards=40)
+    rows = Counter(shard for (shard,) in tuples(found, "shard"))
+    assert sorted(rows) == list(range(40)) and set(rows.values()) == {2, 3}
+
+
 def test_few_or_no_rows_use_only_the_first_shards(spark):
     few = assigned(spark, [(1, "a"), (2, "bb")], shards=40)
     assert tuples(few, "row.doc_id", "shard", "slot") == [(1, 1, 0), (2, 0, 0)]

@@ -4,6 +4,7 @@ Once an item has entered the tightest bin that takes it, that bin is also the ti
 size until it is too full. So a whole run of equal items is placed in one step, with the same result.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -83,6 +84,35 @@ def least_capacity(kinds: list[tuple[int, int]], bins: int) -> int:
     return short + step
 
 
+def even_out(kinds: list[tuple[int, int]], runs: Iterable[Run], bins: int) -> list[Run]:
+    """Move items from fuller bins to the emptiest, until none can narrow a gap of over a thousandth.
+
+    Best fit leaves all slack in its last bins, and with many equal sizes some of so many `bins` even stay empty.
+    """
+    held, loads = [Counter() for _ in range(bins)], [0] * bins
+
+    def shift(kind: int, items: int, into: int) -> None:
+        held[into][kind] += items
+        loads[into] += items * kinds[kind][0]
+
+    def moves() -> Iterator[tuple[int, int, int, int]]:
+        emptiest, *others = sorted(range(bins), key=loads.__getitem__)
+        for fuller in reversed(others):
+            gap = loads[fuller] - loads[emptiest]
+            fitting = [kind for kind in +held[fuller] if kinds[kind][0] < gap] if 1000 * gap > loads[fuller] else []
+            if fitting:
+                kind = min(fitting, key=lambda kind: abs(2 * kinds[kind][0] - gap))
+                yield kind, min(held[fuller][kind], max(1, gap // 2 // kinds[kind][0])), fuller, emptiest
+
+    for run in runs:
+        shift(*run)
+    while move := next(moves(), None):
+        kind, items, fuller, emptiest = move
+        shift(kind, -items, fuller)
+        shift(kind, items, emptiest)
+    return sorted(Run(kind, items, number) for number, own in enumerate(held) for kind, items in (+own).items())
+
+
 def _insert(node: _Node | None, key: Bin) -> _Node:
     if node is None:
         return _node(None, key, None)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.distributed.joins import lookup_join
 from tickerloom.distributed.ranking import with_place
-from tickerloom.llm.best_fit import best_fit, least_capacity
+from tickerloom.llm.best_fit import best_fit, even_out, least_capacity
 from tickerloom.llm.documents import whole_row
 from tickerloom.workspace import materialize
 
@@ -28,9 +28,10 @@ def assign_shards(
     """Each row as the struct `row`, with its `shard` and its `slot` there, both gapless from 0.
 
     Give either the `capacity` of a shard, to get as few as the method finds, or the number of `shards`, to get
-    the least capacity that needs no more. Rows with an equal `group`, null included, stay together, and a group
-    beyond the capacity has a shard to itself. A `size` that is null or below 1 counts as 1. Slots run from the
-    largest group to the smallest, then by group and by a hash of the row; repeated rows get a slot each.
+    the least capacity that needs no more; whole groups then move into shards that stayed short or empty, as tied
+    sizes leave them. Rows with an equal `group`, null included, stay together, and a group beyond the capacity has
+    a shard to itself. A `size` that is null or below 1 counts as 1. Slots run from the largest group to the
+    smallest, then by group and by a hash of the row; repeated rows get a slot each.
     """
     given = [value for value in (shards, capacity) if value is not None]
     if len(given) != 1 or given[0] < 1:
@@ -65,7 +66,8 @@ def _plan(groups: DataFrame, shards: int | None, capacity: int | None) -> DataFr
     weights, copies, counts = (column.to_pylist() for column in census.columns)
     kinds = list(zip(weights, counts))
     ranges, place, slots = [], 1, Counter()
-    for kind, items, shard in best_fit(kinds, capacity or least_capacity(kinds, shards)):
+    runs = best_fit(kinds, capacity or least_capacity(kinds, shards))
+    for kind, items, shard in even_out(kinds, runs, shards) if shards else runs:
         rows = items * copies[kind]
         ranges.append((weights[kind], copies[kind], place, place + rows - 1, shard, slots[shard]))
         place += rows

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from string import ascii_lowercase
 
 import numpy as np
@@ -67,6 +68,43 @@ def test_ratios_come_from_the_texts_that_hold_an_n_gram(spark):
     assert sorted(ratios) == pytest.approx([math.log((2 / 5) / (4 / 7)), *[math.log((3 / 5) / (2 / 7))] * 3])
 
 
+def test_features_ratios_and_scores_equal_those_worked_out_from_plain_strings(spark):
+    def grams_of(text):
+        spaced = " " + "".join(f"{word} " for word in re.findall(r"\w+", text.lower()))
+        return {spaced[at : at + size] for size in (4, 5, 6) for at in range(len(spaced) - size + 1)}
+
+    rng, words = random.Random(5), ["ka", "Lo,", "mi!", "rén", "to"]
+    marks = np.array([rng.random() < 0.3 for _ in range(200)])
+    pools = (words + list(INSULTS) * (rng.random() < (0.9 if mark else 0.1)) for mark in marks)
+    texts = [" ".join(rng.choices(pool, k=4)) for pool in pools]
+    held, features, ratios = [grams_of(text) for text in texts], [], []
+    for gram in sorted(set().union(*held)):
+        has = np.array([gram in own for own in held])
+        counts = np.array([[(side & label).sum() for label in (~marks, marks)] for side in (has, ~has)])
+        by_chance = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / len(texts)
+        if 2 * (counts[counts > 0] * np.log(counts[counts > 0] / by_chance[counts > 0])).sum() >= 10.8:
+            clean, toxic = (counts[0] + 1) / (counts.sum(axis=0) + 2)
+            features.append(gram)
+            ratios.append(math.log(toxic / clean))
+
+    def design(some_texts):
+        return np.array([[*(np.isin(features, [*grams_of(text), ""]) * ratios), 1] for text in some_texts])
+
+    # Half a toxic and one clean text without features belong to every fit.
+    rows, targets, shares = design([*texts, "", ""]), np.append(marks, [1, 0]), np.append(np.ones(200), [0.5, 1])
+    ridge, weights = np.diag([*[0.3] * len(features), 0]), np.zeros(len(features) + 1)
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-rows @ weights))
+        curvature = rows.T * (shares * chances * (1 - chances)) @ rows + ridge
+        weights -= np.linalg.solve(curvature, rows.T @ (shares * (chances - targets)) + ridge @ weights)
+
+    _, found_ratios = _telling_grams(frame(spark, zip(texts, marks.tolist()), "text string, toxic boolean"))
+    assert len(ratios) > 40 and sorted(found_ratios) == pytest.approx(sorted(ratios))
+    model = learn_toxicity(documents(spark, enumerate(texts)), labels(spark, enumerate(map(int, marks))))
+    tried = [*texts[:50], "", "A GRUBNIK's dudgeon", prose(1, 40)]
+    assert scores(spark, model, tried) == pytest.approx(1 / (1 + np.exp(-design(tried) @ weights)), abs=0.005)
+
+
 def test_the_fit_is_a_minimum_of_the_penalised_loss():
     rng = np.random.default_rng(3)
     present, scales = rng.random((500, 12)) < 0.3, rng.normal(0, 2, 12)

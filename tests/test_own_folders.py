@@ -104,6 +104,7 @@ def test_every_file_is_loaded_whole_or_quarantined_with_its_reason(spark, tmp_pa
         "CUT.csv.gz": (cut_off, "unreadable"),
         "cut.parquet": (columnar()[:-9], "unreadable"),
         "junk.orc": ("no footer here", "unreadable"),
+        "_temporary/0/HALF.csv": (download(1), "uncommitted"),
     }
     markers = {"_SUCCESS": "", "old/.part.csv.crc": "x", "HEADER.csv.sha256": "x"}
     intake = read_bars(spark, write_files(tmp_path, {name: case[0] for name, case in cases.items()} | markers))
@@ -118,7 +119,7 @@ def test_every_file_is_loaded_whole_or_quarantined_with_its_reason(spark, tmp_pa
         ("_X", "csv"),
     ]
     assert tuples(intake.rejected.where("file LIKE '%short.parquet'"), "text") == [("low",)]
-    assert intake.rejected.count() == 7
+    assert intake.rejected.count() == 8
 
 
 def test_a_failure_that_is_no_files_fault_stops_the_load(spark, tmp_path):

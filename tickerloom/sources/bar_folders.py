@@ -4,6 +4,7 @@ The lines are judged as `bar_files` and `bar_messages` judge them. Files count i
 their names, and whatever else a line holds stays with its bar in `extras`.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -18,7 +19,7 @@ from tickerloom.functions.times import as_instant
 from tickerloom.sources.bar_files import CSV_SUFFIX, parse_files, read_listed
 from tickerloom.sources.bar_messages import parse_messages
 from tickerloom.sources.intake import Intake, reconciled
-from tickerloom.sources.listing import POSITION, isolating_faults, list_files, scan
+from tickerloom.sources.listing import POSITION, ListedFile, isolating_faults, list_files, scan
 from tickerloom.workspace import materialize
 
 
@@ -27,11 +28,15 @@ def read_csv_folder(spark: SparkSession, path: str) -> Intake:
 
     Nothing in them is quoted or compressed; `bar_tables.read_bars` loads files that are.
     """
-    files = list_files(spark, path)
-    parsed = materialize(parse_files(read_listed(spark, files), with_extras=True, keep_repeats=True))
+
+    def parse(part: Sequence[ListedFile]) -> DataFrame:
+        return materialize(parse_files(read_listed(spark, part), with_extras=True, keep_repeats=True))
+
+    files, refusals = list_files(spark, path), []
+    parsed = reduce(DataFrame.union, [lines for _, lines in isolating_faults(files, parse, refusals)] or [parse([])])
     rows = _as_rows(parsed.dropna(subset="date"), F.shiftleft(F.col("file_id"), 32) + F.col("line_number"))
     lines = parsed.withColumns({"whole": F.col("line_number").isNull(), "text": F.col("line")})
-    return reconciled(files, [], lines, rows, CSV_SUFFIX)
+    return reconciled(files, refusals, lines, rows, CSV_SUFFIX)
 
 
 def read_json_folder(spark: SparkSession, path: str) -> Intake:

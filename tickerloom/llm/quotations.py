@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 
 from tickerloom.distributed.joins import lookup_join, rows_with_keys, salted_join
 from tickerloom.distributed.ranking import with_place
-from tickerloom.workspace import Keep, materialize, scratch_tables
+from tickerloom.workspace import Keep, materialize, new_folder, scratch_tables
 
 QUOTE_MARKS = "> \t"
-# The line that mail programs put above a quote, such as "On Monday, Kim wrote:".
-ATTRIBUTION = r"(?m)^[^\n]*+(?<=(?:wrote|writes):[ \t]{0,9})\n(?=\s*>)"
 QUOTED_LINE = r"(?m)^[ \t]*>[^\n]*\n?"
+# The line that mail programs put above a quote, such as "On Monday, Kim wrote:".
+ATTRIBUTING = r"[^\n]*+(?<=(?:wrote|writes):[ \t]{0,9})"
+ATTRIBUTION = rf"(?m)^(?![> \t]*\\){ATTRIBUTING}\n(?=\s*>)"
+# As in Markdown, a backslash before a line that looks like either of these makes it the writer's own.
+MISTAKABLE = rf"(?=\\*+[ \t]*>|{ATTRIBUTING})"
 SENTENCE_END = r"[.!?]\s"
+WORD = r"[\p{L}\p{N}]"
 NOT_WORDS = r"[^\p{L}\p{N}\n]+"
 # A passage is followed through spans of so many messages, which shares a frequent one among tasks.
 MESSAGES_PER_SPAN = 1024
@@ -41,18 +45,22 @@ def link_replies(messages: DataFrame) -> DataFrame:
     - `position`: its place in the conversation from 0, by depth and then by id, and so always after its parent.
 
     Repeated rows are one message, and null is a forum of its own. A null text is empty. A message that quotes
-    nothing, or nothing that is known, starts a conversation.
+    nothing, or nothing that is known, starts a conversation. Lines without a letter or digit, such as an emoji,
+    are matched as they are if there is nothing else to go by.
     """
     identity = F.struct("forum", "sent", "role", F.xxhash64("text").alias("text_hash"))
     rows = messages.select(identity.alias("identity"), _without_attributions(F.col("text")).alias("text"))
-    with scratch_tables(messages.sparkSession, "quotations") as keep:
-        # Texts are parsed where they are read. Only the hashes, and in the end the own words, are shuffled.
-        parsed = keep(_with_passages(rows).groupBy("identity").agg(F.first("passages").alias("passages")))
+    # Texts are parsed once, where they are read. Only the hashes, and in the end the own words, are shuffled.
+    spark, path = messages.sparkSession, new_folder(messages.sparkSession, "messages")
+    rows = _with_passages(rows).select("identity", "passages", _own_words(F.col("text")).alias("text"))
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    with scratch_tables(spark, "quotations") as keep:
+        parsed = rows.groupBy("identity").agg(F.first("passages").alias("passages"))
         numbers = with_place(parsed.select("identity"), ["identity"], "message_id")
         parents = _parents(parsed.join(numbers, "identity"), keep)
         parents = materialize(keep(_with_parents(numbers, parents)))
-    own_words = rows.select("identity", _own_words(F.col("text")).alias("text"))
-    own_words = own_words.groupBy("identity").agg(F.first("text").alias("text"))
+    own_words = rows.groupBy("identity").agg(F.first("text").alias("text"))
     return own_words.join(parents.join(_threads(parents), "message_id"), "identity").select(
         *("identity.forum", "identity.sent", "identity.role", "text"),
         *("message_id", "parent_id", "parent_sent", "conversation_id", "depth", "position"),
@@ -65,12 +73,22 @@ def chat_turn(role: Column, text: Column) -> Column:
     return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit("<|im_end|>\n"))
 
 
+def as_own_words(text: Column) -> Column:
+    """A text for a message such that `link_replies` takes none of its lines for a quote, and gives them all back."""
+    return F.regexp_replace(_with_line_feeds(text), rf"(?m)^{MISTAKABLE}", r"\\")
+
+
+def _with_line_feeds(text: Column) -> Column:
+    return F.regexp_replace(text, r"\R", "\n")
+
+
 def _without_attributions(text: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), r"\R", "\n"), ATTRIBUTION, "")
+    return F.regexp_replace(_with_line_feeds(F.coalesce(text, F.lit(""))), ATTRIBUTION, "")
 
 
 def _own_words(text: Column) -> Column:
-    return F.btrim(F.regexp_replace(F.regexp_replace(text, QUOTED_LINE, ""), r"\n{3,}", "\n\n"), F.lit(" \t\n"))
+    unquoted = F.regexp_replace(text, rf"{QUOTED_LINE}|^\\{MISTAKABLE}", "")
+    return F.btrim(F.regexp_replace(unquoted, r"\n{3,}", "\n\n"), F.lit(" \t\n"))
 
 
 def _with_passages(rows: DataFrame) -> DataFrame:
@@ -87,8 +105,10 @@ def _with_passages(rows: DataFrame) -> DataFrame:
         text = F.array_join(F.transform(bodies, lambda body: F.when(body == "", "\n").otherwise(body)), " ")
         # Spaces are most of what goes, and cost far less as plain text than as matches of a pattern.
         unspaced = F.replace(F.regexp_replace(text, SENTENCE_END, "\n"), F.lit(" "))
+        has_words, signs = F.exists(bodies, lambda body: body.rlike(WORD)), F.regexp_replace(text, r"\s", "")
+        passages = F.when(has_words, F.regexp_replace(unspaced, NOT_WORDS, "")).otherwise(signs)
         return F.transform(
-            F.array_remove(F.split(F.regexp_replace(unspaced, NOT_WORDS, ""), "\n"), ""),
+            F.array_remove(F.split(passages, "\n"), ""),
             lambda words: F.struct(level, F.length(words).alias("length"), F.xxhash64(F.lower(words)).alias("words")),
         )
 

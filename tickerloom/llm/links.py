@@ -69,7 +69,7 @@ def with_shares(members: DataFrame, group: str, load: Column) -> DataFrame:
 def compare_tiles(
     members: DataFrame, similarity: Callable[[Tile], np.ndarray], threshold: float, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Per tile and linked member: its `links`, the `root` that they lead to, and the tile's `weakest` link.
+    """Per tile and linked member: its `links`, and the `root` that they lead to.
 
     `members` has the tile's `scope` and its blocks `one` and `other`, then `id`, `copies`, `core`, and `second`,
     which is true in the second of two blocks. A link to a member counts once for each of its copies. Links within
@@ -84,7 +84,6 @@ def compare_tiles(
         left, right = np.nonzero(np.triu(linked, 1) if one_block else linked)
         if not len(left):
             return None
-        weakest = values[left, right].min()
         right += tile.right.start
         ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
         links = np.bincount(left, copies[right], len(rows)) + np.bincount(right, copies[left], len(rows))
@@ -96,10 +95,9 @@ def compare_tiles(
             "id": ids[found],
             "links": links[found].astype(np.int64),
             "root": roots[component[found]],
-            "weakest": np.full(len(found), weakest),
         }
 
-    schema = "id long, links long, root long, weakest double"
+    schema = "id long, links long, root long"
     return map_groups(members, [*scope, "one", "other"], ["second", "id"], compare, schema)
 
 
@@ -107,7 +105,7 @@ def core_links(members: DataFrame) -> DataFrame:
     """The links within each core, in the form of `compare_tiles`."""
     members = members.select("id", "copies", "core").where(F.col("core") != NO_CORE)
     cores = materialize(members.groupBy("core").agg(F.sum("copies").alias("total"), F.min("id").alias("root")))
-    return lookup_join(members, cores, "core", "id").selectExpr("id", "total - copies links", "root", "1d weakest")
+    return lookup_join(members, cores, "core", "id").selectExpr("id", "total - copies links", "root")
 
 
 def classes(items: DataFrame, links: DataFrame) -> DataFrame:

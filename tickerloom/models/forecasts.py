@@ -47,8 +47,12 @@ def forecast_direction(enriched: DataFrame, cutoff: dt.date) -> DataFrame:
     if gain_share in (None, 0.0, 1.0):
         probability = F.lit(0.5 if gain_share is None else gain_share)
     else:
-        scoring = LogisticRegression(regParam=RIDGE, maxIter=30, tol=1e-5).fit(training).transform(scoring)
-        probability = vector_to_array(F.col("probability"))[1]
+        # The model's `transform` sends the session to the tasks, which Spark 4.1 cannot once it has observed a write.
+        model = LogisticRegression(regParam=RIDGE, maxIter=30, tol=1e-5).fit(training)
+        weights = model.coefficients.toArray().tolist()
+        scoring = scoring.withColumn("features", vector_to_array(F.col("features")))
+        terms = (F.col("features")[index] * weight for index, weight in enumerate(weights))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return scoring.select(
         *BAR_KEY,
         direction(F.col("outcome")).alias("actual"),

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from tests.llm.support import SCATTERED, odd_rows, prose, with_clashing_columns
 from tests.support import frame, settings, tuples
 from tickerloom.llm import divergence, queries
 from tickerloom.llm.divergence import source_divergence, term_counts
+from tickerloom.llm.statements import SOURCE_AUDIT
 
 
 def sourced(spark, rows):
@@ -91,7 +93,9 @@ def test_no_documents_give_no_rows(spark):
     assert tuples(found) == [] and [kind for _, kind in found.dtypes] == [*["string"] * 4, "bigint", "int"]
 
 
-def test_the_sample_corpus_gives_what_dense_distributions_give(spark, medium_dir):
+def test_the_sample_corpus_gives_what_dense_distributions_and_plain_sql_give(spark, medium_dir):
     rows = tuples(queries.read(spark, medium_dir, "documents"), "lang", "source", "text")
     found = queries.source_audit(spark, medium_dir)
     assert tuples(found) == sorted(brute_force(rows)) and not found.where(F.col("rank") > 10).isEmpty()
+    connection = duckdb.connect().execute(f"CREATE VIEW documents AS FROM '{medium_dir}/documents.parquet'")
+    assert tuples(found) == sorted(connection.sql(SOURCE_AUDIT).fetchall())

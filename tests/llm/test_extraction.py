@@ -127,6 +127,8 @@ def test_wrappers_bylines_teasers_and_nested_comments_do_not_mislead():
     article = f"<article><header><h1>Title</h1>By Kim</header><p>{text}<article><p>{remark}</article></article>"
     page = f'<form><div class="sidebar-layout"><article><p>A teaser.</article>{article}</div></form>'
     assert Extractor().content(page) == ["Title", text]
+    outweighed = f'<article class="comments-open"><h1>Title</h1><p>{text}</article><ol id="comments"><li>{remark}</ol>'
+    assert Extractor().content(outweighed) == ["Title", text]
 
 
 def test_pages_that_name_their_article_teach_the_classifier_for_those_that_do_not(spark):

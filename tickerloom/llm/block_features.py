@@ -68,6 +68,7 @@ def _furniture(elements: list[Element], blocks: list[Block], titles: list[Elemen
     """The elements in menus, adverts and the like, and in articles within articles, which are comments on them.
 
     A form or a "sidebar-layout" that holds most of the text and also the title or `main` wraps the page instead.
+    Nor does a class such as "comments-open" count on `main`, or on the article with the title.
     """
     sizes = _text_sizes(elements, blocks)
     centres = _totals(elements, ((element, 1) for element in elements if element.cue == MAIN))
@@ -76,7 +77,9 @@ def _furniture(elements: list[Element], blocks: list[Block], titles: list[Elemen
 
     def is_furniture(element: Element) -> bool:
         named = element.cue == FURNITURE or (element.tag == ARTICLE and element.parent in in_article)
-        return named and not (centres[element] and 2 * sizes[element] > sizes[elements[0]])
+        if named and centres[element]:
+            return element.tag not in (ARTICLE, MAIN) and 2 * sizes[element] <= sizes[elements[0]]
+        return named
 
     return _within(elements, is_furniture)
 

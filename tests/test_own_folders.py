@@ -242,3 +242,13 @@ def test_watchlists_on_a_folder_say_why_a_ticker_did_not_load(spark, downloads,
     register_exports(spark, f"{tmp_path}/out", 1)
     assert spark.table("combined_prices").columns == ["date", "DATE__1", ".SPX"]
     assert spark.table("enriched").columns[-1] == "extras"
+
+
+def test_the_command_line_loads_a_folder_but_never_over_an_earlier_load(spark, downloads, tmp_path):
+    main(["load", downloads, f"{tmp_path}/out"], spark)
+    assert tuples(read_file_account(spark, f"{tmp_path}/out").groupBy("status").agg(F.sum("rows").alias("rows"))) == [
+        ("loaded", spark.read.parquet(f"{tmp_path}/out/bars").count()),
+        ("quarantined", 0),
+    ]
+    with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
+        main(["load", downloads, f"{tmp_path}/out"], spark)

@@ -4,7 +4,7 @@ Its output folder holds `enriched/` with one CSV per ticker, `performance_summar
 `combined_prices/` as CSV, `report/` as JSON, and `audit_log/`. The report is written last and marks the
 other outputs as complete. For the whole market, combined prices are rows of date, ticker and close. For a
 list they have a column per ticker, and `correlation_matrix/` is written too. A run on a user's own files also
-has a `quarantine/` of what could not be read, and in `files/` what became of each file.
+has a `quarantine/` of what could not be read, and in `file_account/` what became of each file.
 """
 
 import datetime as dt

@@ -39,11 +39,11 @@ def status_records(statuses: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def record_intake(audit: AuditLog, intake: Intake, folder: str) -> Intake:
-    """Write a run's `quarantine/` and its account of all `files/`, and log what the writes counted."""
+    """Write a run's `quarantine/` and `file_account/`, and log what the writes counted."""
     tables = {"quarantine": observing(intake.rejected, F.count("*").alias("quarantined"))}
     if intake.files is not None:
         refused = F.count_if(F.col("status") == QUARANTINED).alias("files_quarantined")
-        tables["files"] = observing(intake.files, F.count("*").alias("files"), refused)
+        tables["file_account"] = observing(intake.files, F.count("*").alias("files"), refused)
     writes = (partial(rows.write.parquet, f"{folder}/{name}", "overwrite") for name, (rows, _) in tables.items())
     run_together(audit.spark, *writes)
 
@@ -51,7 +51,7 @@ def record_intake(audit: AuditLog, intake: Intake, folder: str) -> Intake:
     level = F.when(F.col("metric").endswith("quarantined") & (F.col("value") > 0), WARNING)
     totals = audit.spark.range(1, numPartitions=1).withColumns(counts)
     audit.append(as_records(totals, (), "extract", F.lit("all"), list(counts), level))
-    return replace(intake, files=read_file_account(audit.spark, folder)) if "files" in tables else intake
+    return intake if intake.files is None else replace(intake, files=read_file_account(audit.spark, folder))
 
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def read_file_account(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every file that a run on a user's own files found, and what became of it."""
-    return spark.read.parquet(f"{output_dir}/files")
+    return spark.read.parquet(f"{output_dir}/file_account")
 
 
 def load_records(written: DataFrame, subject: str, scope: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,7 @@
 """No file and no column of a user's folder gets lost. All files here, damaged ones included, are made up."""
 
 import bz2
+import csv
 import datetime as dt
 import gzip
 import io
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tests.support import day, table, tuples
 from tickerloom.cli import main
+from tickerloom.columns import OHLCV
 from tickerloom.jobs.folders import run_folder, run_folder_watchlists
 from tickerloom.jobs.loading import load_with_extras
 from tickerloom.jobs.records import read_file_account, read_quarantine
@@ -148,6 +150,34 @@ def test_quoted_and_compressed_files_of_any_layout_keep_their_text_exactly(spark
     assert tuples(read_quarantine(spark, f"{tmp_path}/out"), "reason", "text") == [("malformed_line", "1,2")]
 
 
+def test_each_header_shows_its_separator_whatever_its_names_and_cells_hold(spark, tmp_path):
+    name, note = "a,b;c|d\t" * 9 + "e", 'x,y;"z"|\t1,5'
+
+    def written(separator):
+        writer = csv.writer(buffer := io.StringIO(), delimiter=separator)
+        writer.writerows([[name, *HEADER.split(",")], [note, day(0), 1, 1, 1, 2.5, 5]])
+        return buffer.getvalue()
+
+    files = {"A.csv": written(","), "B.csv": written(";"), "C.tsv": written("\t"), "D.csv": written("|")}
+    intake = read_bars(spark, write_files(tmp_path, files | {"SHORT.csv": "Date;Open;Close;Volume\n2024-01-01;1;1;1"}))
+    assert tuples(intake.rows, "ticker", "close", "extras") == [(ticker, 2.5, [(name, note)]) for ticker in "ABCD"]
+    assert tuples(intake.rejected, "reason", "text") == [("missing_columns", "high, low")]
+
+
+def test_only_numbers_between_semicolons_may_have_decimal_commas(spark, tmp_path):
+    numbers = [("1,25", "1.200.000"), ("1.234,5", "1200,0"), ("-2,5e-1", "7"), ("1.200", "1.200"), ("1,234.5", "1,2,3")]
+    lines = [HEADER.split(","), *([str(day(at)), "1", "1", "1", *cells] for at, cells in enumerate(numbers))]
+    files = {"A.csv": "\n".join(map(";".join, lines)), "B.tsv": "\n".join(map("\t".join, lines[:2]))}
+    assert tuples(clean_bars(read_bars(spark, write_files(tmp_path, files)).rows), "ticker", "date", *OHLCV[3:]) == [
+        ("A", day(0), 1.25, 1_200_000),
+        ("A", day(1), 1234.5, 1200),
+        ("A", day(2), -0.25, 7),
+        ("A", day(3), 1.2, None),
+        ("A", day(4), None, None),
+        ("B", day(0), None, None),
+    ]
+
+
 def test_a_hundred_thousand_field_names_reach_the_export_in_one_column(spark, tmp_path):
     def message(number):
         fields = {f"f{number}_{index}": index for index in range(50)}

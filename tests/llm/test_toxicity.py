@@ -42,6 +42,12 @@ def test_an_insult_counts_anywhere_in_a_text_and_in_any_case(spark, model):
     assert max(scores(spark, model, [long, "ka lo mi", "", None, "?"])) < 0.2
 
 
+def test_typographic_punctuation_parts_words_as_plain_punctuation_does(spark, model):
+    texts = ['ka "zwölpf" - lo!', "ka “zwölpf” — lo…", "ka\N{NO-BREAK SPACE}«zwölpf»、lo！"]
+    plain, *typographic = scores(spark, model, texts)
+    assert typographic == [plain, plain] and plain > 0.8
+
+
 def test_rare_insults_count_beside_hundreds_of_frequent_ones(spark):
     rng = random.Random(2)
     # Random letters, made up for the test.

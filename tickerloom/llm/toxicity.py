@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.distributed.joins import lookup_join
 from tickerloom.llm.arrays import GOLDEN_32, binary_column, chunks, flat_bytes, row_chunks, run_bounds
-from tickerloom.llm.words import LETTERS_AND_DIGITS, spaced_words
+from tickerloom.llm.words import LETTERS_AND_DIGITS, spaced_words, with_ascii_separators
 from tickerloom.workspace import materialize
 
 GRAM_LENGTHS = (4, 5, 6)
@@ -175,7 +175,7 @@ def _fit(one: Column, other: Column) -> Column:
 
 def _hashed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A row for each n-gram length with the hash of what starts at each character, and the texts' bounds."""
-    data, bounds = spaced_words(texts, LETTERS_AND_DIGITS)
+    data, bounds = spaced_words(with_ascii_separators(texts), LETTERS_AND_DIGITS)
     codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     bounds = bounds - np.searchsorted(np.flatnonzero(data >> 6 == 0b10), bounds)
     hashes, rolling = [], np.zeros(len(codes), np.uint32)

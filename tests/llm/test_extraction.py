@@ -90,11 +90,12 @@ def test_flow_crosses_a_chain_longer_than_any_call_stack():
         ("<p><b>a<br><p>b<br>c<br> <br>d<div>e</div>f", ["a", "b c", "d", "e", "f"]),
         ('<script>a="</p>"</script><style>p{}</style><!-- <p>no --><p>yes<svg><title>no</title></svg>!', ["yes!"]),
         ('<p hidden>a<p style="DISPLAY: none">b<p>c<span aria-hidden="true">d</span>', ["c"]),
+        ('<body hidden><p><i aria-hidden="true">icon</i>a <b hidden>no <b>no</b> no</b>b <b>c', ["a b c"]),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></span>d", ["a", "b", "c", "d"]),
         ('<pre>x <span class="comment"># why</span></pre>', ["x # why"]),
         ("\N{BYTE ORDER MARK}1 < 2 <![if x]>&#" + "9" * 5000 + ";", ["1 < 2 \N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=["spacing", "breaks", "scripts", "hidden", "tables", "styling", "junk"],
+    ids=["spacing", "breaks", "scripts", "hidden", "hidden styling", "tables", "styling", "junk"],
 )
 def test_blocks_are_the_visible_text_between_block_tags(markup, blocks):
     assert [block.text for block in read_page(markup)[1]] == blocks
@@ -131,6 +132,16 @@ def test_wrappers_bylines_teasers_and_nested_comments_do_not_mislead():
     assert Extractor().content(outweighed) == ["Title", text]
 
 
+def test_an_id_that_only_spells_out_a_heading_does_not_make_its_section_furniture():
+    one, two, three = (prose(seed, 40) for seed in range(3))
+    page = f'<article><h1 id="search">Search</h1><p>{one}<h2 id="social-costs">Social costs</h2><p>{two}'
+    page += f'<section id="side-effects"><h2>2. Side <em>effects</em></h2><p>{three}</section>'
+    page += f'<section id="comments"><h2>Comments</h2><p>{one}</section>'
+    page += f'<section id="reader-comments"><h2>Reader comments</h2><p>{one}</section>'
+    page += f'<section id="search-offers" class="ad"><h2>Search offers</h2><p>{two}</section></article>'
+    assert Extractor().content(page) == ["Search", one, "Social costs", two, "2. Side effects", three]
+
+
 def test_pages_that_name_their_article_teach_the_classifier_for_those_that_do_not(spark):
     held_out = [made_up_page(seed, "nothing") for seed in range(100, 140)]
     blank = Extractor(Features(*[0.0] * len(PRIOR)))

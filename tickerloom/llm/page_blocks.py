@@ -17,8 +17,10 @@ BLOCKS = {
 }
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
-# These change nothing about a block, and are often left open.
-IGNORED = set("b big body em font head html i s small strike strong tt u".split())
+# These change nothing about a block, and are often left open. Styling may hide text, such as an icon's name, while a
+# hidden frame only waits for a script to show the page.
+FRAME = {"body", "head", "html"}
+STYLING = set("b big em font i s small strike strong tt u".split())
 # An element of the first kind ends an open one of the others.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -31,13 +33,14 @@ IMPLIED_ENDS = {
 ARTICLE, MAIN, HEADER, FURNITURE = "article", "main", "header", "furniture"
 FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+COMMENT_WORDS = set("comment comments discussion replies reply respond responses".split())
 FURNITURE_WORDS = {
     *"breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar topbar".split(),
     *"aside copyright foot footer recommended related side sidebar tags trending widget".split(),
     *"alert banner consent cookie cookies disclaimer gdpr modal notice popup".split(),
     *"ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split(),
     *"login newsletter search share sharing signup social subscribe".split(),
-    *"comment comments discussion replies reply respond responses".split(),
+    *COMMENT_WORDS,
 }
 HEADER_WORDS = {"header", "masthead"}
 
@@ -51,7 +54,10 @@ OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """`block` is the nearest element at or above this one that starts a block, and `cue` what its markup calls it."""
+    """`block` is the nearest element at or above this one that starts a block, and `cue` what its markup calls it.
+
+    `anchor` has the words of a section's id, where they alone give the cue and might just be those of its heading.
+    """
 
     tag: str
     parent: "Element | None" = None
@@ -60,6 +66,7 @@ class Element:
     cue: str | None = None
     hidden: bool = False
     linked: bool = False
+    anchor: list[str] | None = None
 
 
 class Block(NamedTuple):
@@ -86,7 +93,7 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
 
 def _cue(tag: str, attributes: dict[str, str]) -> str | None:
     role, names = attributes.get("role"), f"{attributes.get('class', '')} {attributes.get('id', '')}"
-    words = set(map(str.lower, NAME_WORDS.findall(DESCRIBING_CLASS.sub("", names)))) if attributes else set()
+    words = set(_words(DESCRIBING_CLASS.sub("", names))) if attributes else set()
     if tag in FURNITURE_TAGS or role in FURNITURE_ROLES or words & FURNITURE_WORDS:
         return FURNITURE
     if ARTICLE in (tag, role) or attributes.get("itemprop") == "articleBody":
@@ -96,6 +103,18 @@ def _cue(tag: str, attributes: dict[str, str]) -> str | None:
     return HEADER if tag == HEADER or words & HEADER_WORDS else None
 
 
+def _words(names: str) -> list[str]:
+    return [word.lower() for word in NAME_WORDS.findall(names)]
+
+
+def _anchor(tag: str, attributes: dict[str, str]) -> list[str] | None:
+    """Site generators name a section after its heading, as in "side-effects". One word, or one for comments, counts."""
+    if tag != "section" or _cue(tag, attributes | {"id": ""}):
+        return None
+    words = _words(attributes.get("id", ""))
+    return words if len(words) > 1 and COMMENT_WORDS.isdisjoint(words) else None
+
+
 def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
     styled = "style" in attributes and HIDING_STYLE.search(attributes["style"]) is not None
     return tag in UNSEEN or styled or "hidden" in attributes or attributes.get("aria-hidden") == "true"
@@ -113,9 +132,10 @@ class _BlockReader(HTMLParser):
         self._last_depth = self._least_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in IGNORED:
+        # A heading's id is a target for links, made of its own words.
+        attributes = {name: value or "" for name, value in attrs if name != "id" or tag not in HEADINGS}
+        if tag in FRAME or (tag in STYLING and not self._open_tags[tag] and not _is_hidden(tag, attributes)):
             return
-        attributes = {name: value or "" for name, value in attrs}
         # Within running text a class such as "comment" is only styling.
         in_text = tag not in BLOCKS and (self._pieces or self._current.block.tag in PARAGRAPHS | HEADINGS)
         cue = None if in_text else _cue(tag, attributes)
@@ -132,7 +152,7 @@ class _BlockReader(HTMLParser):
         hidden, linked = parent.hidden or _is_hidden(tag, attributes), parent.linked or is_link
         self._current = Element(tag, parent, parent.block, parent.depth + starts_block, cue, hidden, linked)
         if starts_block:
-            self._current.block = self._current
+            self._current.block, self._current.anchor = self._current, _anchor(tag, attributes)
         self.elements.append(self._current)
         self._open_tags[tag] += 1
 
@@ -159,6 +179,8 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, element, min(self._link_length / len(text), 1.0), distance))
             self._pieces, self._link_length = [], 0
             self._last_depth = self._least_depth = element.depth
+            if element.tag in HEADINGS and element.parent.anchor and element.parent.anchor == _words(text.lower()):
+                element.parent.cue = None
 
     def _line_break(self) -> None:
         if not self._current.hidden:

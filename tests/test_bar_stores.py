@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, landed, series, settings, tuples, write_tables
 from tests.test_plan_shapes import plan_of
@@ -76,6 +77,14 @@ def test_an_archive_takes_late_rows_and_gives_what_the_flat_table_gives(spark, t
         assert_same_rows(archive.read(period, as_of), trailing_period(landed(spark, rows), period, as_of))
 
 
+def test_an_archived_row_without_a_time_is_in_no_period_but_is_not_lost(spark, tmp_path):
+    rows = landed(spark, ROWS[:2])
+    undated = rows.limit(1).withColumn("bar_time", F.lit(None).cast("timestamp"))
+    archive = DayArchive(spark, str(tmp_path)).append(rows.union(undated))
+    assert archive.days() == [day(0).date(), day(1).date()]
+    assert (archive.read("1mo").count(), archive.read().count()) == (2, 3)
+
+
 @pytest.mark.parametrize(
     ("period", "last", "first"),
     [("1mo", "2024-03-31", "2024-03-01"), ("6mo", "2023-08-30", "2023-03-01"), ("2y", "2024-01-15", "2022-01-16")],

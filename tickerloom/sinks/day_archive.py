@@ -14,6 +14,8 @@ from tickerloom.sources.landed import SCHEMAS
 from tickerloom.workspace import Folder
 
 DAY = "bar_day"
+# Where Spark puts the rows without a time.
+UNDATED = f"{DAY}=__HIVE_DEFAULT_PARTITION__"
 
 
 class DayArchive:
@@ -35,11 +37,13 @@ class DayArchive:
         """The days that have rows, in order. No file is opened or listed."""
         if not (folder := Folder(self.spark, self.path)).exists():
             raise FileNotFoundError(f"There is no archive at {self.path}")
-        return sorted(dt.date.fromisoformat(name.removeprefix(f"{DAY}=")) for name in folder.names())
+        return sorted(dt.date.fromisoformat(name.removeprefix(f"{DAY}=")) for name in folder.names() if name != UNDATED)
 
     def read(self, period: str | None = None, as_of: dt.date | None = None) -> DataFrame:
         """What `trailing_period` keeps of all rows. Other days' folders are not even listed."""
         days = self.days()
         first, last = period_days(period, as_of, lambda: max(days, default=None))
-        folders = (f"{self.path}/{DAY}={day}" for day in days if first <= day <= last)
+        folders = [f"{self.path}/{DAY}={day}" for day in days if first <= day <= last]
+        if period is None and as_of is None and Folder(self.spark, undated := f"{self.path}/{UNDATED}").exists():
+            folders.append(undated)
         return self.spark.read.schema(SCHEMAS["price_bars"]).parquet(*folders)

@@ -53,7 +53,7 @@ def _market(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.format in OWN_TABLES:
         source = OWN_TABLES[options.format](spark, options.source)
     else:
-        reader = partial(read_bars, spark, options.source, options.format, options.zone)
+        reader = partial(read_bars, spark, options.source, options.format, options.zone, options.day_first)
         source = reader if options.format else options.source
     run_market(spark, source, options.output_dir, *_selection(options)).show()
 
@@ -75,7 +75,7 @@ def _watchlists(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    load_folder(spark, options.input_dir, options.output_dir, options.zone)
+    load_folder(spark, options.input_dir, options.output_dir, options.zone, options.day_first)
     read_file_account(spark, options.output_dir).groupBy("status", "reason").count().show()
 
 
@@ -149,6 +149,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("input_dir")
     load.add_argument("output_dir")
     load.add_argument("--zone", default="UTC", help="the zone of times without an offset")
+    for reading in (market, load):
+        meaning = "whether 01/02/2024 is in February where its file does not show it; default: set such rows aside"
+        reading.add_argument("--day-first", action=argparse.BooleanOptionalAction, help=meaning)
 
     command("list", None, "the names and purposes of all queries")
     query = command("query", _query, "one query by name")

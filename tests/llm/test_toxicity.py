@@ -11,7 +11,8 @@ from tests.llm.support import SCATTERED, documents, in_order, odd_rows, prose, w
 from tests.support import frame, settings, tuples
 from tickerloom.llm import queries
 from tickerloom.llm.arrays import bounds_of
-from tickerloom.llm.toxicity import _telling_grams, drop_toxic, fit_logistic, learn_toxicity
+from tickerloom.llm.logistic import CURVATURE_EXAMPLES, TOLERANCE, fit_logistic
+from tickerloom.llm.toxicity import _telling_grams, drop_toxic, learn_toxicity
 
 # Made up for the tests.
 INSULTS = ("grubnik", "zwölpf", "dudgeon")
@@ -121,6 +122,18 @@ def test_the_fit_is_a_minimum_of_the_penalised_loss():
     np.testing.assert_allclose(scales * (errors @ present) + 2.0 * weights, 0, atol=0.01)
 
 
+@pytest.mark.parametrize("wrong_labels", [0.0, 0.05])
+def test_the_fit_ends_at_the_optimum_of_all_examples_though_few_give_its_curvature(wrong_labels):
+    rng = np.random.default_rng(2)
+    present = rng.random((5 * CURVATURE_EXAMPLES, 300)) < np.geomspace(0.5, 0.001, 300)
+    scales = np.linspace(0.2, 6, 300)
+    marked = present[:, -60:].any(axis=1) ^ (rng.random(len(present)) < wrong_labels)
+    blocks = [(np.nonzero(part)[1], bounds_of(part.sum(axis=1))) for part in np.array_split(present, 7)]
+    weights, intercept = fit_logistic(blocks, scales, marked, penalty=0.3)
+    errors = 1 / (1 + np.exp(-(present @ (scales * weights) + intercept))) - marked
+    np.testing.assert_allclose(scales * (errors @ present) + 0.3 * weights, 0, atol=TOLERANCE)
+
+
 @pytest.mark.parametrize(("marks", "low", "high"), [([], 0.33, 0.34), ([0] * 9, 0, 0.1), ([1] * 9, 0.9, 1)])
 def test_labels_of_one_kind_or_none_give_one_score(spark, marks, low, high):
     docs = documents(spark, [(seed, prose(seed, 20)) for seed in range(len(marks))])

@@ -4,7 +4,7 @@ A feature says whether an n-gram occurs anywhere in the lower-cased text, so a f
 text as in a short one. N-grams are hashed into a fixed range, and whatever lies between words counts as one space.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.distributed.joins import lookup_join
 from tickerloom.llm.arrays import GOLDEN_32, binary_column, chunks, flat_bytes, row_chunks, run_bounds
+from tickerloom.llm.logistic import Held, feature_sums, fit_logistic, logistic
 from tickerloom.llm.words import LETTERS_AND_DIGITS, spaced_words, with_ascii_separators
 from tickerloom.workspace import materialize
 
@@ -28,9 +29,6 @@ LEAST_FEATURES = 16
 # The fit goes through its examples in blocks of about this size, which keeps its work arrays small.
 BLOCK_BYTES = 1 << 22
 
-# The numbers of the features that some texts have, end to end, and the bounds of each text's.
-Held = tuple[np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -45,8 +43,8 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity_score(texts: pa.Array) -> pa.Array:
-            margins = [_sums(self.weights, *held) for held in _presence(texts, self.grams)]
-            return pa.array(_logistic(np.concatenate(margins) + self.intercept))
+            margins = [feature_sums(self.weights, *held) for held in _presence(texts, self.grams)]
+            return pa.array(logistic(np.concatenate(margins) + self.intercept))
 
         return toxicity_score(text)
 
@@ -86,56 +84,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score(F.col("text")) < threshold)
 
 
-def fit_logistic(
-    blocks: Sequence[Held], scales: np.ndarray, labels: np.ndarray, penalty: float
-) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression by Newton's method. Returns the weights and the intercept.
-
-    The `blocks` hold the examples in the order of `labels`, and a feature's value is its entry of `scales`.
-    Half a positive and one negative example without features keep the intercept finite if a class is absent.
-    """
-    target, weight = np.append(labels, [1.0, 0.0]), np.append(np.ones(len(labels)), [0.5, 1.0])
-    ends = np.cumsum([len(bounds) - 1 for _, bounds in blocks], dtype=np.int64)
-    # The intercept is the last weight, which every example has and which is not penalised.
-    ridge = np.append(np.full(len(scales), penalty), 0.0)
-
-    def margins(weights: np.ndarray) -> np.ndarray:
-        scaled = weights[:-1] * scales
-        return np.concatenate([*(_sums(scaled, *held) for held in blocks), np.zeros(2)]) + weights[-1]
-
-    def gradient(weights: np.ndarray, errors: np.ndarray) -> np.ndarray:
-        totals = np.zeros(len(scales))
-        for (features, bounds), own in zip(blocks, np.split(weight * errors, ends)):
-            totals += np.bincount(features, np.repeat(own, np.diff(bounds)), len(scales))
-        return np.append(scales * totals, weight @ errors) + ridge * weights
-
-    def loss(weights: np.ndarray) -> float:
-        return weight @ np.logaddexp(0, (1 - 2 * target) * margins(weights)) + ridge @ weights**2 / 2
-
-    weights = np.zeros(len(ridge))
-    for _ in range(30):
-        chance = _logistic(np.clip(margins(weights), -30, 30))
-        slope = gradient(weights, chance - target)
-        if np.abs(slope).max() < 1e-3:
-            break
-        step = _conjugate_gradients(lambda way: gradient(way, chance * (1 - chance) * margins(way)), slope)
-        weights = min((weights - step / 4**shortening for shortening in range(4)), key=loss)
-    return weights[:-1], float(weights[-1])
-
-
-def _conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], goal: np.ndarray) -> np.ndarray:
-    """Roughly solve `times(x) = goal`, for a positive definite map."""
-    solution, rest, way = np.zeros_like(goal), goal, goal
-    for _ in range(30):
-        image = times(way)
-        length = rest @ rest / (way @ image)
-        solution, before, rest = solution + length * way, rest, rest - length * image
-        if rest @ rest <= 1e-2 * (goal @ goal):
-            break
-        way = rest + way * (rest @ rest) / (before @ before)
-    return solution
-
-
 def _telling_grams(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """All n-grams that are tied to the label, and the log of how much likelier a toxic text is to hold each."""
 
@@ -206,14 +154,3 @@ def _presence(texts: pa.Array, grams: np.ndarray) -> Iterator[Held]:
         held = np.sort(text << HASH_BITS | (found[hits] - 1))
         text, features = np.divmod(held[run_bounds(held)[:-1]], 1 << HASH_BITS)
         yield features.astype(feature.dtype), np.searchsorted(text, np.arange(len(part) + 1))
-
-
-def _sums(weights: np.ndarray, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The total weight of each text's features."""
-    sums, filled = np.zeros(len(bounds) - 1), np.flatnonzero(np.diff(bounds))
-    sums[filled] = np.add.reduceat(weights.take(features), bounds[filled])
-    return sums
-
-
-def _logistic(margins: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins))

@@ -146,11 +146,13 @@ def _presence(texts: pa.Array, grams: np.ndarray) -> Iterator[Held]:
     """The places in `grams` of those that each text holds, and the texts' bounds, for a few texts at a time."""
     feature = np.zeros(1 << HASH_BITS, _feature_type(grams))
     feature[grams] = np.arange(1, len(grams) + 1)
+    bits = len(grams).bit_length()
     for part in chunks(texts):
         hashes, bounds = _hashed_grams(part)
-        found = feature.take(hashes).ravel()
-        hits = np.flatnonzero(found != 0)
-        text = np.searchsorted(bounds, hits % bounds[-1], "right") - 1
-        held = np.sort(text << HASH_BITS | (found[hits] - 1))
-        text, features = np.divmod(held[run_bounds(held)[:-1]], 1 << HASH_BITS)
-        yield features.astype(feature.dtype), np.searchsorted(text, np.arange(len(part) + 1))
+        # A text and a feature make one key. Keys of 32 bits sort twice as fast, and nearly always suffice.
+        kind = np.promote_types(np.min_scalar_type(len(part) << bits), np.uint32)
+        starts, found = np.arange(len(part) + 1, dtype=kind) << bits, feature.take(hashes)
+        keys = (np.repeat(starts[:-1], np.diff(bounds)) | found).ravel()
+        held = np.sort(keys.take(np.flatnonzero(found != 0)))
+        held = held[run_bounds(held)[:-1]]
+        yield ((held & (1 << bits) - 1) - 1).astype(feature.dtype), np.searchsorted(held, starts)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import uuid
 from contextlib import contextmanager
 from itertools import count
 
@@ -114,6 +115,20 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
+def widest_stage(spark, action):
+    """The most tasks in any stage that an action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    return max(stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+
 def _sort_key(values):
     return [(value is None, value) for value in values]
 

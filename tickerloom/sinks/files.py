@@ -3,12 +3,15 @@
 The writing tasks count their rows as they go, so an account of an export never reads it again.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tickerloom.columns import quoted
 from tickerloom.functions.cells import as_cell
+from tickerloom.sinks.disk import filing_lines, holds_other_files
 from tickerloom.workspace import Folder, observing, task_count, without_checksums
 
 CSV_OPTIONS = {
@@ -67,9 +70,18 @@ def write_per_ticker(bars: DataFrame, path: str, *measures: Column) -> dict:
     encoded = F.translate(F.url_encode("ticker"), "%", "~")
     symbol = F.when(F.length(encoded).between(1, MAX_FOLDER_NAME), encoded).otherwise(F.sha2("ticker", 256))
     gathered, written = observing(with_flat_cells(bars).repartition("ticker"), *measures)
-    ordered = gathered.withColumn("symbol", symbol).sortWithinPartitions("symbol", "date")
-    _writer(ordered, "dynamic").options(**CSV_OPTIONS).partitionBy("symbol").csv(path)
-    Folder(bars.sparkSession, path).create()
+    ordered = gathered.withColumn("symbol", symbol).sortWithinPartitions("symbol", "ticker", "date")
+    folder = Folder(bars.sparkSession, path)
+    if (disk := folder.on_disk()) and not holds_other_files(disk, "symbol"):
+        names = ordered.drop("symbol").columns
+        (header,) = bars.sparkSession.sql("VALUES (0)").select(_csv_line(map(F.lit, names))).first()
+        lines = ordered.select("symbol", "ticker", "date", _csv_line(map(quoted, names)).alias("line"))
+        per_file = Window.partitionBy("symbol", "ticker").orderBy("date")
+        filing_lines(lines, disk, "symbol", per_file, header).write.format("noop").mode("overwrite").save()
+        bars.sparkSession.catalog.refreshByPath(path)
+    else:
+        _writer(ordered, "dynamic").options(**CSV_OPTIONS).partitionBy("symbol").csv(path)
+    folder.create()
     return written.get
 
 
@@ -91,6 +103,10 @@ def write_sheets(rows: DataFrame, members: DataFrame, path: str, label: str, val
     return written.get["data_rows"]
 
 
+def _csv_line(cells: Iterable[Column | str]) -> Column:
+    return F.to_csv(F.struct(*cells), CSV_OPTIONS)
+
+
 def _writer(rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
     """A writer that replaces the whole export, or with 'dynamic' only the partitions that it writes.
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrameReader
 
 from tests.support import day, frame, widest_stage
 from tickerloom.sinks import disk
-from tickerloom.sinks.files import write_per_ticker
+from tickerloom.sinks.files import write_per_ticker, write_sheets
 from tickerloom.sources import listing
+from tickerloom.sources.exports import count_sheet_rows
 from tickerloom.workspace import Folder, task_count
 
 NOTES = "ticker string, date timestamp_ntz, close double, `a.b, c` string"
@@ -53,3 +54,18 @@ def test_tasks_write_the_same_ticker_files_as_sparks_writer_and_older_files_are_
         assert write_per_ticker(bars, f"{tmp_path}/{name}") == {"rows": 12}
         assert contents(tmp_path / name) == expected
     assert [file.name for file in tmp_path.glob("new/*/*")] == [disk.FILE_NAME] * 6
+
+
+def test_tasks_write_the_sheets_and_none_of_an_earlier_export_stays(spark, tmp_path):
+    schema = "watchlist_id long, ticker string, at int, cells array<double>"
+    for number in (1, -2):
+        rows = frame(spark, [(number, "B", 2, [None, 1.0]), (number, "A", 1, [1.0, None])], schema)
+        members = frame(spark, [(number, ["A", "B"])], "watchlist_id long, tickers array<string>")
+        assert write_sheets(rows, members, str(tmp_path), "ticker", "cells", "at") == 2
+        assert contents(tmp_path) == [(f"sheet={number}", b"ticker,A,B\nA,1.0,\nB,,1.0\n")]
+    assert (tmp_path / "sheet=-2" / disk.FILE_NAME).exists() and (tmp_path / "_SUCCESS").exists()
+
+
+def test_sheets_are_found_without_a_task_for_each(spark, tmp_path):
+    folder = fill(spark, tmp_path, "sheet", "date,A\n")
+    assert widest_stage(spark, lambda: count_sheet_rows(spark, folder)) <= task_count(spark)

@@ -29,6 +29,7 @@ VERBATIM_OPTIONS = {**CSV_OPTIONS, "header": False, "sep": "\x1f", "quote": "",
 LEGACY_HEADERS = ("Date", "Ticker", "Open", "High", "Low", "Close", "Volume", "MA_7", "MA_30", "RSI_14")
 
 MAX_FOLDER_NAME = 64
+NULL_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def with_legacy_headers(table: DataFrame, capitals: bool = False) -> DataFrame:
@@ -98,7 +99,13 @@ def write_sheets(rows: DataFrame, members: DataFrame, path: str, label: str, val
     lines = rows.select("watchlist_id", order, line).union(members.select("watchlist_id", F.lit(None), header))
     sheets = lines.toDF("sheet", "order", "line").repartition(task_count(rows.sparkSession), "sheet")
     sheets, written = observing(sheets, F.count("order").alias("data_rows"))
-    ordered = sheets.sortWithinPartitions("sheet", F.asc_nulls_first("order")).drop("order")
+    if disk := Folder(rows.sparkSession, path).on_disk():
+        named = sheets.withColumn("name", F.coalesce(F.col("sheet").cast("string"), F.lit(NULL_FOLDER_NAME)))
+        per_file = Window.partitionBy("sheet", "watchlist_id").orderBy(F.asc_nulls_first("order"))
+        # This leaves the writer no rows, but it still clears the earlier export and marks the new one as complete.
+        ordered = filing_lines(named.toDF("watchlist_id", "order", "line", "sheet"), disk, "sheet", per_file)
+    else:
+        ordered = sheets.sortWithinPartitions("sheet", F.asc_nulls_first("order")).drop("order")
     _writer(ordered).options(**VERBATIM_OPTIONS, maxRecordsPerFile=0).partitionBy("sheet").csv(path)
     return written.get["data_rows"]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import EXTRAS, TYPES, MissingColumnsError, canonical_name, schema_of
 from tickerloom.functions.cells import as_name, split_cells, without_codes
-from tickerloom.workspace import Folder
+from tickerloom.workspace import Folder, listing_in_bulk
 
 # A value that does not fit its column fails the query; Spark's default would quietly read it as null.
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
@@ -170,7 +170,8 @@ def _number(cell: Column) -> Column:
 
 
 def _sheet_lines(spark: SparkSession, path: str) -> DataFrame:
-    lines = spark.read.text(path)
+    with listing_in_bulk(spark):
+        lines = spark.read.text(path)
     sheet = F.col("sheet") if "sheet" in lines.columns else F.lit(None)
     return lines.select(sheet.cast("bigint").alias("watchlist_id"), F.col("value").alias("line"))
 

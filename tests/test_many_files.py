@@ -4,11 +4,11 @@ from unittest.mock import Mock
 
 from pyspark.sql import DataFrameReader
 
-from tests.support import day, frame, widest_stage
+from tests.support import day, frame, tuples, widest_stage
 from tickerloom.sinks import disk
 from tickerloom.sinks.files import write_per_ticker, write_sheets
 from tickerloom.sources import listing
-from tickerloom.sources.exports import count_sheet_rows
+from tickerloom.sources.exports import count_sheet_rows, read_sheet_cells
 from tickerloom.workspace import Folder, task_count
 
 NOTES = "ticker string, date timestamp_ntz, close double, `a.b, c` string"
@@ -69,3 +69,13 @@ def test_tasks_write_the_sheets_and_none_of_an_earlier_export_stays(spark, tmp_p
 def test_sheets_are_found_without_a_task_for_each(spark, tmp_path):
     folder = fill(spark, tmp_path, "sheet", "date,A\n")
     assert widest_stage(spark, lambda: count_sheet_rows(spark, folder)) <= task_count(spark)
+
+
+def test_the_cells_of_all_sheets_take_one_scan_and_no_join(spark, tmp_path):
+    for number, text in enumerate(['date,A,"b,c"\n2024-01-01,1.5,\n', "date,D\n2024-01-02,2.0\n"]):
+        (tmp_path / f"combined_prices/sheet={number}").mkdir(parents=True)
+        (tmp_path / f"combined_prices/sheet={number}/a.csv").write_text(text)
+    cells = read_sheet_cells(spark, str(tmp_path), "combined_prices")
+    plan = cells._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert tuples(cells) == [(0, day(0), "A", 1.5), (0, day(0), "b,c", None), (1, day(1), "D", 2.0)]

@@ -71,13 +71,15 @@ def read_sheet(spark: SparkSession, path: str, label: str) -> DataFrame:
 def read_sheet_cells(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The sheets of all watchlists as one table, with a row for each cell, empty ones included."""
     label, (row, column, value) = SHEET_LABELS[name], SHEET_CELLS[name]
-    lines = _sheet_lines(spark, f"{folder}/{name}").withColumn("cells", split_cells(F.col("line")))
-    is_header = F.col("line").startswith(f"{label},")
-    cells = F.posexplode(_after_label()).alias("index", "cell")
-    headers = lines.where(is_header).select("watchlist_id", cells).withColumn(column, as_name(F.col("cell")))
-    rows = lines.where(~is_header).withColumn(row, as_name(F.col("cells")[0]).cast(TYPES[label]))
-    joined = rows.select("watchlist_id", row, cells).join(headers.drop("cell"), ["watchlist_id", "index"])
-    return joined.select("watchlist_id", row, column, _number(F.col("cell")).alias(value))
+    line, lines = F.col("line"), _sheet_lines(spark, f"{folder}/{name}").dropna(subset="watchlist_id")
+    is_header = line.startswith(f"{label},")
+    # Whole lines meet their header, so the files are read once and no single cell is shuffled.
+    header = F.max(F.when(is_header, F.transform(split_cells(line), as_name))).over(Window.partitionBy("watchlist_id"))
+    rows = lines.withColumn("header", header).where(~is_header).withColumn("cells", split_cells(line))
+    named = F.slice(F.arrays_zip("header", "cells"), 2, F.least(F.array_size("header"), F.array_size("cells")) - 1)
+    rows = rows.withColumn(row, as_name(F.col("cells")[0]).cast(TYPES[label]))
+    cells = rows.select("watchlist_id", row, F.inline(named).alias(column, "cell"))
+    return cells.select("watchlist_id", row, column, _number(F.col("cell")).alias(value))
 
 
 def read_matrix_rows(spark: SparkSession, folder: str) -> DataFrame:

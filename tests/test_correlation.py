@@ -2,6 +2,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -123,3 +124,15 @@ def test_a_pivot_names_columns_after_tickers_with_dots(spark):
         {"date": day(0), "D": None, "AB.C": 1.0},
         {"date": day(1), "D": 3.0, "AB.C": 2.0},
     ]
+
+
+def test_a_tiles_forest_is_exact_though_few_of_its_pairs_are_ranked(monkeypatch):
+    closes = np.random.default_rng(3).uniform(50, 60, (400, 30)).tolist()
+    rows = [dict(block=at % 2, length=30, positions=list(range(30)), closes=own) for at, own in enumerate(closes)]
+    tile = tiles.Tile(pa.RecordBatch.from_pylist(rows), 0, 1, fill=True)
+    cells, a, b = tile.pairs(np.ones((200, 200), dtype=bool))
+    best_first = np.lexsort((b, a, -tile.correlate()[1][cells]))
+    kept = best_first[networks.local_forest(a[best_first], b[best_first], 400)[0]]
+    monkeypatch.setattr(networks, "local_forest", ranked := Mock(wraps=networks.local_forest))
+    np.testing.assert_array_equal(networks._forest_edges(tile)[:2], (a[kept], b[kept]))
+    assert sum(len(call.args[0]) for call in ranked.call_args_list) < len(a) / 4

@@ -15,6 +15,9 @@ MIN_BARS = 60
 PEERS = 5
 LINK_FROM = 0.7
 
+# So many of a tile's best edges per series are ranked at first. They usually connect nearly all of it.
+FIRST_EDGES_PER_SERIES = 8
+
 
 def nearest_peers(series: DataFrame, peers: int = PEERS) -> DataFrame:
     """For each ticker, the others with the highest correlation. Ties go to the first by name."""
@@ -79,15 +82,28 @@ def strongest_links(series: DataFrame) -> DataFrame:
     """The maximum spanning forest. An edge outside its own tile's forest cannot be in the market's."""
 
     def tile_forest(tile: Tile) -> dict:
-        _, matrix = tile.correlate()
-        cells, a, b = tile.pairs(~np.isnan(matrix))
-        correlation, nodes = matrix[cells], len(tile.series)
-        best_first = np.argsort((-np.rint(correlation * 1e4).astype(np.int64) * nodes + a) * nodes + b)
-        kept = best_first[local_forest(a[best_first], b[best_first], nodes)[0]]
-        return {
-            "ticker_a": tile.tickers(a[kept]),
-            "ticker_b": tile.tickers(b[kept]),
-            "correlation": correlation[kept],
-        }
+        a, b, correlation = _forest_edges(tile)
+        return {"ticker_a": tile.tickers(a), "ticker_b": tile.tickers(b), "correlation": correlation}
 
     return spanning_forest(map_tiles(series, tile_forest, EDGE_SCHEMA))
+
+
+def _forest_edges(tile: Tile) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ends and correlations of a tile's forest, without ranking all its pairs.
+
+    Edges are taken in growing portions, best first and ties together. One whose ends the better ones already
+    connect cannot be in the forest, and is let go unranked.
+    """
+    (_, matrix), nodes = tile.correlate(), len(tile.series)
+    waiting, portion = ~np.isnan(matrix), FIRST_EDGES_PER_SERIES * nodes
+    a, b, correlation = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    while len(values := matrix[waiting]):
+        bar = np.partition(values, -portion)[-portion] if len(values) > portion else -np.inf
+        cells, one, other = tile.pairs(waiting & (matrix >= bar))
+        a, b, correlation = np.append(a, one), np.append(b, other), np.append(correlation, matrix[cells])
+        best_first = np.argsort((-np.rint(correlation * 1e4).astype(np.int64) * nodes + a) * nodes + b)
+        chosen, component = local_forest(a[best_first], b[best_first], nodes)
+        a, b, correlation = (column[best_first[chosen]] for column in (a, b, correlation))
+        waiting &= (matrix < bar) & (component[tile.rows, None] != component[tile.columns])
+        portion *= 2
+    return a, b, correlation

@@ -4,10 +4,11 @@ from unittest.mock import Mock
 
 from pyspark.sql import DataFrameReader
 
-from tests.support import day, frame, tuples, widest_stage
+from tests.support import day, frame, settings, tuples, widest_stage
 from tickerloom.sinks import disk
 from tickerloom.sinks.files import write_per_ticker, write_sheets
 from tickerloom.sources import listing
+from tickerloom.sources.bar_folders import read_csv_folder
 from tickerloom.sources.exports import count_sheet_rows, read_sheet_cells
 from tickerloom.workspace import Folder, task_count
 
@@ -79,3 +80,9 @@ def test_the_cells_of_all_sheets_take_one_scan_and_no_join(spark, tmp_path):
     plan = cells._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1 and "Join" not in plan
     assert tuples(cells) == [(0, day(0), "A", 1.5), (0, day(0), "b,c", None), (1, day(1), "D", 2.0)]
+
+
+def test_small_downloads_share_their_tasks(spark, tmp_path):
+    folder = fill(spark, tmp_path, "ticker", "Date,Open,High,Low,Close,Volume\n2024-01-01,1,1,1,1,5\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        assert widest_stage(spark, lambda: read_csv_folder(spark, folder)) <= task_count(spark) + 3

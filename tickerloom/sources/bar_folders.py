@@ -20,7 +20,10 @@ from tickerloom.sources.bar_files import CSV_SUFFIX, parse_files, read_listed
 from tickerloom.sources.bar_messages import parse_messages
 from tickerloom.sources.intake import Intake, reconciled
 from tickerloom.sources.listing import POSITION, ListedFile, isolating_faults, list_files, scan
-from tickerloom.workspace import materialize
+from tickerloom.workspace import materialize, overriding
+
+# By default Spark counts 4 MB for opening a file, and so starts a task for every 32 of them, however small.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
 
 
 def read_csv_folder(spark: SparkSession, path: str) -> Intake:
@@ -30,7 +33,8 @@ def read_csv_folder(spark: SparkSession, path: str) -> Intake:
     """
 
     def parse(part: Sequence[ListedFile]) -> DataFrame:
-        return materialize(parse_files(read_listed(spark, part), with_extras=True, keep_repeats=True))
+        with overriding(spark, SMALL_FILES):
+            return materialize(parse_files(read_listed(spark, part), with_extras=True, keep_repeats=True))
 
     files, refusals = list_files(spark, path), []
     parsed = reduce(DataFrame.union, [lines for _, lines in isolating_faults(files, parse, refusals)] or [parse([])])

@@ -9,7 +9,7 @@ from tickerloom.sinks import disk
 from tickerloom.sinks.files import write_per_ticker, write_sheets
 from tickerloom.sources import listing
 from tickerloom.sources.bar_folders import read_csv_folder
-from tickerloom.sources.exports import count_sheet_rows, read_sheet_cells
+from tickerloom.sources.exports import count_sheet_rows, read_csv, read_export, read_sheet_cells
 from tickerloom.workspace import Folder, task_count
 
 NOTES = "ticker string, date timestamp_ntz, close double, `a.b, c` string"
@@ -86,3 +86,9 @@ def test_small_downloads_share_their_tasks(spark, tmp_path):
     folder = fill(spark, tmp_path, "ticker", "Date,Open,High,Low,Close,Volume\n2024-01-01,1,1,1,1,5\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
         assert widest_stage(spark, lambda: read_csv_folder(spark, folder)) <= task_count(spark) + 3
+
+
+def test_ticker_files_are_found_without_a_task_for_each(spark, tmp_path):
+    folder = fill(spark, tmp_path, "symbol", "ticker\nA\n")
+    assert widest_stage(spark, lambda: read_csv(spark, folder, ["ticker"])) <= task_count(spark)
+    assert widest_stage(spark, lambda: read_export(spark, folder)) <= task_count(spark)

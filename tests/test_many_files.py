@@ -2,6 +2,7 @@
 
 from unittest.mock import Mock
 
+import pytest
 from pyspark.sql import DataFrameReader
 
 from tests.support import day, frame, settings, tuples, widest_stage
@@ -92,3 +93,21 @@ def test_ticker_files_are_found_without_a_task_for_each(spark, tmp_path):
     folder = fill(spark, tmp_path, "symbol", "ticker\nA\n")
     assert widest_stage(spark, lambda: read_csv(spark, folder, ["ticker"])) <= task_count(spark)
     assert widest_stage(spark, lambda: read_export(spark, folder)) <= task_count(spark)
+
+
+def test_a_write_that_stops_midway_leaves_no_half_file_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    def write(line):
+        lines = spark.range(50, numPartitions=1).selectExpr("id", "string(id DIV 50) AS symbol", f"'{line}' AS line")
+        disk.filing_lines(lines, str(tmp_path), "symbol", Window.partitionBy("symbol").orderBy("id"), "ticker").count()
+
+    def cut_short(rows, function, schema):
+        return function(iter(rows.toArrow().to_batches(5)[:-1]))
+
+    write("old")
+    with monkeypatch.context() as patched, pytest.raises(EOFError, match="broke off"):
+        patched.setattr(type(spark.range(0)), "mapInArrow", cut_short)
+        write("half")
+    assert tuples(read_csv(spark, str(tmp_path), ["ticker"])) == [("old",)] * 50
+    assert not disk.holds_other_files(str(tmp_path), "symbol")
+    write("new")
+    assert tuples(read_csv(spark, str(tmp_path), ["ticker"])) == [("new",)] * 50

@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import settings, tuples
+from tests.support import assert_same_rows, series, settings, tuples, widest_stage, write_tables
 from tickerloom.distributed import sizing
 from tickerloom.jobs.loading import load_folder
+from tickerloom.plans.catalog import all_queries
 
 
 @pytest.fixture
@@ -23,3 +24,22 @@ def test_a_folder_is_cleaned_in_shares_and_the_session_is_left_as_it_was(spark,
     assert tuples(bars, "close", "ticker") == [(number, f"T{number}") for number in range(40)]
     assert len(bars.inputFiles()) == 4
     assert {name: spark.conf.get(name) for name in before} == before
+
+
+@pytest.mark.parametrize("name", ["sector_prediction"])
+def test_work_per_series_gets_more_tasks_for_more_rows(spark, tmp_path, monkeypatch, name):
+    tickers = list("ABCD")
+    closes = {ticker: [50.0 + at * step % 17 for at in range(70)] for step, ticker in enumerate(tickers, 1)}
+    data_dir = write_tables(
+        tmp_path,
+        price_bars=[row for ticker in tickers for row in series(ticker, closes[ticker])],
+        listings=[dict(ticker=ticker, sector=sector) for ticker, sector in zip(tickers, "xxyy")],
+        watchlists=[dict(watchlist_id=1, tickers=tickers, period="3mo")],
+    )
+    query, found = all_queries()[name], []
+    usual = widest_stage(spark, lambda: found.append(query(spark, data_dir).toArrow()))
+    tasks = max(usual, spark.sparkContext.defaultParallelism) + 1
+    monkeypatch.setattr(sizing, "tasks_for", lambda row_count: tasks if row_count >= 280 else 1)
+    assert widest_stage(spark, lambda: found.append(query(spark, data_dir).toArrow())) == tasks
+    assert found[0].num_rows
+    assert_same_rows(*found)

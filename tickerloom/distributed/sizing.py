@@ -7,7 +7,7 @@ twenty times that memory, so the steps that hold their rows go by a count instea
 import math
 from contextlib import AbstractContextManager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.workspace import overriding
 
@@ -31,3 +31,10 @@ def small_tasks(spark: SparkSession, row_count: int) -> AbstractContextManager[N
     sizes = {name: str(min(most, as_bytes(spark.conf.get(name)))) for name, most in MAX_TASK_BYTES.items()}
     partitions = max(tasks_for(row_count), int(spark.conf.get(PARTITIONS_SETTING)))
     return overriding(spark, {**sizes, PARTITIONS_SETTING: partitions})
+
+
+def spread(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Partition about so many rows by `keys`. Spark chooses the number of tasks while one for each core is enough."""
+    tasks = tasks_for(row_count)
+    few = tasks <= rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(*keys) if few else rows.repartition(tasks, *keys)

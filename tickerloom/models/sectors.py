@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.distributed.joins import broadcast_if_small
-from tickerloom.workspace import materialize
+from tickerloom.distributed.sizing import spread
+from tickerloom.workspace import materialize, measured
 
 MIN_BARS = 60
 
@@ -68,11 +69,12 @@ def _own_moves(bars: DataFrame, min_bars: int) -> DataFrame:
     usual = F.percentile_approx(F.nullifzero(F.abs("change")), 0.5).over(ticker)
     capped = MAX_MOVE * F.tanh(F.col("change") / usual / MAX_MOVE)
     scaled = daily.withColumns({"bars": F.sum("bars").over(ticker), "move": F.zeroifnull(F.rint(100 * capped))})
-    scaled = materialize(scaled.where(F.col("bars") >= min_bars).select("ticker", "day", "move"))
+    scaled, found = measured(scaled.where(F.col("bars") >= min_bars).select("ticker", "day", "move"))
 
     market = scaled.groupBy("day").agg(F.avg("move").alias("market"))
     move, common = F.col("move"), F.col("market")
     beta = F.try_divide(F.sum(move * common).over(ticker), F.sum(common * common).over(ticker))
-    net = scaled.join(broadcast_if_small(market), "day").withColumn("net", move - F.zeroifnull(beta) * common)
+    net = spread(scaled.join(broadcast_if_small(market), "day"), found["rows"], "ticker")
+    net = net.withColumn("net", move - F.zeroifnull(beta) * common)
     unit = F.sqrt(F.avg(F.col("net") ** 2).over(ticker))
     return net.select("ticker", "day", F.zeroifnull(F.rint(F.try_divide(100 * F.col("net"), unit))).alias("move"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.distributed.sizing import spread
 from tickerloom.operators.cleaning import clean_bars
 from tickerloom.operators.exchanges import ticker_zones
 from tickerloom.operators.watchlists import select_bars
@@ -19,6 +20,12 @@ def market_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bars(landed_rows(spark, data_dir))
 
 
+def market_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `market_bars` by ticker, in shares that a task can sort several times over."""
+    landed = landed_rows(spark, data_dir)
+    return spread(clean_bars(landed), landed.count(), "ticker")
+
+
 def listed_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed ticker's exchange and time zone."""
     return ticker_zones(read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "exchanges"))

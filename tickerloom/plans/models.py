@@ -11,7 +11,7 @@ from tickerloom.models.profiles import learn_profiles
 from tickerloom.models.sectors import predict_sectors
 from tickerloom.operators.indicators import enrich, with_returns
 from tickerloom.operators.summary import summarize
-from tickerloom.plans.inputs import market_bars
+from tickerloom.plans.inputs import market_bars, market_series
 from tickerloom.sources.landed import read_table
 
 # The default first day of the period that forecasts are scored on and never trained on.
@@ -50,4 +50,4 @@ def risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest each ticker's sector from the tickers that it moves with, never from its own label."""
-    return predict_sectors(with_returns(market_bars(spark, data_dir)), read_table(spark, data_dir, "listings"))
+    return predict_sectors(with_returns(market_series(spark, data_dir)), read_table(spark, data_dir, "listings"))

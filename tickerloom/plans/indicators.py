@@ -9,18 +9,18 @@ from tickerloom.operators.backtests import backtest
 from tickerloom.operators.indicators import enrich, with_returns
 from tickerloom.operators.periods import resample
 from tickerloom.operators.smoothing import smooth
-from tickerloom.plans.inputs import market_bars
+from tickerloom.plans.inputs import market_bars, market_series
 from tickerloom.sources.landed import read_table
 
 
 def enrich_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every bar its daily and cumulative return, two moving averages, volatility, RSI and range."""
-    return enrich(market_bars(spark, data_dir)).select(*ENRICHED)
+    return enrich(market_series(spark, data_dir)).select(*ENRICHED)
 
 
 def unfilled_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute daily and compounded returns that leave a missing close as a hole."""
-    return with_returns(market_bars(spark, data_dir).select(*BAR_KEY, "close"), fill=False)
+    return with_returns(market_series(spark, data_dir).select(*BAR_KEY, "close"), fill=False)
 
 
 def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale past closes for later splits and dividends, so that these no longer look like moves."""
-    adjusted = adjust_closes(market_bars(spark, data_dir))
+    adjusted = adjust_closes(market_series(spark, data_dir))
     return adjusted.select(*BAR_KEY, "close", "split_factor", "dividend_factor", "adjusted_close")
 
 

@@ -11,7 +11,7 @@ from tickerloom.models.profiles import learn_profiles
 from tickerloom.models.sectors import predict_sectors
 from tickerloom.operators.indicators import enrich, with_returns
 from tickerloom.operators.summary import summarize
-from tickerloom.plans.inputs import market_bars, market_series
+from tickerloom.plans.inputs import market_series
 from tickerloom.sources.landed import read_table
 
 # The default first day of the period that forecasts are scored on and never trained on.
@@ -20,32 +20,32 @@ TRAINING_ENDS = dt.date(2024, 3, 1)
 
 def next_bar_direction(spark: SparkSession, data_dir: str, cutoff: dt.date = TRAINING_ENDS) -> DataFrame:
     """Learn before the cutoff whether a next bar is a gain, and score the bars from the cutoff on."""
-    return forecast_direction(enrich(market_bars(spark, data_dir)), cutoff)
+    return forecast_direction(enrich(market_series(spark, data_dir)), cutoff)
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = TRAINING_ENDS) -> DataFrame:
     """Learn before the cutoff the volatility of the next 30 bars, and score the bars from the cutoff on."""
-    return forecast_volatility(enrich(market_bars(spark, data_dir)), cutoff)
+    return forecast_volatility(enrich(market_series(spark, data_dir)), cutoff)
 
 
 def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit GARCH(1,1) to each ticker with a year of returns, and forecast its next bar's volatility."""
-    return fit_garch(with_returns(market_bars(spark, data_dir)))
+    return fit_garch(with_returns(market_series(spark, data_dir)))
 
 
 def market_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each ticker's alpha and beta against the market's median return."""
-    return regress_on_market(with_returns(market_bars(spark, data_dir)))
+    return regress_on_market(with_returns(market_series(spark, data_dir)))
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the strongest factor common to all returns, and each ticker's loading on it."""
-    return leading_factor(with_returns(market_bars(spark, data_dir)))
+    return leading_factor(with_returns(market_series(spark, data_dir)))
 
 
 def risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn four groups of tickers by their ranks in return, volatility, RSI and volume."""
-    return learn_profiles(summarize(market_bars(spark, data_dir)))
+    return learn_profiles(summarize(market_series(spark, data_dir)))
 
 
 def sector_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

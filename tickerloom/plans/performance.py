@@ -13,7 +13,7 @@ from tickerloom.operators.momentum import hold_by_momentum
 from tickerloom.operators.overview import ticker_overview
 from tickerloom.operators.selection import PERIOD_MONTHS, in_every_period, latest_day, trailing_period
 from tickerloom.operators.summary import by_return, roll_up_sectors, summarize
-from tickerloom.plans.inputs import landed_rows, listed_zones, market_bars
+from tickerloom.plans.inputs import landed_rows, listed_zones, market_bars, market_series
 from tickerloom.sinks.clean_store import CleanStore
 from tickerloom.sinks.day_archive import DayArchive
 from tickerloom.sources.landed import read_table
@@ -26,7 +26,7 @@ BENCHMARK = "ZQINDX"
 def performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each ticker's prices, return, volatility, RSI and volume, best return first."""
     # A global sort samples its input first, which would run the windows twice.
-    return materialize(summarize(market_bars(spark, data_dir))).orderBy(*by_return())
+    return materialize(summarize(market_series(spark, data_dir))).orderBy(*by_return())
 
 
 def period_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,17 +50,17 @@ def stored_bar_reports(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def performance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all tickers by cumulative return."""
-    return rankings.rank_by_return(summarize(market_bars(spark, data_dir)))
+    return rankings.rank_by_return(summarize(market_series(spark, data_dir)))
 
 
 def risk_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all tickers by return per unit of volatility, and put each in a risk quadrant."""
-    return rankings.rank_by_risk(summarize(market_bars(spark, data_dir)))
+    return rankings.rank_by_risk(summarize(market_series(spark, data_dir)))
 
 
 def rsi_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all tickers by their latest RSI, and label them overbought, oversold or neutral."""
-    return rankings.rank_by_rsi(summarize(market_bars(spark, data_dir)))
+    return rankings.rank_by_rsi(summarize(market_series(spark, data_dir)))
 
 
 def liquidity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,24 +71,24 @@ def liquidity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 20 biggest single-bar moves of all tickers together."""
-    return movers.biggest_moves(with_returns(market_bars(spark, data_dir)))
+    return movers.biggest_moves(with_returns(market_series(spark, data_dir)))
 
 
 def top_movers_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten biggest single-bar moves as gains or losses."""
-    moves = movers.biggest_moves(with_returns(market_bars(spark, data_dir)), keep=movers.MOVERS_REPORTED)
+    moves = movers.biggest_moves(with_returns(market_series(spark, data_dir)), keep=movers.MOVERS_REPORTED)
     return movers.with_direction(moves).select(*MOVE, "direction", "place")
 
 
 def adjusted_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 20 biggest moves that are left once splits, dividends and bad prices are taken out."""
-    moves = movers.biggest_moves(with_returns(trusted_closes(market_bars(spark, data_dir))))
+    moves = movers.biggest_moves(with_returns(trusted_closes(market_series(spark, data_dir))))
     return moves.withColumnRenamed("close", "adjusted_close")
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten biggest moves of every UTC day."""
-    bars = with_returns(market_bars(spark, data_dir)).dropna(subset=["daily_return_percent"])
+    bars = with_returns(market_series(spark, data_dir)).dropna(subset=["daily_return_percent"])
     dated = bars.withColumn("utc_day", F.col("date").cast("date"))
     moves = movers.biggest_moves(dated, ["utc_day"], movers.MOVERS_REPORTED)
     return movers.with_direction(moves).select("utc_day", "place", *MOVE, "direction")
@@ -96,22 +96,22 @@ def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each ticker's returns and volume down by month."""
-    return periods.by_month(with_returns(market_bars(spark, data_dir)))
+    return periods.by_month(with_returns(market_series(spark, data_dir)))
 
 
 def momentum_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the market into five groups by six-month return each month, and hold each group through the next."""
-    return hold_by_momentum(adjust_closes(market_bars(spark, data_dir)))
+    return hold_by_momentum(adjust_closes(market_series(spark, data_dir)))
 
 
 def sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the tickers' performance up by exchange, by sector, by both and overall."""
-    return roll_up_sectors(summarize(market_bars(spark, data_dir)), read_table(spark, data_dir, "listings"))
+    return roll_up_sectors(summarize(market_series(spark, data_dir)), read_table(spark, data_dir, "listings"))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per exchange and trading day the tickers that rose, fell or gave a signal."""
-    return exchanges.breadth(enrich(market_bars(spark, data_dir)), listed_zones(spark, data_dir))
+    return exchanges.breadth(enrich(market_series(spark, data_dir)), listed_zones(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,4 +126,4 @@ def rolling_benchmark_risk(spark: SparkSession, data_dir: str, benchmark: str =
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the tails and the median of all daily returns, per month and overall."""
-    return risk.return_quantiles(with_returns(market_bars(spark, data_dir)))
+    return risk.return_quantiles(with_returns(market_series(spark, data_dir)))

@@ -8,7 +8,7 @@ from tickerloom.operators import calls, deliveries, exchanges, quality
 from tickerloom.operators.adjustments import explain_jumps
 from tickerloom.operators.indicators import with_returns
 from tickerloom.operators.selection import latest_day
-from tickerloom.plans.inputs import landed_rows, listed_zones, market_bars
+from tickerloom.plans.inputs import landed_rows, listed_zones, market_bars, market_series
 from tickerloom.sources.landed import read_table
 from tickerloom.workspace import new_folder
 
@@ -53,12 +53,12 @@ def price_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the closes that jump by a factor of 1.4 or more, and tell splits from bad prices and the rest."""
-    return explain_jumps(market_bars(spark, data_dir))
+    return explain_jumps(market_series(spark, data_dir))
 
 
 def bar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the returns and volumes that are over five times what the 30 bars before made usual."""
-    return quality.find_outliers(with_returns(market_bars(spark, data_dir)))
+    return quality.find_outliers(with_returns(market_series(spark, data_dir)))
 
 
 def learned_bar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, bar, day, frame, landed, series, tuples
+from tickerloom.jobs import incremental
 from tickerloom.jobs.incremental import LATEST_BARS, IndicatorTable, merge_fetches
 from tickerloom.operators.cleaning import clean_bars
 from tickerloom.operators.indicators import enrich
@@ -155,3 +156,13 @@ def test_after_every_batch_the_table_equals_enriching_all_rows_so_far(spark, tmp
         refresh(table, rows)
         seen += rows
         assert_enriched(table, seen)
+
+
+def test_full_tasks_store_their_bars_without_another_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "FULL_TASK_ROWS", 1)
+    table, rows = IndicatorTable(spark, str(tmp_path)), series("A", [50.0 + at % 7 for at in range(70)])
+    monkeypatch.setattr(table.bars, "append", append := Mock(wraps=table.bars.append))
+    for batch in (rows[::2], rows[1::2] + rows[:9]):
+        table.refresh(clean_bars(landed(spark, batch)))
+    assert [call.kwargs for call in append.call_args_list] == [{"rebalance": False}] * 2
+    assert_same_rows(table.bars.read(), enrich(clean_bars(landed(spark, rows))).select(*table.bars.columns))

@@ -10,8 +10,8 @@ from tickerloom.distributed.joins import lookup_join
 from tickerloom.operators.cleaning import newest_fetches, normalize
 from tickerloom.operators.indicators import AVERAGE_LENGTHS, RSI_LENGTH, VOLATILITY_LENGTH, enrich
 from tickerloom.operators.series import Series
-from tickerloom.sinks.batches import BatchTable, Layout, Span, spanned
-from tickerloom.workspace import materialize
+from tickerloom.sinks.batches import BatchTable, Layout, Span, span_of, spanned
+from tickerloom.workspace import materialize, measured
 
 LATEST_BARS = Layout(schema_of(*BAR_KEY, *OHLCV, "fetch_id", "seq"), BAR_KEY, timed="date")
 ENRICHED_BARS = Layout(schema_of(*ENRICHED, "seq"), BAR_KEY, timed="date")
@@ -24,6 +24,9 @@ TAILS = Layout(
 REACH_IN_BARS = max(*AVERAGE_LENGTHS, VOLATILITY_LENGTH, RSI_LENGTH)
 SPARE_BARS = 15
 
+# Tasks with so many bars write them where they are. Fewer are first gathered by month, to spare small files.
+FULL_TASK_ROWS = 50_000
+
 # A stored bar counts as updated if one of these changes.
 TRACKED = ("close", *INDICATORS)
 
@@ -64,9 +67,11 @@ class IndicatorTable:
         Given the number of the last `batch` again, this returns the same rows and writes only what is missing.
         """
         batch = self.bars.next_batch() if batch is None else batch
-        tails, (new, span) = self._tails_before(batch), spanned(bars.select(*BAR, "seq"), "date")
+        tails, new = self._tails_before(batch), bars.select(*BAR, "seq")
         if batch:
-            new = materialize(_winners(new, self.bars.history(batch, span), F.col("seq")))
+            # Until they are materialized, clean bars are partitioned as this join needs them.
+            new = _winners(new, self.bars.history(batch, span_of(new, "date")), F.col("seq"))
+        new = materialize(new)
         plan = new.groupBy("ticker").agg(F.min("date").alias("earliest")).join(tails, "ticker")
         too_late = F.col("earliest") <= F.col("serves_after")
         start = F.least(F.when(too_late, F.col("closes")[0]["date"]), "earliest")
@@ -77,8 +82,10 @@ class IndicatorTable:
 
         series = enrich(_overlay(context, self.bars.read(stored.where("date >= start")), new))
         kind = F.when(F.col("was").isNull(), "inserted").when(_differs(*TRACKED), "updated")
-        series = materialize(series).withColumn("change_kind", F.when(F.col("affected"), kind))
-        self.bars.append(series.where(F.isnotnull("change_kind") | (F.col("affected") & _differs("seq"))), batch)
+        series, found = measured(series)
+        series = series.withColumn("change_kind", F.when(F.col("affected"), kind))
+        changed = series.where(F.isnotnull("change_kind") | (F.col("affected") & _differs("seq")))
+        self.bars.append(changed, batch, rebalance=found["rows"] < FULL_TASK_ROWS * series.rdd.getNumPartitions())
         self.tails.append(tails.join(plan, "ticker", "left_anti").unionByName(_tails(series)), batch)
         return series.drop("was")
 

@@ -33,8 +33,21 @@ class Span(NamedTuple):
 
 def spanned(rows: DataFrame, time: Column | str) -> tuple[DataFrame, Span]:
     """Materialize rows, and note on the way which span their zone-less `time` covers."""
-    rows, ends = measured(rows, F.min(time).cast("string").alias("first"), F.max(time).cast("string").alias("last"))
-    return rows, Span(*(F.lit(ends[name]).cast("timestamp_ntz") for name in Span._fields))
+    rows, ends = measured(rows, *_ends(time))
+    return rows, _as_span(ends)
+
+
+def span_of(rows: DataFrame, time: Column | str) -> Span:
+    """The span that the rows' zone-less `time` covers, from a pass over that column alone."""
+    return _as_span(rows.agg(*_ends(time)).first().asDict())
+
+
+def _ends(time: Column | str) -> list[Column]:
+    return [F.min(time).cast("string").alias("first"), F.max(time).cast("string").alias("last")]
+
+
+def _as_span(ends: dict) -> Span:
+    return Span(*(F.lit(ends[name]).cast("timestamp_ntz") for name in Span._fields))
 
 
 class BatchTable:
@@ -54,8 +67,11 @@ class BatchTable:
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch with at most one row per key. Readers see all of it or none, and a replay changes nothing."""
+    def append(self, rows: DataFrame, batch: int, rebalance: bool = True) -> None:
+        """Add a batch with at most one row per key. Readers see all of it or none, and a replay changes nothing.
+
+        Without `rebalance` the rows are not shuffled, and every task writes a file for each of its months.
+        """
         if batch < (expected := self.next_batch()) - 1:
             raise ValueError(f"{self.path} is already past batch {batch}")
         if batch < expected:
@@ -66,7 +82,8 @@ class BatchTable:
             rows, months = rows.withColumn("month", _month(F.col(self.layout.timed))), ["month"]
         # Readers pass over a name that starts with an underscore.
         draft = f"_draft-{uuid.uuid4().hex}"
-        rows.hint("rebalance", *months).write.partitionBy(*months).parquet(f"{self.path}/{draft}")
+        rows = rows.hint("rebalance", *months) if rebalance else rows
+        rows.write.partitionBy(*months).parquet(f"{self.path}/{draft}", compression="zstd")
         self._folder.move(draft, f"batch={batch}")
 
     def history(self, before: int | None = None, span: Span | None = None) -> DataFrame:

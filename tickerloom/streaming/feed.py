@@ -77,7 +77,7 @@ class _SeriesJob(StreamJob):
         return accepted_messages(parse_messages(messages))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        bars = first_arrivals(rows, BAR_KEY, "message_id").withColumnRenamed("message_id", "seq")
+        bars = materialize(first_arrivals(rows, BAR_KEY, "message_id").withColumnRenamed("message_id", "seq"))
         no_actions = dict.fromkeys(CORPORATE_ACTIONS, F.lit(None).cast("double"))
         self.derive(self.indicators.refresh(bars.withColumns(no_actions), batch), batch)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, SUMMARY
 from tickerloom.distributed.joins import broadcast_if_small
+from tickerloom.distributed.sizing import spread
 from tickerloom.functions.numeric import exact_sum, from_units, in_millions, percent_change, to_units, truncated_mean
 from tickerloom.functions.times import month_label, month_number, utc_day
 from tickerloom.operators.cleaning import first_arrivals, normalize
@@ -65,7 +66,8 @@ def month_end_summaries(
 
     expires = traded_in + PERIOD_MONTHS[period]
     rows = normalize(landed).select(*BAR_KEY, "close", "volume", "seq", F.greatest(landed_in, traded_in).alias("seen"))
-    versions = first_arrivals(rows.where(F.col("seen") < expires), (*BAR_KEY, "seen"), "seq").repartition("ticker")
+    versions = first_arrivals(rows.where(F.col("seen") < expires), (*BAR_KEY, "seen"), "seq")
+    versions = spread(versions, landed.count() * PERIOD_MONTHS[period], "ticker")
     # A version holds until one with a lower arrival number is seen, or until the period has moved past it.
     lower = Window.partitionBy(*BAR_KEY).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     visible = (

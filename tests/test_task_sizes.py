@@ -26,7 +26,7 @@ def test_a_folder_is_cleaned_in_shares_and_the_session_is_left_as_it_was(spark,
     assert {name: spark.conf.get(name) for name in before} == before
 
 
-@pytest.mark.parametrize("name", ["sector_prediction", "signal_backtest", "month_end_snapshots"])
+@pytest.mark.parametrize("name", ["sector_prediction", "signal_backtest", "month_end_snapshots", "value_at_risk"])
 def test_work_per_series_gets_more_tasks_for_more_rows(spark, tmp_path, monkeypatch, name):
     tickers = list("ABCD")
     closes = {ticker: [50.0 + at * step % 17 for at in range(70)] for step, ticker in enumerate(tickers, 1)}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, PER_WATCHLIST
 from tickerloom.distributed.joins import broadcast_if_small
+from tickerloom.distributed.sizing import spread
 from tickerloom.functions.numeric import percent_change, round_even
 from tickerloom.functions.times import month_label
 from tickerloom.operators.indicators import covariance, with_returns
@@ -61,14 +62,16 @@ def benchmark_exposure(bars: DataFrame, benchmark: str, length: int = BETA_BARS)
     )
 
 
-def historical_risk(bars: DataFrame, min_losses: int = MIN_EARLIER_LOSSES) -> DataFrame:
+def historical_risk(bars: DataFrame, min_losses: int = MIN_EARLIER_LOSSES, row_count: int = 0) -> DataFrame:
     """Per watchlist and UTC day: its loss, and the value at risk and expected shortfall of all earlier days.
 
     `bars` have an `adjusted_close`, and count if their close is positive. The members are weighted equally every
     day, and one without a new price does not move. A day's own loss never enters its estimates.
+    A rough `row_count` of the bars keeps each task's share of them small.
     """
     series, day, price = Series(PER_WATCHLIST), F.col("date").cast("date"), F.col("adjusted_close")
-    closing = bars.where("close > 0").withColumn("is_last", ~series.following(day).eqNullSafe(day)).where("is_last")
+    priced = spread(bars.where("close > 0"), row_count, *series.keys)
+    closing = priced.withColumn("is_last", ~series.following(day).eqNullSafe(day)).where("is_last")
     before = series.previous(price)
     moves = closing.withColumns({"utc_day": day, "joins": before.isNull(), "gain": F.try_divide(price, before) - 1})
     days = moves.groupBy("watchlist_id", "utc_day").agg(
@@ -80,6 +83,7 @@ def historical_risk(bars: DataFrame, min_losses: int = MIN_EARLIER_LOSSES) -> Da
     members = F.sum("joining").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     loss = F.when(F.row_number().over(ordered) > 1, -100 * (F.col("gain") / members) + 0.0)
     earlier = F.collect_list("loss_percent").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    days = spread(days, row_count, "watchlist_id")
     pasts = days.withColumn("loss_percent", loss).withColumn("earlier", earlier).where(F.size("earlier") >= min_losses)
     worst = F.slice(F.reverse(F.sort_array("earlier")), 1, F.ceil(F.size("earlier") / DAYS_PER_BREACH).cast("int"))
     return pasts.withColumn("worst", worst).select(

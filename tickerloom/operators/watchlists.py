@@ -50,6 +50,12 @@ def requests(watchlists: DataFrame, default_as_of: dt.date | None) -> DataFrame:
     return listed.select("watchlist_id", *terms, F.inline(firsts))
 
 
+def requested_days(watchlists: DataFrame) -> int:
+    """About how many days all entries ask for together, and so how many daily bars they can select."""
+    days = list_length() * period_months(F.col("period")) * 30
+    return watchlists.agg(F.zeroifnull(F.sum(days))).first()[0]
+
+
 def _in_period() -> Column:
     return (F.col("date") >= F.col("start")) & (F.col("date") < F.col("end"))
 

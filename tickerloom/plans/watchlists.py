@@ -8,10 +8,9 @@ from tickerloom.jobs.sheets import export_combined_prices
 from tickerloom.models.risk_parity import equal_risk_weights
 from tickerloom.operators.adjustments import adjust_closes
 from tickerloom.operators.alignment import align_returns
-from tickerloom.operators.cleaning import clean_bars
 from tickerloom.operators.risk import historical_risk
-from tickerloom.operators.watchlists import coverage, equal_weight_index, select_bars
-from tickerloom.plans.inputs import landed_rows, listed_bars, listed_closes
+from tickerloom.operators.watchlists import coverage, equal_weight_index, requested_days, select_bars
+from tickerloom.plans.inputs import landed_rows, listed_bars, listed_closes, market_series
 from tickerloom.sources.exports import read_ticker_columns
 from tickerloom.sources.landed import read_table
 from tickerloom.workspace import new_folder
@@ -52,7 +51,8 @@ def watchlist_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each watchlist's one-day 95 percent value at risk from its past, and mark the days that broke it."""
     landed, watchlists = landed_rows(spark, data_dir), read_table(spark, data_dir, "watchlists")
-    return historical_risk(select_bars(landed, watchlists, adjust_closes(clean_bars(landed))))
+    bars = select_bars(landed, watchlists, adjust_closes(market_series(spark, data_dir)))
+    return historical_risk(bars, row_count=requested_days(watchlists))
 
 
 def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.support import assert_same_rows, series, settings, tuples, widest_stage, write_tables
+from tests.support import assert_same_rows, day, frame, series, settings, tuples, widest_stage, write_tables
 from tickerloom.distributed import sizing
 from tickerloom.jobs.loading import load_folder
 from tickerloom.plans.catalog import all_queries
+from tickerloom.sinks.batches import BatchTable, Layout, spanned
 
 
 @pytest.fixture
@@ -43,3 +44,11 @@ def test_work_per_series_gets_more_tasks_for_more_rows(spark, tmp_path, monkeypa
     assert widest_stage(spark, lambda: found.append(query(spark, data_dir).toArrow())) == tasks
     assert found[0].num_rows
     assert_same_rows(*found)
+
+
+def test_unseen_rows_are_found_in_shares(spark, tmp_path, tiny_tasks):
+    table = BatchTable(spark, str(tmp_path), Layout("seq bigint, date timestamp_ntz", ("seq",), timed="date"))
+    table.append(frame(spark, [(seq, day(0)) for seq in range(20)], table.layout.schema), 0)
+    rows, span = spanned(frame(spark, [(seq % 30, day(0)) for seq in range(40)], table.layout.schema), "date")
+    assert widest_stage(spark, lambda: table.append_unseen(rows.coalesce(2), 1, span)) == 6
+    assert tuples(table.history(), "seq", "batch") == [(seq, seq // 20) for seq in range(30)]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickerloom.distributed.sizing import small_tasks
 from tickerloom.workspace import Folder, measured
 
 
@@ -106,9 +107,10 @@ class BatchTable:
 
     def append_unseen(self, rows: DataFrame, batch: int, span: Span) -> DataFrame:
         """Append and return the rows whose key no earlier batch has. Rows with one key are copies."""
-        keys = list(self.layout.keys)
+        keys, earlier = list(self.layout.keys), self.history(batch, span)
         distinct = rows.select(*self.columns).distinct()
-        self.append(distinct.join(self.history(batch, span), keys, "left_anti"), batch)
+        with small_tasks(rows.sparkSession, rows.count() + earlier.count()):
+            self.append(distinct.join(earlier, keys, "left_anti"), batch)
         return self.spark.read.schema(self.layout.schema).parquet(f"{self.path}/batch={batch}").select(*self.columns)
 
     def changes(self, old: DataFrame, new: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerloom.jobs.incremental import arrival_batches
 from tickerloom.sources.landed import read_table
@@ -49,9 +48,8 @@ def _stage(
         Folder(spark, f"{folder}/{name}").create()
     for table in tables:
         rows = read_table(spark, data_dir, table)
-        memberships = F.array(*arrival_batches(rows, ARRIVED_AT[table], batches))
-        numbered = rows.withColumn("batch", F.array_position(memberships, True) - 1)
-        numbered.write.partitionBy("batch").parquet(f"{folder}/{table}")
-        for name in list(Folder(spark, f"{folder}/{table}").names()):
-            root.move(f"{table}/{name}", f"waiting/{name.removeprefix('batch=')}/{table}")
+        # One filtered copy for each batch streams its rows, where a partitioned write would sort them all.
+        for batch, belongs in enumerate(arrival_batches(rows, ARRIVED_AT[table], batches)):
+            if not (own := rows.where(belongs)).isEmpty():
+                own.write.parquet(f"{folder}/waiting/{batch}/{table}", compression="zstd")
     return lambda batch: root.move(f"waiting/{batch}", f"inbox/{batch}")

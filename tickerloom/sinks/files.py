@@ -5,6 +5,7 @@ The writing tasks count their rows as they go, so an account of an export never
 
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
@@ -78,12 +79,15 @@ def write_per_ticker(bars: DataFrame, path: str, *measures: Column) -> dict:
         (header,) = bars.sparkSession.sql("VALUES (0)").select(_csv_line(map(F.lit, names))).first()
         lines = ordered.select("symbol", "ticker", "date", _csv_line(map(quoted, names)).alias("line"))
         per_file = Window.partitionBy("symbol", "ticker").orderBy("date")
-        filing_lines(lines, disk, "symbol", per_file, header).write.format("noop").mode("overwrite").save()
-        bars.sparkSession.catalog.refreshByPath(path)
-    else:
-        _writer(ordered, "dynamic").options(**CSV_OPTIONS).partitionBy("symbol").csv(path)
+        # This leaves the writer no rows, and so no folder to replace.
+        ordered = filing_lines(lines, disk, "symbol", per_file, header)
+    _writer(ordered, "dynamic").options(**CSV_OPTIONS).partitionBy("symbol").csv(path)
     folder.create()
-    return written.get
+    try:
+        return written.get
+    except Py4JJavaError:
+        # A plan that turns out to be empty may end without the observed values.
+        return with_flat_cells(bars).agg(F.count("*").alias("rows"), *measures).first().asDict()
 
 
 def write_sheets(rows: DataFrame, members: DataFrame, path: str, label: str, values: str, order: str) -> int:

@@ -3,7 +3,7 @@
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, Window
 
 from tests.support import day, frame, settings, tuples, widest_stage
 from tickerloom.sinks import disk

@@ -95,6 +95,27 @@ def test_ticker_files_are_found_without_a_task_for_each(spark, tmp_path):
     assert widest_stage(spark, lambda: read_export(spark, folder)) <= task_count(spark)
 
 
+def test_ticker_files_share_the_tasks_that_read_them(spark, tmp_path):
+    folder = fill(spark, tmp_path, "symbol", "ticker\nA\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        for rows in (read_csv(spark, folder, ["ticker"]), read_export(spark, folder)):
+            assert widest_stage(spark, rows.count) <= task_count(spark)
+            assert tuples(rows) == [("A",)] * (task_count(spark) + 40)
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "3", "100"])
+def test_ticker_files_are_whole_wherever_a_batch_ends(spark, tmp_path, batch_rows):
+    sizes = {"A": 3, "B": 1, "C": 7, "D": 1}
+    rows = [(ticker, at) for ticker, size in sizes.items() for at in reversed(range(size))]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        write_per_ticker(frame(spark, rows, "ticker string, date int"), str(tmp_path))
+    assert contents(tmp_path) == [
+        (f"symbol={ticker}", "".join(["ticker,date\n", *(f"{ticker},{at}\n" for at in range(size))]).encode())
+        for ticker, size in sizes.items()
+    ]
+    assert not list(tmp_path.glob(f"{disk.DRAFT_PREFIX}*"))
+
+
 def test_a_write_that_stops_midway_leaves_no_half_file_and_can_be_repeated(spark, tmp_path, monkeypatch):
     def write(line):
         lines = spark.range(50, numPartitions=1).selectExpr("id", "string(id DIV 50) AS symbol", f"'{line}' AS line")

@@ -14,10 +14,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.columns import BAR, ENRICHED, INDICATORS, PER_WATCHLIST, REPORT, SUMMARY
+from tickerloom.columns import BAR, ENRICHED, INDICATORS, MOVE, PER_WATCHLIST, REPORT, SUMMARY
 from tickerloom.correlation.matrices import pair_correlations
 from tickerloom.correlation.packing import pack_watchlists
 from tickerloom.jobs import records
+from tickerloom.jobs.resuming import resume_point
 from tickerloom.jobs.sheets import export_combined_prices, export_matrices
 from tickerloom.operators.cleaning import clean_bars
 from tickerloom.operators.indicators import enrich
@@ -37,6 +38,8 @@ from tickerloom.sources.landed import read_table
 from tickerloom.workspace import cached, materialize, run_together
 
 SUMMARY_FILE = ("ticker", *SUMMARY, "issues", "top_moves")
+# What the aggregate tables need of the enriched bars.
+TABLE_INPUTS = (*MOVE, "cumulative_return_percent", "volatility_30d_percent", "rsi_14")
 
 # A reader may be given as a function, so that a failure to read is recorded like any other.
 Source = str | DataFrame | DayArchive | CleanStore | Intake | Callable[[], Intake]
@@ -56,26 +59,37 @@ def run_market(
     `source` is a data folder, landed rows, an archive of them, stored clean bars, or what a reader of files took in.
     A `period` of None takes the whole history. `after_stage` is told when 'validate', 'enriched' and 'tables' are
     done. To resume after a failure, call this again: the per-ticker export, the costliest stage, is kept if that
-    attempt finished it from the same bars.
+    attempt finished it from the same bars. If no input row changed, its checks and indicators are used again too.
     """
     with AuditLog(spark, f"{output_dir}/audit_log").attempt() as audit:
         source = source() if callable(source) else source
         if isinstance(source, Intake):
             source = records.record_intake(audit, source, output_dir)
-        with cached(with_flat_cells(_arranged_bars(spark, source, tickers, period, as_of).drop("seq"))) as bars:
-            quality = materialize(validate(bars))
+        rows = _selected_rows(spark, source, tickers, period, as_of)
+
+        def validated(quality: DataFrame) -> DataFrame:
             _record_inputs(audit, quality, tickers, source)
             after_stage("validate")
-
             withdraw_report(spark, f"{output_dir}/report")
-            extra = (name for name in bars.columns if name not in ENRICHED)
-            with cached(enrich(bars).select(*ENRICHED, *extra)) as enriched:
-                _export_enriched(audit, enriched, f"{output_dir}/enriched")
-                after_stage("enriched")
-
-                summary = _export_tables(audit, enriched, quality, tickers, output_dir)
-                after_stage("tables")
-        write_json(market_report(summary, audit.run_timestamp), f"{output_dir}/report")
+            return quality
+
+        with resume_point(audit, rows) as point:
+            if point.reached:
+                quality, bars = validated(point.read("quality")), point.read("bars")
+                exported = audit.unfinished_detail("load", "enriched")
+                audit.note("load", "enriched", "rows", point.sizes["bars"], detail=exported)
+            else:
+                clean = rows if isinstance(source, CleanStore) else Series().arrange(clean_bars(rows))
+                with cached(_enriched_bars(clean)) as enriched:
+                    quality = validated(point.keep("quality", validate(enriched)))
+                    _export_enriched(audit, enriched, f"{output_dir}/enriched")
+                    bars = point.keep("bars", enriched.select(*TABLE_INPUTS))
+            point.record()
+            after_stage("enriched")
+
+            summary = _export_tables(audit, bars, quality, tickers, output_dir)
+            after_stage("tables")
+            write_json(market_report(summary, audit.run_timestamp), f"{output_dir}/report")
     return read_csv(spark, f"{output_dir}/performance_summary", SUMMARY_FILE)
 
 
@@ -85,10 +99,10 @@ def market_report(summary: DataFrame, timestamp: str) -> DataFrame:
     return record.withColumn("run_timestamp", F.lit(timestamp)).select(*REPORT)
 
 
-def _arranged_bars(
+def _selected_rows(
     spark: SparkSession, source: Source, tickers: Sequence[str] | None, period: str | None, as_of: dt.date | None
 ) -> DataFrame:
-    """The clean bars that the run asks for, by ticker and in date order."""
+    """The landed rows that the run asks for. Those of a store are clean already, by ticker and in date order."""
     if isinstance(source, CleanStore):
         return source.select(tickers, period, as_of)
     if isinstance(source, DayArchive):
@@ -96,7 +110,12 @@ def _arranged_bars(
     else:
         rows = read_table(spark, source, "price_bars") if isinstance(source, str) else source
         landed = trailing_period(rows.rows if isinstance(rows, Intake) else rows, period, as_of)
-    return Series().arrange(clean_bars(select_tickers(landed, tickers)))
+    return select_tickers(landed, tickers).drop("fetch_id", "landed_at")
+
+
+def _enriched_bars(clean: DataFrame) -> DataFrame:
+    bars = with_flat_cells(clean.drop("seq"))
+    return enrich(bars).select(*ENRICHED, *(name for name in bars.columns if name not in ENRICHED))
 
 
 def _record_inputs(audit: AuditLog, quality: DataFrame, tickers: Sequence[str] | None, source: Source) -> None:

@@ -7,43 +7,56 @@ export with a file per ticker or per watchlist, that takes longer than all the o
 import os
 import uuid
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, WindowSpec
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickerloom.distributed.groups import cut_at_keys
-
 FILE_NAME = "part-00000.csv"
 # Readers pass over a name that starts with a dot.
 DRAFT_PREFIX = ".draft-"
 
 
-def filing_lines(lines: DataFrame, folder: str, key: str, per_file: WindowSpec, header: str | None = None) -> DataFrame:
-    """A table without rows, whose evaluation writes each `line` to the one file in `<key>=<value>/`.
+def filing_lines(
+    lines: DataFrame, folder: str, key: str, per_file: WindowSpec, header: str | None = None, name: Column | None = None
+) -> DataFrame:
+    """A table without rows, whose evaluation writes each `line` to the one file in `<key>=<name>/`.
 
-    `per_file` partitions by `key`, whose values are safe as names, and orders a file's lines. A file appears whole
-    under a fixed name, so a task that fails or runs twice leaves no line missing or doubled.
+    `per_file` has a partition for each file and orders its lines. `name`, by default the column `key`, is never null,
+    is safe in a path, and is worked out once for a file. A file appears whole under a fixed name, so a task that
+    fails or runs twice leaves no line missing or doubled.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for batch in batches for piece in cut_at_keys(batch, [key]))
-        for value, group in groupby(pieces, lambda piece: piece[key][0].as_py()):
-            os.makedirs(own := f"{folder}/{key}={value}", exist_ok=True)
-            with open(draft := f"{own}/{DRAFT_PREFIX}{uuid.uuid4().hex}", "x", encoding="utf-8", newline="") as file:
-                file.write("" if header is None else f"{header}\n")
-                for piece in group:
-                    file.write("\n".join(piece["line"].to_numpy(zero_copy_only=False)) + "\n")
-            # If an earlier step of the task fails, the batches simply end.
-            if not piece["is_last"][-1].as_py():
-                raise EOFError(f"The lines for {own} broke off")
+        os.makedirs(folder, exist_ok=True)
+        pieces = (piece for batch in batches for piece in _joined_lines(batch))
+        for first in pieces:
+            with open(draft := f"{folder}/{DRAFT_PREFIX}{uuid.uuid4().hex}", "xb") as file:
+                file.write(b"" if header is None else f"{header}\n".encode())
+                for text, ended in chain([first], pieces):
+                    file.writelines([text.as_buffer(), b"\n"])
+                    if ended.is_valid:
+                        break
+                else:
+                    # If an earlier step of the task fails, the batches simply end.
+                    raise EOFError(f"The lines for {draft} broke off")
+            os.makedirs(own := f"{folder}/{key}={ended.as_py()}", exist_ok=True)
             os.replace(draft, f"{own}/{FILE_NAME}")
         return iter(())
 
-    is_last = F.lead(key).over(per_file).isNull()
-    texts = lines.select(key, F.make_valid_utf8("line").alias("line"), is_last.alias("is_last"))
-    return texts.mapInArrow(write, texts.schema)
+    marked = lines.withColumn("is_last", F.lead(F.lit(False), 1, True).over(per_file))
+    texts = marked.select("line", F.when(F.col("is_last"), F.col(key) if name is None else name).alias("ended"))
+    return texts.mapInArrow(write, f"{key} string, line string")
+
+
+def _joined_lines(batch: pa.RecordBatch) -> Iterator[tuple[pa.Scalar, pa.Scalar]]:
+    """Each file's lines in a batch as one text, with the file's name if its last line is among them."""
+    bounds = np.union1d([0, len(batch)], np.flatnonzero(batch["ended"].is_valid()) + 1)
+    files = pa.ListArray.from_arrays(bounds, batch["line"])
+    return zip(pc.binary_join(files, pa.scalar("\n", batch["line"].type)), batch["ended"].take(bounds[1:] - 1))
 
 
 def holds_other_files(folder: str, key: str) -> bool:

@@ -72,15 +72,17 @@ def write_per_ticker(bars: DataFrame, path: str, *measures: Column) -> dict:
     encoded = F.translate(F.url_encode("ticker"), "%", "~")
     symbol = F.when(F.length(encoded).between(1, MAX_FOLDER_NAME), encoded).otherwise(F.sha2("ticker", 256))
     gathered, written = observing(with_flat_cells(bars).repartition("ticker"), *measures)
-    ordered = gathered.withColumn("symbol", symbol).sortWithinPartitions("symbol", "ticker", "date")
     folder = Folder(bars.sparkSession, path)
     if (disk := folder.on_disk()) and not holds_other_files(disk, "symbol"):
-        names = ordered.drop("symbol").columns
+        names = gathered.drop("symbol").columns
         (header,) = bars.sparkSession.sql("VALUES (0)").select(_csv_line(map(F.lit, names))).first()
-        lines = ordered.select("symbol", "ticker", "date", _csv_line(map(quoted, names)).alias("line"))
-        per_file = Window.partitionBy("symbol", "ticker").orderBy("date")
+        lines = gathered.select("ticker", "date", _csv_line(map(quoted, names)).alias("line"))
+        # Bars that are already by ticker and in date order are not sorted again.
+        per_file = Window.partitionBy("ticker").orderBy("date")
         # This leaves the writer no rows, and so no folder to replace.
-        ordered = filing_lines(lines, disk, "symbol", per_file, header)
+        ordered = filing_lines(lines, disk, "symbol", per_file, header, F.coalesce(symbol, F.lit(NULL_FOLDER_NAME)))
+    else:
+        ordered = gathered.withColumn("symbol", symbol).sortWithinPartitions("symbol", "ticker", "date")
     _writer(ordered, "dynamic").options(**CSV_OPTIONS).partitionBy("symbol").csv(path)
     folder.create()
     try:
@@ -105,6 +107,7 @@ def write_sheets(rows: DataFrame, members: DataFrame, path: str, label: str, val
     sheets, written = observing(sheets, F.count("order").alias("data_rows"))
     if disk := Folder(rows.sparkSession, path).on_disk():
         named = sheets.withColumn("name", F.coalesce(F.col("sheet").cast("string"), F.lit(NULL_FOLDER_NAME)))
+        named = named.withColumn("line", F.make_valid_utf8("line"))
         per_file = Window.partitionBy("sheet", "watchlist_id").orderBy(F.asc_nulls_first("order"))
         # This leaves the writer no rows, but it still clears the earlier export and marks the new one as complete.
         ordered = filing_lines(named.toDF("watchlist_id", "order", "line", "sheet"), disk, "sheet", per_file)

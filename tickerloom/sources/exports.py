@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import EXTRAS, TYPES, MissingColumnsError, canonical_name, schema_of
 from tickerloom.functions.cells import as_name, split_cells, without_codes
-from tickerloom.workspace import Folder, listing_in_bulk
+from tickerloom.workspace import Folder, listing_in_bulk, task_count
 
 # A value that does not fit its column fails the query; Spark's default would quietly read it as null.
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
+# By default the parser takes a new buffer of a million characters for every file, however small.
+MANY_FILES = {"recursiveFileLookup": True, "inputBufferSize": 2**16}
 SHEET_LABELS = {"combined_prices": "date", "correlation_matrix": "ticker"}
 # What a sheet's row, column and value are called once it has a row for each cell.
 SHEET_CELLS = {
@@ -30,9 +32,7 @@ log = logging.getLogger(__name__)
 
 def read_csv(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
     """Read an export whose columns are known, from a folder and all below it."""
-    reader = spark.read.schema(schema_of(*columns)).options(**CSV_OPTIONS, recursiveFileLookup=True)
-    with listing_in_bulk(spark):
-        return _restore_empty_ticker(reader.csv(path))
+    return _restore_empty_ticker(_scan(spark, path, schema_of(*columns)))
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -41,7 +41,6 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     Known columns get their declared types, `extras` too, and others stay text. An unnamed column is dropped.
     A file whose header differs from the others fails the job instead of shifting values between columns.
     """
-    reader = spark.read.options(**CSV_OPTIONS, recursiveFileLookup=True, enforceSchema=False)
     with listing_in_bulk(spark):
         first_line = spark.read.text(path, recursiveFileLookup=True).first()
     if first_line is None:
@@ -50,8 +49,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     names = [canonical_name(header) for header in headers]
     types = TYPES | {EXTRAS: "string"}
     schema = ", ".join(f"`{header}` {types.get(name, 'string')}" for header, name in zip(headers, names))
-    with listing_in_bulk(spark):
-        table = _restore_empty_ticker(reader.schema(schema).csv(path).toDF(*names).drop(""))
+    table = _restore_empty_ticker(_scan(spark, path, schema, enforceSchema=False).toDF(*names).drop(""))
     return table.withColumn(EXTRAS, F.from_json(EXTRAS, TYPES[EXTRAS])) if EXTRAS in names else table
 
 
@@ -166,6 +164,13 @@ def _open_export(spark: SparkSession, folder: str, name: str, watchlist_id: int
     return {name: table.toDF(label, *names), TICKER_COLUMNS: columns}
 
 
+def _scan(spark: SparkSession, path: str, schema: str, **options: bool) -> DataFrame:
+    """Spark counts 4 MB for opening a file, and left alone would start a task for every few tickers."""
+    with listing_in_bulk(spark):
+        rows = spark.read.schema(schema).options(**CSV_OPTIONS, **MANY_FILES, **options).csv(path)
+    return rows.coalesce(task_count(spark))
+
+
 def _after_label() -> Column:
     return F.slice("cells", 2, F.size("cells"))
 

@@ -12,14 +12,11 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.decontamination import drop_contaminated
 from tickerloom.llm.jaccard_join import drop_near_duplicates
-from tickerloom.llm.queries import TOXIC_FROM, packed_pieces, read, toxicity_model
+from tickerloom.llm.queries import PASSAGE_WORDS, TOXIC_FROM, packed_pieces, read, toxicity_model
 from tickerloom.llm.repeats import without_repeats
 from tickerloom.llm.toxicity import drop_toxic
 from tickerloom.workspace import new_folder
 
-# A passage of this many short words can have far fewer than 400 bytes.
-PASSAGE_WORDS = 51
-
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop all that score `TOXIC_FROM` or more.

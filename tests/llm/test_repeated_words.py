@@ -1,3 +1,5 @@
+import hashlib
+import random
 import re
 from collections import Counter
 
@@ -5,6 +7,7 @@ import pytest
 
 from tests.llm.support import SCATTERED, documents, edited, in_order, odd_rows, prose
 from tests.support import settings, tuples
+from tickerloom.llm import queries
 from tickerloom.llm.repeats import cut_repeats, without_repeats
 
 
@@ -51,6 +54,38 @@ def test_bytes_and_words_together_equal_brute_force_even_in_split_buckets(spark)
     assert in_order(found) == in_order(kept_by_brute_force(rows, 64, 8))
 
 
+@pytest.mark.parametrize(("words", "bucket_bytes"), [(4, 1), (51, 5000)])
+def test_runs_of_few_different_words_equal_brute_force_wherever_a_slice_starts(spark, words, bucket_bytes):
+    rng = random.Random(words)
+    common, rare = ["a"] * 6 * words, numbers(0, 30).split()
+    rows = [(doc_id, " ".join(rng.choices(common + rare, k=3 * words))) for doc_id in range(80)]
+    with settings(spark, SCATTERED):
+        cut = cut_repeats(documents(spark, rows), words=words, bucket_bytes=bucket_bytes)
+        found = tuples(cut.select("row.doc_id", "kept"))
+    assert found == list(kept_by_brute_force(rows, 400, words))
+    assert any(0 < len(kept) < len(text) for (_, kept), (_, text) in zip(found, rows))
+
+
+def test_the_report_shows_passages_of_over_50_words_beside_the_strings_of_400_bytes(spark, tmp_path):
+    short, too_few, long = numbers(0, 51), numbers(100, 50), numbers(1000, 100).replace(" ", "-")
+    texts = [f"a {short} b", f"c {short} d{long}e", f"f{long}g", f"h {too_few} i", f"j {too_few} k", None]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.repeated_text(spark, str(tmp_path))
+    assert tuples(report, "doc_id", "has_repeats", "n_repeated", "text_without_repeats") == [
+        (0, True, len(short), "a  b"),
+        (1, True, len(short) + len(long), "c  de"),
+        (2, True, len(long), "fg"),
+        (3, False, 0, texts[3]),
+        (4, False, 0, texts[4]),
+        (5, False, 0, ""),
+    ]
+    kept = [(text or "").replace(long, "") for text in texts]
+    assert tuples(report, "doc_id", "n_removed", "n_spans", "kept_sha256", "text") == [
+        (doc_id, spans * len(long), spans, hashlib.sha256(text.encode()).hexdigest(), text)
+        for doc_id, (text, spans) in enumerate(zip(kept, [0, 1, 1, 0, 0, 0]))
+    ]
+
+
 def test_too_few_words_are_refused(spark):
     with pytest.raises(ValueError, match="words must be between 4 and 1250"):
         cut_repeats(documents(spark, []), words=3)

@@ -25,6 +25,8 @@ from tickerloom.sources.landed import table_path
 
 FOLDS = 5
 TOXIC_FROM = 0.5
+# A passage of this many short words can have far fewer than 400 bytes.
+PASSAGE_WORDS = 51
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SHARDS = 40
@@ -78,15 +80,19 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how much of each document lies in repeated strings of 400 bytes, and give the rest and its digest.
 
     The digest is of the exact bytes. In the `text`, what a cut left of a character is a replacement character.
+    `has_repeats`, the bytes `n_repeated` and `text_without_repeats` also take in repeated passages of over 50 words.
     """
     n_bytes = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long")
-    return cut_repeats(read(spark, data_dir, "documents").select("doc_id", "text")).select(
+    return cut_repeats(read(spark, data_dir, "documents").select("doc_id", "text"), words=PASSAGE_WORDS).select(
         "row.doc_id",
         n_bytes.alias("n_bytes"),
-        (n_bytes - F.length("kept")).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
-        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        (n_bytes - F.length("verbatim.kept")).alias("n_removed"),
+        F.size("verbatim.spans").cast("long").alias("n_spans"),
+        F.sha2("verbatim.kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("verbatim.kept").cast("string")).alias("text"),
+        (F.size("spans") > 0).alias("has_repeats"),
+        (n_bytes - F.length("kept")).alias("n_repeated"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text_without_repeats"),
     )
 
 

@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,7 +50,8 @@ def cut_repeats(
     A bucket that may hold more than `bucket_bytes` is split, which never changes the result.
 
     With `words`, a run of so many words that also starts anywhere else goes too, whatever its bytes, case and
-    spacing. These runs come from a second suffix array, over the texts with each word hashed to one width.
+    spacing. These runs come from a second suffix array, over the texts with each word hashed to one width. The
+    struct `verbatim` then holds the `spans` and `kept` bytes that the strings of `length` bytes alone would give.
     """
     if length not in LENGTHS:
         raise ValueError(f"length must be between {LENGTHS[0]} and {LENGTHS[-1]}, not {length}")
@@ -67,17 +68,20 @@ def cut_repeats(
     texts = docs.select(key, F.col("text").cast("binary").alias("bytes")).where(F.length("bytes") >= length)
     rows = docs.select(whole_row(docs), key)
     rows = rows.join(_repeated_spans(texts, flat_bytes, length, bucket_bytes), "key", "left")
-    if words is None:
-        rows = rows.withColumn("coded_spans", F.lit(None).cast(SPANS))
-    else:
-        enough_words = F.col("text").rlike(rf"^(?:\s*+\S++){{{words}}}")
-        texts = docs.where(enough_words).select(key, F.col("text").alias("bytes"))
-        runs = _repeated_spans(texts, word_codes, words * CODE_BYTES, bucket_bytes)
-        rows = rows.join(runs.toDF("key", "coded_spans"), "key", "left")
     text = F.coalesce("row.text", F.lit("")).cast("binary")
-    affected = F.when(F.coalesce("spans", "coded_spans").isNotNull(), text)
-    rows = rows.withColumn("cut", cut_spans(affected, "spans", "coded_spans"))
-    return rows.select("row", "cut.spans", F.coalesce("cut.kept", text).alias("kept"))
+
+    def outcome(coded_spans: Column) -> list[Column]:
+        cut = cut_spans(F.when(F.coalesce("spans", coded_spans).isNotNull(), text), "spans", coded_spans)
+        return [cut["spans"].alias("spans"), F.coalesce(cut["kept"], text).alias("kept")]
+
+    verbatim = outcome(F.lit(None).cast(SPANS))
+    if words is None:
+        return rows.select("row", *verbatim)
+    enough_words = F.col("text").rlike(rf"^(?:\s*+\S++){{{words}}}")
+    texts = docs.where(enough_words).select(key, F.col("text").alias("bytes"))
+    runs = _repeated_spans(texts, word_codes, words * CODE_BYTES, bucket_bytes, CODE_BYTES)
+    rows = rows.join(runs.toDF("key", "coded_spans"), "key", "left")
+    return rows.select("row", *outcome(F.col("coded_spans")), F.struct(*verbatim).alias("verbatim"))
 
 
 def without_repeats(docs: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
@@ -103,11 +107,14 @@ def _cut(text: bytes | None, spans: list[dict], coded_spans: list[dict], whole_c
     return {"spans": [{"start": start, "end": end} for start, end in zip(starts, ends)], "kept": b"".join(pieces)}
 
 
-def _repeated_spans(texts: DataFrame, encode: Encode, length: int, bucket_bytes: int) -> DataFrame:
-    """`key` and its `spans`, which may overlap. No task sorts a bucket of more than `bucket_bytes`."""
+def _repeated_spans(texts: DataFrame, encode: Encode, length: int, bucket_bytes: int, step: int = 1) -> DataFrame:
+    """`key` and its `spans`, which may overlap. No task sorts a bucket of more than `bucket_bytes`.
+
+    A window starts every `step` bytes, which is the width of an encoded symbol.
+    """
     most = max(1, bucket_bytes // (2 * length))
     with scratch_tables(texts.sparkSession, "repeats") as keep:
-        anchors = keep(_anchors(texts, encode, length))
+        anchors = keep(_anchors(texts, encode, length, step))
         found = [anchors.where("settled > 0").selectExpr("key", "start", "start + settled AS end")]
         stretches, sortable = keep(_fetch(texts, encode, keep(_places(_in_shared_buckets(anchors, keep))))), []
         for windows in WINDOWS_PER_SLICE:
@@ -117,12 +124,12 @@ def _repeated_spans(texts: DataFrame, encode: Encode, length: int, bucket_bytes:
                 break
             found.append(_copies(crowded, keep))
             distinct = crowded.groupBy("bytes").agg(F.min(F.struct("key", "start", "lead")).alias("first"))
-            slices = _slices(keep(distinct.select("first.*", "bytes")), length, windows)
+            slices = _slices(keep(distinct.select("first.*", "bytes")), length, windows, step)
             if windows == 1:
                 found.append(_copies(slices, keep))
             else:
                 stretches = keep(_in_shared_buckets(slices, keep))
-        found.append(_sort_buckets(reduce(DataFrame.union, sortable), length))
+        found.append(_sort_buckets(reduce(DataFrame.union, sortable), length, step))
         spans = F.collect_set(F.struct("start", "end")).alias("spans")
         return materialize(keep(reduce(DataFrame.union, found).groupBy("key").agg(spans)))
 
@@ -131,10 +138,10 @@ def _with_key(rows: DataFrame, columns: str) -> StructType:
     return StructType([rows.schema["key"], *StructType.fromDDL(columns)]).toNullable()
 
 
-def _anchors(texts: DataFrame, encode: Encode, length: int) -> DataFrame:
+def _anchors(texts: DataFrame, encode: Encode, length: int, step: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in row_chunks(batches, "bytes"):
-            found = anchored_stretches(*encode(part["bytes"]), length)
+            found = anchored_stretches(*encode(part["bytes"]), length, step)
             places = {name: getattr(found, name).astype(np.int32) for name in ("start", "size", "lead", "settled")}
             yield pa.record_batch({"key": part["key"].take(found.text), "bucket": found.bucket, **places})
 
@@ -177,12 +184,14 @@ def _copies(stretches: DataFrame, keep: Keep) -> DataFrame:
     return _in_shared_buckets(spans, keep).select("key", "start", "end")
 
 
-def _slices(stretches: DataFrame, length: int, windows: int) -> DataFrame:
+def _slices(stretches: DataFrame, length: int, windows: int, step: int) -> DataFrame:
     """Cut stretches on a grid that is counted from the anchor, so that equal windows fall into the same cell."""
     lead, last_window, cell = F.col("lead"), F.length("bytes") - length, F.col("cell")
-    cells = F.sequence(-F.pmod(-lead, F.lit(windows)), last_window, F.lit(windows))
-    first, last = F.greatest(cell, F.lit(0)), F.least(cell + windows - 1, last_window)
-    common = F.substring("bytes", cell + windows, F.lit(length - windows + 1))
+    # Fewer windows of wide symbols go into a cell, so that they still share most of their text.
+    width = step * min(windows, max(length // 8, WINDOWS_PER_SLICE[0]) // step)
+    cells = F.sequence(-F.pmod(-lead, F.lit(width)), last_window, F.lit(width))
+    first, last = F.greatest(cell, F.lit(0)), F.least(cell + width - step, last_window)
+    common = F.substring("bytes", cell + width - step + 1, F.lit(length - width + step))
     return stretches.withColumn("cell", F.explode(cells)).select(
         "key",
         F.xxhash64(common).alias("bucket"),
@@ -192,12 +201,12 @@ def _slices(stretches: DataFrame, length: int, windows: int) -> DataFrame:
     )
 
 
-def _sort_buckets(stretches: DataFrame, length: int) -> DataFrame:
+def _sort_buckets(stretches: DataFrame, length: int, step: int) -> DataFrame:
     """The spans that repeated windows cover in each stretch."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _whole_buckets(batches):
-            row, start, end = _spans_in(part, length)
+            row, start, end = _spans_in(part, length, step)
             offset = part["start"].to_numpy()[row]
             start, end = (offset + start).astype(np.int32), (offset + end).astype(np.int32)
             yield pa.record_batch({"key": part["key"].take(row), "start": start, "end": end})
@@ -218,7 +227,7 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.concat_batches(open_bucket)
 
 
-def _spans_in(buckets: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _spans_in(buckets: pa.RecordBatch, length: int, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, start and end of each repeated span. Of identical stretches only one is sorted."""
     kinds = buckets["bytes"].dictionary_encode().indices.to_numpy()
     _, firsts, copies = np.unique(kinds, return_index=True, return_counts=True)
@@ -227,13 +236,13 @@ def _spans_in(buckets: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndar
     contested = firsts[np.bincount(bucket)[bucket] > 1]
 
     data, bounds = flat_bytes(buckets["bytes"].take(contested))
-    windows = repeated_windows(data, bounds, length)
+    windows = step * repeated_windows(data.view(f"u{step}"), bounds // step, length // step)
     # Only windows that follow each other are joined here, and those never lie in two stretches.
-    starts, after = merge_spans(windows, windows + 1)
+    starts, after = merge_spans(windows, windows + step)
     stretch = np.searchsorted(bounds, starts, "right") - 1
     sizes = np.diff(flat_bytes(buckets["bytes"])[1])
     return (
         np.append(copied, contested[stretch]),
         np.append(np.zeros_like(copied), starts - bounds[stretch]),
-        np.append(sizes[copied], after - 1 + length - bounds[stretch]),
+        np.append(sizes[copied], after - step + length - bounds[stretch]),
     )

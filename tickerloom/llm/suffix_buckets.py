@@ -24,24 +24,26 @@ class Stretches(NamedTuple):
     settled: np.ndarray
 
 
-def anchored_stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> Stretches:
+def anchored_stretches(data: np.ndarray, bounds: np.ndarray, length: int, step: int = 1) -> Stretches:
     """Deal the windows of `length` bytes of each text into stretches, each window into exactly one.
 
     A window's anchor is its q-gram with the least hash, the first of them in a tie. It depends on the window's
-    bytes alone, so equal windows come to the same bucket, with the anchor at the same place in them.
+    bytes alone, so equal windows come to the same bucket, with the anchor at the same place in them. In texts of
+    symbols that are `step` bytes wide, up to eight, windows and q-grams start only where a symbol does.
     """
     if len(data) < length:
         return Stretches(*np.zeros((len(Stretches._fields), 0), np.int64))
     gram, grams = 2 ** ((length // 4).bit_length() - 1), eight_grams(data)
-    least = _sliding_minima(_gram_hashes(grams, gram), length - gram + 1)[: len(data) - length + 1]
+    hashes = _gram_hashes(grams[::step], gram, step)
+    least = _sliding_minima(hashes, (length - gram) // step + 1)[: (len(data) - length) // step + 1]
 
     last = bounds[1:] - length
     long = last >= bounds[:-1]
-    cuts = np.union1d(run_bounds(least), np.concatenate([bounds[:-1][long], last[long] + 1]))
+    cuts = np.union1d(run_bounds(least) * step, np.concatenate([bounds[:-1][long], last[long] + step]))
     text = np.searchsorted(bounds, cuts[:-1], "right") - 1
     inside = cuts[:-1] <= last[text]
-    text, start, size = text[inside], cuts[:-1][inside], np.diff(cuts)[inside] + length - 1
-    anchor = least[start].astype(np.uint32).astype(np.int64)
+    text, start, size = text[inside], cuts[:-1][inside], np.diff(cuts)[inside] + length - step
+    anchor = least[start // step].astype(np.uint32).astype(np.int64) * step
     bucket = np.zeros(len(start), np.uint64)
     for offset in range(0, gram, 8):
         bucket = scramble(bucket + grams[anchor + offset] + np.uint64(1))
@@ -54,20 +56,24 @@ def anchored_stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> Str
 
 
 def repeated_windows(data: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-    """Where the windows start that occur more than once within these runs of bytes, in suffix order.
+    """Where the windows start that occur more than once within these runs of symbols, in suffix order.
 
     This is the bucket-pointer refinement of Schürmann and Stoye (2007), stopped at a depth of `length`. Suffixes
     start in buckets by their first q-gram, and each points at the last slot of its bucket in the suffix array.
     A bucket is refined by sorting it on the pointers of the suffixes that start as far on as it is already sorted.
-    Those pointers were updated by the pass before, so each pass doubles the depth.
+    Those pointers were updated by the pass before, so each pass doubles the depth. Symbols wider than a byte start
+    in buckets by their own rank.
     """
     if len(data) > MAX_SORT_BYTES:
         raise ValueError(f"Cannot sort more than {MAX_SORT_BYTES} suffixes at once")
     room = (np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))).astype(np.int32)
-    suffixes = np.flatnonzero(room >= FIRST_GRAM)
+    if data.itemsize == 1:
+        suffixes, depth = np.flatnonzero(room >= FIRST_GRAM), FIRST_GRAM
+        keys = (eight_grams(data)[suffixes].byteswap() >> np.uint64(64 - 8 * FIRST_GRAM)).view(np.int64)
+    else:
+        suffixes, depth = np.arange(len(data)), 1
+        _, keys = np.unique(data, return_inverse=True)
     slots, pointers = np.arange(len(suffixes), dtype=np.int32), np.empty(len(data), np.int32)
-    keys = (eight_grams(data)[suffixes].byteswap() >> np.uint64(64 - 8 * FIRST_GRAM)).view(np.int64)
-    depth = FIRST_GRAM
     while True:
         keys = np.sort(keys << POSITION_BITS | suffixes)
         suffixes, edges = keys & (MAX_SORT_BYTES - 1), run_bounds(keys >> POSITION_BITS)
@@ -89,10 +95,11 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.append(starts[:1], starts[gaps + 1]), np.append(ends[gaps], ends[-1:])
 
 
-def _gram_hashes(grams: np.ndarray, gram: int) -> np.ndarray:
+def _gram_hashes(grams: np.ndarray, gram: int, step: int) -> np.ndarray:
     hashes, covered = (grams.astype(np.uint32) * GOLDEN_32 + (grams >> np.uint64(32)).astype(np.uint32)) * GOLDEN_32, 8
     while covered < gram:
-        hashes, covered = ((hashes ^ hashes >> 15)[:-covered] + hashes[covered:]) * GOLDEN_32, 2 * covered
+        ahead = covered // step
+        hashes, covered = ((hashes ^ hashes >> 15)[:-ahead] + hashes[ahead:]) * GOLDEN_32, 2 * covered
     return hashes
 
 

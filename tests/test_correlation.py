@@ -3,6 +3,7 @@ from unittest.mock import Mock
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -71,6 +72,30 @@ def test_the_sizes_of_blocks_and_panels_change_no_market_result(spark, awkward_d
     assert_same_rows(networks.clusters(packed), run_sql(awkward_dir, "correlation_clusters"))
 
 
+def test_more_shuffle_partitions_make_no_more_copies_of_the_market(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    packed = pack_market(bars_of(spark, **{f"T{index}": [1.0, 2.0] for index in range(20 * cores)}), block_size=1)
+
+    def copies(partitions):
+        monkeypatch.setattr(tiles, "task_count", lambda spark: partitions)
+        return tiles._market_panels(packed)[1]
+
+    assert copies(200 * cores) == copies(2 * cores)
+
+
+def test_stored_pairs_take_little_more_room_than_their_correlations(spark, tmp_path):
+    closes = np.random.default_rng(7).uniform(50, 60, (2048, 30)).tolist()
+    rows = [
+        dict(ticker=f"T{at}", block=at % 2, blocks=2, length=30, positions=list(range(30)), closes=own)
+        for at, own in zip(np.random.default_rng(8).choice(10**6, 2048, replace=False).tolist(), closes)
+    ]
+    pair_correlations(spark.createDataFrame(pa.Table.from_pylist(rows))).write.parquet(f"{tmp_path}/pairs")
+    groups = [pq.read_metadata(path).row_group(0) for path in tmp_path.glob("pairs/*.parquet")]
+    assert sum(group.num_rows for group in groups) == 2048 * 2049 // 2
+    *others, correlation = (sum(group.column(at).total_compressed_size for group in groups) for at in range(4))
+    assert sum(others) < 0.15 * correlation
+
+
 def test_identical_series_tie_by_name(spark):
     names = [f"T{index:02}" for index in range(40)]
     packed = pack_market(bars_of(spark, **dict.fromkeys(names, [1.0, 2.0, 1.5, 4.0])))
